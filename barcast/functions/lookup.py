@@ -1,0 +1,12 @@
+"""Small fixed mappings as column expressions."""
+
+import json
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def lookup(key: str, mapping: Mapping[str, object], value_type: str) -> Column:
+    """What `mapping` holds for the text in column `key`, else null. The map is folded to a constant."""
+    return F.try_element_at(F.from_json(F.lit(json.dumps(mapping)), f"map<string, {value_type}>"), F.col(key))

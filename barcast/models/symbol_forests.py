@@ -1,0 +1,80 @@
+"""A separate random forest for every symbol.
+
+Millions of small models are too many for a Spark ML fit each. Instead Spark groups the examples by
+symbol, at most one per date, and each task grows the forests of its symbols and scores their rows.
+"""
+
+import zlib
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from barcast.columns import KEYS
+from barcast.functions.numeric import double_array
+from barcast.models.arrays import to_matrix
+from barcast.models.forest import ForestSettings
+from barcast.models.growing import BINS, CELL, GrowingTrees, best_splits, cell_numbers, to_bins
+
+_RESULT = "symbol string, ts date, split string, label double, prediction double"
+_MIN_GAIN = 1e-9
+
+
+def predict_per_symbol(
+    examples: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Every example with the `prediction` of a forest grown on its own symbol's training rows.
+
+    The prediction is null for a symbol without training rows.
+    """
+
+    def fit_and_score(history: pa.Table) -> pa.Table:
+        history = history.sort_by("ts")
+        is_train = pc.equal(history["split"], "train").to_numpy()
+        prediction = pa.nulls(history.num_rows, pa.float64())
+        if is_train.any():
+            random = np.random.default_rng([settings.seed, zlib.crc32(history["symbol"][0].as_buffer())])
+            values, labels = to_matrix(history["features"]), history["label"].to_numpy()[is_train]
+            prediction = pa.array(_forest_predictions(values, is_train, labels, settings, random))
+        return history.drop_columns("features").append_column("prediction", prediction)
+
+    packed = examples.select(*KEYS, "split", "label", double_array(features).alias("features"))
+    return packed.groupBy("symbol").applyInArrow(fit_and_score, _RESULT)
+
+
+def _forest_predictions(
+    values: np.ndarray,
+    is_train: np.ndarray,
+    labels: np.ndarray,
+    settings: ForestSettings,
+    random: np.random.Generator,
+) -> np.ndarray:
+    shares = np.linspace(0, 1, min(settings.bins, BINS) + 1)[1:-1]
+    bins = to_bins(values, np.quantile(values[is_train], shares, axis=0).T)
+    center, spread = labels.mean(), labels.std() or 1.0
+    forest = _grow(bins[is_train], (labels - center) / spread, settings, random)
+    votes = forest.value[forest.leaves(bins, np.arange(settings.trees)[:, None])]
+    return (center + spread * votes.mean(axis=0)).clip(labels.min(), labels.max())
+
+
+def _grow(bins: np.ndarray, labels: np.ndarray, settings: ForestSettings, random: np.random.Generator) -> GrowingTrees:
+    """Grow all trees together. A bootstrap sample is a weight per row: how often it was drawn."""
+    count, features = bins.shape
+    tried_per_node = -(-features // 3)
+    draws = random.multinomial(count, np.full(count, 1 / count), settings.trees)
+    forest = GrowingTrees(draws @ labels / count)
+    node, row = np.nonzero(draws)
+    weight = draws[node, row]
+    while forest.depth < settings.depth and forest.open_nodes:
+        slot = node - forest.first_open
+        tried = random.random((forest.open_nodes, features)).argsort()[:, :tried_per_node][slot]
+        numbers = cell_numbers(slot, tried, bins[row[:, None], tried], features)
+        filled, cell = np.unique(numbers.ravel(), return_inverse=True)
+        sums = [np.bincount(cell, each.repeat(tried_per_node)) for each in (weight, weight * labels[row])]
+        forest.split(best_splits(np.rec.fromarrays([filled, *sums], dtype=CELL), features, 0.0, _MIN_GAIN))
+        node = forest.step(bins, row, node)
+        still_open = node >= forest.first_open
+        node, row, weight = node[still_open], row[still_open], weight[still_open]
+    return forest

@@ -1,0 +1,52 @@
+"""Tables in which a late or corrected week changes the rest of its symbol's history."""
+
+from abc import ABC, abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from barcast.columns import KEYS
+from barcast.sources.partitioned import PartitionedTable, by_period, by_symbol
+from barcast.streaming.runner import cached
+
+
+class RevisedHistory(ABC):
+    """A table in `folder`, derived from a narrow log of everything that has arrived.
+
+    The log is partitioned by symbol, because a batch needs the histories of the symbols it touches and
+    no others. The table is partitioned by `grain`, because only the weeks from a symbol's earliest
+    change onward are rewritten: for an ordinary week's batch, the newest partition.
+    """
+
+    name: str
+    schema: str
+    log_schema: str
+    reads_next_week = False
+
+    def __init__(self, spark: SparkSession, folder: str, grain: str = "month"):
+        self._log = PartitionedTable(spark, f"{folder}/arrivals", self.log_schema, by_symbol(spark))
+        self.table = PartitionedTable(spark, f"{folder}/{self.name}", self.schema, by_period("ts", grain))
+
+    @abstractmethod
+    def entries(self, batch: DataFrame) -> DataFrame:
+        """What the log must keep of a batch, with the batch's repeats already reduced."""
+
+    @abstractmethod
+    def compute(self, history: DataFrame, symbols: DataFrame) -> DataFrame:
+        """The table's rows from all log entries of `symbols`."""
+
+    def update(self, batch: DataFrame) -> None:
+        """Take in a batch."""
+        self._log.append(self.entries(batch))
+        with cached(batch.groupBy("symbol").agg(F.min("ts").alias("first_change"))) as changes:
+            symbols = changes.select("symbol")
+            history = self._log.read(self._log.partitions_of(symbols)).join(symbols, "symbol", "left_semi")
+            with cached(self._revised_weeks(history, changes)) as revised:
+                self.table.replace(revised, self.compute(history, symbols).join(revised, list(KEYS), "left_semi"))
+
+    def _revised_weeks(self, history: DataFrame, changes: DataFrame) -> DataFrame:
+        last_read = F.col("ts")
+        if self.reads_next_week:
+            last_read = F.coalesce(F.lead("ts").over(Window.partitionBy("symbol").orderBy("ts")), "ts")
+        weeks = history.select(*KEYS).distinct().withColumn("last_read", last_read)
+        return weeks.join(changes, "symbol").where("last_read >= first_change").select(*KEYS)
