@@ -1,31 +1,28 @@
-"""Arithmetic that tolerates zero denominators, nulls and NaN."""
+"""Arithmetic that tolerates nulls and NaN."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def ratio(numerator: Column, denominator: Column, if_zero: float = 0.0) -> Column:
-    """A quotient, or `if_zero` where the denominator is 0."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(if_zero))
+from barcast.functions.sql import identifier
 
 
 def nan_to_null(name: str) -> Column:
-    """The named column with NaN turned into null; its name and type stay."""
-    return F.expr(f"IF(isnan(`{name}`), NULL, `{name}`) AS `{name}`")
+    """The named column of doubles with NaN turned into null."""
+    return F.expr(f"nanvl({identifier(name)}, NULL) AS {identifier(name)}")
 
 
 def is_complete(names: Iterable[str]) -> Column:
     """Whether none of the named numeric columns is null or NaN."""
-    # NaN sorts above every number, so it is the greatest value as soon as one column is missing.
-    values = ", ".join(f"coalesce(double(`{name}`), double('NaN'))" for name in names)
-    return F.expr(f"NOT isnan(array_max(array({values})))")
+    # One null or NaN carries through a sum, whose code stays small enough for the JVM to compile.
+    total = " + ".join(["0D", *map(identifier, names)])
+    return F.expr(f"nanvl({total}, NULL) IS NOT NULL")
 
 
 def double_array(names: Iterable[str]) -> Column:
     """The named columns as one array of doubles, in order, nulls in place."""
-    values = ", ".join(f"double(`{name}`)" for name in names)
+    values = ", ".join(f"double({identifier(name)})" for name in names)
     return F.expr(f"CAST(array({values}) AS array<double>)")
 
 

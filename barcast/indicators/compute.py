@@ -5,10 +5,11 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from barcast.columns import indicator_columns
-from barcast.indicators.recursive import RECURRENCES
+from barcast.functions.sql import select_names
+from barcast.indicators.recursive import recurrences
 from barcast.indicators.scan import scan
 from barcast.indicators.settings import Settings
-from barcast.indicators.terms import with_previous_bar
+from barcast.indicators.terms import History
 from barcast.indicators.windowed import FORMULAS
 
 
@@ -21,20 +22,22 @@ def add_indicators(
     """The bars with the columns of the named indicators appended, as doubles.
 
     Bars must be unique on symbol and ts and have no missing prices; `current_bars` and `weekly_bars`
-    both deliver that. Only the price columns that the chosen indicators read have to be present.
-    Each indicator is null until it has seen enough bars, and later bars never change a value.
+    both deliver that. Each indicator is null until it has seen enough bars, and later bars never change
+    a value.
 
     Spark cannot prune columns through the Arrow pass, so name in `keep` those that are still needed.
     """
     outputs = indicator_columns(indicators)
     if "vwap" in outputs:
         raise ValueError("VWAP needs intraday bars; see barcast.operators.vwap")
-    windowed = {name: FORMULAS[name](settings) for name in outputs if name in FORMULAS}
+    history = History(settings)
+    given = list(keep or bars.columns)
+    windowed = {name: FORMULAS[name](settings, history) for name in outputs if name in FORMULAS}
     recursive = [name for name in outputs if name not in windowed]
-    given = [name for name in keep or bars.columns if name not in outputs]
+    needed = [each for each in recurrences(settings, history) if set(each.outputs) & set(recursive)]
 
-    result = with_previous_bar(bars, settings).withColumns(windowed)
-    if recursive:
-        needed = [recurrence for recurrence in RECURRENCES if set(recurrence.outputs) & set(recursive)]
+    result = history.attach(bars)
+    result = result.selectExpr("*", *(f"double({sql}) AS {name}" for name, sql in windowed.items()))
+    if needed:
         result = scan(result, [*given, *windowed], needed, recursive, settings)
-    return result.select(*given, *outputs)
+    return select_names(result, [*given, *outputs])

@@ -5,13 +5,12 @@ from Spark as an input; only the feedback runs on panels.
 """
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from barcast.indicators import hilbert, terms
 from barcast.indicators.scan import Panel, Recurrence
 from barcast.indicators.settings import TIE, Settings
 from barcast.indicators.smoothing import blank, earlier, ema, follow, quotient, wilder
+from barcast.indicators.terms import DOWN_MOVE, TRUE_RANGE, UP_MOVE, History
 
 
 def exponential_average(s: Settings, price: Panel) -> list[Panel]:
@@ -97,42 +96,21 @@ def stop_and_reverse(s: Settings, high: Panel, low: Panel, down: Panel) -> list[
     return [levels]
 
 
-def _price(s: Settings) -> dict[str, Column]:
-    return {"price": F.col(s.source)}
-
-
-def _price_and_efficiency(s: Settings) -> dict[str, Column]:
-    return {**_price(s), "efficiency": terms.efficiency(s)}
-
-
-def _range_and_close(s: Settings) -> dict[str, Column]:
-    return {"true_range": terms.true_range(), "close": F.col("close")}
-
-
-def _moves_and_range(s: Settings) -> dict[str, Column]:
-    up, down = terms.directional_moves()
-    return {"up": up, "down": down, "true_range": terms.true_range()}
-
-
-def _accumulation(s: Settings) -> dict[str, Column]:
-    return {"accumulation": terms.accumulation()}
-
-
-def _extremes(s: Settings) -> dict[str, Column]:
-    _, down = terms.directional_moves()
-    return {"high": F.col("high"), "low": F.col("low"), "down": down}
-
-
-RECURRENCES = (
-    Recurrence(("ema",), _price, exponential_average),
-    Recurrence(("dema", "tema", "trix", "t3"), _price, chained_averages),
-    Recurrence(("kama",), _price_and_efficiency, adaptive_average),
-    Recurrence(("macd", "macd_signal", "macd_hist"), _price, convergence_divergence),
-    Recurrence(("atr", "natr"), _range_and_close, average_range),
-    Recurrence(
-        ("plus_dm", "minus_dm", "plus_di", "minus_di", "dx", "adxr"), _moves_and_range, directional_movement
-    ),
-    Recurrence(("adosc",), _accumulation, accumulation_oscillator),
-    Recurrence(("sar",), _extremes, stop_and_reverse),
-    Recurrence(hilbert.CYCLE_OUTPUTS + hilbert.PHASE_OUTPUTS, _price, hilbert.cycle_indicators),
-)
+def recurrences(s: Settings, history: History) -> list[Recurrence]:
+    """Every recurrence, with the columns it gives and the expressions it starts from."""
+    price, reach = {"price": "_price"}, {"true_range": TRUE_RANGE}
+    return [
+        Recurrence(exponential_average, ("ema",), price),
+        Recurrence(chained_averages, ("dema", "tema", "trix", "t3"), price),
+        Recurrence(adaptive_average, ("kama",), {**price, "efficiency": terms.efficiency(s, history)}),
+        Recurrence(convergence_divergence, ("macd", "macd_signal", "macd_hist"), price),
+        Recurrence(average_range, ("atr", "natr"), {**reach, "close": "close"}),
+        Recurrence(
+            directional_movement,
+            ("plus_dm", "minus_dm", "plus_di", "minus_di", "dx", "adxr"),
+            {"up": UP_MOVE, "down": DOWN_MOVE, **reach},
+        ),
+        Recurrence(accumulation_oscillator, ("adosc",), {"accumulation": terms.accumulation(history)}),
+        Recurrence(stop_and_reverse, ("sar",), {"high": "high", "low": "low", "down": DOWN_MOVE}),
+        Recurrence(hilbert.cycle_indicators, hilbert.CYCLE_OUTPUTS + hilbert.PHASE_OUTPUTS, price),
+    ]

@@ -7,11 +7,11 @@ plus at most one history, and a history has one row per date.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from barcast.columns import KEYS
@@ -23,17 +23,16 @@ CHUNK_ROWS = 200_000
 Panel = np.ndarray
 
 
-@dataclass(frozen=True)
-class Recurrence:
+class Recurrence(NamedTuple):
     """Output columns that depend on their own past.
 
-    `inputs` gives the Spark expressions to start from. `advance` receives the settings and a panel
-    for each of them, and returns a panel for each output, holding NaN where the output is null.
+    `advance` receives the settings and, by name, a panel for each SQL expression of `inputs`. It
+    returns a panel for each of `outputs`, holding NaN where the output is null.
     """
 
-    outputs: tuple[str, ...]
-    inputs: Callable[[Settings], Mapping[str, Column]]
     advance: Callable[..., Iterable[Panel]]
+    outputs: tuple[str, ...]
+    inputs: Mapping[str, str]
 
 
 def scan(
@@ -44,25 +43,24 @@ def scan(
     settings: Settings,
 ) -> DataFrame:
     """The columns `keep` of numbered bars, followed by the chosen `outputs` of the recurrences."""
-    wanted = [recurrence.inputs(settings) for recurrence in recurrences]
-    inputs = {name: column for needs in wanted for name, column in needs.items()}
-    steps = [(r.advance, list(needs), r.outputs) for r, needs in zip(recurrences, wanted)]
-    input_names, chunk_rows = list(inputs), CHUNK_ROWS
+    inputs = {name: sql for recurrence in recurrences for name, sql in recurrence.inputs.items()}
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _whole_histories(batches, chunk_rows):
-            given = {name: chunk[f"_input_{name}"].to_numpy() for name in input_names}
+        for chunk in _whole_histories(batches, CHUNK_ROWS):
+            given = {name: chunk[f"_input_{name}"].to_numpy() for name in inputs}
             results = {name: np.empty(chunk.num_rows) for name in outputs}
-            for rows, real in _panels(chunk[BAR_NO].to_numpy(), 2 * chunk_rows):
+            for rows, real in _panels(chunk[BAR_NO].to_numpy(), 2 * CHUNK_ROWS):
                 panels, targets = {name: values[rows] for name, values in given.items()}, rows[real]
-                for advance, needs, names in steps:
-                    for name, panel in zip(names, advance(settings, **{n: panels[n] for n in needs})):
+                for advance, names, needs in recurrences:
+                    for name, panel in zip(names, advance(settings, **{need: panels[need] for need in needs})):
                         if name in results:
                             results[name][targets] = panel[real]
             added = [pa.array(values, mask=np.isnan(values)) for values in results.values()]
             yield from pa.table(chunk.select(keep).columns + added, names=[*keep, *outputs]).to_batches()
 
-    prepared = bars.select(*keep, BAR_NO, *(c.cast("double").alias(f"_input_{n}") for n, c in inputs.items()))
+    prepared = bars.selectExpr(
+        *(f"`{name}`" for name in keep), BAR_NO, *(f"double({sql}) AS _input_{name}" for name, sql in inputs.items())
+    )
     fields = prepared.schema.fields[: len(keep)] + [StructField(name, DoubleType()) for name in outputs]
     # Numbering the bars has already partitioned and sorted them this way, so this costs nothing.
     return prepared.sortWithinPartitions(*KEYS).mapInArrow(extend, StructType(fields))

@@ -28,3 +28,5 @@ class Settings:
         single = (self.period, self.fast_period, self.slow_period, self.signal_period)
         if min(*single, *self.kama_periods, *self.ultosc_periods, *self.adosc_periods) < 1:
             raise ValueError("every period must be at least one bar")
+        if self.fast_period > self.slow_period:
+            raise ValueError("the fast period must not be longer than the slow one")

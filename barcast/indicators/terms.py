@@ -1,85 +1,87 @@
-"""Window frames and per-bar terms from which the indicators are built."""
+"""The parts from which the indicators' formulas are built.
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+Formulas are Spark SQL text, which reads like their definitions and reaches Spark in a single call.
+"""
+
+from pyspark.sql import DataFrame
 
-from barcast.functions.numeric import ratio
 from barcast.indicators.settings import TIE, Settings
 
 BAR_NO = "_bar_no"
 
-
-def in_time_order() -> WindowSpec:
-    """Each symbol's bars, oldest first."""
-    return Window.partitionBy("symbol").orderBy("ts")
-
-
-def last_bars(count: int) -> WindowSpec:
-    """This bar and those before it, `count` in all."""
-    return in_time_order().rowsBetween(1 - count, 0)
+_IN_TIME_ORDER = "PARTITION BY symbol ORDER BY ts"
 
 
-def since_first_bar() -> WindowSpec:
-    """The symbol's history up to and including this bar."""
-    return in_time_order().rowsBetween(Window.unboundedPreceding, 0)
-
+def after(warm_up: int, value: str) -> str:
+    """The value, but null on each symbol's first `warm_up` bars."""
+    return f"IF({BAR_NO} > {warm_up}, {value}, NULL)"
 
-def with_previous_bar(bars: DataFrame, settings: Settings) -> DataFrame:
-    """Number the bars from 1 and copy in the previous prices. Copies that go unused are pruned."""
-    order = in_time_order()
-    prices = [name for name in bars.columns if name in (settings.source, "high", "low", "close")]
-    lagged = {f"_previous_{name}": F.lag(name).over(order) for name in prices}
-    return bars.withColumns({BAR_NO: F.row_number().over(order), **lagged})
 
+def ratio(numerator: str, denominator: str, if_zero: int = 0) -> str:
+    """A quotient, or `if_zero` where the denominator is 0."""
+    return f"coalesce(try_divide({numerator}, {denominator}), {if_zero})"
 
-def previous(name: str) -> Column:
-    """A price of the bar before; null on the first."""
-    return F.col(f"_previous_{name}")
 
+def _if_greater(move: str, other: str) -> str:
+    return after(1, f"IF(({move}) - greatest({other}, 0) > {TIE}, {move}, 0)")
 
-def after(warm_up: int, value: Column) -> Column:
-    """The value, but null on each symbol's first `warm_up` bars."""
-    return F.when(F.col(BAR_NO) > warm_up, value)
 
+# How far the source price moved since the bar before.
+CHANGE = "(_price - _last_price)"
 
-def change(settings: Settings) -> Column:
-    """How far the source price moved since the bar before."""
-    return F.col(settings.source) - previous(settings.source)
+# The bar's low and range, extended to the previous close.
+TRUE_LOW = "least(low, _last_close)"
+TRUE_RANGE = after(1, f"greatest(high, _last_close) - {TRUE_LOW}")
 
+# How far the bar reached above and below the one before. Only the greater reach counts.
+UP_MOVE = _if_greater("high - _last_high", "_last_low - low")
+DOWN_MOVE = _if_greater("_last_low - low", "high - _last_high")
 
-def period_ago(settings: Settings) -> Column:
-    """The source price one period earlier."""
-    return F.lag(settings.source, settings.period).over(in_time_order())
 
+class History:
+    """What formulas ask of a symbol's earlier bars.
 
-def true_low() -> Column:
-    """The low, extended to the previous close."""
-    return F.least("low", previous("close"))
+    Spark evaluates a window expression as often as it is written. Asking for them here gives each a
+    name, so the average that four indicators share is computed once.
+    """
 
+    def __init__(self, settings: Settings):
+        self._source = settings.source
+        self._names: dict[str, str] = {}
 
-def true_range() -> Column:
-    """The bar's range, extended to the previous close."""
-    return after(1, F.greatest("high", previous("close")) - true_low())
+    def ago(self, value: str, bars: int) -> str:
+        """The value `bars` bars earlier."""
+        return self._named(f"lag({value}, {bars}) OVER ({_IN_TIME_ORDER})") if bars else value
 
+    def last(self, bars: int, aggregate: str) -> str:
+        """An aggregate over this bar and those before it, `bars` in all."""
+        return self._named(f"{aggregate} OVER ({_IN_TIME_ORDER} ROWS {bars - 1} PRECEDING)")
 
-def directional_moves() -> tuple[Column, Column]:
-    """How far the bar reached above and below the one before. Only the greater reach counts."""
-    up, down = F.col("high") - previous("high"), previous("low") - F.col("low")
+    def so_far(self, aggregate: str) -> str:
+        """An aggregate from the symbol's first bar through this one."""
+        return self._named(f"{aggregate} OVER ({_IN_TIME_ORDER} ROWS UNBOUNDED PRECEDING)")
 
-    def if_greater(move: Column, other: Column) -> Column:
-        return after(1, F.when((move - other > TIE) & (move > TIE), move).otherwise(0.0))
+    def attach(self, bars: DataFrame) -> DataFrame:
+        """The bars with their number, `_price`, the previous bar's prices and all that was asked for."""
+        lagged = {"price": self._source, "high": "high", "low": "low", "close": "close"}
+        return bars.selectExpr(
+            "*",
+            f"`{self._source}` AS _price",
+            f"row_number() OVER ({_IN_TIME_ORDER}) AS {BAR_NO}",
+            *(f"lag(`{column}`) OVER ({_IN_TIME_ORDER}) AS _last_{name}" for name, column in lagged.items()),
+        ).selectExpr("*", *(f"{window} AS {name}" for window, name in self._names.items()))
 
-    return if_greater(up, down), if_greater(down, up)
+    def _named(self, window: str) -> str:
+        return self._names.setdefault(window, f"_window_{len(self._names)}")
 
 
-def efficiency(settings: Settings) -> Column:
+def efficiency(s: Settings, history: History) -> str:
     """The net move over the period as a share of the path travelled; 1 if the price stood still."""
-    path = F.sum(F.abs(change(settings))).over(last_bars(settings.period))
-    return ratio(F.abs(F.col(settings.source) - period_ago(settings)), path, if_zero=1.0)
+    path = history.last(s.period, f"sum(abs({CHANGE}))")
+    return ratio(f"abs(_price - {history.ago('_price', s.period)})", path, if_zero=1)
 
 
-def accumulation() -> Column:
+def accumulation(history: History) -> str:
     """Running volume, each bar's weighted from -1 to 1 by where it closed within its range."""
-    high, low, close = F.col("high"), F.col("low"), F.col("close")
-    flow = ratio(F.col("volume") * ((close - low) - (high - close)), high - low)
-    return F.sum(flow).over(since_first_bar())
+    flow = ratio("volume * ((close - low) - (high - close))", "high - low")
+    return history.so_far(f"sum({flow})")

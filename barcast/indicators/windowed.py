@@ -1,19 +1,11 @@
 """Indicators that are window expressions. Each function gives the output column of its name."""
 
-import operator
 from collections.abc import Callable, Sequence
-from functools import reduce
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from barcast.functions.numeric import ratio
-from barcast.indicators import terms
 from barcast.indicators.settings import TIE, Settings
-from barcast.indicators.terms import BAR_NO, after, last_bars, previous
-from barcast.operators.vwap import typical_price
+from barcast.indicators.terms import CHANGE, TRUE_LOW, TRUE_RANGE, History, accumulation, after, ratio
 
-Formula = Callable[[Settings], Column]
+Formula = Callable[[Settings, History], str]
 
 FORMULAS: dict[str, Formula] = {}
 
@@ -23,182 +15,180 @@ def _output(formula: Formula) -> Formula:
     return formula
 
 
-def _mean(s: Settings, period: int) -> Column:
-    return F.avg(s.source).over(last_bars(period))
+def _mean(history: History, bars: int) -> str:
+    return f"({history.last(bars, 'sum(_price)')} / {bars})"
 
 
-def _weighted_mean(s: Settings, weights: Sequence[int]) -> Column:
+def _weighted_mean(history: History, weights: Sequence[int]) -> str:
     """The first weight is this bar's, the second that of the bar before, and so on."""
-    order = terms.in_time_order()
-    parts = (F.lag(s.source, back).over(order) * weight for back, weight in enumerate(weights))
-    return reduce(operator.add, parts) / sum(weights)
+    parts = (f"{weight} * {history.ago('_price', back)}" for back, weight in enumerate(weights))
+    return f"({' + '.join(parts)}) / {sum(weights)}"
 
 
-def _middle(top: str, bottom: str, period: int) -> Column:
-    frame = last_bars(period)
-    return after(period - 1, (F.max(top).over(frame) + F.min(bottom).over(frame)) / 2)
+def _middle(history: History, bars: int, top: str, bottom: str) -> str:
+    return after(bars - 1, f"({history.last(bars, f'max({top})')} + {history.last(bars, f'min({bottom})')}) / 2")
 
 
-def _band_width(s: Settings) -> Column:
-    return s.band_deviations * F.stddev_pop(s.source).over(last_bars(s.period))
+def _band_width(s: Settings, history: History) -> str:
+    return f"{s.band_deviations} * {history.last(s.period, 'stddev_pop(_price)')}"
 
 
-def _recency_of_peak(value: Column, period: int) -> Column:
-    """100 if the value peaks on this bar, 0 if it did a period ago. The later bar wins a tie."""
-    peak = F.max(F.struct(value.alias("value"), BAR_NO)).over(last_bars(period + 1))
-    return after(period, 100.0 * (period - (F.col(BAR_NO) - peak[BAR_NO])) / period)
+def _recency(history: History, period: int, extreme: str, price: str) -> str:
+    """100 if the price is at its extreme on this bar, 0 if it was a period ago. The later bar wins a tie."""
+    newest_first = f"array({', '.join(history.ago(price, back) for back in range(period + 1))})"
+    bars_since = f"array_position({newest_first}, {history.last(period + 1, f'{extreme}({price})')}) - 1"
+    return after(period, f"100 * ({period} - ({bars_since})) / {period}")
 
 
 @_output
-def sma(s: Settings) -> Column:
+def sma(s: Settings, history: History) -> str:
     """Simple moving average."""
-    return after(s.period - 1, _mean(s, s.period))
+    return after(s.period - 1, _mean(history, s.period))
 
 
 @_output
-def wma(s: Settings) -> Column:
+def wma(s: Settings, history: History) -> str:
     """Moving average whose weights fall linearly with age."""
-    return _weighted_mean(s, range(s.period, 0, -1))
+    return _weighted_mean(history, range(s.period, 0, -1))
 
 
 @_output
-def trima(s: Settings) -> Column:
+def trima(s: Settings, history: History) -> str:
     """Moving average that weights the middle of the period most."""
-    return _weighted_mean(s, [min(back + 1, s.period - back) for back in range(s.period)])
+    return _weighted_mean(history, [min(back + 1, s.period - back) for back in range(s.period)])
 
 
 @_output
-def bb_middle(s: Settings) -> Column:
+def bb_middle(s: Settings, history: History) -> str:
     """The middle volatility band."""
-    return sma(s)
+    return sma(s, history)
 
 
 @_output
-def bb_upper(s: Settings) -> Column:
+def bb_upper(s: Settings, history: History) -> str:
     """The average plus a multiple of the population standard deviation."""
-    return sma(s) + _band_width(s)
+    return f"{sma(s, history)} + {_band_width(s, history)}"
 
 
 @_output
-def bb_lower(s: Settings) -> Column:
+def bb_lower(s: Settings, history: History) -> str:
     """The average minus a multiple of the population standard deviation."""
-    return sma(s) - _band_width(s)
+    return f"{sma(s, history)} - {_band_width(s, history)}"
 
 
 @_output
-def midpoint(s: Settings) -> Column:
+def midpoint(s: Settings, history: History) -> str:
     """Halfway between the greatest and the least source price."""
-    return _middle(s.source, s.source, s.period)
+    return _middle(history, s.period, "_price", "_price")
 
 
 @_output
-def midprice(s: Settings) -> Column:
+def midprice(s: Settings, history: History) -> str:
     """Halfway between the greatest high and the least low."""
-    return _middle("high", "low", s.period)
+    return _middle(history, s.period, "high", "low")
 
 
 @_output
-def willr(s: Settings) -> Column:
+def willr(s: Settings, history: History) -> str:
     """Williams %R: where the close lies between the period's top (0) and bottom (-100)."""
-    top, bottom = F.max("high").over(last_bars(s.period)), F.min("low").over(last_bars(s.period))
-    return after(s.period - 1, ratio(100 * (F.col("close") - top), top - bottom))
+    top, bottom = history.last(s.period, "max(high)"), history.last(s.period, "min(low)")
+    return after(s.period - 1, ratio(f"100 * (close - {top})", f"{top} - {bottom}"))
 
 
 @_output
-def apo(s: Settings) -> Column:
+def apo(s: Settings, history: History) -> str:
     """Absolute price oscillator: the fast simple average minus the slow one."""
-    return after(max(s.fast_period, s.slow_period) - 1, _mean(s, s.fast_period) - _mean(s, s.slow_period))
+    return after(s.slow_period - 1, f"{_mean(history, s.fast_period)} - {_mean(history, s.slow_period)}")
 
 
 @_output
-def ppo(s: Settings) -> Column:
+def ppo(s: Settings, history: History) -> str:
     """The absolute price oscillator as a percentage of the slow average."""
-    return after(max(s.fast_period, s.slow_period) - 1, ratio(100 * apo(s), _mean(s, s.slow_period)))
+    return after(s.slow_period - 1, ratio(f"100 * {apo(s, history)}", _mean(history, s.slow_period)))
 
 
 @_output
-def mom(s: Settings) -> Column:
+def mom(s: Settings, history: History) -> str:
     """Momentum: the move over one period."""
-    return F.col(s.source) - terms.period_ago(s)
+    return f"(_price - {history.ago('_price', s.period)})"
 
 
 @_output
-def roc(s: Settings) -> Column:
+def roc(s: Settings, history: History) -> str:
     """Rate of change: the move over one period, in percent."""
-    return after(s.period, ratio(100 * mom(s), terms.period_ago(s)))
+    return after(s.period, ratio(f"100 * {mom(s, history)}", history.ago("_price", s.period)))
 
 
 @_output
-def rocr(s: Settings) -> Column:
+def rocr(s: Settings, history: History) -> str:
     """The price as a multiple of the price one period earlier."""
-    return after(s.period, ratio(F.col(s.source), terms.period_ago(s)))
+    return after(s.period, ratio("_price", history.ago("_price", s.period)))
 
 
 @_output
-def bop(s: Settings) -> Column:
+def bop(s: Settings, history: History) -> str:
     """Balance of power: the move from open to close as a share of the bar's range."""
-    return ratio(F.col("close") - F.col("open"), F.col("high") - F.col("low"))
+    return ratio("close - open", "high - low")
 
 
 @_output
-def cmo(s: Settings) -> Column:
+def cmo(s: Settings, history: History) -> str:
     """Chande momentum: gains minus losses, as a percentage of gains plus losses."""
-    gains = F.sum(F.greatest(terms.change(s), F.lit(0.0))).over(last_bars(s.period))
-    losses = F.sum(F.greatest(-terms.change(s), F.lit(0.0))).over(last_bars(s.period))
-    return after(s.period, 100 * ratio(gains - losses, gains + losses))
+    net, path = history.last(s.period, f"sum({CHANGE})"), history.last(s.period, f"sum(abs({CHANGE}))")
+    return after(s.period, f"100 * {ratio(net, path)}")
 
 
 @_output
-def aroon_up(s: Settings) -> Column:
+def aroon_up(s: Settings, history: History) -> str:
     """How recently the greatest high was set."""
-    return _recency_of_peak(F.col("high"), s.period)
+    return _recency(history, s.period, "max", "high")
 
 
 @_output
-def aroon_down(s: Settings) -> Column:
+def aroon_down(s: Settings, history: History) -> str:
     """How recently the least low was set."""
-    return _recency_of_peak(-F.col("low"), s.period)
+    return _recency(history, s.period, "min", "low")
 
 
 @_output
-def aroonosc(s: Settings) -> Column:
+def aroonosc(s: Settings, history: History) -> str:
     """The gap between the two Aroon lines."""
-    return aroon_up(s) - aroon_down(s)
+    return f"{aroon_up(s, history)} - {aroon_down(s, history)}"
 
 
 @_output
-def mfi(s: Settings) -> Column:
+def mfi(s: Settings, history: History) -> str:
     """Money flow index: the share of turnover that fell on rising bars, in percent."""
-    rise = typical_price() - (previous("high") + previous("low") + previous("close")) / 3
-    turnover = typical_price() * F.col("volume")
-    inflow = F.sum(F.when(rise >= TIE, turnover).otherwise(0.0)).over(last_bars(s.period))
-    outflow = F.sum(F.when(rise <= -TIE, turnover).otherwise(0.0)).over(last_bars(s.period))
-    return after(s.period, 100 * ratio(inflow, inflow + outflow))
+    typical = "(high + low + close) / 3"
+    rise = f"{typical} - (_last_high + _last_low + _last_close) / 3"
+    inflow = history.last(s.period, f"sum(IF({rise} >= {TIE}, {typical} * volume, 0))")
+    outflow = history.last(s.period, f"sum(IF({rise} <= -{TIE}, {typical} * volume, 0))")
+    return after(s.period, f"100 * {ratio(inflow, f'{inflow} + {outflow}')}")
 
 
 @_output
-def ultosc(s: Settings) -> Column:
+def ultosc(s: Settings, history: History) -> str:
     """Ultimate oscillator: buying pressure over three periods, weighted 4, 2 and 1."""
-    pressure, reach = F.sum(F.col("close") - terms.true_low()), F.sum(terms.true_range())
-    frames = map(last_bars, s.ultosc_periods)
-    short, medium, long = (ratio(pressure.over(frame), reach.over(frame)) for frame in frames)
-    return after(max(s.ultosc_periods), 100 * (4 * short + 2 * medium + long) / 7)
+    short, medium, long = (
+        ratio(history.last(bars, f"sum(close - {TRUE_LOW})"), history.last(bars, f"sum({TRUE_RANGE})"))
+        for bars in s.ultosc_periods
+    )
+    return after(max(s.ultosc_periods), f"100 * (4 * {short} + 2 * {medium} + {long}) / 7")
 
 
 @_output
-def trange(s: Settings) -> Column:
+def trange(s: Settings, history: History) -> str:
     """True range."""
-    return terms.true_range()
+    return TRUE_RANGE
 
 
 @_output
-def ad(s: Settings) -> Column:
+def ad(s: Settings, history: History) -> str:
     """Accumulation and distribution line."""
-    return terms.accumulation()
+    return accumulation(history)
 
 
 @_output
-def obv(s: Settings) -> Column:
-    """On-balance volume: running volume, signed by the direction of the close."""
-    direction = F.coalesce(F.signum(F.col("close") - previous("close")).cast("long"), F.lit(1))
-    return F.sum(direction * F.col("volume")).over(terms.since_first_bar()).cast("double")
+def obv(s: Settings, history: History) -> str:
+    """On-balance volume: running volume, signed by the direction of the close. It is summed exactly."""
+    return history.so_far("sum(volume * coalesce(bigint(sign(close - _last_close)), 1))")

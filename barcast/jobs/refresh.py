@@ -3,8 +3,8 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from barcast.functions.sql import is_one_of
 from barcast.operators.refresh import COPY, fresh_series, winning_responses
 from barcast.operators.responses import verdicts
 from barcast.operators.series import current_series
@@ -34,7 +34,7 @@ def refresh_store(responses: DataFrame, catalog: Catalog, folder: str) -> DataFr
     response stays as it is. The failures are also left in the store, under `_failed_requests`.
     Running the job again, after a stop or after success, gives the same store.
     """
-    requested = responses.where(F.col("series").isin(catalog.series))
+    requested = responses.where(is_one_of("series", catalog.series))
     judged = checkpointed(verdicts(requested, catalog))
     failures = write_table(judged.where("verdict != 'ok'"), f"{folder}/_failed_requests")
     report_failures(failures)

@@ -24,17 +24,17 @@ def trades(ticks: DataFrame) -> DataFrame:
 def roll_up(trades: DataFrame, period: Column) -> DataFrame:
     """One bar per symbol and value of `period`, from trades ordered by time and then by id."""
     # Time and id packed into one number: unlike a struct, it keeps the aggregate from sorting.
-    order = F.expr(f"CAST(unix_micros(ts) AS decimal(19, 0)) * {2**64} + tick_id")
+    order = f"CAST(unix_micros(ts) AS decimal(19, 0)) * {2**64} + tick_id AS trade_order"
     return (
-        trades.withColumn("trade_order", order)
+        trades.selectExpr("*", order)
         .groupBy("symbol", period)
         .agg(
-            F.min_by("price", "trade_order").alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", "trade_order").alias("close"),
-            F.sum("size").alias("volume"),
-            F.count("*").alias("tick_count"),
+            F.expr("min_by(price, trade_order) AS open"),
+            F.expr("max(price) AS high"),
+            F.expr("min(price) AS low"),
+            F.expr("max_by(price, trade_order) AS close"),
+            F.expr("sum(size) AS volume"),
+            F.expr("count(*) AS tick_count"),
         )
     )
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from barcast.columns import PRICE_SERIES
 from barcast.functions.dates import utc_date
-from barcast.operators.responses import data_lines, failure_reason, point_rows, price_rows, unique_bodies
-from barcast.operators.series import Series
+from barcast.functions.sql import is_one_of, text_array
+from barcast.operators.responses import data_lines, failure_reason, typed_rows, unique_bodies
+from barcast.operators.series import is_prices
 from barcast.operators.versions import earliest, latest
 from barcast.sources.catalog import Catalog
 
@@ -23,22 +24,19 @@ COPY = ("symbol", "series")
 def winning_responses(good: DataFrame) -> DataFrame:
     """Per symbol and series, the id and attempt of the newest good response whose attempt got prices."""
     newest = good.groupBy(*ATTEMPT, "series").agg(F.max("response_id").alias("response_id"))
-    got_prices = F.bool_or(F.col("series") == PRICE_SERIES).over(Window.partitionBy(*ATTEMPT))
+    got_prices = F.bool_or(is_prices()).over(Window.partitionBy(*ATTEMPT))
     counting = newest.withColumn("got_prices", got_prices).where("got_prices").drop("got_prices")
     return latest(counting, COPY, "response_id")
 
 
-def fresh_series(responses: DataFrame, winners: DataFrame, catalog: Catalog) -> Series:
-    """The series that the winning responses hold: their well-formed lines, the first of each stamp."""
-    chosen = unique_bodies(responses).join(winners.select("response_id"), "response_id", "left_semi")
-    lines = data_lines(chosen, catalog)
-
-    def first_of_each_stamp(rows: DataFrame, *names: str) -> DataFrame:
-        return earliest(rows, ("response_id", *names, "ts"), "line_no").drop("response_id", "line_no")
+def fresh_series(responses: DataFrame, winners: DataFrame, catalog: Catalog) -> DataFrame:
+    """The stacked series that the winning responses hold: their well-formed lines, the first of each stamp.
 
-    return Series(
-        first_of_each_stamp(price_rows(lines, catalog), "symbol"), first_of_each_stamp(point_rows(lines), *COPY)
-    )
+    Only the winners' bodies are parsed, and their lines are not shuffled: a body stays in its task.
+    """
+    chosen = unique_bodies(responses).join(winners.select("response_id"), "response_id", "left_semi")
+    rows = typed_rows(data_lines(chosen, catalog), catalog)
+    return earliest(rows, ("response_id", *COPY, "ts"), "line_no").drop("response_id", "line_no")
 
 
 def retry_outcomes(responses: DataFrame, catalog: Catalog, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
@@ -74,7 +72,7 @@ def retry_outcomes(responses: DataFrame, catalog: Catalog, max_attempts: int = M
 def staleness(points: DataFrame, bars: DataFrame, catalog: Catalog) -> DataFrame:
     """For every symbol with points and every indicator series, how far it lags behind the prices."""
     # Series outside the catalog still announce their symbol. Under one name they add a single entry.
-    series = F.when(F.col("series").isin(catalog.indicators), F.col("series")).otherwise(PRICE_SERIES)
+    series = F.when(is_one_of("series", catalog.indicators), F.col("series")).otherwise(PRICE_SERIES)
     extent = F.struct(F.count_distinct("ts").alias("points"), utc_date(F.max("ts")).alias("newest"))
     stored = (
         points.groupBy("symbol", series.alias("series"))
@@ -93,7 +91,7 @@ def staleness(points: DataFrame, bars: DataFrame, catalog: Catalog) -> DataFrame
     found = F.try_element_at("extents", F.col("series"))
     return (
         stored.join(newest_bars, "symbol", "left")
-        .withColumn("series", F.explode(F.lit(catalog.indicators)))
+        .withColumn("series", F.explode(text_array(catalog.indicators)))
         .select(
             *COPY,
             F.coalesce(found["points"], F.lit(0)).alias("point_count"),

@@ -8,9 +8,10 @@ starts with a real stamp, and holds nothing but plain numbers and empty cells.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.columns import INTRADAY_SERIES, PRICE_SERIES
+from barcast.columns import PRICE_SERIES
 from barcast.functions import text
-from barcast.functions.lookup import lookup
+from barcast.functions.sql import lookup
+from barcast.operators.series import is_intraday, is_prices
 from barcast.sources.catalog import POINT_SLOTS, Catalog
 
 # Database types in order of preference. A column takes the first that fits all its cells.
@@ -36,7 +37,7 @@ def failure_reason(catalog: Catalog) -> Column:
 
 def with_verdict(responses: DataFrame, catalog: Catalog) -> DataFrame:
     """Add `reason` and `verdict`. Without prices a refresh is void; an indicator can be skipped."""
-    verdict = F.when(F.col("reason").isNull(), "ok").when(_is_prices(), "fatal").otherwise("skip")
+    verdict = F.when(F.col("reason").isNull(), "ok").when(is_prices(), "fatal").otherwise("skip")
     return responses.withColumn("reason", failure_reason(catalog)).withColumn("verdict", verdict)
 
 
@@ -81,19 +82,20 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return lines.where("NOT well_formed").select("response_id", "line_no", "symbol", "series", "line")
 
 
-def price_rows(lines: DataFrame, catalog: Catalog) -> DataFrame:
-    """One typed weekly row per well-formed line of a price response."""
-    values = (_cell(f.position).try_cast(f.data_type).alias(f.column) for f in catalog.fields_of(PRICE_SERIES))
-    return _split(lines.where(_is_prices())).select(
-        "response_id", "line_no", "symbol", F.col("cells")[0].try_cast("date").alias("ts"), *values
-    )
+def typed_rows(lines: DataFrame, catalog: Catalog) -> DataFrame:
+    """The well-formed lines as stacked series (see `Series.stacked`), with `response_id` and `line_no`."""
 
+    def cell(position: int, kind: str, condition: str) -> str:
+        return f"IF({condition}, try_cast(get(cells, get(places, {position - 1}) - 1) AS {kind}), NULL)"
 
-def point_rows(lines: DataFrame) -> DataFrame:
-    """One indicator point per well-formed line of any other response."""
-    values = (_cell(at).try_cast("double").alias(slot) for at, slot in enumerate(POINT_SLOTS, start=1))
-    return _split(lines.where(~_is_prices())).select(
-        "response_id", "line_no", "symbol", "series", text.parse_stamp(F.col("cells")[0]).alias("ts"), *values
+    is_price = f"series = '{PRICE_SERIES}'"
+    prices = (f"{cell(f.position, f.data_type, is_price)} AS {f.column}" for f in catalog.fields_of(PRICE_SERIES))
+    slots = (f"{cell(at, 'double', f'NOT {is_price}')} AS {slot}" for at, slot in enumerate(POINT_SLOTS, start=1))
+    return (
+        lines.where("well_formed")
+        .withColumn("cells", text.cells("line"))
+        .withColumn("ts", text.parse_stamp(F.expr("cells[0]")))
+        .selectExpr("response_id", "line_no", "symbol", "series", "ts", *prices, *slots)
     )
 
 
@@ -122,10 +124,6 @@ def _time_header(series: str) -> str:
     return "timestamp" if series == PRICE_SERIES else "time"
 
 
-def _is_prices() -> Column:
-    return F.col("series") == PRICE_SERIES
-
-
 def _header() -> Column:
     return text.cells(text.first_line("body"))
 
@@ -133,7 +131,7 @@ def _header() -> Column:
 def _is_well_formed(catalog: Catalog) -> Column:
     line, most_fields = F.col("line"), max(field.position for field in catalog.fields)
     values = rf"(?:,(?:{text.PLAIN_NUMBER})?){{1,{most_fields}}}"
-    shaped = F.when(F.col("series") == INTRADAY_SERIES, text.matches(line, text.DATE_AND_TIME + values))
+    shaped = F.when(is_intraday(), text.matches(line, text.DATE_AND_TIME + values))
     well_formed = (
         shaped.otherwise(text.matches(line, text.DATE + values))
         & (text.cell_count(line) == F.size("places") + 1)
@@ -146,15 +144,6 @@ def _is_well_formed(catalog: Catalog) -> Column:
     return well_formed
 
 
-def _split(lines: DataFrame) -> DataFrame:
-    return lines.where("well_formed").withColumn("cells", text.cells("line"))
-
-
-def _cell(position: int) -> Column:
-    """The text of the series' field at `position`; null if it is empty or the series has fewer."""
-    return F.nullif(F.get("cells", F.get("places", position - 1) - 1), F.lit(""))
-
-
 def _bits(*types: str) -> int:
     return sum(1 << _COLUMN_TYPES.index(name) for name in types)
 

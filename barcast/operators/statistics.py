@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barcast.functions.numeric import double_array
+from barcast.functions.sql import text_array
 
 # Approximate quantiles are off by at most one part in this many, measured in ranks.
 QUANTILE_ACCURACY = 2_000
@@ -20,7 +21,7 @@ def per_feature(rows: DataFrame, features: Sequence[str], *measures: Column, by:
     """One row per `feature` (and value of `by`) with its `row_count` and `measures` of column `value`."""
     values = rows.select(*by, F.posexplode(double_array(features)).alias("feature", "value"))
     summary = values.groupBy(*by, "feature").agg(F.count("*").alias("row_count"), *measures)
-    return summary.withColumn("feature", F.get(F.split(F.lit(",".join(features)), ","), "feature"))
+    return summary.withColumn("feature", F.get(text_array(features), "feature"))
 
 
 def ranges(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -1,12 +1,10 @@
 """Queries over the provider's landed responses."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from barcast.columns import PRICE_SERIES
 from barcast.operators import responses
 from barcast.operators.refresh import retry_outcomes
-from barcast.operators.series import point_values
+from barcast.operators.series import Series, is_prices, point_values
 from barcast.sources.catalog import Catalog
 from barcast.sources.files import scratch_folder
 from barcast.sources.tables import read_table
@@ -20,16 +18,13 @@ def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_price_responses(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
     """The lines of good price responses as typed weekly rows. Malformed lines are written to `rejects`."""
-    catalog = Catalog.read(spark, data_dir)
-    lines = _sorted_out(spark, data_dir, catalog, F.col("series") == PRICE_SERIES, rejects)
-    return responses.price_rows(lines, catalog)
+    return _parsed(spark, data_dir, Catalog.read(spark, data_dir), is_prices(), rejects).prices
 
 
 def parse_indicator_responses(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
     """The cells of good indicator responses as one long table. Malformed lines are written to `rejects`."""
     catalog = Catalog.read(spark, data_dir)
-    lines = _sorted_out(spark, data_dir, catalog, F.col("series") != PRICE_SERIES, rejects)
-    values = point_values(responses.point_rows(lines), catalog)
+    values = point_values(_parsed(spark, data_dir, catalog, ~is_prices(), rejects).points, catalog)
     return values.select("response_id", "line_no", "column_name", "symbol", "series", "ts", "value")
 
 
@@ -44,11 +39,9 @@ def refresh_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return retry_outcomes(read_table(spark, data_dir, "responses"), Catalog.read(spark, data_dir))
 
 
-def _sorted_out(
-    spark: SparkSession, data_dir: str, catalog: Catalog, wanted: Column, rejects: str | None
-) -> DataFrame:
-    """The data lines of the wanted good responses, after setting the malformed ones aside."""
+def _parsed(spark: SparkSession, data_dir: str, catalog: Catalog, wanted: Column, rejects: str | None) -> Series:
+    """The rows of the wanted good responses, after setting their malformed lines aside."""
     good = responses.good_responses(read_table(spark, data_dir, "responses").where(wanted), catalog)
     lines = responses.data_lines(good, catalog)
     responses.malformed_lines(lines).write.parquet(rejects or scratch_folder(spark, "rejects"), "overwrite")
-    return lines
+    return Series.unstacked(responses.typed_rows(lines, catalog))

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _HIDDEN = ("_", ".")
 
@@ -35,6 +36,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
+def entry_below(spark: SparkSession, folder: str) -> Column:
+    """For a row read from somewhere below `folder`, the name of the file or subfolder directly inside it."""
+    system, location = _resolve(spark, folder)
+    uri = system.makeQualified(location).toUri()
+    prefix = f"{uri.getScheme()}:{'//' + uri.getRawAuthority() if uri.getRawAuthority() else ''}{uri.getRawPath()}/"
+    return F.expr(f"substring_index(substring(_metadata.file_path, {len(prefix) + 1}), '/', 1)")
+
+
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a text file, or of a folder's first file that is not empty. It may be compressed."""
     system, location = _resolve(spark, path)

@@ -4,9 +4,9 @@ import random
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barcast.functions.sql import select_names
 from barcast.sources import files
 from barcast.sources.staging import Staging
 from barcast.sources.tables import empty_table
@@ -45,16 +45,16 @@ class PartitionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: str):
         self._spark, self._path, self._schema = spark, path, schema
         self.columns = StructType.fromDDL(schema).names
-        self._part = F.expr(f"CAST({settled_partitioning(spark, path, partitioning)} AS string) AS part")
+        self._part = f"CAST({settled_partitioning(spark, path, partitioning)} AS string) AS part"
         self._staging = Staging(spark, path, self._publish)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows fall in: at most one per calendar period or bucket."""
-        return sorted(row.part for row in rows.select(self._part).distinct().collect())
+        return sorted(row.part for row in rows.selectExpr(self._part).distinct().collect())
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The rows of some partitions, or of all."""
-        return self._read(self._path, partitions).select(*self.columns)
+        return self._read(self._path, partitions).drop("part")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
@@ -80,7 +80,7 @@ class PartitionedTable:
         """
         self.rewrite(
             self.partitions_of(keys) if partitions is None else partitions,
-            lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows.select(*self.columns)),
+            lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(select_names(rows, self.columns)),
         )
 
     def _present(self, folder: str, partitions: Sequence[str] | None) -> list[str]:
@@ -96,7 +96,7 @@ class PartitionedTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing merges small partitions into few files and splits large ones over many tasks."""
-        return rows.select(*self.columns, self._part).hint("rebalance", "part").write.partitionBy("part")
+        return rows.selectExpr(*self.columns, self._part).hint("rebalance", "part").write.partitionBy("part")
 
     def _overwrite(self, writer: DataFrameWriter) -> None:
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, mode="overwrite")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.functions.sql import is_one_of
 from barcast.operators.refresh import COPY
 from barcast.operators.series import Series
 from barcast.sources import files
@@ -30,14 +31,14 @@ class SeriesStore:
 
     def load(self, series: Series) -> None:
         """Start the store from series that have one row per symbol and stamp."""
-        write_lines(self._lines(series, refreshed=False), self._folder, self._header, self._shard)
+        write_lines(self._lines(series.stacked(), refreshed=False), self._folder, self._header, self._shard)
 
     def read(self) -> Series:
         """Every stored row of the catalog's series."""
-        return read_series(self._spark, self._folder, self._catalog, ["refreshed boolean"])
+        return read_series(self._spark, self._folder, self._catalog, refreshed="boolean")
 
-    def replace(self, copies: DataFrame, fresh: Series) -> None:
-        """Give each (symbol, series) of `copies` its rows in `fresh`, even if there are none.
+    def replace(self, copies: DataFrame, fresh: DataFrame) -> None:
+        """Give each (symbol, series) of `copies` its rows in the stacked series `fresh`, even if there are none.
 
         Files that hold none of these copies are not rewritten.
         """
@@ -51,9 +52,8 @@ class SeriesStore:
         lines.write.parquet(self._staging.path, mode="overwrite")
         self._staging.commit()
 
-    def _lines(self, series: Series, refreshed: bool) -> DataFrame:
-        marked = Series(*(table.withColumn("refreshed", F.lit(refreshed)) for table in series))
-        return as_lines(marked, self._catalog, ["refreshed"])
+    def _lines(self, stacked: DataFrame, refreshed: bool) -> DataFrame:
+        return as_lines(stacked.withColumn("refreshed", F.lit(refreshed)), self._catalog, ["refreshed"])
 
     def _stored_lines(self) -> DataFrame:
         """The stored data lines as text. Copies that stay are carried over without being parsed."""
@@ -62,7 +62,7 @@ class SeriesStore:
         quoted_symbol = F.regexp_extract(line, '^"((?:[^"]++|"")*+)"', 1)
         foreign = F.concat(F.lit("the series store did not write this line: "), line)
         symbol = F.when(line.startswith('"'), F.replace(quoted_symbol, F.lit('""'), F.lit('"')))
-        data = text.where(F.col("series").isin(self._catalog.series) & (line != self._header))
+        data = text.where(is_one_of("series", self._catalog.series) & (line != self._header))
         return data.withColumn("symbol", symbol.when(line != self._header, F.raise_error(foreign)))
 
     def _publish(self, _note: None) -> None:

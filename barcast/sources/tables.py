@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barcast.columns import INDICATORS, wide_columns
+from barcast.functions.sql import select_names
 
 _WIDE_TYPES = {"symbol": "string", "ts": "date", "volume": "bigint"}
 
@@ -58,7 +59,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the whole Parquet table at `path`, and return its rows as read back from there."""
     rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    return select_names(rows.sparkSession.read.schema(rows.schema).parquet(path), rows.columns)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -46,5 +46,7 @@ class LatestRows:
 
     def update(self, feature_rows: DataFrame) -> None:
         """Take in a batch. A late row for an older week changes nothing; a correction of the newest does."""
-        arrived = without_nan(feature_rows)
-        self.table.rewrite(self.table.partitions_of(arrived), lambda stored: newest_rows(stored.unionByName(arrived)))
+        self.table.rewrite(
+            self.table.partitions_of(feature_rows),
+            lambda stored: without_nan(newest_rows(stored.unionByName(feature_rows))),
+        )

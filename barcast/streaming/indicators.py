@@ -120,7 +120,7 @@ def _advance(memory: _Memory, bars: pd.DataFrame, s: Settings) -> tuple[dict[str
     mean, width = prices[:, 1:].mean(axis=1), s.band_deviations * (prices[:, 1:] - price[:, None]).std(axis=1)
     up, down = (100 * (s.period - side[:, ::-1].argmax(axis=1)) / s.period for side in (highs, -lows))
 
-    periods, macd_warm_up = (s.period, s.fast_period, s.slow_period), max(s.fast_period, s.slow_period) - 1
+    periods, macd_warm_up = (s.period, s.fast_period, s.slow_period), s.slow_period - 1
     ema, fast, slow = (_resume_ema(price, bar_no, *each) for each in zip(periods, memory.averages))
     macd = fast - slow
     signal = _resume_ema(macd, bar_no - macd_warm_up, s.signal_period, memory.averages[-1])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barcast.columns import PRICE_SERIES
-from barcast.functions.dates import midnight, utc_date
+from barcast.functions.sql import is_one_of
 from barcast.jobs.refresh import report_failures
 from barcast.operators.refresh import ATTEMPT, COPY, fresh_series, winning_responses
 from barcast.operators.responses import with_verdict
@@ -38,14 +38,14 @@ class RefreshLoop:
 
     def update(self, responses: DataFrame) -> None:
         """Take in a batch of responses."""
-        requested = responses.where(F.col("series").isin(self._catalog.series)).dropDuplicates(["response_id"])
-        with cached(with_verdict(requested, self._catalog)) as judged:
-            self._requests.append(judged)
-            report_failures(judged.where("verdict != 'ok'"))
-            with cached(self._new_winners(judged.select(*ATTEMPT).distinct())) as winners:
-                buckets = self.series.partitions_of(winners)
-                self._store(winners, self._requests.read(self._requests.partitions_of(winners)), buckets)
-                self._combine(winners.select("symbol").distinct(), buckets)
+        requested = responses.where(is_one_of("series", self._catalog.series))
+        self._requests.append(with_verdict(requested, self._catalog))
+        logged = self._requests.read(self._requests.partitions_of(requested))
+        report_failures(_failed(logged).join(requested.select("response_id").distinct(), "response_id", "left_semi"))
+        with cached(self._new_winners(requested.select(*ATTEMPT).distinct())) as winners:
+            buckets = self.series.partitions_of(winners)
+            self.series.replace(winners.select(*COPY), fresh_series(logged, winners, self._catalog), buckets)
+            self._combine(winners.select("symbol"), buckets)
 
     def latest_rows(self) -> DataFrame:
         """Each symbol's most recent wide row, ready for scoring."""
@@ -53,21 +53,18 @@ class RefreshLoop:
 
     def failed_requests(self) -> DataFrame:
         """Every request that has failed so far, and why."""
-        return self._requests.read().where("verdict != 'ok'").drop("body").distinct()
+        return _failed(self._requests.read())
 
     def _new_winners(self, attempts: DataFrame) -> DataFrame:
         """The responses of `attempts` that now supply their series. Finding them reads no bodies."""
         good = self._requests.read().where("verdict = 'ok'").join(attempts, "symbol", "left_semi")
         return winning_responses(good).join(attempts, list(ATTEMPT), "left_semi")
 
-    def _store(self, winners: DataFrame, logged: DataFrame, buckets: list[str]) -> None:
-        prices, points = fresh_series(logged, winners, self._catalog)
-        prices = prices.withColumns({"series": F.lit(PRICE_SERIES), "ts": midnight("ts")})
-        self.series.replace(winners.select(*COPY), prices.unionByName(points, allowMissingColumns=True), buckets)
-
     def _combine(self, symbols: DataFrame, buckets: list[str]) -> None:
-        stored = self.series.read(buckets).join(symbols, "symbol", "left_semi")
-        is_prices = F.col("series") == PRICE_SERIES
-        series = Series(stored.where(is_prices).withColumn("ts", utc_date("ts")), stored.where(~is_prices))
+        series = Series.unstacked(self.series.read(buckets).join(symbols, "symbol", "left_semi"))
         is_latest = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("ts"))) == 1
         self.wide.replace(symbols, combine_by_date(series, self._catalog).withColumn("is_latest", is_latest), buckets)
+
+
+def _failed(requests: DataFrame) -> DataFrame:
+    return requests.where("verdict != 'ok'").drop("body").distinct()
