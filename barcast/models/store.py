@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from barcast.models.network import Network
 from barcast.models.trees import MAX_NODES, Trees
-from barcast.sources.tables import SCHEMAS, collect_bounded, read_table, table_path
+from barcast.sources.tables import SCHEMAS, collect_bounded, read_table, table_path, write_table
 
 MODEL_NAMES = ("forest", "boosted", "network")
 
@@ -29,8 +29,7 @@ def save_models(spark: SparkSession, models: Mapping[str, Model], folder: str) -
     nodes = pa.concat_tables([forest, models["boosted"].to_nodes("boosted", first_id=forest.num_rows)])
     inputs, units = models["network"].to_tables()
     for name, table in {"tree_nodes": nodes, "net_inputs": inputs, "net_units": units}.items():
-        rows = spark.createDataFrame(table, SCHEMAS[name]).coalesce(1)
-        rows.write.parquet(table_path(folder, name), mode="overwrite")
+        write_table(spark.createDataFrame(table, SCHEMAS[name]).coalesce(1), table_path(folder, name))
 
 
 def load_models(spark: SparkSession, folder: str, names: Sequence[str] = MODEL_NAMES) -> dict[str, Model]:

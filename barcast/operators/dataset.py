@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.columns import FEATURES, KEYS, TARGET
+from barcast.functions.sql import select_names
 from barcast.operators.history import current_with_completeness
 
 TRAIN_SHARE = 0.8
@@ -29,7 +30,7 @@ def labelled(rows: DataFrame, carry: Sequence[str] = FEATURES) -> DataFrame:
     """
     with_label = add_label(current_with_completeness(rows, carry))
     usable = with_label.where("complete AND label IS NOT NULL AND NOT isnan(label)")
-    return usable.select(*KEYS, *carry, "label_ts", "label")
+    return select_names(usable, [*KEYS, *carry, "label_ts", "label"])
 
 
 def labelled_backwards(rows: DataFrame, carry: Sequence[str] = FEATURES) -> DataFrame:
@@ -39,7 +40,7 @@ def labelled_backwards(rows: DataFrame, carry: Sequence[str] = FEATURES) -> Data
     only for comparison with results that were obtained that way.
     """
     with_label = add_label(current_with_completeness(rows, carry).where("complete"), horizon=-1)
-    return with_label.where("label IS NOT NULL").select(*KEYS, *carry, "label_ts", "label")
+    return select_names(with_label.where("label IS NOT NULL"), [*KEYS, *carry, "label_ts", "label"])
 
 
 def split_by_time(rows: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barcast.columns import FEATURES, KEYS, TARGET
 from barcast.functions.numeric import is_complete, nan_to_null
+from barcast.functions.sql import select_names
 from barcast.operators.versions import latest
 
 
@@ -20,8 +21,8 @@ def current_with_completeness(rows: DataFrame, carry: Sequence[str]) -> DataFram
 
     Completeness is judged before the shuffle, so features that are not carried never leave the scan.
     """
-    complete = is_complete((*FEATURES, TARGET)).alias("complete")
-    return current_rows(rows.select("row_id", *KEYS, *carry, TARGET, complete))
+    judged = rows.withColumn("complete", is_complete((*FEATURES, TARGET)))
+    return current_rows(select_names(judged, dict.fromkeys(["row_id", *KEYS, *carry, TARGET, "complete"])))
 
 
 def newest_rows(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barcast.functions.numeric import double_array
-from barcast.functions.sql import text_array
+from barcast.functions.sql import identifier, text_array
 
 # Approximate quantiles are off by at most one part in this many, measured in ranks.
 QUANTILE_ACCURACY = 2_000
@@ -42,6 +42,18 @@ def bin_edges(rows: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
     return per_feature(rows, features, edges.alias("edges"))
 
 
+def gaps(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """In how many rows each feature is null or NaN, and in how many it is the only one that is."""
+    missing = " + ".join(f"int(nanvl({identifier(name)}, NULL) IS NULL)" for name in features)
+    counted = rows.selectExpr("*", f"{missing} = 1 AS single_gap")
+    halves = per_feature(counted, features, F.expr("count_if(nanvl(value, NULL) IS NULL) AS gaps"), by=["single_gap"])
+    return halves.groupBy("feature").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("gaps").alias("missing_rows"),
+        F.expr("sum(IF(single_gap, gaps, 0)) AS only_gap_rows"),
+    )
+
+
 @dataclass(frozen=True)
 class Scaling:
     """Maps each feature to `(value - center) / spread`, or to `if_constant` where the spread is 0.

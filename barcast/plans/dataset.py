@@ -45,6 +45,11 @@ def split_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.split_by_calendar(dataset.labelled(_rows(spark, data_dir), carry=()))
 
 
+def feature_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns cost training its rows: how often each is missing, and how often it alone is."""
+    return statistics.gaps(current_rows(_rows(spark, data_dir)), (*FEATURES, TARGET))
+
+
 def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least and greatest value of each tree feature in either split."""
     examples = dataset.examples(_rows(spark, data_dir), TREE_FEATURES)

@@ -71,6 +71,14 @@ CALENDAR_SPLIT = f"""
     SELECT *, CASE WHEN ts >= cutoff THEN 'test' WHEN label_ts <= cutoff THEN 'train' ELSE 'gap' END AS split
     FROM (SELECT *, (FROM chosen) AS cutoff FROM labelled)"""
 
+FEATURE_GAPS = f"""
+    SELECT feature, count(*) AS row_count, count(*) FILTER (value IS NULL) AS missing_rows,
+        count(*) FILTER (value IS NULL AND gaps = 1) AS only_gap_rows
+    FROM (
+        SELECT unnest({[*FEATURES, TARGET]}) AS feature, unnest(cells) AS value, len(cells) - list_count(cells) AS gaps
+        FROM (SELECT [{", ".join((*FEATURES, TARGET))}] AS cells FROM ({CURRENT_ROWS})))
+    GROUP BY feature"""
+
 FEATURE_RANGES = f"""
     SELECT split, feature, count(*) AS row_count, min(value) AS min_value, max(value) AS max_value
     FROM {_long(EXAMPLES, TREE_FEATURES)} GROUP BY ALL"""

@@ -7,7 +7,7 @@ from barcast.operators.refresh import retry_outcomes
 from barcast.operators.series import Series, is_prices, point_values
 from barcast.sources.catalog import Catalog
 from barcast.sources.files import scratch_folder
-from barcast.sources.tables import read_table
+from barcast.sources.tables import read_table, write_table
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,13 @@ def parse_indicator_responses(spark: SparkSession, data_dir: str, rejects: str |
     return values.select("response_id", "line_no", "column_name", "symbol", "series", "ts", "value")
 
 
+def malformed_response_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of good responses that parsing sets aside, with their text, to take up with the provider."""
+    catalog = Catalog.read(spark, data_dir)
+    good = responses.good_responses(read_table(spark, data_dir, "responses"), catalog)
+    return responses.malformed_lines(responses.data_lines(good, catalog))
+
+
 def infer_series_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database type of each column of each good response, which shows whose dirt would change a table."""
     good = responses.good_responses(read_table(spark, data_dir, "responses"), Catalog.read(spark, data_dir))
@@ -43,5 +50,5 @@ def _parsed(spark: SparkSession, data_dir: str, catalog: Catalog, wanted: Column
     """The rows of the wanted good responses, after setting their malformed lines aside."""
     good = responses.good_responses(read_table(spark, data_dir, "responses").where(wanted), catalog)
     lines = responses.data_lines(good, catalog)
-    responses.malformed_lines(lines).write.parquet(rejects or scratch_folder(spark, "rejects"), "overwrite")
+    write_table(responses.malformed_lines(lines), rejects or scratch_folder(spark, "rejects"))
     return Series.unstacked(responses.typed_rows(lines, catalog))

@@ -1,12 +1,15 @@
 """Queries that score the wide file with saved models, by default those of the data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barcast.columns import FEATURES, KEYS, TREE_FEATURES
+from barcast.columns import FEATURES, KEYS, TARGET, TREE_FEATURES
 from barcast.functions.numeric import is_complete
 from barcast.jobs.forecasting import forecast_next_week
 from barcast.models.scoring import by_model, predictions
 from barcast.models.store import load_models
+from barcast.operators.dataset import examples, held_out_rows
+from barcast.operators.errors import rmse
 from barcast.operators.history import current_rows
 from barcast.sources.tables import read_table
 
@@ -28,6 +31,24 @@ def score_latest_week(spark: SparkSession, data_dir: str, models: str | None = N
     return forecast_next_week(read_table(spark, data_dir, "feature_rows"), models or data_dir)
 
 
+def saved_model_error(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+    """Each saved model's RMSE on the held-out weeks, beside that of repeating this week's price.
+
+    A model that has fallen far behind the naive forecast is due for retraining.
+    """
+    saved = load_models(spark, models or data_dir)
+    held_out = held_out_rows(examples(read_table(spark, data_dir, "feature_rows"), (*FEATURES, TARGET)))
+    return (
+        by_model(predictions(held_out, saved, ("label", TARGET)), list(saved))
+        .groupBy("model")
+        .agg(
+            F.count("*").alias("test_rows"),
+            rmse("prediction", "label").alias("test_rmse"),
+            rmse(TARGET, "label").alias("naive_rmse"),
+        )
+    )
+
+
 def _complete_rows(spark: SparkSession, data_dir: str, features: tuple[str, ...]) -> DataFrame:
     rows = read_table(spark, data_dir, "feature_rows").select("row_id", *KEYS, *features)
     return current_rows(rows).where(is_complete(features))

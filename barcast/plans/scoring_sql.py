@@ -1,7 +1,10 @@
 """The results of `scoring` in DuckDB's SQL."""
 
 from barcast.columns import FEATURES, TREE_FEATURES
-from barcast.plans.dataset_sql import CURRENT_ROWS, NEWEST_ROWS, all_present
+from barcast.models.store import MODEL_NAMES
+from barcast.plans.dataset_sql import CURRENT_ROWS, EXAMPLES, NEWEST_ROWS, all_present
+
+BY_MODEL = ", ".join(f"max(prediction) FILTER (model = '{name}') AS {name}" for name in MODEL_NAMES)
 
 _INPUTS = f"[{', '.join(FEATURES)}]"
 _SELU = "1.0507009873554805e0 * if(z > 0, z, 1.6732632423543772e0 * (exp(least(z, 0)) - 1))"
@@ -55,5 +58,11 @@ NETWORK_SCORES = f"""
 LATEST_WEEK_SCORES = f"""
     WITH newest AS ({NEWEST_ROWS})
     SELECT symbol, model, ts, adjusted_close, prediction
-    FROM (SELECT *, unnest(['forest', 'boosted', 'network']) AS model FROM newest)
+    FROM (SELECT *, unnest({list(MODEL_NAMES)}) AS model FROM newest)
     LEFT JOIN ({all_predictions("FROM newest")}) USING (row_id, model)"""
+
+SAVED_MODEL_ERROR = f"""
+    WITH held_out AS (FROM ({EXAMPLES}) WHERE split = 'test')
+    SELECT model, count(*) AS test_rows, sqrt(avg((prediction - label) ** 2)) AS test_rmse,
+        sqrt(avg((adjusted_close - label) ** 2)) AS naive_rmse
+    FROM held_out JOIN ({all_predictions("FROM held_out")}) USING (row_id) GROUP BY model"""

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.columns import TRENDING_INDICATORS
+from barcast.columns import FEATURES, KEYS, TARGET, TRENDING_INDICATORS
+from barcast.functions.numeric import is_complete
 from barcast.jobs.wide_file import read_wide_file
+from barcast.models.scoring import predictions
+from barcast.models.store import load_models
 from barcast.operators import series
 from barcast.operators.features import pack_indicators
 from barcast.operators.refresh import staleness
@@ -27,6 +30,18 @@ def combine_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_indicators(series.combine_by_position(_stored(spark, data_dir, catalog), catalog))
 
 
+def combine_cross_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows a combine without dates would give per symbol and series, and how few are right."""
+    return series.unkeyed_combine_size(_stored(spark, data_dir, Catalog.read(spark, data_dir)))
+
+
+def score_stored_series(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+    """From stored series straight to predictions: all three saved models on every week that is complete."""
+    catalog, saved = Catalog.read(spark, data_dir), load_models(spark, models or data_dir)
+    wide = series.combine_by_date(_stored(spark, data_dir, catalog), catalog)
+    return predictions(wide.where(is_complete(FEATURES)), saved, (*KEYS, TARGET))
+
+
 def series_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored indicator series are missing, or end before their symbol's prices do."""
     points, bars = read_table(spark, data_dir, "indicator_points"), read_table(spark, data_dir, "weekly_bars")

@@ -3,6 +3,7 @@
 from barcast.columns import indicator_columns
 from barcast.plans.features_sql import PACKED_VALUES, TRENDING_COLUMNS
 from barcast.plans.indicators_sql import CURRENT_PRICES
+from barcast.plans.scoring_sql import BY_MODEL, all_predictions
 
 POINT_VALUES = """
     SELECT symbol, series, make_timestamp(epoch_us(ts)) AS ts, column_name,
@@ -44,6 +45,17 @@ COMBINED_BY_POSITION = f"""
         ts, {PACKED_VALUES}
     FROM prices FULL JOIN points USING (symbol, pos)"""
 
+UNKEYED_COMBINE_SIZE = f"""
+    SELECT symbol, series, len(weeks) AS price_rows, len(stamps) AS points, price_rows * points AS pairs,
+        len(list_intersect(weeks, stamps)) AS same_week
+    FROM (SELECT symbol, series, list(DISTINCT ts) AS stamps FROM ({POINT_VALUES}) GROUP BY ALL)
+    JOIN (SELECT symbol, list(DISTINCT ts::TIMESTAMP) AS weeks FROM weekly_bars GROUP BY ALL) USING (symbol)"""
+
+STORED_SERIES_SCORES = f"""
+    WITH wide AS MATERIALIZED (SELECT *, bar_id AS row_id FROM ({combined_by_date()}))
+    SELECT symbol, ts, adjusted_close, {BY_MODEL}
+    FROM wide JOIN ({all_predictions("FROM wide")}) USING (row_id) GROUP BY ALL"""
+
 STALENESS = """
     WITH expected AS (
         SELECT symbol, unnest((SELECT list(DISTINCT series) FROM series_fields WHERE series != 'stock')) AS series

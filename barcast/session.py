@@ -9,6 +9,8 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A batch of a streaming job generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression makes plans of 60 columns slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
+def check_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Raise unless `path` is free or holds nothing but an earlier output, so a wrong path destroys nothing."""
+    own = ("part-", *(f"{column}=" for column in partition_by))
+    foreign = [name for name in list_names(spark, path) if not name.startswith(own)]
+    if foreign:
+        raise FileExistsError(f"{path} is not an earlier output and will not be replaced: it holds {foreign[0]}")
+
+
 def entry_below(spark: SparkSession, folder: str) -> Column:
     """For a row read from somewhere below `folder`, the name of the file or subfolder directly inside it."""
     system, location = _resolve(spark, folder)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from barcast.columns import INDICATORS, wide_columns
 from barcast.functions.sql import select_names
+from barcast.sources import files
 
 _WIDE_TYPES = {"symbol": "string", "ts": "date", "volume": "bigint"}
 
@@ -58,6 +59,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the whole Parquet table at `path`, and return its rows as read back from there."""
+    files.check_replaceable(rows.sparkSession, path, partition_by)
     rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
     return select_names(rows.sparkSession.read.schema(rows.schema).parquet(path), rows.columns)
 

@@ -19,8 +19,9 @@ def spark(tmp_path_factory):
         settings={
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         }
     )
     session.sparkContext.setLogLevel("OFF")
@@ -44,11 +45,6 @@ def awkward_tables(ordinary_tables, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["ordinary", "awkward"])
-def any_tables(request) -> str:
-    return request.getfixturevalue(f"{request.param}_tables")
-
-
 @pytest.fixture(scope="session")
 def catalog(spark, tiny_tables) -> Catalog:
     return Catalog.read(spark, tiny_tables)

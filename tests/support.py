@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from barcast.columns import FEATURES, TARGET
 from barcast.sources.tables import SCHEMAS, table_path
 
 FIRST_MONDAY = date(2024, 1, 1)
+PRICE_HEADER = "timestamp,open,high,low,close,adjusted close,volume,dividend amount"
 
 
 def week(number: int) -> date:
@@ -32,6 +34,27 @@ def table(spark: SparkSession, schema: str, rows: Sequence[Mapping | Sequence])
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields).coalesce(2)
 
 
+def bar(bar_id: int, symbol: str, week_no: int, price: float = 10.0, **changes) -> dict:
+    """A row of `weekly_bars` whose prices lie around `price`."""
+    prices = {"open": price, "high": price + 2, "low": price - 1, "close": price + 1, "adjusted_close": price}
+    rest = {"volume": 100, "dividend_amount": 0.0, "fetched_at": at("2025-01-01")}
+    return {"bar_id": bar_id, "symbol": symbol, "ts": week(week_no), **prices, **rest, **changes}
+
+
+def feature_row(row_id: int, symbol: str, week_no: int | None, price: float = 10.0, **changes) -> dict:
+    """A complete row of `feature_rows` in which every value is `price`."""
+    keys = {"row_id": row_id, "symbol": symbol, "ts": None if week_no is None else week(week_no)}
+    return {**keys, **dict.fromkeys((*FEATURES, TARGET), price), "volume": 100, **changes}
+
+
+def response(response_id: int, symbol: str, series: str, *lines: str, status: int | None = 200, attempt: int = 1) -> dict:
+    """A row of `responses` with a proper header and the given lines. The bodies are made up for the tests."""
+    header = PRICE_HEADER if series == "stock" else f"time,{series}"
+    request = {"symbol": symbol, "series": series, "refresh_week": week(0), "attempt": attempt}
+    answer = {"fetched_at": at("2025-01-01"), "status": status, "body": "\n".join([header, *lines])}
+    return {"response_id": response_id, **request, **answer}
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The columns, or all, as sorted tuples with nulls last and times in UTC."""
     found = (rows.select(*columns) if columns else rows).toArrow().to_pylist()

@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state returns what DuckDB does, on ordinary and on awkward tables."""
+"""Every query whose result SQL can state returns what DuckDB does, even on awkward tables."""
 
 import pytest
 
@@ -64,10 +64,13 @@ QUERIES = [
     (responses.classify_responses, responses_sql.VERDICTS),
     (responses.parse_price_responses, responses_sql.PRICE_LINES),
     (responses.parse_indicator_responses, responses_sql.INDICATOR_CELLS),
+    (responses.malformed_response_lines, responses_sql.MALFORMED_LINES),
     (responses.infer_series_schemas, responses_sql.COLUMN_TYPES),
     (responses.refresh_retry_outcomes, responses_sql.RETRY_OUTCOMES),
     (series.format_trending_series, series_sql.STORED_TRENDING_TABLE),
     (series.combine_by_position, series_sql.COMBINED_BY_POSITION),
+    (series.combine_cross_size, series_sql.UNKEYED_COMBINE_SIZE),
+    (series.score_stored_series, series_sql.STORED_SERIES_SCORES),
     (series.series_staleness, series_sql.STALENESS),
     (dataset.latest_feature_row, dataset_sql.LATEST_ROW),
     (dataset.slice_recent_rows, dataset_sql.RECENT_ROWS),
@@ -75,12 +78,14 @@ QUERIES = [
     (dataset.assemble_tree_vectors, dataset_sql.TREE_VECTORS),
     (dataset.label_as_written, dataset_sql.BACKWARD_LABELS),
     (dataset.split_by_calendar, dataset_sql.CALENDAR_SPLIT),
+    (dataset.feature_completeness, dataset_sql.FEATURE_GAPS),
     (dataset.feature_ranges, dataset_sql.FEATURE_RANGES),
     (dataset.feature_moments, dataset_sql.FEATURE_MOMENTS),
     (dataset.scale_minmax, dataset_sql.MIN_MAX_SCALED),
     (dataset.scale_zscore, dataset_sql.STANDARDIZED),
     (scoring.score_saved_trees, scoring_sql.TREE_SCORES),
     (scoring.score_saved_network, scoring_sql.NETWORK_SCORES),
+    (scoring.saved_model_error, scoring_sql.SAVED_MODEL_ERROR),
     (scoring.score_latest_week, scoring_sql.LATEST_WEEK_SCORES),
     (forecasts.publish_error_log, forecasts_sql.ERROR_LOG),
     (forecasts.forecast_error_weekly, forecasts_sql.WEEKLY_ERROR),
@@ -89,5 +94,5 @@ QUERIES = [
 
 
 @pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
-def test_query_matches_sql(spark, any_tables, query, sql):
-    assert_matches_sql(query(spark, any_tables), sql, any_tables)
+def test_query_matches_sql(spark, awkward_tables, query, sql):
+    assert_matches_sql(query(spark, awkward_tables), sql, awkward_tables)
