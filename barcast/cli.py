@@ -22,13 +22,14 @@ from barcast.plans.registry import all_queries
 from barcast.session import build_session
 from barcast.sources.catalog import Catalog
 from barcast.sources.database import Database
-from barcast.sources.partitioned import GRAINS
+from barcast.sources.partitioned import GRAINS, Layout
 from barcast.sources.symbol_files import describe_files, read_symbol_files
 from barcast.sources.tables import read_table, stream_table, write_table
 from barcast.streaming.error_log import ErrorLog, forecasts_and_prices
-from barcast.streaming.features import FeatureTable, LatestRows
+from barcast.streaming.features import FeatureTable
 from barcast.streaming.indicators import run_indicator_log
 from barcast.streaming.intraday import run_intraday_bars, send_heartbeat
+from barcast.streaming.latest_rows import run_latest_rows
 from barcast.streaming.refresh import RefreshLoop
 from barcast.streaming.runner import run_updates
 from barcast.streaming.scoring import EvaluationLog, PredictionLog
@@ -59,8 +60,10 @@ _OPTIONS: dict[str, dict] = {
     "every": {"help": "keep running, with a batch at this interval, such as '10 minutes'", "default": None},
     "files-per-batch": {"help": "the most files to take into one batch", "type": int, "default": None},
     "grain": {"help": "the period that one partition of a new table covers", "choices": GRAINS, "default": "week"},
+    "buckets": {"help": "how many groups of symbols a new table has", "type": int, "default": Layout.buckets},
 }
 _STREAM = ("feed", "output", "checkpoint", "every", "files-per-batch")
+_REVISING = (*_STREAM, "grain", "buckets")
 
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
@@ -154,16 +157,16 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     publish_error_log(spark, args.data, args.output)
 
 
-@_command("stream-weekly-bars", *_STREAM, "grain")
+@_command("stream-weekly-bars", *_REVISING)
 def _stream_weekly_bars(spark: SparkSession, args: Arguments) -> None:
     """Keep weekly bars current from a feed of ticks."""
-    _keep_current(WeeklyBars(spark, args.output, args.grain), _feed(spark, args, "ticks"), args)
+    _keep_current(WeeklyBars(spark, args.output, _layout(args)), _feed(spark, args, "ticks"), args)
 
 
-@_command("stream-vwap", *_STREAM, "grain")
+@_command("stream-vwap", *_REVISING)
 def _stream_vwap(spark: SparkSession, args: Arguments) -> None:
     """Keep each day's volume-weighted price current from a feed of ticks."""
-    _keep_current(DailyVwap(spark, args.output, args.grain), _feed(spark, args, "ticks"), args)
+    _keep_current(DailyVwap(spark, args.output, _layout(args)), _feed(spark, args, "ticks"), args)
 
 
 @_command("stream-intraday-bars", *_STREAM)
@@ -184,61 +187,66 @@ def _stream_indicators(spark: SparkSession, args: Arguments) -> None:
     run_indicator_log(_feed(spark, args, "weekly_bars"), args.output, args.checkpoint, args.every)
 
 
-@_command("stream-features", *_STREAM, "grain", "data", "indicators")
+@_command("stream-features", *_REVISING, "data", "indicators")
 def _stream_features(spark: SparkSession, args: Arguments) -> None:
     """Keep the wide table current from a feed of weekly bars, late weeks and corrections included."""
-    job = FeatureTable(read_table(spark, args.data, "ticks"), args.output, args.grain, args.indicators)
+    job = FeatureTable(read_table(spark, args.data, "ticks"), args.output, _layout(args), args.indicators)
     _keep_current(job, _feed(spark, args, "weekly_bars"), args)
 
 
-@_command("stream-refresh", *_STREAM, "data", "indicators")
+@_command("stream-refresh", *_STREAM, "buckets", "data", "indicators")
 def _stream_refresh(spark: SparkSession, args: Arguments) -> None:
     """Keep the stored series and their wide table current from a feed of responses."""
-    _keep_current(RefreshLoop(spark, _catalog(spark, args), args.output), _feed(spark, args, "responses"), args)
+    loop = RefreshLoop(spark, _catalog(spark, args), args.output, Layout(buckets=args.buckets))
+    _keep_current(loop, _feed(spark, args, "responses"), args)
 
 
 @_command("stream-latest-rows", *_STREAM)
 def _stream_latest_rows(spark: SparkSession, args: Arguments) -> None:
     """Track each symbol's most recent row in a feed of feature rows."""
-    _keep_current(LatestRows(spark, args.output), _feed(spark, args, "feature_rows"), args)
+    run_latest_rows(_feed(spark, args, "feature_rows"), args.output, args.checkpoint, args.every)
 
 
 @_command("stream-scores", *_STREAM, "grain", "models")
 def _stream_scores(spark: SparkSession, args: Arguments) -> None:
     """Append the three models' predictions for a feed of feature rows."""
-    job = PredictionLog(spark, args.models, args.output, args.grain)
+    job = PredictionLog(spark, args.models, args.output, _layout(args))
     _keep_current(job, _feed(spark, args, "feature_rows"), args)
 
 
-@_command("stream-evaluation", *_STREAM, "grain", "models")
+@_command("stream-evaluation", *_REVISING, "models")
 def _stream_evaluation(spark: SparkSession, args: Arguments) -> None:
     """Score a feed of feature rows, and log each forecast with the actual price and the RMSE so far."""
-    job = EvaluationLog(spark, args.models, args.output, args.grain)
+    job = EvaluationLog(spark, args.models, args.output, _layout(args))
     _keep_current(job, _feed(spark, args, "feature_rows"), args)
 
 
-@_command("stream-error-log", *_STREAM, "grain", "price-feed")
+@_command("stream-error-log", *_REVISING, "price-feed")
 def _stream_error_log(spark: SparkSession, args: Arguments) -> None:
     """Match a feed of forecasts with a feed of prices, each as first seen."""
-    _keep_current(ErrorLog(spark, args.output, args.grain), _forecasts_and_prices(spark, args), args)
+    _keep_current(ErrorLog(spark, args.output, _layout(args)), _forecasts_and_prices(spark, args), args)
 
 
-@_command("merge-prices", *_STREAM, "grain")
+@_command("merge-prices", *_REVISING)
 def _merge_prices(spark: SparkSession, args: Arguments) -> None:
     """Merge the loads of weekly bars that have landed since the last run into one table."""
-    _keep_current(WeeklyPrices(spark, args.output, args.grain), _feed(spark, args, "weekly_bars"), args)
+    _keep_current(WeeklyPrices(spark, args.output, _layout(args)), _feed(spark, args, "weekly_bars"), args)
 
 
-@_command("merge-results", *_STREAM, "grain", "price-feed")
+@_command("merge-results", *_REVISING, "price-feed")
 def _merge_results(spark: SparkSession, args: Arguments) -> None:
     """Merge the forecasts and prices that have landed since the last run into the results table."""
-    _keep_current(ForecastResults(spark, args.output, args.grain), _forecasts_and_prices(spark, args), args)
+    _keep_current(ForecastResults(spark, args.output, _layout(args)), _forecasts_and_prices(spark, args), args)
 
 
 def _catalog(spark: SparkSession, args: Arguments) -> Catalog:
     return Catalog.read(spark, args.data).only(args.indicators)
 
 
+def _layout(args: Arguments) -> Layout:
+    return Layout(args.grain, args.buckets)
+
+
 def _database(spark: SparkSession, args: Arguments) -> Database:
     lines = Path(args.login).read_text().splitlines() if args.login else []
     return Database(spark, args.url, dict(line.split("=", 1) for line in lines if "=" in line))

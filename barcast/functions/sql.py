@@ -32,8 +32,8 @@ def is_one_of(name: str, texts: Iterable[str]) -> Column:
 
 
 def lookup(key: str, mapping: Mapping[str, object], value_type: str) -> Column:
-    """What `mapping` holds for the text in column `key`, else null. The map is folded to a constant."""
-    return F.expr(f"from_json({literal(json.dumps(mapping))}, 'map<string, {value_type}>')[{identifier(key)}]")
+    """What `mapping` holds for the text of the SQL expression `key`, else null. The map is a constant."""
+    return F.expr(f"from_json({literal(json.dumps(mapping))}, 'map<string, {value_type}>')[{key}]")
 
 
 def select_names(rows: DataFrame, names: Iterable[str]) -> DataFrame:

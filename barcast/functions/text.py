@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barcast.functions.dates import SECONDS_PER_DAY
+
 # Regular expressions for a whole number, a plain number, a date and a time of day.
 WHOLE_NUMBER = r"-?[0-9]{1,18}"
 PLAIN_NUMBER = rf"{WHOLE_NUMBER}(?:\.[0-9]+)?"
@@ -38,12 +40,13 @@ def cell_count(line: Column | str) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
 
 
-def starts_with_real_date(text: Column) -> Column:
-    """Whether the day exists with which a text shaped like `DATE` begins."""
-    return F.substring(text, 1, _DATE_LENGTH).try_cast("date").isNotNull()
+def leading_date(text: Column) -> Column:
+    """The date with which a text shaped like `DATE` begins; null if no such day exists."""
+    return F.substring(text, 1, _DATE_LENGTH).try_cast("date")
 
 
-def parse_stamp(text: Column) -> Column:
-    """The UTC instant of a text shaped like `DATE` or `DATE_AND_TIME`; null if no such day exists."""
-    zone = F.when(F.octet_length(text) == _DATE_LENGTH, " 00:00:00Z").otherwise(":00Z")
-    return F.concat(text, zone).try_cast("timestamp")
+def leading_stamp(text: Column, has_time: Column) -> Column:
+    """The UTC instant with which a text begins: a `DATE_AND_TIME` where `has_time` holds, else a `DATE`."""
+    hour, minute = (F.substring(text, _DATE_LENGTH + place, 2).try_cast("int") for place in (2, 5))
+    time_of_day = F.when(has_time, 3600 * hour + 60 * minute).otherwise(0)
+    return F.timestamp_seconds(F.unix_date(leading_date(text)).cast("long") * SECONDS_PER_DAY + time_of_day)

@@ -5,12 +5,12 @@ import logging
 from pyspark.sql import DataFrame
 
 from barcast.functions.sql import is_one_of
-from barcast.operators.refresh import COPY, fresh_series, winning_responses
-from barcast.operators.responses import verdicts
+from barcast.operators.refresh import COPY, held_series, winning_responses
+from barcast.operators.responses import unique_bodies, verdicts
 from barcast.operators.series import current_series
 from barcast.operators.versions import latest
 from barcast.sources.catalog import Catalog
-from barcast.sources.files import checkpointed
+from barcast.sources.scratch import checkpointed
 from barcast.sources.series_store import SeriesStore
 from barcast.sources.symbol_files import write_symbol_files
 from barcast.sources.tables import write_table
@@ -39,7 +39,8 @@ def refresh_store(responses: DataFrame, catalog: Catalog, folder: str) -> DataFr
     failures = write_table(judged.where("verdict != 'ok'"), f"{folder}/_failed_requests")
     report_failures(failures)
     winners = checkpointed(winning_responses(judged.where("verdict = 'ok'")))
-    SeriesStore(responses.sparkSession, folder, catalog).replace(winners, fresh_series(requested, winners, catalog))
+    chosen = unique_bodies(requested).join(winners.select("response_id"), "response_id", "left_semi")
+    SeriesStore(responses.sparkSession, folder, catalog).replace(winners, held_series(chosen, catalog))
     return failures
 
 

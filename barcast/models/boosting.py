@@ -7,6 +7,7 @@ shuffled and added up by node and feature, and only the best splits come back.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,9 @@ from barcast.models.growing import BINS, CELL, SPLIT, GrowingTrees, best_splits,
 from barcast.models.training_set import TrainingSet
 from barcast.models.trees import Trees
 from barcast.operators.statistics import bin_edges
-from barcast.sources.files import checkpointed
+from barcast.sources.scratch import checkpointed
+
+MIN_TASK_ROWS = 2_000
 
 # Histograms that cannot have more cells than this, all tasks together, skip the shuffle (24 MB).
 MAX_UNSHUFFLED_CELLS = 1_000_000
@@ -40,14 +43,22 @@ class BoostingSettings:
     min_gain: float = 1e-6
 
 
+class _Shape(NamedTuple):
+    rows: int
+    features: int
+    tasks: int
+
+
 def fit_boosted_trees(
     training: TrainingSet, features: Sequence[str], settings: BoostingSettings = BoostingSettings()
 ) -> Trees:
     """Start from the mean label and add trees, each fitted to what those before it left unexplained."""
-    rows = training.spread(features, training.busy_tasks)
+    tasks = training.tasks(MIN_TASK_ROWS)
+    rows = training.spread(features, tasks)
     found = {row.feature: row.edges for row in bin_edges(training.rows, features, BINS).collect()}
     edges = np.array([found[name] for name in features])
     blocks = _stored(_binned(rows, edges, training.mean_label))
+    shape = _Shape(training.count, len(features), tasks)
     grown: list[GrowingTrees] = []
     recent: list[GrowingTrees] = []
     try:
@@ -57,7 +68,7 @@ def fit_boosted_trees(
                 outdated.unpersist()
             tree = GrowingTrees([0.0])
             while tree.depth < settings.depth and tree.open_nodes:
-                tree.split(_find_splits(blocks, recent, tree, training, len(features), settings))
+                tree.split(_find_splits(blocks, recent, tree, shape, settings))
             tree.value *= settings.rate
             grown.append(tree)
             recent.append(tree)
@@ -128,14 +139,10 @@ class _Histogram:
 
 
 def _find_splits(
-    blocks: DataFrame,
-    recent: Sequence[GrowingTrees],
-    tree: GrowingTrees,
-    training: TrainingSet,
-    features: int,
-    settings: BoostingSettings,
+    blocks: DataFrame, recent: Sequence[GrowingTrees], tree: GrowingTrees, shape: _Shape, settings: BoostingSettings
 ) -> np.ndarray:
     """The best split of each of the tree's open nodes, over all rows."""
+    rows, features, tasks = shape
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         histogram = _Histogram(tree.open_nodes, features)
@@ -155,11 +162,11 @@ def _find_splits(
         yield pa.record_batch({"splits": [splits.tobytes()]})
 
     histograms = blocks.mapInArrow(count, _HISTOGRAMS)
-    most_cells = features * min(training.count, training.busy_tasks * tree.open_nodes * BINS)
+    most_cells = features * min(rows, tasks * tree.open_nodes * BINS)
     if most_cells <= MAX_UNSHUFFLED_CELLS:
         chosen = pa.Table.from_batches(choose(histograms.toArrow().to_batches()))
     else:
-        shuffled = histograms.repartition(training.busy_tasks, "node_and_feature")
+        shuffled = histograms.repartition(tasks, "node_and_feature")
         chosen = shuffled.mapInArrow(choose, "splits binary").toArrow()
     return strongest(np.frombuffer(b"".join(chosen["splits"].to_pylist()), SPLIT))
 

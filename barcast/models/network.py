@@ -19,7 +19,8 @@ def activations(layers: Sequence[Layer], inputs: np.ndarray) -> list[np.ndarray]
     signals = [inputs]
     for weights, bias in layers[:-1]:
         total = signals[-1] @ weights + bias
-        signals.append(SELU_SCALE * (np.maximum(total, 0) + SELU_ALPHA * (np.exp(np.minimum(total, 0)) - 1)))
+        negative = np.minimum(total, 0)
+        signals.append(SELU_SCALE * (total - negative + SELU_ALPHA * (np.exp(negative) - 1)))
     weights, bias = layers[-1]
     return [*signals, signals[-1] @ weights + bias]
 

@@ -1,12 +1,16 @@
 """Data-parallel training of the network by model averaging (Zinkevich et al., 2010).
 
-Every task holds a random share of the rows. It runs mini-batch RMSprop on them for a few epochs from
-the common weights, and the tasks' weights are then averaged by row count. Only weights leave a task.
+Every worker has its own copy of the weights and runs mini-batch RMSprop on its share of the rows. After
+a few epochs the copies are averaged by row count, and all go on from there. Only weights leave a task.
+
+A batch of eight rows is too little for a NumPy call, so a task with enough rows runs several workers in
+lockstep: its arrays have a leading axis with an entry for each.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +22,28 @@ from barcast.models.arrays import VECTOR, add_up, to_matrix, vector_row
 from barcast.models.network import SELU_ALPHA, SELU_SCALE, Layer, Network, activations
 from barcast.models.training_set import TrainingSet
 from barcast.operators.statistics import Scaling
-from barcast.sources.files import checkpointed
+from barcast.sources.scratch import cached, checkpointed
+
+MIN_WORKER_ROWS, MAX_TASK_ROWS = 1_000, 250_000
+MAX_TASK_WORKERS = 8
+
+# Keeps RMSprop from dividing by zero for a weight whose gradient has always been zero.
+_LEAST_SQUARE = 1e-14
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """`epochs_per_average` trades Spark jobs against how far the tasks' weights may drift apart."""
+    """The workers' weights are averaged after as many whole epochs as fit into `steps_per_average` batches.
+
+    That setting trades Spark jobs against how far the workers may drift apart.
+    """
 
     hidden: tuple[int, ...] = (64, 32, 16, 8)
     epochs: int = 164
     batch_size: int = 8
     learning_rate: float = 0.001
     decay: float = 0.9
-    epochs_per_average: int = 4
+    steps_per_average: int = 2_000
     seed: int = 7
 
 
@@ -42,22 +55,22 @@ def train_network(
     Inputs and label are standardised for training, which makes the learning rate independent of the
     price level. The label's scale is folded back into the output layer.
     """
-    tasks = training.small_tasks
-    rows = checkpointed(training.spread((*features, "label"), tasks).select("features")).persist()
+    tasks = training.tasks(MIN_WORKER_ROWS, MAX_TASK_ROWS)
+    spread = checkpointed(training.spread((*features, "label"), tasks).select("features"))
     scaling = Scaling.standard(training.rows, (*features, "label"))
+    task_rows = math.ceil(training.count / tasks)
+    steps_per_epoch = math.ceil(task_rows / _workers(task_rows) / settings.batch_size)
+
     sizes = (len(features), *settings.hidden, 1)
     weights = _initial_weights(sizes, np.random.default_rng(settings.seed))
     mean_square, history = np.zeros_like(weights), []
-    try:
-        for first in range(0, settings.epochs, settings.epochs_per_average):
-            epochs = range(first, min(first + settings.epochs_per_average, settings.epochs))
+    with cached(spread) as rows:
+        for epochs in batched(range(settings.epochs), max(1, settings.steps_per_average // steps_per_epoch)):
             learn = _local_training(weights, mean_square, epochs, sizes, scaling, settings)
             averaged = add_up(rows.mapInArrow(learn, VECTOR), tasks) / training.count
             mean_square, *snapshots = averaged.reshape(-1, len(weights))
             weights = snapshots[-1]
             history += [_finished(snapshot, sizes, scaling) for snapshot in snapshots]
-    finally:
-        rows.unpersist()
     return history
 
 
@@ -88,26 +101,45 @@ def epoch_losses(examples: DataFrame, history: Sequence[Network]) -> DataFrame:
 
 
 def layer_views(flat: np.ndarray, sizes: Sequence[int]) -> list[Layer]:
-    """The layers that a flat vector of weights holds. Changing them changes the vector."""
+    """The layers that the last axis of `flat` holds, each bias as a row. Changing them changes `flat`."""
     layers, start = [], 0
     for inputs, units in pairwise(sizes):
-        block = flat[start : start + (inputs + 1) * units].reshape(inputs + 1, units)
-        layers.append((block[:-1], block[-1]))
-        start += block.size
+        end = start + (inputs + 1) * units
+        block = flat[..., start:end].reshape(*flat.shape[:-1], inputs + 1, units)
+        layers.append((block[..., :-1, :], block[..., -1:, :]))
+        start = end
     return layers
 
 
-def backpropagate(layers: Sequence[Layer], inputs: np.ndarray, labels: np.ndarray, into: Sequence[Layer]) -> None:
-    """Write the gradient of a batch's mean squared error `into` layers of the same shapes."""
+def backpropagate(
+    layers: Sequence[Layer], inputs: np.ndarray, labels: np.ndarray, shares: np.ndarray, into: Sequence[Layer]
+) -> None:
+    """Write the gradient of a batch's squared errors, weighted by `shares`, `into` layers of the same shapes."""
     *signals, output = activations(layers, inputs)
-    error = (output - labels) * (2 / len(labels))
+    error = 2 * shares * (output - labels)
     for index in reversed(range(len(layers))):
         signal, (weight_slope, bias_slope) = signals[index], into[index]
-        np.matmul(signal.T, error, out=weight_slope)
-        error.sum(axis=0, out=bias_slope)
+        np.matmul(signal.mT, error, out=weight_slope)
+        np.add.reduce(error, axis=-2, keepdims=True, out=bias_slope)
         if index:
-            selu_slope = np.where(signal > 0, SELU_SCALE, signal + SELU_SCALE * SELU_ALPHA)
-            error = (error @ layers[index][0].T) * selu_slope
+            error = error @ layers[index][0].mT
+            error *= np.where(signal > 0, SELU_SCALE, signal + SELU_SCALE * SELU_ALPHA)
+
+
+def deal(count: int, workers: int, batch_size: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """An epoch's row numbers by step, worker and place in the batch, and each place's share of its batch.
+
+    Every row is dealt once. The places that are left over in the last step have a share of 0.
+    """
+    places = np.arange(math.ceil(count / (workers * batch_size)) * workers * batch_size)
+    places = places.reshape(-1, workers, batch_size)
+    filled = places < count
+    shares = filled / np.maximum(filled.sum(axis=-1, keepdims=True), 1)
+    return random.permutation(count)[places % count], shares[..., None].astype(np.float32)
+
+
+def _workers(task_rows: int) -> int:
+    return max(1, min(MAX_TASK_WORKERS, round(task_rows / MIN_WORKER_ROWS)))
 
 
 def _initial_weights(sizes: Sequence[int], random: np.random.Generator) -> np.ndarray:
@@ -118,10 +150,22 @@ def _initial_weights(sizes: Sequence[int], random: np.random.Generator) -> np.nd
     return flat
 
 
+def _descend(weights: np.ndarray, mean_square: np.ndarray, gradient: np.ndarray, settings: NetworkSettings) -> None:
+    """One step of RMSprop, in place."""
+    step = np.square(gradient)
+    step += _LEAST_SQUARE
+    step -= mean_square
+    step *= 1 - settings.decay
+    mean_square += step
+    np.divide(gradient, np.sqrt(mean_square, out=step), out=step)
+    step *= settings.learning_rate
+    weights -= step
+
+
 def _local_training(
     start: np.ndarray,
     start_mean_square: np.ndarray,
-    epochs: range,
+    epochs: Sequence[int],
     sizes: Sequence[int],
     scaling: Scaling,
     settings: NetworkSettings,
@@ -134,25 +178,25 @@ def _local_training(
         if not parts:
             return
         rows = np.concatenate(parts)
-        weights, mean_square = start.astype(np.float32), start_mean_square.astype(np.float32)
+        workers = _workers(len(rows))
+        weights, mean_square = (np.tile(flat.astype(np.float32), (workers, 1)) for flat in (start, start_mean_square))
         gradient, snapshots = np.empty_like(weights), []
         layers, slopes = layer_views(weights, sizes), layer_views(gradient, sizes)
         for epoch in epochs:
-            shuffled = np.random.default_rng([settings.seed, epoch]).permutation(rows)
-            for first in range(0, len(rows), settings.batch_size):
-                batch = shuffled[first : first + settings.batch_size]
-                backpropagate(layers, batch[:, :-1], batch[:, -1:], slopes)
-                mean_square += (1 - settings.decay) * (gradient * gradient + 1e-14 - mean_square)
-                weights -= settings.learning_rate * gradient / np.sqrt(mean_square)
-            snapshots.append(weights.copy())
-        yield vector_row(np.concatenate([mean_square, *snapshots], dtype=float) * len(rows))
+            random = np.random.default_rng([settings.seed, epoch])
+            for chosen, shares in zip(*deal(len(rows), workers, settings.batch_size, random)):
+                batch = rows[chosen]
+                backpropagate(layers, batch[..., :-1], batch[..., -1:], shares, slopes)
+                _descend(weights, mean_square, gradient, settings)
+            snapshots.append(weights.mean(axis=0))
+        yield vector_row(np.concatenate([mean_square.mean(axis=0), *snapshots], dtype=float) * len(rows))
 
     return learn
 
 
 def _finished(flat: np.ndarray, sizes: Sequence[int], scaling: Scaling) -> Network:
     """Weights in standardised units as a network from raw features to prices."""
-    layers = layer_views(flat.copy(), sizes)
+    layers = [(weights, bias[0]) for weights, bias in layer_views(flat.copy(), sizes)]
     center, spread = np.array(scaling.center), np.array(scaling.spread)
     (first_weights, _), (last_weights, last_bias) = layers[0], layers[-1]
     constant = spread[:-1] == 0

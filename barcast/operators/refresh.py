@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from barcast.columns import PRICE_SERIES
 from barcast.functions.dates import utc_date
 from barcast.functions.sql import is_one_of, text_array
-from barcast.operators.responses import data_lines, failure_reason, typed_rows, unique_bodies
+from barcast.operators.responses import data_lines, failure_reason, typed_rows
 from barcast.operators.series import is_prices
-from barcast.operators.versions import earliest, latest
+from barcast.operators.versions import earliest
 from barcast.sources.catalog import Catalog
 
 MAX_ATTEMPTS = 10
@@ -21,21 +21,34 @@ ATTEMPT = ("symbol", "refresh_week", "attempt")
 COPY = ("symbol", "series")
 
 
+def live_responses(good: DataFrame, priced: DataFrame) -> DataFrame:
+    """The good responses that supply their series (`in_use`), and the newer ones that yet may.
+
+    A response counts if its attempt is among those of `priced`, and the newest that counts supplies the
+    series. The first aggregation leaves a series one row per attempt, however often it was requested.
+    """
+    newest = good.groupBy(*ATTEMPT, "series").agg(F.max("response_id").alias("response_id"))
+    counting = priced.select(*ATTEMPT).distinct().withColumn("counts", F.lit(True))
+    winner = F.max(F.when(F.col("counts"), F.col("response_id"))).over(Window.partitionBy(*COPY))
+    return (
+        newest.join(counting, list(ATTEMPT), "left")
+        .withColumn("winner", winner)
+        .where("winner IS NULL OR response_id >= winner")
+        .selectExpr("response_id", "series", *ATTEMPT, "response_id <=> winner AS in_use")
+    )
+
+
 def winning_responses(good: DataFrame) -> DataFrame:
     """Per symbol and series, the id and attempt of the newest good response whose attempt got prices."""
-    newest = good.groupBy(*ATTEMPT, "series").agg(F.max("response_id").alias("response_id"))
-    got_prices = F.bool_or(is_prices()).over(Window.partitionBy(*ATTEMPT))
-    counting = newest.withColumn("got_prices", got_prices).where("got_prices").drop("got_prices")
-    return latest(counting, COPY, "response_id")
+    return live_responses(good, good.where(is_prices())).where("in_use").drop("in_use")
 
 
-def fresh_series(responses: DataFrame, winners: DataFrame, catalog: Catalog) -> DataFrame:
-    """The stacked series that the winning responses hold: their well-formed lines, the first of each stamp.
+def held_series(good: DataFrame, catalog: Catalog) -> DataFrame:
+    """The stacked series that good responses hold: their well-formed lines, the first of each stamp.
 
-    Only the winners' bodies are parsed, and their lines are not shuffled: a body stays in its task.
+    If the responses are partitioned by id, their lines are not shuffled: a body stays in its task.
     """
-    chosen = unique_bodies(responses).join(winners.select("response_id"), "response_id", "left_semi")
-    rows = typed_rows(data_lines(chosen, catalog), catalog)
+    rows = typed_rows(data_lines(good, catalog), catalog)
     return earliest(rows, ("response_id", *COPY, "ts"), "line_no").drop("response_id", "line_no")
 
 

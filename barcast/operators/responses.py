@@ -86,7 +86,9 @@ def typed_rows(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """The well-formed lines as stacked series (see `Series.stacked`), with `response_id` and `line_no`."""
 
     def cell(position: int, kind: str, condition: str) -> str:
-        return f"IF({condition}, try_cast(get(cells, get(places, {position - 1}) - 1) AS {kind}), NULL)"
+        # Empty cells are kept from the cast, because one that fails costs as much as hundreds that succeed.
+        written = f"get(cells, get(places, {position - 1}) - 1)"
+        return f"IF({condition} AND {written} != '', try_cast({written} AS {kind}), NULL)"
 
     is_price = f"series = '{PRICE_SERIES}'"
     prices = (f"{cell(f.position, f.data_type, is_price)} AS {f.column}" for f in catalog.fields_of(PRICE_SERIES))
@@ -94,7 +96,7 @@ def typed_rows(lines: DataFrame, catalog: Catalog) -> DataFrame:
     return (
         lines.where("well_formed")
         .withColumn("cells", text.cells("line"))
-        .withColumn("ts", text.parse_stamp(F.expr("cells[0]")))
+        .withColumn("ts", text.leading_stamp(F.col("line"), is_intraday()))
         .selectExpr("response_id", "line_no", "symbol", "series", "ts", *prices, *slots)
     )
 
@@ -135,7 +137,7 @@ def _is_well_formed(catalog: Catalog) -> Column:
     well_formed = (
         shaped.otherwise(text.matches(line, text.DATE + values))
         & (text.cell_count(line) == F.size("places") + 1)
-        & text.starts_with_real_date(line)
+        & text.leading_date(line).isNotNull()
     )
     for field in catalog.fields:
         if field.data_type == "bigint":
@@ -149,13 +151,13 @@ def _bits(*types: str) -> int:
 
 
 def _fitting_types(cell: Column) -> Column:
+    is_real_day = text.leading_date(cell).isNotNull()
     return (
         F.when(
             text.matches(cell, text.PLAIN_NUMBER),
             F.when(cell.contains("."), _bits("numeric")).otherwise(_bits("bigint", "numeric")),
         )
-        .when(~text.starts_with_real_date(cell), _bits())
-        .when(text.matches(cell, text.DATE), _bits("date"))
-        .when(text.matches(cell, text.DATE_AND_TIME), _bits("timestamp"))
+        .when(text.matches(cell, text.DATE) & is_real_day, _bits("date"))
+        .when(text.matches(cell, text.DATE_AND_TIME) & is_real_day, _bits("timestamp"))
         .otherwise(_bits())
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.columns import KEYS
 from barcast.functions.dates import utc_date
 from barcast.operators.asof import asof_join
 
@@ -34,12 +35,16 @@ def daily_vwap(intraday: DataFrame) -> DataFrame:
     )
 
 
+def first_week_to_see(day: Column | str) -> Column:
+    """The earliest date on which a week can start and still include `day`."""
+    return F.date_sub(day, 6)
+
+
 def with_weekly_vwap(weeks: DataFrame, daily: DataFrame) -> DataFrame:
     """Add `vwap_ts` and `vwap`: the last VWAP known when each week ends, however old.
 
     Weeks end at midnight, so only a day's final value can be chosen. Joining days instead of intraday
     bars leaves even the busiest symbol with one row per calendar day.
     """
-    first_week_to_see_it = F.date_sub("trade_date", 6).alias("ts")
-    known = daily.where(F.col("vwap").isNotNull()).select("symbol", first_week_to_see_it, "vwap_ts", "vwap")
-    return asof_join(weeks, known)
+    known = daily.where("vwap IS NOT NULL").withColumn("ts", first_week_to_see("trade_date"))
+    return asof_join(weeks, known.select(*KEYS, "vwap_ts", "vwap"))

@@ -10,7 +10,7 @@ from barcast.operators import dataset, statistics
 from barcast.operators.features import pack_indicators
 from barcast.operators.history import current_rows, newest_rows, recent_slice, without_nan
 from barcast.operators.statistics import Scaling
-from barcast.sources.files import checkpointed
+from barcast.sources.scratch import checkpointed
 from barcast.sources.tables import read_table
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcast.columns import INDICATORS, TRENDING_INDICATORS
 from barcast.operators.features import features_from_prices, features_from_trades, pack_indicators
-from barcast.sources.files import scratch_folder
+from barcast.sources.scratch import scratch_folder
 from barcast.sources.tables import read_table, write_table
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.operators import errors
-from barcast.sources.files import scratch_folder
+from barcast.sources.scratch import scratch_folder
 from barcast.sources.tables import read_table, write_table
 
 

@@ -6,7 +6,7 @@ from barcast.operators import responses
 from barcast.operators.refresh import retry_outcomes
 from barcast.operators.series import Series, is_prices, point_values
 from barcast.sources.catalog import Catalog
-from barcast.sources.files import scratch_folder
+from barcast.sources.scratch import scratch_folder
 from barcast.sources.tables import read_table, write_table
 
 

@@ -12,7 +12,7 @@ from barcast.operators.features import pack_indicators
 from barcast.operators.refresh import staleness
 from barcast.sources.catalog import Catalog
 from barcast.sources.csv_files import write_csv
-from barcast.sources.files import scratch_folder
+from barcast.sources.scratch import scratch_folder
 from barcast.sources.tables import read_table
 
 
@@ -20,14 +20,14 @@ def format_trending_series(spark: SparkSession, data_dir: str, output: str | Non
     """Stored prices beside the eight stored trending indicators, written to `output` as CSV."""
     catalog = Catalog.read(spark, data_dir).only(TRENDING_INDICATORS)
     output = output or scratch_folder(spark, "trending-series")
-    write_csv(series.combine_by_date(_stored(spark, data_dir, catalog), catalog), output)
+    write_csv(series.combine_by_date(_stored(spark, data_dir, catalog).stacked(), catalog), output)
     return read_wide_file(spark, output, TRENDING_INDICATORS)
 
 
 def combine_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """All series pasted side by side, newest first, with a count of those whose dates then disagree."""
     catalog = Catalog.read(spark, data_dir)
-    return pack_indicators(series.combine_by_position(_stored(spark, data_dir, catalog), catalog))
+    return pack_indicators(series.combine_by_position(_stored(spark, data_dir, catalog).stacked(), catalog))
 
 
 def combine_cross_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def combine_cross_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_stored_series(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """From stored series straight to predictions: all three saved models on every week that is complete."""
     catalog, saved = Catalog.read(spark, data_dir), load_models(spark, models or data_dir)
-    wide = series.combine_by_date(_stored(spark, data_dir, catalog), catalog)
+    wide = series.combine_by_date(_stored(spark, data_dir, catalog).stacked(), catalog)
     return predictions(wide.where(is_complete(FEATURES)), saved, (*KEYS, TARGET))
 
 

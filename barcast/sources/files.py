@@ -1,10 +1,8 @@
-"""Folder listings, small marker files and scratch space, on any file system that Spark can reach."""
+"""Folder listings, first lines and small marker files, on any file system that Spark can reach."""
 
-import tempfile
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _HIDDEN = ("_", ".")
@@ -101,27 +99,3 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor sees. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="barcast-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder under `spark.checkpoint.dir`."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute rows once into `spark.checkpoint.dir`, where they outlive any executor."""
-    _shared_folder(rows.sparkSession)
-    return rows.checkpoint()

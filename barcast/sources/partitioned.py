@@ -1,7 +1,9 @@
-"""Parquet tables that incremental jobs update one partition at a time."""
+"""Parquet tables that incremental jobs update a few partitions at a time."""
 
+import json
 import random
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -9,99 +11,127 @@ from pyspark.sql.types import StructType
 from barcast.functions.sql import select_names
 from barcast.sources import files
 from barcast.sources.staging import Staging
-from barcast.sources.tables import empty_table
+from barcast.sources.tables import empty_table, parquet_writer
 
 GRAINS = ("week", "month", "quarter", "year")
 
+# A partition is named by its values, as text, from the outer folder to the inner one.
+Partition = tuple[str, ...]
 
-def by_period(day: str, grain: str) -> str:
-    """Partition by the first day of the week, month, quarter or year of a date column."""
-    if grain not in GRAINS:
-        raise ValueError(f"grain must be one of {GRAINS}")
-    return f"trunc({day}, '{grain}')"
 
+@dataclass(frozen=True)
+class Layout:
+    """How finely a job's tables are divided: into `buckets` by symbol, and by calendar `grain`.
 
-def by_symbol(spark: SparkSession, buckets: int | None = None) -> str:
-    """Partition by a hash of the symbol. The default is a bucket for every four cores of the cluster."""
-    return f"pmod(xxhash64(symbol), {buckets or max(1, spark.sparkContext.defaultParallelism // 4)})"
+    A batch rewrites the partitions it touches, so finer ones mean less rewriting and more files. Many
+    tasks can read or write one partition, so neither setting limits parallelism.
+    """
+
+    grain: str = "month"
+    buckets: int = 16
+
+    def __post_init__(self) -> None:
+        if self.grain not in GRAINS or self.buckets < 1:
+            raise ValueError(f"a layout needs a grain out of {GRAINS} and at least one bucket")
+
+    @property
+    def bucket(self) -> str:
+        """SQL for the bucket of a row's symbol."""
+        return f"pmod(xxhash64(symbol), {self.buckets})"
 
+    def period(self, day: str) -> str:
+        """SQL for the first day of the week, month, quarter or year of a date column."""
+        return f"trunc({day}, '{self.grain}')"
 
-def settled_partitioning(spark: SparkSession, table: str, proposed: str) -> str:
-    """The partitioning expression of a table: `proposed` on first use, and that same one ever after."""
-    marker = f"{table}/_partitioning"
-    recorded = files.read_marker(spark, marker)
-    if not recorded:
-        files.write_marker(spark, marker, proposed)
-    return recorded or proposed
+    def levels(self, day: str) -> dict[str, str]:
+        """The folders of a table that is divided both ways: by bucket, and within it by period."""
+        return {"bucket": self.bucket, "period": self.period(day)}
+
+    def settled(self, spark: SparkSession, folder: str) -> "Layout":
+        """This layout if `folder` is new, and otherwise the one that it was started with."""
+        recorded = files.read_marker(spark, f"{folder}/_layout")
+        if recorded:
+            return Layout(**json.loads(recorded))
+        files.write_marker(spark, f"{folder}/_layout", json.dumps(asdict(self)))
+        return self
 
 
 class PartitionedTable:
-    """A plain Parquet folder with one `part=...` subfolder per value of a SQL expression.
+    """A plain Parquet folder with a level of subfolders for each named SQL expression of `levels`.
 
-    An update lists, reads and rewrites only the partitions it touches. There must be one writer at
-    a time; a writer that was stopped at any point can simply be run again.
+    An update lists, reads and writes only the partitions it touches. There must be one writer at a
+    time; a writer that was stopped at any point can simply be run again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: str):
-        self._spark, self._path, self._schema = spark, path, schema
-        self.columns = StructType.fromDDL(schema).names
-        self._part = f"CAST({settled_partitioning(spark, path, partitioning)} AS string) AS part"
+    def __init__(self, spark: SparkSession, path: str, schema: str, levels: Mapping[str, str]):
+        self._spark, self._path, self._schema = spark, path, StructType.fromDDL(schema)
+        self._levels, self._level_columns = list(levels), [f"{sql} AS {name}" for name, sql in levels.items()]
         self._staging = Staging(spark, path, self._publish)
+        self.columns = self._schema.names
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that rows fall in. The layout and the calendar bound their number."""
+        found = rows.selectExpr(*self._level_columns).distinct()
+        return sorted(map(tuple, found.selectExpr(*(f"string({name})" for name in self._levels)).collect()))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that rows fall in: at most one per calendar period or bucket."""
-        return sorted(row.part for row in rows.selectExpr(self._part).distinct().collect())
+    def partitions_below(self, outer: Partition) -> list[Partition]:
+        """The stored partitions one level further down."""
+        names = files.list_names(self._spark, self._folder(outer))
+        return [(*outer, name.partition("=")[2]) for name in names]
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of some partitions, or of all."""
-        return self._read(self._path, partitions).drop("part")
+        return self._scan(self._present(self.partitions_below(()) if partitions is None else partitions))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at the stored ones."""
+        """Add rows from the tasks that hold them, without a shuffle and without looking at the stored ones."""
         # Under an attempt number of its own, the commit cannot adopt files that a stopped write left behind.
-        attempt = random.randrange(1, 2**31)
-        self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).parquet(self._path, "append")
+        attempt = {"mapreduce.job.application.attempt.id": random.randrange(1, 2**31)}
+        self._writer(rows).options(**attempt).parquet(self._path, "append")
+
+    def overwrite(self, partitions: Collection[Partition], rows: DataFrame, regroup: bool = True) -> None:
+        """Replace the partitions that `rows` fall in, and empty those of `partitions` that get no rows.
 
-    def rewrite(self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        A stop in the middle can lose a partition, so the caller must be able to compute `rows` again
+        without reading this table.
+        """
+        old_files = {folder: files.list_names(self._spark, folder) for folder in self._present(partitions)}
+        self._writer(rows, regroup).option("partitionOverwriteMode", "dynamic").parquet(self._path, "overwrite")
+        for folder, names in old_files.items():
+            if files.list_names(self._spark, folder) == names:
+                empty_table(self._spark, self._schema).write.parquet(folder, "overwrite")
+
+    def rewrite(self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of `partitions` by `change` of them. The new rows must fall in the same ones."""
         self._staging.recover()
-        if self._present(self._path, partitions):
-            self._writer(change(self.read(partitions))).option("partitionOverwriteMode", "static").parquet(
-                self._staging.path, mode="overwrite"
-            )
+        stored = self._present(partitions)
+        if stored:
+            staged = self._writer(change(self._scan(stored)), regroup=True)
+            staged.option("partitionOverwriteMode", "static").parquet(self._staging.path, "overwrite")
             self._staging.commit(list(partitions))
         elif partitions:
-            self._overwrite(self._writer(change(empty_table(self._spark, self._schema))))
+            self.overwrite([], change(self._scan([])))
 
-    def replace(self, keys: DataFrame, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
-        """Remove the stored rows that match a row of `keys`, and put `rows` in their place.
+    def replace(self, partitions: Collection[Partition], keys: DataFrame, rows: DataFrame) -> None:
+        """In `partitions`, remove the rows that match a row of `keys` and put `rows` in their place."""
+        fresh = select_names(rows, self.columns)
+        self.rewrite(partitions, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(fresh))
 
-        Every new row must match a key. Pass the keys' `partitions` if they are already known.
-        """
-        self.rewrite(
-            self.partitions_of(keys) if partitions is None else partitions,
-            lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(select_names(rows, self.columns)),
-        )
-
-    def _present(self, folder: str, partitions: Sequence[str] | None) -> list[str]:
-        found = {name.removeprefix("part=") for name in files.list_names(self._spark, folder)}
-        return sorted(found if partitions is None else found.intersection(partitions))
-
-    def _read(self, folder: str, partitions: Sequence[str] | None) -> DataFrame:
-        schema = f"{self._schema}, part string"
-        paths = [f"{folder}/part={part}" for part in self._present(folder, partitions)]
-        if not paths:
-            return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).option("basePath", folder).parquet(*paths)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing merges small partitions into few files and splits large ones over many tasks."""
-        return rows.selectExpr(*self.columns, self._part).hint("rebalance", "part").write.partitionBy("part")
-
-    def _overwrite(self, writer: DataFrameWriter) -> None:
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, mode="overwrite")
-
-    def _publish(self, partitions: Sequence[str]) -> None:
-        self._overwrite(self._read(self._staging.path, None).write.partitionBy("part"))
-        for emptied in set(partitions).difference(self._present(self._staging.path, None)):
-            empty_table(self._spark, self._schema).write.parquet(f"{self._path}/part={emptied}", mode="overwrite")
+    def _folder(self, partition: Partition) -> str:
+        return "/".join([self._path, *(f"{name}={value}" for name, value in zip(self._levels, partition))])
+
+    def _present(self, partitions: Collection[Partition]) -> list[str]:
+        return [folder for folder in map(self._folder, partitions) if files.exists(self._spark, folder)]
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _writer(self, rows: DataFrame, regroup: bool = False) -> DataFrameWriter:
+        """Regrouping merges a small partition's rows into one file and splits a large one over many tasks."""
+        placed = rows.selectExpr(*self.columns, *self._level_columns)
+        return parquet_writer(placed.hint("rebalance", *self._levels) if regroup else placed).partitionBy(self._levels)
+
+    def _publish(self, partitions: Collection[Partition]) -> None:
+        self.overwrite(partitions, self._scan([self._staging.path]), regroup=False)

@@ -1,5 +1,7 @@
 """The store of every symbol's price and indicator series, kept as a series folder."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from barcast.operators.refresh import COPY
 from barcast.operators.series import Series
 from barcast.sources import files
 from barcast.sources.catalog import Catalog
-from barcast.sources.partitioned import by_symbol, settled_partitioning
+from barcast.sources.partitioned import Layout
 from barcast.sources.series_folder import as_lines, header_line, read_series, write_lines
 from barcast.sources.staging import Staging
 
@@ -19,13 +21,15 @@ class SeriesStore:
     """One copy of each symbol's series, as CSV files `series=<name>/shard=<n>`.
 
     A copy lies in the shard that its symbol hashes to, so replacing it rewrites one file and the number
-    of files does not grow with the number of symbols. Column `refreshed` tells whether a copy came
-    from a response or was loaded at the start.
+    of files does not grow with the number of symbols. A new store gets a shard for every four cores,
+    unless `shards` says otherwise. Column `refreshed` tells whether a copy came from a response or was
+    loaded at the start.
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog, shards: int | None = None):
         self._spark, self._folder, self._catalog = spark, folder, catalog
-        self._shard = F.expr(settled_partitioning(spark, folder, by_symbol(spark, shards)))
+        layout = Layout(buckets=shards or math.ceil(spark.sparkContext.defaultParallelism / 4))
+        self._shard = F.expr(layout.settled(spark, folder).bucket)
         self._header = header_line(catalog, ["refreshed"])
         self._staging = Staging(spark, folder, self._publish)
 

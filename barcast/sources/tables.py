@@ -8,8 +8,8 @@ same natural key the one with the greater id was delivered later.
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import DoubleType, StructType
 
 from barcast.columns import INDICATORS, wide_columns
 from barcast.functions.sql import select_names
@@ -57,10 +57,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that builds no dictionaries for doubles. They rarely repeat, and trying is a third of the work."""
+    repeating = [field.name for field in rows.schema if not isinstance(field.dataType, DoubleType)]
+    options = {"parquet.enable.dictionary": False, **{f"parquet.enable.dictionary#{name}": True for name in repeating}}
+    return rows.write.options(**options)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the whole Parquet table at `path`, and return its rows as read back from there."""
     files.check_replaceable(rows.sparkSession, path, partition_by)
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    parquet_writer(rows).option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
     return select_names(rows.sparkSession.read.schema(rows.schema).parquet(path), rows.columns)
 
 

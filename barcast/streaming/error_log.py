@@ -1,6 +1,6 @@
 """Match a stream of forecasts with a stream of prices, however far apart the two arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.columns import KEYS, TARGET
@@ -33,9 +33,9 @@ class ErrorLog(RevisedHistory):
             F.coalesce("forecast_id", "bar_id").alias("record_id"),
             F.coalesce("prediction", TARGET).alias("value"),
         )
-        return earliest(records.na.drop(subset="value"), FORECAST_KEYS, "record_id")
+        return records.na.drop(subset="value")
 
-    def compute(self, history: DataFrame, symbols: DataFrame) -> DataFrame:
+    def compute(self, history: DataFrame, is_touched: Column) -> DataFrame:
         first = earliest(history, FORECAST_KEYS, "record_id")
         forecasts = first.where("model IS NOT NULL").select(*FORECAST_KEYS, F.col("value").alias("prediction"))
         prices = first.where("model IS NULL").select(*KEYS, F.col("value").alias("actual"))

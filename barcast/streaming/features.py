@@ -1,17 +1,15 @@
-"""Keep the computed wide table, and each symbol's most recent wide row, current."""
+"""Keep the computed wide table current."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
-from barcast.columns import INDICATORS, KEYS
+from barcast.columns import INDICATORS
 from barcast.operators.bars import current_bars, intraday_bars, trades
 from barcast.operators.features import wide_table
-from barcast.operators.history import newest_rows, without_nan
-from barcast.operators.versions import latest
 from barcast.operators.vwap import daily_vwap
-from barcast.sources.files import checkpointed
-from barcast.sources.partitioned import PartitionedTable, by_symbol
+from barcast.sources.partitioned import Layout
+from barcast.sources.scratch import checkpointed
 from barcast.sources.tables import SCHEMAS, wide_schema
 from barcast.streaming.histories import RevisedHistory
 
@@ -25,28 +23,15 @@ class FeatureTable(RevisedHistory):
     name = "features"
     log_schema = SCHEMAS["weekly_bars"]
 
-    def __init__(self, ticks: DataFrame, folder: str, grain: str = "month", indicators: Sequence[str] = INDICATORS):
+    def __init__(
+        self, ticks: DataFrame, folder: str, layout: Layout = Layout(), indicators: Sequence[str] = INDICATORS
+    ):
         self.schema, self._indicators = wide_schema(indicators), indicators
         self._vwap_by_day = checkpointed(daily_vwap(intraday_bars(trades(ticks))))
-        super().__init__(ticks.sparkSession, folder, grain)
+        super().__init__(ticks.sparkSession, folder, layout)
 
     def entries(self, batch: DataFrame) -> DataFrame:
-        return latest(batch, KEYS, "bar_id")
+        return batch
 
-    def compute(self, history: DataFrame, symbols: DataFrame) -> DataFrame:
-        vwap_by_day = self._vwap_by_day.join(symbols, "symbol", "left_semi")
-        return wide_table(current_bars(history), vwap_by_day, self._indicators)
-
-
-class LatestRows:
-    """One row per symbol in `folder`: that of its latest week, as last delivered."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = PartitionedTable(spark, folder, SCHEMAS["feature_rows"], by_symbol(spark))
-
-    def update(self, feature_rows: DataFrame) -> None:
-        """Take in a batch. A late row for an older week changes nothing; a correction of the newest does."""
-        self.table.rewrite(
-            self.table.partitions_of(feature_rows),
-            lambda stored: without_nan(newest_rows(stored.unionByName(feature_rows))),
-        )
+    def compute(self, history: DataFrame, is_touched: Column) -> DataFrame:
+        return wide_table(current_bars(history), self._vwap_by_day.where(is_touched), self._indicators)

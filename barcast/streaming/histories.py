@@ -2,51 +2,54 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.columns import KEYS
-from barcast.sources.partitioned import PartitionedTable, by_period, by_symbol
-from barcast.streaming.runner import cached
+from barcast.functions.sql import lookup
+from barcast.sources.partitioned import Layout, PartitionedTable
 
 
 class RevisedHistory(ABC):
     """A table in `folder`, derived from a narrow log of everything that has arrived.
 
-    The log is partitioned by symbol, because a batch needs the histories of the symbols it touches and
-    no others. The table is partitioned by `grain`, because only the weeks from a symbol's earliest
-    change onward are rewritten: for an ordinary week's batch, the newest partition.
+    A batch reads the log of the symbol buckets it touches, and rewrites their periods from the earliest
+    change onward: for an ordinary week, just the newest. The table itself is never read, so whatever a
+    stop leaves half written, the repeated batch restores.
     """
 
     name: str
     schema: str
     log_schema: str
-    reads_next_week = False
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "month"):
-        self._log = PartitionedTable(spark, f"{folder}/arrivals", self.log_schema, by_symbol(spark))
-        self.table = PartitionedTable(spark, f"{folder}/{self.name}", self.schema, by_period("ts", grain))
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout = Layout()):
+        layout = layout.settled(spark, folder)
+        self._bucket = f"string({layout.bucket})"
+        self._log = PartitionedTable(spark, f"{folder}/arrivals", self.log_schema, {"bucket": layout.bucket})
+        self.table = PartitionedTable(spark, f"{folder}/{self.name}", self.schema, layout.levels("ts"))
 
     @abstractmethod
     def entries(self, batch: DataFrame) -> DataFrame:
-        """What the log must keep of a batch, with the batch's repeats already reduced."""
+        """What the log must keep of a batch."""
 
     @abstractmethod
-    def compute(self, history: DataFrame, symbols: DataFrame) -> DataFrame:
-        """The table's rows from all log entries of `symbols`."""
+    def compute(self, history: DataFrame, is_touched: Column) -> DataFrame:
+        """The table's rows from all log entries of the symbols for which `is_touched` holds."""
+
+    def changed_weeks(self, batch: DataFrame) -> DataFrame:
+        """Symbols and weeks, among which is the earliest of each symbol's rows that a batch can change."""
+        return batch.select(*KEYS).where("ts IS NOT NULL")
 
     def update(self, batch: DataFrame) -> None:
         """Take in a batch."""
         self._log.append(self.entries(batch))
-        with cached(batch.groupBy("symbol").agg(F.min("ts").alias("first_change"))) as changes:
-            symbols = changes.select("symbol")
-            history = self._log.read(self._log.partitions_of(symbols)).join(symbols, "symbol", "left_semi")
-            with cached(self._revised_weeks(history, changes)) as revised:
-                self.table.replace(revised, self.compute(history, symbols).join(revised, list(KEYS), "left_semi"))
-
-    def _revised_weeks(self, history: DataFrame, changes: DataFrame) -> DataFrame:
-        last_read = F.col("ts")
-        if self.reads_next_week:
-            last_read = F.coalesce(F.lead("ts").over(Window.partitionBy("symbol").orderBy("ts")), "ts")
-        weeks = history.select(*KEYS).distinct().withColumn("last_read", last_read)
-        return weeks.join(changes, "symbol").where("last_read >= first_change").select(*KEYS)
+        # Partitions come sorted, so going backwards leaves each bucket with its earliest period.
+        first_period = dict(reversed(self.table.partitions_of(self.changed_weeks(batch))))
+        if not first_period:
+            return
+        buckets = [(bucket,) for bucket in first_period]
+        stored = (partition for bucket in buckets for partition in self.table.partitions_below(bucket))
+        outdated = [(bucket, period) for bucket, period in stored if period >= first_period[bucket]]
+        first_day = lookup(self._bucket, first_period, "date")
+        rows = self.compute(self._log.read(buckets), first_day.isNotNull())
+        self.table.overwrite(outdated, rows.where(F.col("ts") >= first_day))

@@ -3,49 +3,56 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barcast.columns import PRICE_SERIES
 from barcast.functions.sql import is_one_of
 from barcast.jobs.refresh import report_failures
-from barcast.operators.refresh import ATTEMPT, COPY, fresh_series, winning_responses
-from barcast.operators.responses import with_verdict
-from barcast.operators.series import Series, combine_by_date
-from barcast.sources.catalog import POINT_SLOTS, Catalog
-from barcast.sources.partitioned import PartitionedTable, by_period, by_symbol
+from barcast.operators.refresh import ATTEMPT, held_series, live_responses
+from barcast.operators.responses import verdicts
+from barcast.operators.series import Series, combine_by_date, is_prices
+from barcast.sources.catalog import Catalog
+from barcast.sources.partitioned import Layout, PartitionedTable
+from barcast.sources.scratch import cached
 from barcast.sources.tables import wide_schema
-from barcast.streaming.runner import cached
 
-_REQUESTS = """
-    response_id bigint, symbol string, series string, refresh_week date, attempt int,
-    verdict string, reason string, body string"""
+_REQUEST = "response_id bigint, symbol string, series string, refresh_week date, attempt int"
 
 
 class RefreshLoop:
     """Three tables in `folder`: the judged `requests`, the stored `series` and the `wide` table.
 
-    An indicator's response counts only once its attempt has a good price response, which may land
-    before or after it. So every response is logged, and a batch looks again at the attempts it touches.
+    A series is stored as the CSV text of the response that supplies it, so keeping a copy costs one row.
+    An indicator's response counts only once its attempt has a good price response, which may land before
+    or after it. Until then it waits beside the copy that is `in_use`.
     """
 
-    def __init__(self, spark: SparkSession, catalog: Catalog, folder: str, buckets: int | None = None):
-        values = [f"{field.column} {field.data_type}" for field in catalog.fields_of(PRICE_SERIES)]
-        values += [f"{slot} double" for slot in POINT_SLOTS]
-        series_schema = f"symbol string, series string, ts timestamp, {', '.join(values)}"
-        wide = f"is_latest boolean, {wide_schema(catalog.indicators)}"
+    def __init__(self, spark: SparkSession, catalog: Catalog, folder: str, layout: Layout = Layout()):
+        levels = {"bucket": layout.settled(spark, folder).bucket}
+
+        def table(name: str, schema: str) -> PartitionedTable:
+            return PartitionedTable(spark, f"{folder}/{name}", schema, levels)
+
         self._catalog = catalog
-        self._requests = PartitionedTable(spark, f"{folder}/requests", _REQUESTS, by_period("refresh_week", "week"))
-        self.series = PartitionedTable(spark, f"{folder}/series", series_schema, by_symbol(spark, buckets))
-        self.wide = PartitionedTable(spark, f"{folder}/wide", wide, by_symbol(spark, buckets))
+        self._requests = table("requests", f"{_REQUEST}, verdict string, reason string")
+        self._copies = table("series", f"{_REQUEST}, in_use boolean, body string")
+        self.wide = table("wide", f"is_latest boolean, {wide_schema(catalog.indicators)}")
 
     def update(self, responses: DataFrame) -> None:
-        """Take in a batch of responses."""
+        """Take in a batch of responses. Only the symbols with a good one are combined anew."""
         requested = responses.where(is_one_of("series", self._catalog.series))
-        self._requests.append(with_verdict(requested, self._catalog))
-        logged = self._requests.read(self._requests.partitions_of(requested))
-        report_failures(_failed(logged).join(requested.select("response_id").distinct(), "response_id", "left_semi"))
-        with cached(self._new_winners(requested.select(*ATTEMPT).distinct())) as winners:
-            buckets = self.series.partitions_of(winners)
-            self.series.replace(winners.select(*COPY), fresh_series(logged, winners, self._catalog), buckets)
-            self._combine(winners.select("symbol"), buckets)
+        with cached(verdicts(requested, self._catalog)) as judged:
+            self._requests.append(judged)
+            report_failures(judged.where("verdict != 'ok'"))
+            good = judged.where("verdict = 'ok'")
+            buckets, symbols = self._copies.partitions_of(good), good.select("symbol").distinct()
+            priced = self._requests.read(buckets).where("verdict = 'ok'").where(is_prices())
+            self._copies.rewrite(buckets, lambda stored: _still_needed(stored, good, priced, requested))
+            touched = self._copies.read(buckets).join(symbols, "symbol", "left_semi")
+            wide = combine_by_date(self._parsed(touched), self._catalog)
+            is_latest = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("ts"))) == 1
+            self.wide.replace(buckets, symbols, wide.withColumn("is_latest", is_latest))
+
+    def series(self) -> Series:
+        """The stored series as typed rows."""
+        return Series.unstacked(self._parsed(self._copies.read()))
 
     def latest_rows(self) -> DataFrame:
         """Each symbol's most recent wide row, ready for scoring."""
@@ -53,18 +60,15 @@ class RefreshLoop:
 
     def failed_requests(self) -> DataFrame:
         """Every request that has failed so far, and why."""
-        return _failed(self._requests.read())
-
-    def _new_winners(self, attempts: DataFrame) -> DataFrame:
-        """The responses of `attempts` that now supply their series. Finding them reads no bodies."""
-        good = self._requests.read().where("verdict = 'ok'").join(attempts, "symbol", "left_semi")
-        return winning_responses(good).join(attempts, list(ATTEMPT), "left_semi")
+        return self._requests.read().where("verdict != 'ok'").distinct()
 
-    def _combine(self, symbols: DataFrame, buckets: list[str]) -> None:
-        series = Series.unstacked(self.series.read(buckets).join(symbols, "symbol", "left_semi"))
-        is_latest = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("ts"))) == 1
-        self.wide.replace(symbols, combine_by_date(series, self._catalog).withColumn("is_latest", is_latest), buckets)
+    def _parsed(self, copies: DataFrame) -> DataFrame:
+        return held_series(copies.where("in_use").repartition("response_id"), self._catalog)
 
 
-def _failed(requests: DataFrame) -> DataFrame:
-    return requests.where("verdict != 'ok'").drop("body").distinct()
+def _still_needed(stored: DataFrame, good: DataFrame, priced: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored and the newly arrived responses that supply a series or yet may. Ids decide, not bodies."""
+    request = ("response_id", "series", *ATTEMPT)
+    live = live_responses(stored.select(*request).union(good.select(*request)), priced)
+    bodies = stored.select("response_id", "body").union(arrived.select("response_id", "body"))
+    return bodies.dropDuplicates(["response_id"]).join(live, "response_id")

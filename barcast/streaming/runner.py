@@ -1,7 +1,6 @@
 """Start streaming queries and wait for them."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -29,16 +28,12 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 
 def run_updates(
-    stream: DataFrame, update: Callable[[DataFrame], None], checkpoint: str, every: str | None = None
+    stream: DataFrame,
+    update: Callable[[DataFrame], object],
+    checkpoint: str,
+    every: str | None = None,
+    output_mode: str = "append",
 ) -> None:
     """Call `update` with every batch that `checkpoint` does not record as done."""
-    wait_for(start(stream.writeStream.foreachBatch(lambda batch, _batch_id: update(batch)), checkpoint, every))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one batch uses several times, and free them afterwards."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _batch_id: update(batch))
+    wait_for(start(writer, checkpoint, every))

@@ -1,6 +1,7 @@
 """Score arriving feature rows with the saved models, and hold the forecasts against what came next."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barcast.columns import FEATURES, KEYS, TARGET
 from barcast.functions.numeric import is_complete
@@ -10,7 +11,7 @@ from barcast.operators.dataset import add_label
 from barcast.operators.errors import with_running_error
 from barcast.operators.history import current_rows, without_nan
 from barcast.operators.versions import latest
-from barcast.sources.partitioned import PartitionedTable, by_period
+from barcast.sources.partitioned import Layout, PartitionedTable
 from barcast.streaming.histories import RevisedHistory
 
 _SCORES = "row_id bigint, symbol string, ts date, " + ", ".join(f"{name} double" for name in MODEL_NAMES)
@@ -19,9 +20,9 @@ _SCORES = "row_id bigint, symbol string, ts date, " + ", ".join(f"{name} double"
 class PredictionLog:
     """The three models' predictions for every complete feature row, appended to `folder` once per row id."""
 
-    def __init__(self, spark: SparkSession, model_folder: str, folder: str, grain: str = "month"):
+    def __init__(self, spark: SparkSession, model_folder: str, folder: str, layout: Layout = Layout()):
         self._models = load_models(spark, model_folder)
-        self.table = PartitionedTable(spark, folder, _SCORES, by_period("ts", grain))
+        self.table = PartitionedTable(spark, folder, _SCORES, {"period": layout.settled(spark, folder).period("ts")})
 
     def update(self, feature_rows: DataFrame) -> None:
         """Take in a batch. A resent row has its first copy's date, so only that partition is searched."""
@@ -40,16 +41,22 @@ class EvaluationLog(RevisedHistory):
     name = "evaluation"
     schema = "symbol string, ts date, model string, prediction double, actual double, running_rmse double"
     log_schema = f"{_SCORES}, {TARGET} double"
-    reads_next_week = True
 
-    def __init__(self, spark: SparkSession, model_folder: str, folder: str, grain: str = "month"):
+    def __init__(self, spark: SparkSession, model_folder: str, folder: str, layout: Layout = Layout()):
         self._models = load_models(spark, model_folder)
-        super().__init__(spark, folder, grain)
+        super().__init__(spark, folder, layout)
 
     def entries(self, batch: DataFrame) -> DataFrame:
         return without_nan(predictions(current_rows(batch), self._models, ("row_id", *KEYS, TARGET), FEATURES))
 
-    def compute(self, history: DataFrame, symbols: DataFrame) -> DataFrame:
+    def changed_weeks(self, batch: DataFrame) -> DataFrame:
+        """A row is also the `actual` of the row before it, however long ago that was."""
+        first = super().changed_weeks(batch).groupBy("symbol").agg(F.min("ts").alias("first_ts"))
+        weeks = self._log.read(self._log.partitions_of(batch)).select(*KEYS).distinct()
+        week_before = F.expr("coalesce(max(ts) FILTER (WHERE ts < first_ts), min(first_ts)) AS ts")
+        return weeks.join(first, "symbol").groupBy("symbol").agg(week_before)
+
+    def compute(self, history: DataFrame, is_touched: Column) -> DataFrame:
         rows = add_label(current_rows(history)).withColumnRenamed("label", "actual")
         forecasts = by_model(rows.select(*KEYS, "actual", *MODEL_NAMES), MODEL_NAMES)
         return with_running_error(forecasts.where("prediction IS NOT NULL"))

@@ -1,8 +1,8 @@
 """Aggregates of the trade feed that a tick revises however late it comes.
 
 No watermark bounds how late a tick may be resent, so ids cannot be kept in streaming state. The trades
-are logged by period instead. A batch reads only the periods it touches, and recomputes only the
-symbols' weeks or days for which it has brought a tick.
+are logged by symbol bucket and period instead, and a batch rolls up anew the partitions it has added to.
+Its cost therefore depends on the length of a period, not on how long the feed has been running.
 """
 
 from abc import ABC, abstractmethod
@@ -12,25 +12,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from barcast.functions.dates import utc_date, week_start
 from barcast.operators.bars import TRADE_COLUMNS, intraday_bars, is_valid_tick, trades, weekly_bars
 from barcast.operators.vwap import daily_vwap
-from barcast.sources.partitioned import PartitionedTable, by_period
-from barcast.streaming.runner import cached
+from barcast.sources.partitioned import Layout, PartitionedTable
 
-_TRADES = "tick_id bigint, symbol string, ts timestamp, price double, size bigint, period date"
+_TRADES = "tick_id bigint, symbol string, ts timestamp, price double, size bigint"
 
 
 class TradeRollup(ABC):
-    """A table in `folder` with a row per symbol and period, partitioned by `grain`."""
+    """A table in `folder` with a row per symbol and value of `date_column`."""
 
     name: str
     schema: str
-    period_column: str
+    date_column: str
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "week"):
-        self._log = PartitionedTable(spark, f"{folder}/trades", _TRADES, by_period("period", grain))
-        self.table = PartitionedTable(spark, f"{folder}/{self.name}", self.schema, by_period(self.period_column, grain))
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout = Layout("week")):
+        layout = layout.settled(spark, folder)
+        self._log = PartitionedTable(spark, f"{folder}/trades", _TRADES, layout.levels("row_date"))
+        self.table = PartitionedTable(spark, f"{folder}/{self.name}", self.schema, layout.levels(self.date_column))
 
     @abstractmethod
-    def period(self) -> Column:
+    def row_date(self) -> Column:
         """The date of the row that a tick counts in."""
 
     @abstractmethod
@@ -39,13 +39,10 @@ class TradeRollup(ABC):
 
     def update(self, ticks: DataFrame) -> None:
         """Take in a batch of ticks."""
-        arrived = ticks.where(is_valid_tick()).select(*TRADE_COLUMNS, self.period().alias("period"))
+        arrived = ticks.where(is_valid_tick()).select(*TRADE_COLUMNS, self.row_date().alias("row_date"))
         self._log.append(arrived)
-        with cached(arrived.select("symbol", "period").distinct()) as touched:
-            partitions = self._log.partitions_of(touched)
-            logged = self._log.read(partitions).join(touched, touched.columns, "left_semi")
-            keys = touched.withColumnRenamed("period", self.period_column)
-            self.table.replace(keys, self.roll_up(trades(logged)), partitions)
+        touched = self._log.partitions_of(arrived)
+        self.table.overwrite(touched, self.roll_up(trades(self._log.read(touched))))
 
 
 class WeeklyBars(TradeRollup):
@@ -55,9 +52,9 @@ class WeeklyBars(TradeRollup):
     schema = """
         symbol string, ts date, open double, high double, low double, close double,
         volume bigint, tick_count bigint"""
-    period_column = "ts"
+    date_column = "ts"
 
-    def period(self) -> Column:
+    def row_date(self) -> Column:
         return week_start("ts")
 
     def roll_up(self, unique_trades: DataFrame) -> DataFrame:
@@ -69,9 +66,9 @@ class DailyVwap(TradeRollup):
 
     name = "daily_vwap"
     schema = "symbol string, trade_date date, bar_count int, day_volume bigint, vwap double"
-    period_column = "trade_date"
+    date_column = "trade_date"
 
-    def period(self) -> Column:
+    def row_date(self) -> Column:
         return utc_date("ts")
 
     def roll_up(self, unique_trades: DataFrame) -> DataFrame:

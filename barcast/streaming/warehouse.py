@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from barcast.columns import KEYS, TARGET
 from barcast.functions.numeric import squared_error
 from barcast.operators.errors import with_actuals
-from barcast.operators.versions import latest
-from barcast.sources.partitioned import PartitionedTable, by_period
+from barcast.sources.partitioned import Layout, PartitionedTable
 from barcast.sources.tables import SCHEMAS
 
 _ACTUALS = f"symbol string, ts date, bar_id bigint, {TARGET} double"
@@ -23,9 +22,9 @@ _RESULTS = """
 class WeeklyPrices:
     """The provider's weekly prices in `folder`: each week as last delivered, and its `first_bar_id`."""
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "month"):
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout = Layout()):
         schema = f"{SCHEMAS['weekly_bars']}, first_bar_id bigint"
-        self.table = PartitionedTable(spark, folder, schema, by_period("ts", grain))
+        self.table = PartitionedTable(spark, folder, schema, layout.settled(spark, folder).levels("ts"))
 
     def update(self, load: DataFrame) -> None:
         """Insert a load's new weeks, and replace the stored ones that it delivers anew."""
@@ -44,13 +43,14 @@ class ForecastResults:
     It takes batches of `forecasts_and_prices`. Prices are kept too, for forecasts that land after them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "month"):
-        self._actuals = PartitionedTable(spark, f"{folder}/actuals", _ACTUALS, by_period("ts", grain))
-        self.table = PartitionedTable(spark, f"{folder}/results", _RESULTS, by_period("ts", grain))
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout = Layout()):
+        levels = layout.settled(spark, folder).levels("ts")
+        self._actuals = PartitionedTable(spark, f"{folder}/actuals", _ACTUALS, levels)
+        self.table = PartitionedTable(spark, f"{folder}/results", _RESULTS, levels)
 
     def update(self, drop: DataFrame) -> None:
         """Merge one drop of forecasts and prices."""
-        self._actuals.append(latest(drop.where("model IS NULL").select(self._actuals.columns), KEYS, "bar_id"))
+        self._actuals.append(drop.where("model IS NULL"))
         partitions = self.table.partitions_of(drop)
 
         def merge(stored: DataFrame) -> DataFrame:

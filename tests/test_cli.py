@@ -52,6 +52,6 @@ def test_forecasting_without_models_stops_with_a_message(spark, tmp_path):
 def test_a_stream_works_off_what_has_landed(spark, tiny_tables, tmp_path):
     read_table(spark, tiny_tables, "ticks").repartition(2).write.parquet(str(tmp_path / "feed"))
     folders = {name: tmp_path / name for name in ("feed", "output", "checkpoint")}
-    run("stream-weekly-bars", **folders, files_per_batch=1, grain="year")
-    stored = spark.read.parquet(str(tmp_path / "output" / "weekly_bars")).drop("part")
+    run("stream-weekly-bars", **folders, files_per_batch=1, grain="year", buckets=2)
+    stored = spark.read.parquet(str(tmp_path / "output" / "weekly_bars")).drop("bucket", "period")
     assert_matches_sql(stored, WEEKLY_BARS, tiny_tables)

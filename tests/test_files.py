@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barcast.jobs.refresh import archive_responses
 from barcast.jobs.wide_file import format_series, read_wide_file
 from barcast.sources.csv_files import read_csv, read_csv_inferred, write_csv
-from barcast.sources.files import scratch_folder
+from barcast.sources.scratch import scratch_folder
 from barcast.sources.series_folder import read_series
 from barcast.sources.symbol_files import describe_files, read_symbol_files
 from barcast.sources.tables import collect_bounded, write_table

@@ -13,6 +13,7 @@ from barcast.models.network import activations
 from barcast.models.network_training import (
     NetworkSettings,
     backpropagate,
+    deal,
     epoch_losses,
     layer_views,
     train_network,
@@ -123,17 +124,42 @@ def test_a_single_example_is_predicted_back(spark):
     assert not any(fitted["boosted"].importance().values())
 
 
-def test_gradient_equals_finite_differences():
+def test_each_workers_gradient_equals_finite_differences():
     random, sizes = np.random.default_rng(0), (3, 4, 2, 1)
-    weights, gradient = random.normal(size=29), np.empty(29)
-    inputs, labels = random.normal(size=(8, 3)), random.normal(size=(8, 1))
-    backpropagate(layer_views(weights, sizes), inputs, labels, layer_views(gradient, sizes))
+    weights, gradient = random.normal(size=(2, 29)), np.empty((2, 29))
+    inputs, labels = random.normal(size=(2, 8, 3)), random.normal(size=(2, 8, 1))
+    shares = np.array([[1 / 8] * 8, [1 / 3] * 3 + [0] * 5])[..., None]
+    backpropagate(layer_views(weights, sizes), inputs, labels, shares, layer_views(gradient, sizes))
 
-    def loss(flat):
-        return np.mean((activations(layer_views(flat, sizes), inputs)[-1] - labels) ** 2)
+    def loss(flat, worker, rows):
+        output = activations(layer_views(flat, sizes), inputs[worker, :rows])[-1]
+        return np.mean((output - labels[worker, :rows]) ** 2)
 
-    numeric = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(29)]
-    np.testing.assert_allclose(gradient, numeric, atol=1e-6)
+    for worker, rows in enumerate((8, 3)):
+        own, steps = weights[worker], 1e-6 * np.eye(29)
+        numeric = [(loss(own + step, worker, rows) - loss(own - step, worker, rows)) / 2e-6 for step in steps]
+        np.testing.assert_allclose(gradient[worker], numeric, atol=1e-6)
+
+
+@pytest.mark.parametrize(("count", "workers"), [(1, 1), (16, 2), (19, 2), (101, 8)])
+def test_an_epoch_visits_every_row_once(count, workers):
+    rows, shares = deal(count, workers, 8, np.random.default_rng(0))
+    assert sorted(rows[shares[..., 0] > 0]) == list(range(count))
+    assert set(shares.sum(axis=(2, 3)).round(5).ravel()) <= {0, 1}
+
+
+def test_several_workers_in_a_task_learn_the_signal(training, monkeypatch):
+    monkeypatch.setattr(TrainingSet, "cores", 1)
+    network = train_network(training, NAMES, NetworkSettings(epochs=6, steps_per_average=300))[-1]
+    assert (network.predict(INPUTS) - LABELS)[~IS_TRAIN].std() < 0.1 * LABELS.std()
+
+
+@pytest.mark.parametrize(("cores", "sizes"), [(1, [8]), (3, [3, 3, 2])])
+def test_idle_cores_share_the_trees_of_a_forest(spark, training, cores, sizes):
+    forest = fit_forest(training, NAMES, SMALL_FOREST, cores)
+    trees = forest.to_trees(spark)
+    assert forest.sizes == sizes
+    assert len(set(trees.gain[trees.roots])) == 8
 
 
 def test_epoch_losses_are_those_of_each_epochs_network(examples, network_history):

@@ -4,20 +4,21 @@ import shutil
 
 import pytest
 
-from barcast.sources.partitioned import PartitionedTable, by_period
+from barcast.sources.partitioned import Layout, PartitionedTable
 from tests.support import table, values, week
 
 SCHEMA = "symbol string, ts date, value int"
 STORED = [("A", week(0), 1), ("A", week(10), 2), ("B", week(0), 3)]
+JANUARY, MARCH = "bucket=0/period=2024-01-01", "bucket=0/period=2024-03-01"
 
 
-def open_table(spark, folder, grain="month"):
-    return PartitionedTable(spark, str(folder), SCHEMA, by_period("ts", grain))
+def open_table(spark, folder, layout=Layout("month", buckets=1)):
+    return PartitionedTable(spark, str(folder), SCHEMA, layout.settled(spark, str(folder)).levels("ts"))
 
 
 def upsert(spark, target, rows):
     new = table(spark, SCHEMA, rows)
-    target.replace(new.select("symbol", "ts"), new)
+    target.replace(target.partitions_of(new), new.select("symbol", "ts"), new)
 
 
 @pytest.fixture
@@ -28,29 +29,42 @@ def stored(spark, tmp_path):
 
 
 def test_an_update_rewrites_only_its_partitions(spark, stored, tmp_path):
-    march = list(tmp_path.glob("part=2024-03-01/*.parquet"))
+    march = list(tmp_path.glob(f"{MARCH}/*.parquet"))
     upsert(spark, stored, [("A", week(0), 9)])
     assert values(spark.read.parquet(str(tmp_path)), "value") == [(2,), (3,), (9,)]
-    assert march and list(tmp_path.glob("part=2024-03-01/*.parquet")) == march
+    assert march and list(tmp_path.glob(f"{MARCH}/*.parquet")) == march
 
 
 def test_a_partition_can_lose_its_last_row(spark, stored):
-    stored.replace(table(spark, "symbol string, ts date", [("A", week(10))]), table(spark, SCHEMA, []))
+    gone = table(spark, "symbol string, ts date", [("A", week(10))])
+    stored.replace(stored.partitions_of(gone), gone, table(spark, SCHEMA, []))
     assert values(stored.read(), "value") == [(1,), (3,)]
 
 
-def test_the_first_partitioning_stays(spark, stored, tmp_path):
-    upsert(spark, open_table(spark, tmp_path, grain="year"), [("A", week(10), 9)])
+def test_overwriting_empties_the_named_partitions_that_get_no_rows(spark, stored):
+    stored.overwrite([("0", "2024-03-01"), ("0", "2024-04-01")], table(spark, SCHEMA, [("C", week(20), 4)]))
+    assert values(stored.read(), "value") == [(1,), (3,), (4,)]
+    assert stored.partitions_below(("0",)) == [("0", "2024-01-01"), ("0", "2024-03-01"), ("0", "2024-05-01")]
+
+
+def test_the_first_layout_stays(spark, stored, tmp_path):
+    upsert(spark, open_table(spark, tmp_path, Layout("year", buckets=7)), [("A", week(10), 9)])
     assert values(stored.read(), "value") == [(1,), (3,), (9,)]
 
 
+@pytest.mark.parametrize(("grain", "buckets"), [("day", 1), ("week", 0)])
+def test_an_impossible_layout_is_refused(grain, buckets):
+    with pytest.raises(ValueError, match="a layout needs"):
+        Layout(grain, buckets)
+
+
 def test_a_partition_lost_while_it_was_replaced_comes_back(spark, stored, tmp_path, monkeypatch):
-    def stop_half_way(_writer):
-        for file in tmp_path.glob("part=2024-01-01/*.parquet"):
+    def stop_half_way(*_, **__):
+        for file in tmp_path.glob(f"{JANUARY}/*.parquet"):
             file.unlink()
         raise InterruptedError
 
-    monkeypatch.setattr(stored, "_overwrite", stop_half_way)
+    monkeypatch.setattr(stored, "overwrite", stop_half_way)
     with pytest.raises(InterruptedError):
         upsert(spark, stored, [("A", week(0), 9)])
     restarted = open_table(spark, tmp_path)
@@ -59,8 +73,8 @@ def test_a_partition_lost_while_it_was_replaced_comes_back(spark, stored, tmp_pa
 
 
 def test_an_append_does_not_adopt_the_files_of_a_stopped_one(spark, stored, tmp_path):
-    left_behind = tmp_path / "_temporary" / "0" / "task_202401010000_0001_m_000000" / "part=2024-03-01"
+    left_behind = tmp_path / "_temporary" / "0" / "task_202401010000_0001_m_000000" / MARCH
     left_behind.mkdir(parents=True)
-    shutil.copyfile(next(tmp_path.glob("part=2024-03-01/*.parquet")), left_behind / "part-00000-stale.parquet")
+    shutil.copyfile(next(tmp_path.glob(f"{MARCH}/*.parquet")), left_behind / "part-00000-stale.parquet")
     stored.append(table(spark, SCHEMA, [("C", week(0), 4)]))
     assert values(stored.read(), "value") == [(1,), (2,), (3,), (4,)]

@@ -10,11 +10,13 @@ from barcast.indicators import add_indicators
 from barcast.operators.bars import intraday_bars, trades, weekly_bars
 from barcast.operators.features import features_from_prices
 from barcast.operators.vwap import daily_vwap
+from barcast.sources.partitioned import Layout
 from barcast.sources.tables import stream_table
 from barcast.streaming.error_log import ErrorLog, forecasts_and_prices
-from barcast.streaming.features import FeatureTable, LatestRows
+from barcast.streaming.features import FeatureTable
 from barcast.streaming.indicators import read_indicator_log, run_indicator_log
 from barcast.streaming.intraday import read_intraday_bars, run_intraday_bars, send_heartbeat
+from barcast.streaming.latest_rows import read_latest_rows, run_latest_rows
 from barcast.streaming.refresh import RefreshLoop
 from barcast.streaming.runner import run_updates
 from barcast.streaming.scoring import EvaluationLog, PredictionLog
@@ -36,6 +38,10 @@ def land(spark, feed, name, rows):
     table(spark, name, rows).coalesce(1).write.parquet(feed, mode="append")
 
 
+def files_of(rows):
+    return set(values(rows.selectExpr("_metadata.file_path")))
+
+
 def apply_batches(spark, job, name, batches):
     """Apply every batch, and the last one again as a restart would."""
     for rows in [*batches, batches[-1]]:
@@ -116,18 +122,31 @@ def test_late_weeks_and_corrections_revise_later_features_only(spark, tmp_path):
     second = [bar(21, "A", 7, 30.0), bar(22, "A", 10, 40.0), bar(23, "A", 13, close=None)]
     job = FeatureTable(ticks, str(tmp_path), indicators=wanted)
     job.update(table(spark, "weekly_bars", first))
-    january = list(tmp_path.glob("features/part=2024-01-01/*.parquet"))
+    unaffected = files_of(job.table.read().where("symbol = 'B' OR ts < '2024-02-01'"))
     apply_batches(spark, job, "weekly_bars", [second])
     assert_same_rows(job.table.read(), features_from_prices(table(spark, "weekly_bars", first + second), ticks, wanted))
-    assert january and list(tmp_path.glob("features/part=2024-01-01/*.parquet")) == january
+    assert len(unaffected) == 2 and unaffected < files_of(job.table.read())
+
+
+def test_a_batch_that_is_repeated_restores_the_partitions_its_stop_has_lost(spark, tmp_path):
+    ticks, first, second = table(spark, "ticks", []), [bar(1, "A", 0), bar(2, "B", 9)], [bar(3, "A", 10)]
+    job = FeatureTable(ticks, str(tmp_path), Layout(buckets=1), ["OBV"])
+    apply_batches(spark, job, "weekly_bars", [first])
+    job.update(table(spark, "weekly_bars", second))
+    (lost,) = tmp_path.glob("features/*/period=2024-03-01/*.parquet")
+    lost.unlink()
+    job.update(table(spark, "weekly_bars", second))
+    assert values(job.table.read(), "symbol", "ts") == [("A", week(0)), ("A", week(10)), ("B", week(9))]
 
 
-def test_latest_row_yields_to_a_correction_but_not_to_an_older_week(spark, tmp_path):
+def test_latest_row_yields_to_a_correction_but_not_to_an_older_week(spark, folders):
+    feed, output, checkpoint = folders
     first = [feature_row(1, "A", 5), feature_row(2, "B", 5), feature_row(3, "C", None)]
     second = [feature_row(4, "A", 4), feature_row(5, "B", 5, sma=math.nan)]
-    job = LatestRows(spark, str(tmp_path))
-    apply_batches(spark, job, "feature_rows", [first, second])
-    assert values(job.table.read(), "symbol", "row_id", "sma") == [("A", 1, 10.0), ("B", 5, None)]
+    for rows in (first, second, first):
+        land(spark, feed, "feature_rows", rows)
+        run_latest_rows(stream_table(spark, feed, "feature_rows"), output, checkpoint)
+    assert values(read_latest_rows(spark, output), "symbol", "row_id", "sma") == [("A", 1, 10.0), ("B", 5, None)]
 
 
 def test_each_complete_row_is_scored_once(spark, tiny_tables, tmp_path):
@@ -194,3 +213,13 @@ def test_refresh_loop_lets_an_indicator_wait_for_its_prices(spark, catalog, tmp_
     assert values(loop.latest_rows(), "symbol", "ts", "open", "sma", "ema") == [("A", week(1), 2.0, 7.0, 5.0)]
     assert values(loop.wide.read(), "symbol", "ts") == [("A", week(0)), ("A", week(1))]
     assert values(loop.failed_requests(), "response_id", "verdict") == [(6, "skip")]
+    assert values(loop.series().points, "series", "value_1") == [("EMA", 5.0), ("SMA", 7.0)]
+
+
+def test_refresh_loop_takes_the_newest_counting_response_in_any_order(spark, catalog, tmp_path):
+    prices = [response(n, "A", "stock", f"2024-01-01,{n},1,1,1,1,1,0", attempt=n) for n in (1, 2)]
+    older, newer, void = (response(3 + n, "A", "SMA", f"2024-01-01,{n}", attempt=a) for n, a in enumerate((2, 1, 3)))
+    loop = RefreshLoop(spark, catalog.only(["SMA"]), str(tmp_path))
+    for rows in ([*prices, void], [newer], [older, prices[0]]):
+        loop.update(table(spark, "responses", rows))
+    assert values(loop.latest_rows(), "open", "sma") == [(2.0, 1.0)]
