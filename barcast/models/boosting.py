@@ -7,7 +7,6 @@ shuffled and added up by node and feature, and only the best splits come back.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,12 +42,6 @@ class BoostingSettings:
     min_gain: float = 1e-6
 
 
-class _Shape(NamedTuple):
-    rows: int
-    features: int
-    tasks: int
-
-
 def fit_boosted_trees(
     training: TrainingSet, features: Sequence[str], settings: BoostingSettings = BoostingSettings()
 ) -> Trees:
@@ -58,7 +51,6 @@ def fit_boosted_trees(
     found = {row.feature: row.edges for row in bin_edges(training.rows, features, BINS).collect()}
     edges = np.array([found[name] for name in features])
     blocks = _stored(_binned(rows, edges, training.mean_label))
-    shape = _Shape(training.count, len(features), tasks)
     grown: list[GrowingTrees] = []
     recent: list[GrowingTrees] = []
     try:
@@ -66,9 +58,13 @@ def fit_boosted_trees(
             if len(recent) == TREES_PER_CHECKPOINT:
                 outdated, blocks, recent = blocks, _stored(_with_trees_subtracted(blocks, recent)), []
                 outdated.unpersist()
-            tree = GrowingTrees([0.0])
+            tree, node_rows = GrowingTrees([0.0]), training.count
             while tree.depth < settings.depth and tree.open_nodes:
-                tree.split(_find_splits(blocks, recent, tree, shape, settings))
+                most_cells = len(features) * np.minimum(node_rows, tasks * BINS).sum()
+                reducers = tasks if most_cells > MAX_UNSHUFFLED_CELLS else 0
+                splits = _find_splits(blocks, recent, tree, len(features), reducers, settings)
+                tree.split(splits)
+                node_rows = splits["rows"]
             tree.value *= settings.rate
             grown.append(tree)
             recent.append(tree)
@@ -139,10 +135,14 @@ class _Histogram:
 
 
 def _find_splits(
-    blocks: DataFrame, recent: Sequence[GrowingTrees], tree: GrowingTrees, shape: _Shape, settings: BoostingSettings
+    blocks: DataFrame,
+    recent: Sequence[GrowingTrees],
+    tree: GrowingTrees,
+    features: int,
+    reducers: int,
+    settings: BoostingSettings,
 ) -> np.ndarray:
-    """The best split of each of the tree's open nodes, over all rows."""
-    rows, features, tasks = shape
+    """The best split of each of the tree's open nodes. `reducers` tasks add the histograms up, or none if small."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         histogram = _Histogram(tree.open_nodes, features)
@@ -162,12 +162,10 @@ def _find_splits(
         yield pa.record_batch({"splits": [splits.tobytes()]})
 
     histograms = blocks.mapInArrow(count, _HISTOGRAMS)
-    most_cells = features * min(rows, tasks * tree.open_nodes * BINS)
-    if most_cells <= MAX_UNSHUFFLED_CELLS:
-        chosen = pa.Table.from_batches(choose(histograms.toArrow().to_batches()))
+    if reducers:
+        chosen = histograms.repartition(reducers, "node_and_feature").mapInArrow(choose, "splits binary").toArrow()
     else:
-        shuffled = histograms.repartition(tasks, "node_and_feature")
-        chosen = shuffled.mapInArrow(choose, "splits binary").toArrow()
+        chosen = pa.Table.from_batches(choose(histograms.toArrow().to_batches()))
     return strongest(np.frombuffer(b"".join(chosen["splits"].to_pylist()), SPLIT))
 
 

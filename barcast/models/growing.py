@@ -11,8 +11,9 @@ import numpy as np
 BINS = 256
 
 CELL = np.dtype([("number", "i8"), ("rows", "f8"), ("total", "f8")])
+# `values` and `rows` are pairs: what the left and the right child predict, and how many rows they get.
 SPLIT = np.dtype(
-    [("slot", "i8"), ("feature", "i8"), ("cut", "i8"), ("gain", "f8"), ("left", "f8"), ("right", "f8")]
+    [("slot", "i8"), ("feature", "i8"), ("cut", "i8"), ("gain", "f8"), ("values", "f8", 2), ("rows", "f8", 2)]
 )
 
 
@@ -58,7 +59,8 @@ def best_splits(cells: np.ndarray, features: int, penalty: float, min_gain: floa
     greatest = np.maximum.reduceat(gain, node_starts).repeat(np.diff(node_starts, append=len(run)))
     at = np.flatnonzero((gain == greatest) & (gain > min_gain))
     middle_of_gap = (bin_no[at] + bin_no[at + 1] - 1) // 2
-    found = [*np.divmod(run[at], features), middle_of_gap, gain[at], left[at], right[at]]
+    values, rows = np.column_stack([left[at], right[at]]), np.column_stack([left_rows[at], right_rows[at]])
+    found = [*np.divmod(run[at], features), middle_of_gap, gain[at], values, rows]
     return strongest(np.rec.fromarrays(found, dtype=SPLIT))
 
 
@@ -86,7 +88,7 @@ class GrowingTrees:
         self.feature[nodes], self.cut[nodes], self.gain[nodes] = splits["feature"], splits["cut"], splits["gain"]
         self.depth, self.first_open = self.depth + 1, len(self.left)
         self.left[nodes] = self.first_open + 2 * np.arange(len(splits))
-        self._add_leaves(np.column_stack([splits["left"], splits["right"]]).ravel())
+        self._add_leaves(splits["values"].ravel())
 
     def step(self, bins: np.ndarray, row: np.ndarray, node: np.ndarray) -> np.ndarray:
         """Where rows of `bins` that stand at `node` go next."""

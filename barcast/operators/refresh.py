@@ -12,7 +12,6 @@ from barcast.functions.dates import utc_date
 from barcast.functions.sql import is_one_of, text_array
 from barcast.operators.responses import data_lines, failure_reason, typed_rows
 from barcast.operators.series import is_prices
-from barcast.operators.versions import earliest
 from barcast.sources.catalog import Catalog
 
 MAX_ATTEMPTS = 10
@@ -46,10 +45,12 @@ def winning_responses(good: DataFrame) -> DataFrame:
 def held_series(good: DataFrame, catalog: Catalog) -> DataFrame:
     """The stacked series that good responses hold: their well-formed lines, the first of each stamp.
 
-    If the responses are partitioned by id, their lines are not shuffled: a body stays in its task.
+    Each response must be there once. If they are partitioned by id, a body's lines stay in their task,
+    and sorting them is cheap because the provider sends them newest first.
     """
-    rows = typed_rows(data_lines(good, catalog), catalog)
-    return earliest(rows, ("response_id", *COPY, "ts"), "line_no").drop("response_id", "line_no")
+    newest_first = Window.partitionBy("response_id", "series").orderBy(F.desc("ts"), "line_no")
+    rows = typed_rows(data_lines(good, catalog), catalog).withColumn("stamp_above", F.lag("ts").over(newest_first))
+    return rows.where("ts IS DISTINCT FROM stamp_above").drop("response_id", "line_no", "stamp_above")
 
 
 def retry_outcomes(responses: DataFrame, catalog: Catalog, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:

@@ -34,10 +34,10 @@ def _decode(name: Column) -> Column:
 def write_symbol_files(bodies: DataFrame, folder: str) -> int:
     """Write each row's `body` to the file of its `symbol` and `series`, and return the number of files.
 
-    Spark's writers cannot name their files, so the tasks write them. A task that is run again writes
-    the same bytes to the same names.
+    Spark's writers cannot name their files, so the tasks write them through PyArrow's file systems. A task
+    that is run again writes the same bytes to the same names.
     """
-    uri = files.qualified(bodies.sparkSession, folder)
+    uri = re.sub("^s3a:", "s3:", files.qualified(bodies.sparkSession, folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)

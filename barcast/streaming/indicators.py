@@ -89,12 +89,17 @@ def _first_deliveries(chunks: Iterable[pd.DataFrame]) -> pd.DataFrame:
 
 
 def _accepted(chunks: Iterable[pd.DataFrame], last_day: int) -> pd.DataFrame:
-    """One symbol's bars that are later than all delivered before them, oldest first."""
+    """One symbol's bars that are later than all delivered before them, oldest first.
+
+    A bar that is refused among some rows is refused among all, so only accepted ones are ever held.
+    """
     bars = None
     for chunk in chunks:
-        bars = _first_deliveries([bars, chunk])
-    days = bars["day"].to_numpy()
-    return bars[days > np.maximum.accumulate(np.append(last_day, days[:-1]))]
+        bars = chunk if bars is None else pd.concat([bars, chunk])
+        delivered = bars["bar_id"].to_numpy().argsort()
+        days = bars["day"].to_numpy()[delivered]
+        bars = bars.take(delivered[days > np.maximum.accumulate(np.append(last_day, days[:-1]))])
+    return bars
 
 
 def _resume_ema(values: np.ndarray, value_no: np.ndarray, period: int, last: float) -> np.ndarray:

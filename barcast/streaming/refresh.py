@@ -52,7 +52,7 @@ class RefreshLoop:
 
     def series(self) -> Series:
         """The stored series as typed rows."""
-        return Series.unstacked(self._parsed(self._copies.read()))
+        return self._parsed(self._copies.read())
 
     def latest_rows(self) -> DataFrame:
         """Each symbol's most recent wide row, ready for scoring."""
@@ -62,8 +62,8 @@ class RefreshLoop:
         """Every request that has failed so far, and why."""
         return self._requests.read().where("verdict != 'ok'").distinct()
 
-    def _parsed(self, copies: DataFrame) -> DataFrame:
-        return held_series(copies.where("in_use").repartition("response_id"), self._catalog)
+    def _parsed(self, copies: DataFrame) -> Series:
+        return Series.unstacked(held_series(copies.where("in_use").repartition("response_id"), self._catalog))
 
 
 def _still_needed(stored: DataFrame, good: DataFrame, priced: DataFrame, arrived: DataFrame) -> DataFrame:
