@@ -9,12 +9,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.columns import INDICATORS
+from barcast.columns import INDICATORS, OHLCV
+from barcast.indicators import Settings
 from barcast.jobs.database import LoadError, export_wide_table, push_folder, summarize_tables
 from barcast.jobs.forecasting import forecast_next_week
 from barcast.jobs.refresh import archive_responses, create_store, refresh_store
-from barcast.jobs.training import train_and_save
+from barcast.jobs.training import TrainingSettings, train_and_save
 from barcast.jobs.wide_file import format_series, read_feature_rows
+from barcast.models.boosting import BoostingSettings
 from barcast.models.store import ModelError
 from barcast.plans.features import feature_table, ticks_to_feature_table
 from barcast.plans.forecasts import publish_error_log
@@ -31,7 +33,7 @@ from barcast.streaming.indicators import run_indicator_log
 from barcast.streaming.intraday import run_intraday_bars, send_heartbeat
 from barcast.streaming.latest_rows import run_latest_rows
 from barcast.streaming.refresh import RefreshLoop
-from barcast.streaming.runner import run_updates
+from barcast.streaming.runner import Updatable, run_updates
 from barcast.streaming.scoring import EvaluationLog, PredictionLog
 from barcast.streaming.trade_rollups import DailyVwap, WeeklyBars
 from barcast.streaming.warehouse import ForecastResults, WeeklyPrices
@@ -48,6 +50,9 @@ _OPTIONS: dict[str, dict] = {
     "output": {"help": "folder to write to"},
     "save": {"help": "write the result to this Parquet folder instead of showing its first rows", "default": None},
     "indicators": {"help": "indicator series, all 46 by default", "nargs": "+", "default": INDICATORS},
+    "period": {"help": "bars that an indicator looks back", "type": int, "default": Settings.period},
+    "source": {"help": "the price that indicators follow", "choices": OHLCV[:-1], "default": Settings.source},
+    "boosted-trees": {"help": "how many trees to boost", "type": int, "default": BoostingSettings.trees},
     "store": {"help": "folder of the stored series"},
     "wide-file": {"help": "the wide table as a CSV file or folder"},
     "models": {"help": "folder of the saved models"},
@@ -59,7 +64,7 @@ _OPTIONS: dict[str, dict] = {
     "checkpoint": {"help": "folder that records the stream's progress; keep it for as long as the output"},
     "every": {"help": "keep running, with a batch at this interval, such as '10 minutes'", "default": None},
     "files-per-batch": {"help": "the most files to take into one batch", "type": int, "default": None},
-    "grain": {"help": "the period that one partition of a new table covers", "choices": GRAINS, "default": "week"},
+    "grain": {"help": "the period that one partition of a new table covers", "choices": GRAINS, "default": None},
     "buckets": {"help": "how many groups of symbols a new table has", "type": int, "default": Layout.buckets},
 }
 _STREAM = ("feed", "output", "checkpoint", "every", "files-per-batch")
@@ -82,16 +87,16 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     return all_queries()[args.name](spark, args.data)
 
 
-@_command("features", "data", "output", "indicators")
+@_command("features", "data", "output", "indicators", "period", "source")
 def _features(spark: SparkSession, args: Arguments) -> None:
     """Compute the wide table from weekly prices, with VWAP from trades."""
-    feature_table(spark, args.data, args.output, args.indicators)
+    feature_table(spark, args.data, args.output, args.indicators, Settings(args.period, args.source))
 
 
-@_command("features-from-trades", "data", "output", "indicators")
+@_command("features-from-trades", "data", "output", "indicators", "period", "source")
 def _features_from_trades(spark: SparkSession, args: Arguments) -> None:
     """Compute the wide table from trades and corporate actions alone."""
-    ticks_to_feature_table(spark, args.data, args.output, args.indicators)
+    ticks_to_feature_table(spark, args.data, args.output, args.indicators, Settings(args.period, args.source))
 
 
 @_command("create-store", "data", "store")
@@ -139,10 +144,11 @@ def _pull(spark: SparkSession, args: Arguments) -> None:
     export_wide_table(spark, _database(spark, args), Catalog.read(spark, args.data), args.gzip_output, args.output)
 
 
-@_command("train", "wide-file", "models", "save")
+@_command("train", "wide-file", "models", "boosted-trees", "save")
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train and save the three models, and report their error on held-out weeks."""
-    return train_and_save(spark, args.wide_file, args.models)
+    settings = TrainingSettings(boosted=BoostingSettings(trees=args.boosted_trees))
+    return train_and_save(spark, args.wide_file, args.models, settings)
 
 
 @_command("forecast", "wide-file", "models", "save")
@@ -160,13 +166,13 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 @_command("stream-weekly-bars", *_REVISING)
 def _stream_weekly_bars(spark: SparkSession, args: Arguments) -> None:
     """Keep weekly bars current from a feed of ticks."""
-    _keep_current(WeeklyBars(spark, args.output, _layout(args)), _feed(spark, args, "ticks"), args)
+    _keep_current(WeeklyBars(spark, args.output, _layout(args, "week")), _feed(spark, args, "ticks"), args)
 
 
 @_command("stream-vwap", *_REVISING)
 def _stream_vwap(spark: SparkSession, args: Arguments) -> None:
     """Keep each day's volume-weighted price current from a feed of ticks."""
-    _keep_current(DailyVwap(spark, args.output, _layout(args)), _feed(spark, args, "ticks"), args)
+    _keep_current(DailyVwap(spark, args.output, _layout(args, "week")), _feed(spark, args, "ticks"), args)
 
 
 @_command("stream-intraday-bars", *_STREAM)
@@ -210,7 +216,7 @@ def _stream_latest_rows(spark: SparkSession, args: Arguments) -> None:
 @_command("stream-scores", *_STREAM, "grain", "models")
 def _stream_scores(spark: SparkSession, args: Arguments) -> None:
     """Append the three models' predictions for a feed of feature rows."""
-    job = PredictionLog(spark, args.models, args.output, _layout(args))
+    job = PredictionLog(spark, args.models, args.output, Layout(args.grain or Layout.grain))
     _keep_current(job, _feed(spark, args, "feature_rows"), args)
 
 
@@ -243,8 +249,8 @@ def _catalog(spark: SparkSession, args: Arguments) -> Catalog:
     return Catalog.read(spark, args.data).only(args.indicators)
 
 
-def _layout(args: Arguments) -> Layout:
-    return Layout(args.grain, args.buckets)
+def _layout(args: Arguments, usual_grain: str = Layout.grain) -> Layout:
+    return Layout(args.grain or usual_grain, args.buckets)
 
 
 def _database(spark: SparkSession, args: Arguments) -> Database:
@@ -261,7 +267,7 @@ def _forecasts_and_prices(spark: SparkSession, args: Arguments) -> DataFrame:
     return forecasts_and_prices(_feed(spark, args, "forecasts"), prices)
 
 
-def _keep_current(job, stream: DataFrame, args: Arguments) -> None:
+def _keep_current(job: Updatable, stream: DataFrame, args: Arguments) -> None:
     run_updates(stream, job.update, args.checkpoint, args.every)
 
 

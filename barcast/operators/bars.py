@@ -49,8 +49,26 @@ def intraday_bars(trades: DataFrame, minutes: int = INTRADAY_MINUTES) -> DataFra
     return roll_up(trades, interval_start("ts", minutes).alias("ts"))
 
 
+def merge_bars(bars: DataFrame, period: Column, *more: Column) -> DataFrame:
+    """Longer bars from shorter ones, stamped with their value of `period`, and any `more` aggregates."""
+    merged = bars.groupBy("symbol", period.alias("period")).agg(
+        F.expr("min_by(open, ts) AS open"),
+        F.expr("max(high) AS high"),
+        F.expr("min(low) AS low"),
+        F.expr("max_by(close, ts) AS close"),
+        F.expr("sum(volume) AS volume"),
+        *more,
+    )
+    return merged.withColumnRenamed("period", "ts")
+
+
+def is_usable_bar() -> Column:
+    """Whether a bar has all four prices and a volume."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in OHLCV))
+
+
 def current_bars(loaded: DataFrame) -> DataFrame:
     """The last delivery of each of the provider's weeks, unless it lacks a price or the volume."""
     columns = (*KEYS, *PRICE_FEATURES, TARGET)
-    usable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in OHLCV)).alias("usable")
-    return latest(loaded.select("bar_id", usable, *columns), KEYS, "bar_id").where("usable").select(*columns)
+    judged = loaded.select("bar_id", is_usable_bar().alias("usable"), *columns)
+    return latest(judged, KEYS, "bar_id").where("usable").select(*columns)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barcast.columns import KEYS
 from barcast.functions.dates import utc_date
 from barcast.operators.asof import asof_join
+from barcast.operators.bars import merge_bars
 
 
 def typical_price() -> Column:
@@ -13,6 +14,11 @@ def typical_price() -> Column:
     return (F.col("high") + F.col("low") + F.col("close")) / 3
 
 
+def vwap() -> Column:
+    """Aggregate: the typical prices of bars weighted by their volumes; null without volume."""
+    return F.try_divide(F.sum(typical_price() * F.col("volume")), F.sum("volume")).alias("vwap")
+
+
 def running_vwap(intraday: DataFrame) -> DataFrame:
     """For each bar, the day's volume and VWAP so far. The VWAP is null until there is volume."""
     today = Window.partitionBy("symbol", "day").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
@@ -31,7 +37,7 @@ def daily_vwap(intraday: DataFrame) -> DataFrame:
         F.count("*").cast("int").alias("bar_count"),
         F.sum("volume").alias("day_volume"),
         F.max("ts").alias("vwap_ts"),
-        F.try_divide(F.sum(typical_price() * F.col("volume")), F.sum("volume")).alias("vwap"),
+        vwap(),
     )
 
 
@@ -48,3 +54,11 @@ def with_weekly_vwap(weeks: DataFrame, daily: DataFrame) -> DataFrame:
     """
     known = daily.where("vwap IS NOT NULL").withColumn("ts", first_week_to_see("trade_date"))
     return asof_join(weeks, known.select(*KEYS, "vwap_ts", "vwap"))
+
+
+def weekly_bars_with_vwap(intraday: DataFrame) -> DataFrame:
+    """Weekly bars with the last VWAP known when each ends. Building both from days reads the trades once."""
+    days = merge_bars(intraday, utc_date("ts"), vwap())
+    weeks = merge_bars(days, F.trunc("ts", "week"), F.expr("max_by(vwap, IF(vwap IS NULL, NULL, ts)) AS vwap"))
+    so_far = Window.partitionBy("symbol").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    return weeks.withColumn("vwap", F.last("vwap", ignorenulls=True).over(so_far))

@@ -5,20 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.columns import INDICATORS, TRENDING_INDICATORS
+from barcast.indicators import Settings
 from barcast.operators.features import features_from_prices, features_from_trades, pack_indicators
 from barcast.sources.scratch import scratch_folder
 from barcast.sources.tables import read_table, write_table
 
 
 def feature_table(
-    spark: SparkSession, data_dir: str, output: str | None = None, indicators: Sequence[str] = INDICATORS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    indicators: Sequence[str] = INDICATORS,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """The provider's weekly prices with all indicators computed from them, and the target last.
 
     The table is written to `output` with a column per indicator, and returned with those packed.
     """
     bars, ticks = read_table(spark, data_dir, "weekly_bars"), read_table(spark, data_dir, "ticks")
-    wide = features_from_prices(bars, ticks, indicators)
+    wide = features_from_prices(bars, ticks, indicators, settings)
     return pack_indicators(write_table(wide, output or scratch_folder(spark, "feature-table")))
 
 
@@ -29,12 +34,16 @@ def trending_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticks_to_feature_table(
-    spark: SparkSession, data_dir: str, output: str | None = None, indicators: Sequence[str] = INDICATORS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    indicators: Sequence[str] = INDICATORS,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """The wide table from trades and corporate actions alone: bars, adjusted close and indicators.
 
     The table is written to `output` with a column per indicator, and returned with those packed.
     """
     ticks, actions = read_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "corporate_actions")
-    wide = features_from_trades(ticks, actions, indicators)
+    wide = features_from_trades(ticks, actions, indicators, settings)
     return pack_indicators(write_table(wide, output or scratch_folder(spark, "feature-table")))

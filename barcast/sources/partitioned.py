@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
 
@@ -15,6 +16,11 @@ from barcast.sources.tables import empty_table, parquet_writer
 
 GRAINS = ("week", "month", "quarter", "year")
 
+MAX_APPENDS = 32
+
+# Spark puts the same UUID into the names of all files of one write.
+_WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+
 # A partition is named by its values, as text, from the outer folder to the inner one.
 Partition = tuple[str, ...]
 
@@ -57,7 +63,7 @@ class Layout:
 
 
 class PartitionedTable:
-    """A plain Parquet folder with a level of subfolders for each named SQL expression of `levels`.
+    """A plain Parquet folder with a level of subfolders for each named SQL expression over its columns.
 
     An update lists, reads and writes only the partitions it touches. There must be one writer at a
     time; a writer that was stopped at any point can simply be run again.
@@ -85,6 +91,7 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows from the tasks that hold them, without a shuffle and without looking at the stored ones."""
+        self._staging.recover()
         # Under an attempt number of its own, the commit cannot adopt files that a stopped write left behind.
         attempt = {"mapreduce.job.application.attempt.id": random.randrange(1, 2**31)}
         self._writer(rows).options(**attempt).parquet(self._path, "append")
@@ -117,6 +124,14 @@ class PartitionedTable:
         fresh = select_names(rows, self.columns)
         self.rewrite(partitions, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(fresh))
 
+    def compact(self, partitions: Collection[Partition], thin_out: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite those of `partitions` that many appends have left in pieces, keeping `thin_out` of their rows."""
+        self.rewrite([partition for partition in partitions if self._writes(partition) > MAX_APPENDS], thin_out)
+
+    def _writes(self, partition: Partition) -> int:
+        names = files.list_names(self._spark, self._folder(partition))
+        return len({write_id for name in names for write_id in _WRITE_ID.findall(name)})
+
     def _folder(self, partition: Partition) -> str:
         return "/".join([self._path, *(f"{name}={value}" for name, value in zip(self._levels, partition))])
 

@@ -35,8 +35,10 @@ class ErrorLog(RevisedHistory):
         )
         return records.na.drop(subset="value")
 
+    def standing(self, entries: DataFrame) -> DataFrame:
+        return earliest(entries, FORECAST_KEYS, "record_id")
+
     def compute(self, history: DataFrame, is_touched: Column) -> DataFrame:
-        first = earliest(history, FORECAST_KEYS, "record_id")
-        forecasts = first.where("model IS NOT NULL").select(*FORECAST_KEYS, F.col("value").alias("prediction"))
-        prices = first.where("model IS NULL").select(*KEYS, F.col("value").alias("actual"))
+        forecasts = history.where("model IS NOT NULL").select(*FORECAST_KEYS, F.col("value").alias("prediction"))
+        prices = history.where("model IS NULL").select(*KEYS, F.col("value").alias("actual"))
         return with_running_error(forecasts.join(prices, list(KEYS)))

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from barcast.columns import INDICATORS
-from barcast.operators.bars import current_bars, intraday_bars, trades
-from barcast.operators.features import wide_table
+from barcast.columns import INDICATORS, KEYS
+from barcast.operators.bars import intraday_bars, is_usable_bar, trades
+from barcast.operators.features import features_from_bars
+from barcast.operators.versions import latest
 from barcast.operators.vwap import daily_vwap
 from barcast.sources.partitioned import Layout
 from barcast.sources.scratch import checkpointed
@@ -33,5 +34,9 @@ class FeatureTable(RevisedHistory):
     def entries(self, batch: DataFrame) -> DataFrame:
         return batch
 
+    def standing(self, entries: DataFrame) -> DataFrame:
+        return latest(entries, KEYS, "bar_id")
+
     def compute(self, history: DataFrame, is_touched: Column) -> DataFrame:
-        return wide_table(current_bars(history), self._vwap_by_day.where(is_touched), self._indicators)
+        bars = history.where(is_usable_bar())
+        return features_from_bars(bars, self._vwap_by_day.where(is_touched), self._indicators)

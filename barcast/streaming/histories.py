@@ -32,9 +32,13 @@ class RevisedHistory(ABC):
     def entries(self, batch: DataFrame) -> DataFrame:
         """What the log must keep of a batch."""
 
+    @abstractmethod
+    def standing(self, entries: DataFrame) -> DataFrame:
+        """The log entries that no other supersedes, each once. The rest can be forgotten."""
+
     @abstractmethod
     def compute(self, history: DataFrame, is_touched: Column) -> DataFrame:
-        """The table's rows from all log entries of the symbols for which `is_touched` holds."""
+        """The table's rows from all standing entries of the symbols for which `is_touched` holds."""
 
     def changed_weeks(self, batch: DataFrame) -> DataFrame:
         """Symbols and weeks, among which is the earliest of each symbol's rows that a batch can change."""
@@ -51,5 +55,6 @@ class RevisedHistory(ABC):
         stored = (partition for bucket in buckets for partition in self.table.partitions_below(bucket))
         outdated = [(bucket, period) for bucket, period in stored if period >= first_period[bucket]]
         first_day = lookup(self._bucket, first_period, "date")
-        rows = self.compute(self._log.read(buckets), first_day.isNotNull())
+        rows = self.compute(self.standing(self._log.read(buckets)), first_day.isNotNull())
         self.table.overwrite(outdated, rows.where(F.col("ts") >= first_day))
+        self._log.compact(buckets, self.standing)

@@ -49,6 +49,7 @@ class RefreshLoop:
             wide = combine_by_date(self._parsed(touched), self._catalog)
             is_latest = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("ts"))) == 1
             self.wide.replace(buckets, symbols, wide.withColumn("is_latest", is_latest))
+        self._requests.compact(buckets, lambda requests: requests.distinct())
 
     def series(self) -> Series:
         """The stored series as typed rows."""

@@ -1,11 +1,19 @@
 """Start streaming queries and wait for them."""
 
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+class Updatable(Protocol):
+    """A job that keeps its state in tables of its own."""
+
+    def update(self, batch: DataFrame, /) -> None:
+        """Take in a batch. Doing so again, even after a stop half way, must leave the same tables."""
+
+
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Run a batch `every` interval, such as "1 hour"; without one, work off what has landed and stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}

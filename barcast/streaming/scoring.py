@@ -27,7 +27,9 @@ class PredictionLog:
     def update(self, feature_rows: DataFrame) -> None:
         """Take in a batch. A resent row has its first copy's date, so only that partition is searched."""
         dated = feature_rows.where("ts IS NOT NULL")
-        scored = self.table.read(self.table.partitions_of(dated))
+        partitions = self.table.partitions_of(dated)
+        self.table.compact(partitions, lambda rows: rows)
+        scored = self.table.read(partitions)
         unique = latest(dated.where(is_complete(FEATURES)), ["row_id"], "row_id")
         self.table.append(predictions(unique.join(scored, "row_id", "left_anti"), self._models, ("row_id", *KEYS)))
 
@@ -49,6 +51,9 @@ class EvaluationLog(RevisedHistory):
     def entries(self, batch: DataFrame) -> DataFrame:
         return without_nan(predictions(current_rows(batch), self._models, ("row_id", *KEYS, TARGET), FEATURES))
 
+    def standing(self, entries: DataFrame) -> DataFrame:
+        return current_rows(entries)
+
     def changed_weeks(self, batch: DataFrame) -> DataFrame:
         """A row is also the `actual` of the row before it, however long ago that was."""
         first = super().changed_weeks(batch).groupBy("symbol").agg(F.min("ts").alias("first_ts"))
@@ -57,6 +62,6 @@ class EvaluationLog(RevisedHistory):
         return weeks.join(first, "symbol").groupBy("symbol").agg(week_before)
 
     def compute(self, history: DataFrame, is_touched: Column) -> DataFrame:
-        rows = add_label(current_rows(history)).withColumnRenamed("label", "actual")
+        rows = add_label(history).withColumnRenamed("label", "actual")
         forecasts = by_model(rows.select(*KEYS, "actual", *MODEL_NAMES), MODEL_NAMES)
         return with_running_error(forecasts.where("prediction IS NOT NULL"))

@@ -10,11 +10,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from barcast.functions.dates import utc_date, week_start
-from barcast.operators.bars import TRADE_COLUMNS, intraday_bars, is_valid_tick, trades, weekly_bars
+from barcast.operators.bars import intraday_bars, is_valid_tick, trades, weekly_bars
 from barcast.operators.vwap import daily_vwap
 from barcast.sources.partitioned import Layout, PartitionedTable
 
-_TRADES = "tick_id bigint, symbol string, ts timestamp, price double, size bigint"
+_TRADES = "tick_id bigint, symbol string, ts timestamp, price double, size bigint, row_date date"
 
 
 class TradeRollup(ABC):
@@ -39,10 +39,11 @@ class TradeRollup(ABC):
 
     def update(self, ticks: DataFrame) -> None:
         """Take in a batch of ticks."""
-        arrived = ticks.where(is_valid_tick()).select(*TRADE_COLUMNS, self.row_date().alias("row_date"))
+        arrived = ticks.where(is_valid_tick()).withColumn("row_date", self.row_date())
         self._log.append(arrived)
         touched = self._log.partitions_of(arrived)
         self.table.overwrite(touched, self.roll_up(trades(self._log.read(touched))))
+        self._log.compact(touched, lambda logged: logged.distinct())
 
 
 class WeeklyBars(TradeRollup):

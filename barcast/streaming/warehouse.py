@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barcast.columns import KEYS, TARGET
 from barcast.functions.numeric import squared_error
 from barcast.operators.errors import with_actuals
+from barcast.operators.versions import latest
 from barcast.sources.partitioned import Layout, PartitionedTable
 from barcast.sources.tables import SCHEMAS
 
@@ -58,3 +59,4 @@ class ForecastResults:
             return with_actuals(forecasts, self._actuals.read(partitions)).withColumn("squared_error", squared_error())
 
         self.table.rewrite(partitions, merge)
+        self._actuals.compact(partitions, lambda prices: latest(prices, KEYS, "bar_id"))

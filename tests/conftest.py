@@ -10,6 +10,9 @@ from tests.awkward import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.support")
 
+# The tests run many small queries, none of them for long enough to repay the optimising compiler.
+_QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +24,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {_QUICK_COMPILATION}",
         }
     )
     session.sparkContext.setLogLevel("OFF")

@@ -47,7 +47,9 @@ def feature_row(row_id: int, symbol: str, week_no: int | None, price: float = 10
     return {**keys, **dict.fromkeys((*FEATURES, TARGET), price), "volume": 100, **changes}
 
 
-def response(response_id: int, symbol: str, series: str, *lines: str, status: int | None = 200, attempt: int = 1) -> dict:
+def response(
+    response_id: int, symbol: str, series: str, *lines: str, status: int | None = 200, attempt: int = 1
+) -> dict:
     """A row of `responses` with a proper header and the given lines. The bodies are made up for the tests."""
     header = PRICE_HEADER if series == "stock" else f"time,{series}"
     request = {"symbol": symbol, "series": series, "refresh_week": week(0), "attempt": attempt}

@@ -12,7 +12,9 @@ from barcast.sources.csv_files import read_header, write_csv
 from barcast.sources.tables import read_table
 from tests.support import assert_matches_sql, feature_row, table, values
 
-QUICK = TrainingSettings(ForestSettings(trees=3, depth=3), BoostingSettings(trees=2, depth=2), NetworkSettings(epochs=4))
+QUICK = TrainingSettings(
+    ForestSettings(trees=3, depth=3), BoostingSettings(trees=2, depth=2), NetworkSettings(epochs=4)
+)
 
 
 def run(command, **options):
@@ -55,3 +57,34 @@ def test_a_stream_works_off_what_has_landed(spark, tiny_tables, tmp_path):
     run("stream-weekly-bars", **folders, files_per_batch=1, grain="year", buckets=2)
     stored = spark.read.parquet(str(tmp_path / "output" / "weekly_bars")).drop("bucket", "period")
     assert_matches_sql(stored, WEEKLY_BARS, tiny_tables)
+
+
+def test_indicators_follow_the_chosen_period_and_price(spark, tiny_tables, tmp_path):
+    run("features-from-trades", data=tiny_tables, output=tmp_path, indicators="SMA", period=1, source="close")
+    wide = spark.read.parquet(str(tmp_path))
+    assert wide.columns[-2:] == ["sma", "adjusted_close"]
+    assert 0 < wide.where("sma = close").count() == wide.count()
+
+
+@pytest.mark.parametrize(
+    ("command", "more"),
+    [
+        ("stream-vwap", []),
+        ("stream-intraday-bars", []),
+        ("stream-indicators", []),
+        ("stream-features", ["data"]),
+        ("stream-refresh", ["data"]),
+        ("stream-latest-rows", []),
+        ("stream-scores", ["models"]),
+        ("stream-evaluation", ["models"]),
+        ("stream-error-log", ["price_feed"]),
+        ("merge-prices", []),
+        ("merge-results", ["price_feed"]),
+    ],
+)
+def test_a_stream_starts_and_ends_when_nothing_has_landed(spark, tiny_tables, tmp_path, command, more):
+    folders = {name: tmp_path / name for name in ("feed", "output", "checkpoint")}
+    folders["feed"].mkdir()
+    inputs = {"data": tiny_tables, "models": tiny_tables, "price_feed": folders["feed"]}
+    run(command, **folders, **{name: inputs[name] for name in more})
+    assert folders["checkpoint"].exists()

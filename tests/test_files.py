@@ -84,7 +84,8 @@ def test_symbol_files_keep_names_and_bodies(spark, tmp_path):
     names = [*SYMBOLS, ".", "..", "%", "a\nb"]
     rows = [response(n, name, name, "1\r", "", "2") for n, name in enumerate(names)]
     folder = str(tmp_path / "my files")
-    assert archive_responses(table(spark, "responses", [*rows, response(99, ".", ".", status=500)]), folder) == len(rows)
+    failed = response(99, ".", ".", status=500)
+    assert archive_responses(table(spark, "responses", [*rows, failed]), folder) == len(rows)
     assert values(read_symbol_files(spark, folder)) == sorted((r["symbol"], r["series"], r["body"]) for r in rows)
 
 

@@ -142,8 +142,10 @@ def test_wrong_requests_are_refused(spark):
 def test_ema_equals_a_plain_loop(prices, period):
     expected = [math.nan] * min(period - 1, len(prices))
     for n in range(period - 1, len(prices)):
-        seeding = n == period - 1
-        expected.append(sum(prices[:period]) / period if seeding else expected[-1] + 2 / (period + 1) * (prices[n] - expected[-1]))
+        if n == period - 1:
+            expected.append(sum(prices[:period]) / period)
+        else:
+            expected.append(expected[-1] + 2 / (period + 1) * (prices[n] - expected[-1]))
     np.testing.assert_allclose(ema(np.array(prices)[:, None], period)[:, 0], expected, atol=1e-8)
 
 

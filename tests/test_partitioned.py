@@ -4,6 +4,7 @@ import shutil
 
 import pytest
 
+from barcast.sources import partitioned
 from barcast.sources.partitioned import Layout, PartitionedTable
 from tests.support import table, values, week
 
@@ -47,6 +48,15 @@ def test_overwriting_empties_the_named_partitions_that_get_no_rows(spark, stored
     assert stored.partitions_below(("0",)) == [("0", "2024-01-01"), ("0", "2024-03-01"), ("0", "2024-05-01")]
 
 
+def test_only_partitions_of_many_appends_are_compacted(spark, stored, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "MAX_APPENDS", 2)
+    for rows in (STORED, STORED[:1]):
+        stored.append(table(spark, SCHEMA, rows))
+    stored.compact(stored.partitions_below(("0",)), lambda rows: rows.distinct())
+    assert values(stored.read(), "value") == [(1,), (2,), (2,), (3,)]
+    assert len(list(tmp_path.glob(f"{JANUARY}/*.parquet"))) == 1
+
+
 def test_the_first_layout_stays(spark, stored, tmp_path):
     upsert(spark, open_table(spark, tmp_path, Layout("year", buckets=7)), [("A", week(10), 9)])
     assert values(stored.read(), "value") == [(1,), (3,), (9,)]

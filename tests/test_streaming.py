@@ -10,6 +10,7 @@ from barcast.indicators import add_indicators
 from barcast.operators.bars import intraday_bars, trades, weekly_bars
 from barcast.operators.features import features_from_prices
 from barcast.operators.vwap import daily_vwap
+from barcast.sources import partitioned
 from barcast.sources.partitioned import Layout
 from barcast.sources.tables import stream_table
 from barcast.streaming.error_log import ErrorLog, forecasts_and_prices
@@ -29,6 +30,12 @@ def tick(tick_id, traded, price, received=None, symbol="A"):
     return (tick_id, symbol, at(f"2024-01-{traded}"), price, 10, at(f"2024-01-{received or traded}"))
 
 
+@pytest.fixture(autouse=True)
+def early_compaction(monkeypatch):
+    """Compact logs on their second append, so that later batches run on compacted ones."""
+    monkeypatch.setattr(partitioned, "MAX_APPENDS", 1)
+
+
 @pytest.fixture
 def folders(tmp_path):
     return tuple(str(tmp_path / name) for name in ("feed", "output", "checkpoint"))
@@ -94,7 +101,8 @@ def test_intraday_bars_are_written_once_when_their_deadline_has_passed(spark, fo
     assert bars_after_a_run() == []
 
     just_late = tick(5, "02 10:14", 5.0, received="02 10:25:00.000001")
-    land(spark, feed, "ticks", [on_the_deadline, tick(4, "02 10:01", 4.0, "02 10:25"), just_late, tick(6, "02 10:30", 6.0)])
+    just_in_time = tick(4, "02 10:01", 4.0, received="02 10:25")
+    land(spark, feed, "ticks", [on_the_deadline, just_in_time, just_late, tick(6, "02 10:30", 6.0)])
     finished = (at("2024-01-02 10:00"), 4.0, 1.0, 3)
     assert bars_after_a_run() == [finished]
 
