@@ -17,7 +17,7 @@ def add_indicators(
     bars: DataFrame,
     indicators: Iterable[str],
     settings: Settings = Settings(),
-    keep: Sequence[str] | None = None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """The bars with the columns of the named indicators appended, as doubles.
 
@@ -25,19 +25,17 @@ def add_indicators(
     both deliver that. Each indicator is null until it has seen enough bars, and later bars never change
     a value.
 
-    Spark cannot prune columns through the Arrow pass, so name in `keep` those that are still needed.
+    Spark can neither prune nor reorder columns within the Arrow pass. If only some of the result's
+    `columns` are needed, or in another order, it is cheaper to say so here than to select them afterwards.
     """
     outputs = indicator_columns(indicators)
     if "vwap" in outputs:
         raise ValueError("VWAP needs intraday bars; see barcast.operators.vwap")
     history = History(settings)
-    given = list(keep or bars.columns)
+    columns = list(columns or [*bars.columns, *outputs])
     windowed = {name: FORMULAS[name](settings, history) for name in outputs if name in FORMULAS}
-    recursive = [name for name in outputs if name not in windowed]
-    needed = [each for each in recurrences(settings, history) if set(each.outputs) & set(recursive)]
+    needed = [each for each in recurrences(settings, history) if set(each.outputs) & set(outputs)]
 
     result = history.attach(bars)
     result = result.selectExpr("*", *(f"double({sql}) AS {name}" for name, sql in windowed.items()))
-    if needed:
-        result = scan(result, [*given, *windowed], needed, recursive, settings)
-    return select_names(result, [*given, *outputs])
+    return scan(result, columns, needed, settings) if needed else select_names(result, columns)

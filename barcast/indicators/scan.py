@@ -35,15 +35,11 @@ class Recurrence(NamedTuple):
     inputs: Mapping[str, str]
 
 
-def scan(
-    bars: DataFrame,
-    keep: Sequence[str],
-    recurrences: Sequence[Recurrence],
-    outputs: Sequence[str],
-    settings: Settings,
-) -> DataFrame:
-    """The columns `keep` of numbered bars, followed by the chosen `outputs` of the recurrences."""
+def scan(bars: DataFrame, columns: Sequence[str], recurrences: Sequence[Recurrence], settings: Settings) -> DataFrame:
+    """The named columns: those that the numbered bars have, and the others from the recurrences."""
     inputs = {name: sql for recurrence in recurrences for name, sql in recurrence.inputs.items()}
+    kept = {field.name: field for field in bars.schema if field.name in columns}
+    outputs = [name for name in columns if name not in kept]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _whole_histories(batches, CHUNK_ROWS):
@@ -55,13 +51,13 @@ def scan(
                     for name, panel in zip(names, advance(settings, **{need: panels[need] for need in needs})):
                         if name in results:
                             results[name][targets] = panel[real]
-            added = [pa.array(values, mask=np.isnan(values)) for values in results.values()]
-            yield from pa.table(chunk.select(keep).columns + added, names=[*keep, *outputs]).to_batches()
+            added = {name: pa.array(values, mask=np.isnan(values)) for name, values in results.items()}
+            yield from pa.table({name: added[name] if name in added else chunk[name] for name in columns}).to_batches()
 
     prepared = bars.selectExpr(
-        *(f"`{name}`" for name in keep), BAR_NO, *(f"double({sql}) AS _input_{name}" for name, sql in inputs.items())
+        *(f"`{name}`" for name in kept), BAR_NO, *(f"double({sql}) AS _input_{name}" for name, sql in inputs.items())
     )
-    fields = prepared.schema.fields[: len(keep)] + [StructField(name, DoubleType()) for name in outputs]
+    fields = [kept.get(name, StructField(name, DoubleType())) for name in columns]
     # Numbering the bars has already partitioned and sorted them this way, so this costs nothing.
     return prepared.sortWithinPartitions(*KEYS).mapInArrow(extend, StructType(fields))
 

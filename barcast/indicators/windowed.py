@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from barcast.indicators.settings import TIE, Settings
-from barcast.indicators.terms import CHANGE, TRUE_LOW, TRUE_RANGE, History, accumulation, after, ratio
+from barcast.indicators.terms import BAR_NO, CHANGE, TRUE_LOW, TRUE_RANGE, History, accumulation, after, ratio
 
 Formula = Callable[[Settings, History], str]
 
@@ -33,11 +33,10 @@ def _band_width(s: Settings, history: History) -> str:
     return f"{s.band_deviations} * {history.last(s.period, 'stddev_pop(_price)')}"
 
 
-def _recency(history: History, period: int, extreme: str, price: str) -> str:
-    """100 if the price is at its extreme on this bar, 0 if it was a period ago. The later bar wins a tie."""
-    newest_first = f"array({', '.join(history.ago(price, back) for back in range(period + 1))})"
-    bars_since = f"array_position({newest_first}, {history.last(period + 1, f'{extreme}({price})')}) - 1"
-    return after(period, f"100 * ({period} - ({bars_since})) / {period}")
+def _recency(history: History, period: int, value: str) -> str:
+    """100 if the value is at its greatest on this bar, 0 if it was a period ago. The later bar wins a tie."""
+    peak = history.last(period + 1, f"max(struct({value}, {BAR_NO}))")
+    return after(period, f"100 * ({period} - ({BAR_NO} - {peak}.{BAR_NO})) / {period}")
 
 
 @_output
@@ -141,13 +140,13 @@ def cmo(s: Settings, history: History) -> str:
 @_output
 def aroon_up(s: Settings, history: History) -> str:
     """How recently the greatest high was set."""
-    return _recency(history, s.period, "max", "high")
+    return _recency(history, s.period, "high")
 
 
 @_output
 def aroon_down(s: Settings, history: History) -> str:
     """How recently the least low was set."""
-    return _recency(history, s.period, "min", "low")
+    return _recency(history, s.period, "-low")
 
 
 @_output

@@ -12,11 +12,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barcast.models.arrays import to_matrix
-from barcast.models.growing import BINS, CELL, SPLIT, GrowingTrees, best_splits, cell_numbers, strongest, to_bins
+from barcast.models.arrays import VECTOR, add_up, to_matrix, vector_row
+from barcast.models.growing import (
+    BINS,
+    CELL,
+    SPLIT,
+    GrowingTrees,
+    best_splits,
+    bin_edges,
+    cell_numbers,
+    strongest,
+    to_bins,
+)
 from barcast.models.training_set import TrainingSet
 from barcast.models.trees import Trees
-from barcast.operators.statistics import bin_edges
 from barcast.sources.scratch import checkpointed
 
 MIN_TASK_ROWS = 2_000
@@ -47,9 +56,8 @@ def fit_boosted_trees(
 ) -> Trees:
     """Start from the mean label and add trees, each fitted to what those before it left unexplained."""
     tasks = training.tasks(MIN_TASK_ROWS)
-    rows = training.spread(features, tasks)
-    found = {row.feature: row.edges for row in bin_edges(training.rows, features, BINS).collect()}
-    edges = np.array([found[name] for name in features])
+    rows = checkpointed(training.spread(features, tasks))
+    edges = (add_up(rows.mapInArrow(_weighted_edges, VECTOR), tasks) / training.count).reshape(len(features), -1)
     blocks = _stored(_binned(rows, edges, training.mean_label))
     grown: list[GrowingTrees] = []
     recent: list[GrowingTrees] = []
@@ -74,6 +82,13 @@ def fit_boosted_trees(
     return _finished(grown, features, edges)
 
 
+def _weighted_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of each batch's bin edges times its rows. Batches are fair samples, so their mean fits all rows."""
+    total = sum(bin_edges(to_matrix(batch["features"]), BINS) * batch.num_rows for batch in batches)
+    if np.ndim(total):
+        yield vector_row(total.ravel())
+
+
 def _stored(blocks: DataFrame) -> DataFrame:
     return checkpointed(blocks).persist()
 

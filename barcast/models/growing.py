@@ -17,6 +17,15 @@ SPLIT = np.dtype(
 )
 
 
+def bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
+    """For each feature, the edges of about equally filled bins, each halfway between two distinct values."""
+    ranks, edges = np.arange(1, bins) * len(values) // bins, []
+    for ordered in np.sort(values.T):
+        next_greater = np.searchsorted(ordered, ordered[ranks], side="right").clip(max=len(values) - 1)
+        edges.append((ordered[ranks] + ordered[next_greater]) / 2)
+    return np.array(edges)
+
+
 def to_bins(values: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
     """Each value's bin: the number of its feature's edges that lie below it."""
     columns = [np.searchsorted(cuts, values[:, feature]) for feature, cuts in enumerate(edges)]

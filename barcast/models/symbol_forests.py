@@ -16,7 +16,7 @@ from barcast.columns import KEYS
 from barcast.functions.numeric import double_array
 from barcast.models.arrays import to_matrix
 from barcast.models.forest import ForestSettings
-from barcast.models.growing import BINS, CELL, GrowingTrees, best_splits, cell_numbers, to_bins
+from barcast.models.growing import BINS, CELL, GrowingTrees, best_splits, bin_edges, cell_numbers, to_bins
 
 _RESULT = "symbol string, ts date, split string, label double, prediction double"
 _MIN_GAIN = 1e-9
@@ -51,8 +51,7 @@ def _forest_predictions(
     settings: ForestSettings,
     random: np.random.Generator,
 ) -> np.ndarray:
-    shares = np.linspace(0, 1, min(settings.bins, BINS) + 1)[1:-1]
-    bins = to_bins(values, np.quantile(values[is_train], shares, axis=0).T)
+    bins = to_bins(values, bin_edges(values[is_train], min(settings.bins, BINS)))
     center, spread = labels.mean(), labels.std() or 1.0
     forest = _grow(bins[is_train], (labels - center) / spread, settings, random)
     votes = forest.value[forest.leaves(bins, np.arange(settings.trees)[:, None])]

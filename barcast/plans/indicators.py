@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.columns import KEYS
+from barcast.columns import KEYS, indicator_columns
 from barcast.indicators import add_indicators
 from barcast.operators.bars import current_bars
 from barcast.sources.tables import read_table
 
 
 def _weekly(spark: SparkSession, data_dir: str, *indicators: str) -> DataFrame:
-    return add_indicators(current_bars(read_table(spark, data_dir, "weekly_bars")), indicators, keep=KEYS)
+    bars = current_bars(read_table(spark, data_dir, "weekly_bars"))
+    return add_indicators(bars, indicators, columns=(*KEYS, *indicator_columns(indicators)))
 
 
 def indicator_sma(spark: SparkSession, data_dir: str) -> DataFrame:

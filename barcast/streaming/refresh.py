@@ -39,7 +39,7 @@ class RefreshLoop:
         """Take in a batch of responses. Only the symbols with a good one are combined anew."""
         requested = responses.where(is_one_of("series", self._catalog.series))
         with cached(verdicts(requested, self._catalog)) as judged:
-            self._requests.append(judged)
+            self._requests.append(judged.hint("rebalance"))
             report_failures(judged.where("verdict != 'ok'"))
             good = judged.where("verdict = 'ok'")
             buckets, symbols = self._copies.partitions_of(good), good.select("symbol").distinct()
