@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barcast.columns import INDICATORS, OHLCV
 from barcast.indicators import Settings
 from barcast.jobs.database import LoadError, export_wide_table, push_folder, summarize_tables
-from barcast.jobs.forecasting import forecast_next_week
-from barcast.jobs.refresh import archive_responses, create_store, refresh_store
+from barcast.jobs.forecasting import as_issued, forecast_next_week
+from barcast.jobs.refresh import archive_responses, archived_responses, create_store, refresh_store
 from barcast.jobs.training import TrainingSettings, train_and_save
 from barcast.jobs.wide_file import format_series, read_feature_rows
 from barcast.models.boosting import BoostingSettings
@@ -54,7 +54,8 @@ _OPTIONS: dict[str, dict] = {
     "source": {"help": "the price that indicators follow", "choices": OHLCV[:-1], "default": Settings.source},
     "boosted-trees": {"help": "how many trees to boost", "type": int, "default": BoostingSettings.trees},
     "store": {"help": "folder of the stored series"},
-    "wide-file": {"help": "the wide table as a CSV file or folder"},
+    "archive": {"help": "folder of the provider's files, each as <symbol>/<series>.csv"},
+    "wide-file": {"help": "the wide table as a CSV or Parquet file or folder"},
     "models": {"help": "folder of the saved models"},
     "url": {"help": "JDBC URL of the database"},
     "login": {"help": "file of key=value connection properties, such as user and password", "default": None},
@@ -118,16 +119,22 @@ def _format(spark: SparkSession, args: Arguments) -> None:
     format_series(spark, _catalog(spark, args), args.store, args.output)
 
 
-@_command("archive", "data", "output")
+@_command("archive", "data", "archive")
 def _archive(spark: SparkSession, args: Arguments) -> None:
     """Save each symbol's newest response bodies as a file per series."""
-    logging.info("wrote %d files", archive_responses(read_table(spark, args.data, "responses"), args.output))
+    logging.info("wrote %d files", archive_responses(read_table(spark, args.data, "responses"), args.archive))
 
 
-@_command("inventory", "store", "save")
+@_command("restore", "archive", "data", "store", "indicators", "save")
+def _restore(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fill a series store from the provider's files in an archive, and list those that are unusable."""
+    return refresh_store(archived_responses(spark, args.archive), _catalog(spark, args), args.store)
+
+
+@_command("inventory", "archive", "save")
 def _inventory(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Take stock of the files that `archive` has written."""
-    return describe_files(read_symbol_files(spark, args.store))
+    """Take stock of the files in an archive."""
+    return describe_files(read_symbol_files(spark, args.archive))
 
 
 @_command("push", "store", "url", "login", "save")
@@ -157,6 +164,12 @@ def _forecast(spark: SparkSession, args: Arguments) -> DataFrame:
     return forecast_next_week(read_feature_rows(spark, args.wide_file), args.models)
 
 
+@_command("issue", "wide-file", "models", "output")
+def _issue(spark: SparkSession, args: Arguments) -> None:
+    """Append next week's forecasts to the table or feed from which their errors are measured."""
+    as_issued(_forecast(spark, args), datetime.now(UTC)).write.parquet(args.output, mode="append")
+
+
 @_command("publish", "data", "output")
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Publish recorded forecasts with actual prices and the running RMSE, by model."""

@@ -1,6 +1,9 @@
 """Forecast the coming week with the saved models."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barcast.columns import FEATURES, KEYS, TARGET
 from barcast.functions.numeric import nan_to_null
@@ -18,3 +21,19 @@ def forecast_next_week(feature_rows: DataFrame, model_folder: str) -> DataFrame:
     models = load_models(feature_rows.sparkSession, model_folder)
     scored = predictions(newest_rows(feature_rows), models, (*KEYS, TARGET), required=FEATURES)
     return by_model(scored, MODEL_NAMES).select("symbol", "model", "ts", nan_to_null(TARGET), "prediction")
+
+
+def as_issued(forecasts: DataFrame, made_at: datetime) -> DataFrame:
+    """The predictions of `forecast_next_week` as rows of the `forecasts` table, dated to the week they predict.
+
+    An id is the second of issue followed by a hash of symbol and model, so a reissue has the greater one.
+    """
+    second = F.lit(int(made_at.timestamp())).cast("long")
+    return forecasts.where("prediction IS NOT NULL").select(
+        (F.shiftleft(second, 31) + F.pmod(F.xxhash64("symbol", "model"), F.lit(2**31))).alias("forecast_id"),
+        "symbol",
+        F.date_add("ts", 7).alias("ts"),
+        "model",
+        "prediction",
+        F.timestamp_seconds(second).alias("made_at"),
+    )

@@ -2,17 +2,17 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barcast.functions.sql import is_one_of
-from barcast.operators.refresh import COPY, held_series, winning_responses
-from barcast.operators.responses import unique_bodies, verdicts
+from barcast.operators.refresh import COPY, fresh_series, winning_responses
+from barcast.operators.responses import verdicts
 from barcast.operators.series import current_series
 from barcast.operators.versions import latest
 from barcast.sources.catalog import Catalog
 from barcast.sources.scratch import checkpointed
 from barcast.sources.series_store import SeriesStore
-from barcast.sources.symbol_files import write_symbol_files
+from barcast.sources.symbol_files import read_symbol_files, write_symbol_files
 from barcast.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -39,8 +39,7 @@ def refresh_store(responses: DataFrame, catalog: Catalog, folder: str) -> DataFr
     failures = write_table(judged.where("verdict != 'ok'"), f"{folder}/_failed_requests")
     report_failures(failures)
     winners = checkpointed(winning_responses(judged.where("verdict = 'ok'")))
-    chosen = unique_bodies(requested).join(winners.select("response_id"), "response_id", "left_semi")
-    SeriesStore(responses.sparkSession, folder, catalog).replace(winners, held_series(chosen, catalog))
+    SeriesStore(responses.sparkSession, folder, catalog).replace(winners, fresh_series(requested, winners, catalog))
     return failures
 
 
@@ -58,3 +57,21 @@ def archive_responses(responses: DataFrame, folder: str) -> int:
     """
     answered = responses.where("status = 200 AND body != ''").select("response_id", *COPY, "body")
     return write_symbol_files(latest(answered, COPY, "response_id"), folder)
+
+
+def archived_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Files `<symbol>/<series>.csv` in the provider's format, as the responses of one attempt per symbol.
+
+    Passing them to `refresh_store` restores a store from its archive, or takes over downloaded files.
+    """
+    responses = read_symbol_files(spark, folder).selectExpr(
+        "monotonically_increasing_id() AS response_id",
+        "symbol",
+        "table_name AS series",
+        "trunc(current_date(), 'week') AS refresh_week",
+        "1 AS attempt",
+        "200 AS status",
+        "body",
+    )
+    # The checkpoint fixes the ids, and spares later passes the small files.
+    return checkpointed(responses)

@@ -5,6 +5,7 @@ here, with one Spark job per level: every task turns its rows into a histogram,
 shuffled and added up by node and feature, and only the best splits come back.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -36,6 +37,9 @@ MAX_UNSHUFFLED_CELLS = 1_000_000
 # Residuals are stored anew after this many trees; in between, each pass subtracts the newer trees.
 TREES_PER_CHECKPOINT = 10
 
+# Residuals are exact to this many binary digits of the labels' range.
+_GRID_BITS = 28
+
 _BLOCKS = "bins binary, residuals binary"
 _HISTOGRAMS = "node_and_feature bigint, cells binary"
 
@@ -51,6 +55,16 @@ class BoostingSettings:
     min_gain: float = 1e-6
 
 
+@dataclass(frozen=True)
+class _Grid:
+    """Multiples of a power of two. They add up exactly, so the order of tasks cannot break ties between splits."""
+
+    step: float
+
+    def nearest(self, values: np.ndarray | float) -> np.ndarray:
+        return np.rint(values / self.step) * self.step
+
+
 def fit_boosted_trees(
     training: TrainingSet, features: Sequence[str], settings: BoostingSettings = BoostingSettings()
 ) -> Trees:
@@ -58,7 +72,9 @@ def fit_boosted_trees(
     tasks = training.tasks(MIN_TASK_ROWS)
     rows = checkpointed(training.spread(features, tasks))
     edges = (add_up(rows.mapInArrow(_weighted_edges, VECTOR), tasks) / training.count).reshape(len(features), -1)
-    blocks = _stored(_binned(rows, edges, training.mean_label))
+    grid = _Grid(math.ldexp(1, math.frexp(training.greatest_label - training.least_label)[1] - _GRID_BITS))
+    base = grid.nearest(training.mean_label)
+    blocks = _stored(_binned(rows, edges, base, grid))
     grown: list[GrowingTrees] = []
     recent: list[GrowingTrees] = []
     try:
@@ -73,12 +89,12 @@ def fit_boosted_trees(
                 splits = _find_splits(blocks, recent, tree, len(features), reducers, settings)
                 tree.split(splits)
                 node_rows = splits["rows"]
-            tree.value *= settings.rate
+            tree.value = grid.nearest(settings.rate * tree.value)
             grown.append(tree)
             recent.append(tree)
     finally:
         blocks.unpersist()
-    grown[0].value += training.mean_label
+    grown[0].value += base
     return _finished(grown, features, edges)
 
 
@@ -97,12 +113,13 @@ def _block(bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bins": [bins.tobytes()], "residuals": [residuals.tobytes()]})
 
 
-def _binned(rows: DataFrame, edges: np.ndarray, base: float) -> DataFrame:
+def _binned(rows: DataFrame, edges: np.ndarray, base: float, grid: _Grid) -> DataFrame:
     """Each Arrow batch of examples as one row, with a byte per value, which later passes read quickly."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _block(to_bins(to_matrix(batch["features"]), edges), batch["label"].to_numpy() - base)
+            residuals = grid.nearest(batch["label"].to_numpy() - base)
+            yield _block(to_bins(to_matrix(batch["features"]), edges), residuals)
 
     return rows.mapInArrow(pack, _BLOCKS)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barcast.columns import PRICE_SERIES
 from barcast.functions.dates import utc_date
 from barcast.functions.sql import is_one_of, text_array
-from barcast.operators.responses import data_lines, failure_reason, typed_rows
+from barcast.operators.responses import data_lines, failure_reason, typed_rows, unique_bodies
 from barcast.operators.series import is_prices
 from barcast.sources.catalog import Catalog
 
@@ -45,14 +45,19 @@ def winning_responses(good: DataFrame) -> DataFrame:
 def held_series(good: DataFrame, catalog: Catalog) -> DataFrame:
     """The stacked series that good responses hold: their well-formed lines, the first of each stamp.
 
-    Each response must be there once. If they are partitioned by id, a body's lines stay in their task,
-    and sorting them is cheap because the provider sends them newest first.
+    If the responses are partitioned by id, a body's lines stay in their task, and sorting them is cheap
+    because the provider sends them newest first.
     """
     newest_first = Window.partitionBy("response_id", "series").orderBy(F.desc("ts"), "line_no")
     rows = typed_rows(data_lines(good, catalog), catalog).withColumn("stamp_above", F.lag("ts").over(newest_first))
     return rows.where("ts IS DISTINCT FROM stamp_above").drop("response_id", "line_no", "stamp_above")
 
 
+def fresh_series(responses: DataFrame, winners: DataFrame, catalog: Catalog) -> DataFrame:
+    """The stacked series of the `winning_responses`. No other body is parsed."""
+    return held_series(unique_bodies(responses).join(winners, "response_id", "left_semi"), catalog)
+
+
 def retry_outcomes(responses: DataFrame, catalog: Catalog, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Whether each symbol's week was refreshed, skipped after `max_attempts`, or is still pending."""
     good_series = F.when(failure_reason(catalog).isNull(), F.col("series"))

@@ -1,4 +1,4 @@
-"""Queries over the stored copies of the provider's series."""
+"""Queries that combine and check the provider's price and indicator series."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,10 +9,11 @@ from barcast.models.scoring import predictions
 from barcast.models.store import load_models
 from barcast.operators import series
 from barcast.operators.features import pack_indicators
-from barcast.operators.refresh import staleness
+from barcast.operators.refresh import fresh_series, staleness, winning_responses
+from barcast.operators.responses import failure_reason
 from barcast.sources.catalog import Catalog
 from barcast.sources.csv_files import write_csv
-from barcast.sources.scratch import scratch_folder
+from barcast.sources.scratch import checkpointed, scratch_folder
 from barcast.sources.tables import read_table
 
 
@@ -24,6 +25,14 @@ def format_trending_series(spark: SparkSession, data_dir: str, output: str | Non
     return read_wide_file(spark, output, TRENDING_INDICATORS)
 
 
+def responses_to_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table straight from landed responses, without a store: each series as last refreshed."""
+    catalog, responses = Catalog.read(spark, data_dir), read_table(spark, data_dir, "responses")
+    winners = checkpointed(winning_responses(responses.where(failure_reason(catalog).isNull())))
+    fresh = series.Series.unstacked(fresh_series(responses, winners, catalog))
+    return pack_indicators(series.combine_by_date(fresh, catalog))
+
+
 def combine_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """All series pasted side by side, newest first, with a count of those whose dates then disagree."""
     catalog = Catalog.read(spark, data_dir)

@@ -3,6 +3,7 @@
 from barcast.columns import indicator_columns
 from barcast.plans.features_sql import PACKED_VALUES, TRENDING_COLUMNS
 from barcast.plans.indicators_sql import CURRENT_PRICES
+from barcast.plans.responses_sql import FRESH_PRICES, FRESH_VALUES
 from barcast.plans.scoring_sql import BY_MODEL, all_predictions
 
 POINT_VALUES = """
@@ -30,6 +31,8 @@ def combined_by_date(prices: str = CURRENT_PRICES, values: str = POINT_VALUES) -
 
 STORED_TRENDING_TABLE = f"SELECT {TRENDING_COLUMNS} FROM ({combined_by_date()})"
 
+FRESH_WIDE_TABLE = f"SELECT symbol, ts, {PACKED_VALUES} FROM ({combined_by_date(FRESH_PRICES, FRESH_VALUES)})"
+
 COMBINED_BY_POSITION = f"""
     WITH prices AS (
         SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS pos FROM ({CURRENT_PRICES})),

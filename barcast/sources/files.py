@@ -53,10 +53,7 @@ def entry_below(spark: SparkSession, folder: str) -> Column:
 
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a text file, or of a folder's first file that is not empty. It may be compressed."""
-    system, location = _resolve(spark, path)
-    file = _first_file(system, location) if system.exists(location) else None
-    if file is None:
-        raise FileNotFoundError(f"no data at {path}")
+    system, file = _sample_file(spark, path)
     java, stream = spark._jvm, system.open(file)
     try:
         if not file.getName().endswith(".csv"):
@@ -68,6 +65,19 @@ def first_line(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a file, or a folder's first file, has the suffix of Parquet."""
+    return _sample_file(spark, path)[1].getName().endswith(".parquet")
+
+
+def _sample_file(spark: SparkSession, path: str):
+    system, location = _resolve(spark, path)
+    file = _first_file(system, location) if system.exists(location) else None
+    if file is None:
+        raise FileNotFoundError(f"no data at {path}")
+    return system, file
+
+
 def _first_file(system, location):
     for status in system.listStatus(location):
         child = status.getPath()

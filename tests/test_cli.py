@@ -4,13 +4,14 @@ import pytest
 
 from barcast.cli import main
 from barcast.jobs.training import TrainingSettings, train_and_save
+from barcast.jobs.wide_file import read_wide_file
 from barcast.models.boosting import BoostingSettings
 from barcast.models.forest import ForestSettings
 from barcast.models.network_training import NetworkSettings
 from barcast.plans.bars_sql import WEEKLY_BARS
 from barcast.sources.csv_files import read_header, write_csv
 from barcast.sources.tables import read_table
-from tests.support import assert_matches_sql, feature_row, table, values
+from tests.support import PRICE_HEADER, assert_matches_sql, bar, feature_row, table, values, week
 
 QUICK = TrainingSettings(
     ForestSettings(trees=3, depth=3), BoostingSettings(trees=2, depth=2), NetworkSettings(epochs=4)
@@ -44,6 +45,36 @@ def test_trained_models_forecast_from_a_wide_file_without_row_ids(spark, tmp_pat
     assert spark.read.parquet(str(tmp_path / "forecasts")).where("prediction BETWEEN 10 AND 30").count() == 3
 
 
+def test_downloaded_files_become_the_wide_file(spark, tiny_tables, tmp_path):
+    downloads = tmp_path / "archive" / "ABC"
+    downloads.mkdir(parents=True)
+    (downloads / "stock.csv").write_text(f"{PRICE_HEADER}\n2024-01-08,1,2,3,4,9,5,0\n2024-01-01,1,2,3,4,8,5,0\n")
+    (downloads / "SMA.csv").write_text("time,SMA\n2024-01-01,7\n")
+    (downloads / "EMA.csv").write_text("{}")
+    common = {"data": tiny_tables, "store": tmp_path / "store", "indicators": "SMA EMA"}
+    run("restore", archive=tmp_path / "archive", save=tmp_path / "unusable", **common)
+    run("format", output=tmp_path / "wide", **common)
+    wide = read_wide_file(spark, str(tmp_path / "wide"), ["SMA", "EMA"])
+    assert values(wide, "symbol", "adjusted_close", "sma") == [("ABC", 8, 7), ("ABC", 9, None)]
+    assert values(spark.read.parquet(str(tmp_path / "unusable")), "series", "reason") == [("EMA", "bad_header")]
+
+
+def test_issued_forecasts_meet_the_price_of_the_following_week(spark, tiny_tables, tmp_path):
+    rows = table(spark, "feature_rows", [feature_row(1, "A", 0), feature_row(2, "B", 0, sma=None)]).drop("row_id")
+    rows.write.parquet(str(tmp_path / "wide"))
+    table(spark, "weekly_bars", [bar(1, "A", 1, 12.0)]).write.parquet(str(tmp_path / "weekly_bars.parquet"))
+    for _ in range(2):
+        run("issue", wide_file=tmp_path / "wide", models=tiny_tables, output=tmp_path / "forecasts.parquet")
+    run("publish", data=tmp_path, output=tmp_path / "log")
+    assert values(spark.read.parquet(str(tmp_path / "log")), "symbol", "ts", "actual") == [("A", week(1), 12.0)] * 3
+
+
+def test_a_wide_table_without_all_features_is_refused(spark, tiny_tables, tmp_path):
+    table(spark, "feature_rows", [feature_row(1, "A", 0)]).drop("kama").write.parquet(str(tmp_path / "wide"))
+    with pytest.raises(SystemExit, match="lacks the columns .*kama"):
+        run("forecast", wide_file=tmp_path / "wide", models=tiny_tables)
+
+
 def test_forecasting_without_models_stops_with_a_message(spark, tmp_path):
     write_csv(table(spark, "feature_rows", [feature_row(1, "A", 0)]), str(tmp_path / "wide"))
     assert train_and_save(spark, str(tmp_path / "wide"), str(tmp_path / "models")).isEmpty()

@@ -25,6 +25,7 @@ from barcast.models.symbol_forests import predict_per_symbol
 from barcast.models.training_set import TrainingSet
 from barcast.models.trees import Trees
 from barcast.operators.dataset import held_out_rows, train_rows
+from barcast.sources.scratch import checkpointed
 from tests.support import table, values, week
 
 NAMES = ("strong", "weak", "noise", "flat")
@@ -44,7 +45,7 @@ def example_rows(inputs=INPUTS, labels=LABELS):
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    return table(spark, SCHEMA, example_rows())
+    return checkpointed(table(spark, SCHEMA, example_rows()))
 
 
 @pytest.fixture(scope="module")
@@ -180,6 +181,12 @@ def test_training_does_not_depend_on_row_order_or_partitions(training, network_h
     np.testing.assert_allclose(again.predict(INPUTS), network_history[0].predict(INPUTS), rtol=1e-3)
 
 
+def test_boosting_breaks_ties_by_feature_order_alone(training):
+    mirrored = replace(training, rows=training.rows.selectExpr("*", "-strong AS mirror"))
+    fitted = fit_boosted_trees(mirrored, (*NAMES, "mirror"), BoostingSettings(trees=2, depth=5))
+    assert fitted.importance()["mirror"] == 0
+
+
 def test_vectors_of_many_tasks_are_added_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(arrays, "FAN_IN", 2)
     vectors = spark.range(0, 7, 1, 7).selectExpr("array(double(id), 1D) AS vector")

@@ -68,6 +68,7 @@ QUERIES = [
     (responses.infer_series_schemas, responses_sql.COLUMN_TYPES),
     (responses.refresh_retry_outcomes, responses_sql.RETRY_OUTCOMES),
     (series.format_trending_series, series_sql.STORED_TRENDING_TABLE),
+    (series.responses_to_wide_table, series_sql.FRESH_WIDE_TABLE),
     (series.combine_by_position, series_sql.COMBINED_BY_POSITION),
     (series.combine_cross_size, series_sql.UNKEYED_COMBINE_SIZE),
     (series.score_stored_series, series_sql.STORED_SERIES_SCORES),
