@@ -29,4 +29,5 @@ def forecast_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "forecasts"), read_table(spark, data_dir, "weekly_bars")
+    forecasts = read_table(spark, data_dir, "forecasts")
+    return forecasts, errors.bars_in_reach(read_table(spark, data_dir, "weekly_bars"), forecasts)

@@ -16,10 +16,11 @@ _QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that any dependence on the time zone shows."""
+    """A session that repeats a failed task, and is far from UTC so that any dependence on the zone shows."""
     scratch = tmp_path_factory.mktemp("spark")
     session = local_session(
         settings={
+            "spark.master": "local[*, 2]",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.shuffle.partitions": "3",

@@ -21,8 +21,13 @@ def plan_of(spark, tiny_tables, capsys):
 
 
 def steps_before_each_first_shuffle(plan):
-    """For each scan, the plan's text between it and the nearest shuffle above it."""
-    return [branch.rpartition("Exchange ")[2] for branch in plan.split("FileScan")[:-1]]
+    """For each scan, the operators that its rows pass on their way to the nearest shuffle."""
+    path, branches = {}, []
+    for indent, operator in re.findall(r"^([ :+-]*)(\w+)", plan, re.MULTILINE):
+        path = {depth: name for depth, name in path.items() if depth < len(indent)} | {len(indent): operator}
+        if operator == "FileScan":
+            branches.append(" ".join(path.values()).rpartition("Exchange ")[2])
+    return branches
 
 
 @pytest.mark.parametrize(
@@ -42,6 +47,7 @@ def steps_before_each_first_shuffle(plan):
         dataset.split_by_calendar,
         dataset.feature_moments,
         forecasts.model_leaderboard,
+        forecasts.forecast_error_quantiles,
     ],
 )
 def test_rows_are_reduced_before_their_first_shuffle_and_never_paired(plan_of, query):
