@@ -185,7 +185,7 @@ def _stream_weekly_bars(spark: SparkSession, args: Arguments) -> None:
 @_command("stream-vwap", *_REVISING)
 def _stream_vwap(spark: SparkSession, args: Arguments) -> None:
     """Keep each day's volume-weighted price current from a feed of ticks."""
-    _keep_current(DailyVwap(spark, args.output, _layout(args, "week")), _feed(spark, args, "ticks"), args)
+    _keep_current(DailyVwap(spark, args.output, _layout(args, "day")), _feed(spark, args, "ticks"), args)
 
 
 @_command("stream-intraday-bars", *_STREAM)

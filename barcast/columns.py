@@ -20,6 +20,8 @@ INDICATORS = tuple(
     """.split()
 )
 
+WEEKLY_INDICATORS = tuple(name for name in INDICATORS if name != INTRADAY_SERIES)
+
 # The indicators of the narrow, trend-following variant of the wide table.
 TRENDING_INDICATORS = ("SMA", "EMA", "VWAP", "MACD", "AROON", "BBANDS", "AD", "OBV")
 

@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 SELU_SCALE = 1.0507009873554805
 SELU_ALPHA = 1.6732632423543772
 
+# Rows pass the layers in groups whose signals fit in the processor's cache.
+_GROUP_ROWS = 500
+
 Layer = tuple[np.ndarray, np.ndarray]
 
 
@@ -36,7 +39,9 @@ class Network:
 
     def predict(self, values: np.ndarray) -> np.ndarray:
         """The prediction for each row of a matrix of `features`."""
-        return activations(self.layers, (values - self.center) / self.spread)[-1][:, 0]
+        groups = np.split(values, range(_GROUP_ROWS, len(values), _GROUP_ROWS))
+        outputs = [activations(self.layers, (rows - self.center) / self.spread)[-1] for rows in groups]
+        return np.concatenate(outputs)[:, 0]
 
     def to_tables(self) -> tuple[pa.Table, pa.Table]:
         """Rows for the `net_inputs` and `net_units` tables."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barcast.columns import KEYS
 from barcast.functions.dates import utc_date
 from barcast.operators.asof import asof_join
-from barcast.operators.bars import merge_bars
+from barcast.operators.bars import intraday_bars, merge_bars, trades
 
 
 def typical_price() -> Column:
@@ -41,6 +41,11 @@ def daily_vwap(intraday: DataFrame) -> DataFrame:
     )
 
 
+def vwap_by_day(ticks: DataFrame) -> DataFrame:
+    """The `daily_vwap` of a raw feed."""
+    return daily_vwap(intraday_bars(trades(ticks)))
+
+
 def first_week_to_see(day: Column | str) -> Column:
     """The earliest date on which a week can start and still include `day`."""
     return F.date_sub(day, 6)

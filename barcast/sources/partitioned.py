@@ -14,7 +14,7 @@ from barcast.sources import files
 from barcast.sources.staging import Staging
 from barcast.sources.tables import empty_table, parquet_writer
 
-GRAINS = ("week", "month", "quarter", "year")
+GRAINS = ("day", "week", "month", "quarter", "year")
 
 MAX_APPENDS = 32
 
@@ -46,8 +46,8 @@ class Layout:
         return f"pmod(xxhash64(symbol), {self.buckets})"
 
     def period(self, day: str) -> str:
-        """SQL for the first day of the week, month, quarter or year of a date column."""
-        return f"trunc({day}, '{self.grain}')"
+        """SQL for the first day of the period that a date column falls in."""
+        return day if self.grain == "day" else f"trunc({day}, '{self.grain}')"
 
     def levels(self, day: str) -> dict[str, str]:
         """The folders of a table that is divided both ways: by bucket, and within it by period."""

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from barcast.columns import INDICATORS, KEYS
-from barcast.operators.bars import intraday_bars, is_usable_bar, trades
+from barcast.operators.bars import is_usable_bar
 from barcast.operators.features import features_from_bars
 from barcast.operators.versions import latest
-from barcast.operators.vwap import daily_vwap
+from barcast.operators.vwap import vwap_by_day
 from barcast.sources.partitioned import Layout
 from barcast.sources.scratch import checkpointed
 from barcast.sources.tables import SCHEMAS, wide_schema
@@ -28,7 +28,7 @@ class FeatureTable(RevisedHistory):
         self, ticks: DataFrame, folder: str, layout: Layout = Layout(), indicators: Sequence[str] = INDICATORS
     ):
         self.schema, self._indicators = wide_schema(indicators), indicators
-        self._vwap_by_day = checkpointed(daily_vwap(intraday_bars(trades(ticks))))
+        self._vwap_by_day = checkpointed(vwap_by_day(ticks))
         super().__init__(ticks.sparkSession, folder, layout)
 
     def entries(self, batch: DataFrame) -> DataFrame:

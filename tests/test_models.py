@@ -149,15 +149,14 @@ def test_an_epoch_visits_every_row_once(count, workers):
     assert set(shares.sum(axis=(2, 3)).round(5).ravel()) <= {0, 1}
 
 
-def test_several_workers_in_a_task_learn_the_signal(training, monkeypatch):
-    monkeypatch.setattr(TrainingSet, "cores", 1)
-    network = train_network(training, NAMES, NetworkSettings(epochs=6, steps_per_average=300))[-1]
+def test_several_workers_in_a_task_learn_the_signal(training):
+    network = train_network(replace(training, cores=1), NAMES, NetworkSettings(epochs=6, steps_per_average=300))[-1]
     assert (network.predict(INPUTS) - LABELS)[~IS_TRAIN].std() < 0.1 * LABELS.std()
 
 
 @pytest.mark.parametrize(("cores", "sizes"), [(1, [8]), (3, [3, 3, 2])])
 def test_idle_cores_share_the_trees_of_a_forest(spark, training, cores, sizes):
-    forest = fit_forest(training, NAMES, SMALL_FOREST, cores)
+    forest = fit_forest(replace(training, cores=cores), NAMES, SMALL_FOREST)
     trees = forest.to_trees(spark)
     assert forest.sizes == sizes
     assert len(set(trees.gain[trees.roots])) == 8

@@ -62,7 +62,7 @@ def test_the_first_layout_stays(spark, stored, tmp_path):
     assert values(stored.read(), "value") == [(1,), (3,), (9,)]
 
 
-@pytest.mark.parametrize(("grain", "buckets"), [("day", 1), ("week", 0)])
+@pytest.mark.parametrize(("grain", "buckets"), [("hour", 1), ("week", 0)])
 def test_an_impossible_layout_is_refused(grain, buckets):
     with pytest.raises(ValueError, match="a layout needs"):
         Layout(grain, buckets)

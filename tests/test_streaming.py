@@ -56,12 +56,13 @@ def apply_batches(spark, job, name, batches):
 
 
 @pytest.mark.parametrize(
-    ("job_type", "in_one_go"), [(WeeklyBars, weekly_bars), (DailyVwap, lambda rows: daily_vwap(intraday_bars(rows)))]
+    ("job_type", "grain", "in_one_go"),
+    [(WeeklyBars, "week", weekly_bars), (DailyVwap, "day", lambda rows: daily_vwap(intraday_bars(rows)))],
 )
-def test_late_and_resent_ticks_count_once_in_their_own_period(spark, tmp_path, job_type, in_one_go):
+def test_late_and_resent_ticks_count_once_in_their_own_period(spark, tmp_path, job_type, grain, in_one_go):
     first = [tick(2, "02 10:00", 5.0), tick(3, "09 10:00", 6.0), tick(4, "02 10:00", 7.0, symbol="B")]
     second = [tick(1, "02 09:59", 4.0, received="20 00:00"), first[0], tick(5, "02 11:00", -1.0)]
-    job = job_type(spark, str(tmp_path))
+    job = job_type(spark, str(tmp_path), Layout(grain))
     apply_batches(spark, job, "ticks", [first, [], second])
     assert_same_rows(job.table.read(), in_one_go(trades(table(spark, "ticks", first + second))))
 
