@@ -8,7 +8,7 @@ lockstep: its arrays have a leading axis with an entry for each.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, pairwise
 
@@ -169,7 +169,7 @@ def _local_training(
     sizes: Sequence[int],
     scaling: Scaling,
     settings: NetworkSettings,
-):
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task's work: it returns RMSprop's state and the weights after each epoch, times its row count."""
     center, spread = np.array(scaling.center), np.array([value or np.inf for value in scaling.spread])
 

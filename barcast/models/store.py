@@ -10,12 +10,15 @@ from pyspark.sql import SparkSession
 
 from barcast.models.network import Network
 from barcast.models.trees import MAX_NODES, Trees
+from barcast.sources import files
 from barcast.sources.tables import SCHEMAS, collect_bounded, read_table, table_path, write_table
 
 MODEL_NAMES = ("forest", "boosted", "network")
 
 MAX_UNITS = 4_096
 
+_SAVING = "_saving"
+
 Model = Trees | Network
 
 
@@ -24,16 +27,23 @@ class ModelError(RuntimeError):
 
 
 def save_models(spark: SparkSession, models: Mapping[str, Model], folder: str) -> None:
-    """Replace the three models in `folder`. The network's input scaling is saved with it."""
+    """Replace the three models in `folder`. The network's input scaling is saved with it.
+
+    The folder is marked until all tables are written, so that old and new ones are never loaded together.
+    """
     forest = models["forest"].to_nodes("forest")
     nodes = pa.concat_tables([forest, models["boosted"].to_nodes("boosted", first_id=forest.num_rows)])
     inputs, units = models["network"].to_tables()
+    files.write_marker(spark, f"{folder}/{_SAVING}", "unfinished")
     for name, table in {"tree_nodes": nodes, "net_inputs": inputs, "net_units": units}.items():
         write_table(spark.createDataFrame(table, SCHEMAS[name]).coalesce(1), table_path(folder, name))
+    files.write_marker(spark, f"{folder}/{_SAVING}", "")
 
 
 def load_models(spark: SparkSession, folder: str, names: Sequence[str] = MODEL_NAMES) -> dict[str, Model]:
     """The named models, checked for size and consistency. Any fault raises `ModelError`."""
+    if files.read_marker(spark, f"{folder}/{_SAVING}"):
+        raise ModelError(f"the models in {folder} are unreadable, because saving them has not finished")
     tables: dict[str, pa.Table] = {}
 
     def table(name: str, limit: int) -> pa.Table:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _HIDDEN = ("_", ".")
+_NOT_IN_A_PATH = "\0"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -31,7 +32,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
+    # Joined in the JVM, a listing of any length crosses into Python in one call.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith(_NOT_IN_A_PATH, paths)
+    names = (path.rpartition("/")[2] for path in listing.split(_NOT_IN_A_PATH) if path)
     return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 

@@ -1,7 +1,7 @@
 """Final quarter-hour bars from a trade feed that arrives in order of `received_at`.
 
 A bar accepts ticks until ten minutes after it ends, by the feed's own clock, and is then written once.
-Spark's state holds only the bars that are still open and the ids of their ticks.
+Spark's state holds only the ticks of the bars that are still open.
 """
 
 from datetime import datetime
@@ -32,7 +32,9 @@ def final_bars(ticks: DataFrame, lateness: int = LATENESS_MINUTES) -> DataFrame:
         .select(*TRADE_COLUMNS, "deadline")
         .withMetadata("deadline", clocked.schema["received_at"].metadata)
     )
-    bars = roll_up(on_time.dropDuplicates(["tick_id", "deadline"]), F.col("deadline"))
+    # Unlike `dropDuplicates` on a stream, grouping reduces a flood of copies before they are shuffled.
+    unique = on_time.groupBy(on_time.columns).count()
+    bars = roll_up(unique, F.col("deadline"))
     start_time = F.timestamp_seconds(F.unix_seconds("deadline") - _seconds_open(lateness))
     return bars.select("symbol", start_time.alias("ts"), *bars.drop("symbol", "deadline").columns)
 

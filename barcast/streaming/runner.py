@@ -1,11 +1,15 @@
 """Start streaming queries and wait for them."""
 
+import logging
+import time
 from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+log = logging.getLogger(__name__)
+
 
 class Updatable(Protocol):
     """A job that keeps its state in tables of its own."""
@@ -43,5 +47,10 @@ def run_updates(
     output_mode: str = "append",
 ) -> None:
     """Call `update` with every batch that `checkpoint` does not record as done."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _batch_id: update(batch))
-    wait_for(start(writer, checkpoint, every))
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
+        update(batch)
+        log.info("took in batch %d in %.1f s", batch_id, time.monotonic() - started)
+
+    wait_for(start(stream.writeStream.outputMode(output_mode).foreachBatch(take_in), checkpoint, every))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barcast.jobs.refresh import archive_responses
 from barcast.jobs.wide_file import format_series, read_wide_file
 from barcast.sources.csv_files import read_csv, read_csv_inferred, write_csv
+from barcast.sources.files import list_names
 from barcast.sources.scratch import scratch_folder
 from barcast.sources.series_folder import read_series
 from barcast.sources.symbol_files import describe_files, read_symbol_files
@@ -49,6 +50,13 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, write):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_listing_keeps_odd_names_and_skips_hidden_ones(spark, tmp_path):
+    assert list_names(spark, str(tmp_path)) == list_names(spark, str(tmp_path / "absent")) == []
+    for name in ("a, b", "100%", "_SUCCESS", ".crc"):
+        (tmp_path / name).touch()
+    assert list_names(spark, str(tmp_path)) == ["100%", "a, b"]
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.compute as pc
 import pytest
 
-from barcast.models import arrays, boosting
+from barcast.models import arrays, boosting, store
 from barcast.models.boosting import BoostingSettings, fit_boosted_trees
 from barcast.models.forest import ForestSettings, fit_forest
 from barcast.models.network import activations
@@ -216,6 +216,18 @@ def test_a_missing_or_damaged_model_is_named(spark, models, tmp_path):
         Trees.from_nodes(models["boosted"].to_nodes("boosted").filter(pc.field("node_id") != 2), averaged=False)
 
 
+def test_models_whose_saving_was_stopped_are_not_loaded(spark, models, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    save_models(spark, models, str(tmp_path))
+    monkeypatch.setattr(store, "write_table", stop)
+    with pytest.raises(InterruptedError):
+        save_models(spark, models, str(tmp_path))
+    with pytest.raises(ModelError, match="has not finished"):
+        load_models(spark, str(tmp_path))
+
+
 def test_a_symbols_forest_sees_its_own_training_rows_alone(spark, examples):
     def scored(rows):
         return predict_per_symbol(rows, NAMES).toPandas().sort_values(["ts", "symbol"], ignore_index=True)
