@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -30,6 +31,13 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
+def once_per_worker[Built](shared: Broadcast, build: Callable[..., Built]) -> Built:
+    """`build` called with a broadcast dict as its arguments. A worker keeps the result for as long as the dict."""
+    if "built" not in shared.value:
+        shared.value["built"] = build(**shared.value)
+    return shared.value["built"]
+
+
 def map_texts(text: Column, prepare: Callable[[], Callable[[pa.Array], Iterable]], returns: str) -> Column:
     """One value per text. Each task calls `prepare` once, for a function from a slice of texts to their values."""
     spark_type = DataType.fromDDL(returns)

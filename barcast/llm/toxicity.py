@@ -1,26 +1,28 @@
 """Score texts for toxicity with a lexicon that tolerates misspellings, and learn that lexicon from labels.
 
 Each hit adds evidence: its term's weight, less for every edit, and scaled by the words around it, which tell
-abuse aimed at someone from a term that is quoted or talked about. The score is `1 - exp(-evidence)`.
+abuse aimed at someone from a term that is quoted or talked about. The score is a logistic function of the
+evidence and of its density, so that a stray hit in a long text need not condemn it.
 """
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.llm.levenshtein import LexiconAutomaton, Term
 from barcast.llm.tables import fits_broadcast, id_of, stored, text_of
-from barcast.llm.text import Words, WordSplitter, map_texts, slices
+from barcast.llm.text import Words, WordSplitter, map_texts, once_per_worker, slices
 
 THRESHOLD = 0.3
 # Signs that disguise a letter inside a word.
 MASKS = "@$!*"
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
+_GRID, _NEWTON_STEPS, _PRIOR_STRENGTH = 0.05, 40, 0.5
 
 WINDOW_WORDS = 5
 PER_EDIT, QUOTED, REPORTED, ADDRESSED = 0.3, 0.15, 0.3, 2.0
@@ -37,31 +39,20 @@ _CLOSE_QUOTE = re.compile(r"""(?:\S["'”“’‘]|[«»])(?!\w)""")
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Lower-case terms, and harmless words that would otherwise pass for misspellings of them."""
+    """Lower-case terms, and harmless words that would otherwise pass for misspellings of them.
+
+    `coefficients` are the log-odds of a text without hits, and their slopes in the evidence and in its density.
+    """
 
     terms: tuple[Term, ...]
     harmless: frozenset[str] = frozenset()
+    coefficients: tuple[float, float, float] = (-3.0, 6.0, 0.0)
 
 
 def toxicity_score(text: Column, lexicon: Lexicon) -> Column:
-    """From 0, for a text without hits or a null one, towards 1. The whole text counts, whatever its length."""
-
-    def prepare():
-        split, automaton = WordSplitter(MASKS), LexiconAutomaton(lexicon.terms)
-
-        def score(texts: pa.Array) -> list[float]:
-            words, evidence = split(texts), np.zeros(len(texts))
-            hits, terms, edits = automaton.match(words.codes, words.starts, words.ends)
-            holders = np.searchsorted(words.first_words, hits, "right") - 1
-            details = np.stack([hits, terms, edits, holders], axis=1).tolist()
-            for spelling, (hit, term, edit_count, holder) in zip(words.spelled(hits), details):
-                if spelling not in lexicon.harmless:
-                    evidence[holder] += lexicon.terms[term].weight * PER_EDIT**edit_count * _context(words, hit, holder)
-            return (1 - np.exp(-evidence)).tolist()
-
-        return score
-
-    return map_texts(text, prepare, "double")
+    """How likely a text is toxic, from 0 to 1. The whole text counts, whatever its length."""
+    signals, (base, per_evidence, per_density) = _signals(text, lexicon), lexicon.coefficients
+    return 1 / (1 + F.exp(-base - per_evidence * signals["evidence"] - per_density * signals["density"]))
 
 
 def score_documents(
@@ -69,8 +60,8 @@ def score_documents(
 ) -> DataFrame:
     """One row per input row: `doc_id` and `score`, which depends on nothing but the text and the lexicon.
 
-    Null and empty texts score 0. Null ids and repeated rows pass through, other columns are ignored, and no rows
-    give no rows.
+    Null and empty texts score like any text without hits. Null ids and repeated rows pass through, other columns
+    are ignored, and no rows give no rows.
     """
     return docs.select(id_of(id_column).alias("doc_id"), toxicity_score(text_of(text_column), lexicon).alias("score"))
 
@@ -133,8 +124,48 @@ def learn_lexicon(
         .select("text", (toxic / (toxic + 5 * clean + 3 * min_contexts)).alias("weight"), "is_stem")
     )
     terms = tuple(Term(*row) for row in chosen.orderBy(F.desc("weight"), "text", "is_stem").take(max_terms))
-    lookalikes = counts.where((clean > toxic) & (toxicity_score(F.col("word"), Lexicon(terms)) > 0))
-    return Lexicon(terms, frozenset(row.word for row in lookalikes.orderBy(F.desc("clean"), "word").take(max_harmless)))
+    lookalikes = counts.where(clean > toxic).where(_signals(F.col("word"), Lexicon(terms))["evidence"] > 0)
+    harmless = lookalikes.orderBy(F.desc("clean"), "word").take(max_harmless)
+    return _calibrated(Lexicon(terms, frozenset(row.word for row in harmless)), examples)
+
+
+def _signals(text: Column, lexicon: Lexicon) -> Column:
+    """The logarithms of one plus a text's evidence, in all and per hundred words."""
+    shared = SparkSession.active().sparkContext.broadcast({"terms": [astuple(term) for term in lexicon.terms]})
+
+    def prepare():
+        split = WordSplitter(MASKS)
+        automaton = once_per_worker(shared, lambda terms: LexiconAutomaton([Term(*term) for term in terms]))
+
+        def measure(texts: pa.Array) -> Iterator[tuple[float, float]]:
+            words, evidence = split(texts), np.zeros(len(texts))
+            hits, terms, edits = automaton.match(words.codes, words.starts, words.ends)
+            holders = np.searchsorted(words.first_words, hits, "right") - 1
+            details = np.stack([hits, terms, edits, holders], axis=1).tolist()
+            for spelling, (hit, term, edit_count, holder) in zip(words.spelled(hits), details):
+                if spelling not in lexicon.harmless:
+                    evidence[holder] += lexicon.terms[term].weight * PER_EDIT**edit_count * _context(words, hit, holder)
+            density = 100 * evidence / np.maximum(np.diff(words.first_words), 100)
+            return zip(np.log1p(evidence).tolist(), np.log1p(density).tolist())
+
+        return measure
+
+    return map_texts(text, prepare, "struct<evidence: double, density: double>")
+
+
+def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
+    """Fit the coefficients by logistic regression on all examples, counted on a grid that bounds what is collected."""
+    signals = examples.select("toxic", _signals(F.col("text"), lexicon).alias("signals"))
+    cells = [(F.round(F.col(f"signals.{name}") / _GRID) * _GRID).alias(name) for name in ("evidence", "density")]
+    evidence, density, is_toxic, count = np.array(sorted(signals.groupBy(*cells, "toxic").count().collect()), float).T
+    inputs, prior = np.column_stack([np.ones_like(count), evidence, density]), np.array(lexicon.coefficients)
+    fitted = np.zeros(3)
+    for _ in range(_NEWTON_STEPS):
+        likelihood = (1 + np.tanh(inputs @ fitted / 2)) / 2
+        slope = inputs.T @ (count * (is_toxic - likelihood)) - _PRIOR_STRENGTH * (fitted - prior)
+        curvature = (inputs.T * count * likelihood * (1 - likelihood)) @ inputs + _PRIOR_STRENGTH * np.eye(3)
+        fitted += np.linalg.solve(curvature, slope).clip(-1, 1)
+    return replace(lexicon, coefficients=tuple(fitted.tolist()))
 
 
 def _term(text: Column, is_stem: bool) -> Column:
@@ -178,4 +209,5 @@ def _context(words: Words, hit: int, holder: int) -> float:
         return QUOTED
     if not ADDRESSING.isdisjoint(words.spelled(slice(first, last + 1))):
         return ADDRESSED
-    return 1.0 if REPORTING.isdisjoint(words.spelled(slice(first, hit))) else REPORTED
+    sentence_so_far = re.split(r"[.?!]\W", before)[-1]
+    return 1.0 if REPORTING.isdisjoint(re.findall(r"\w+", sentence_so_far)) else REPORTED
