@@ -1,16 +1,23 @@
 """Forecast the coming week with the saved models."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.columns import FEATURES, KEYS, TARGET
-from barcast.functions.numeric import nan_to_null
-from barcast.models.scoring import by_model, predictions
-from barcast.models.store import MODEL_NAMES, load_models
+from barcast.functions.numeric import is_complete, nan_to_null
+from barcast.models.scoring import by_model, for_computed_features, predictions
+from barcast.models.store import MODEL_NAMES, Model, load_models
+from barcast.models.symbol_models import load_symbol_models, score_with_symbol_models
+from barcast.operators.dataset import examples
+from barcast.operators.errors import current_actuals, with_running_error
 from barcast.operators.history import newest_rows
 
+# The forecasts of one issue are numbered in this many independent groups, within this many bits.
+_ID_GROUPS, _ID_BITS = 1024, 31
+
 
 def forecast_next_week(feature_rows: DataFrame, model_folder: str) -> DataFrame:
     """Each model's prediction from each symbol's most recent row.
@@ -23,14 +30,33 @@ def forecast_next_week(feature_rows: DataFrame, model_folder: str) -> DataFrame:
     return by_model(scored, MODEL_NAMES).select("symbol", "model", "ts", nan_to_null(TARGET), "prediction")
 
 
+def score_symbol_histories(feature_rows: DataFrame, model_folder: str) -> DataFrame:
+    """Every example, and the newest row as split 'next', scored by its symbol's own saved models if it has any."""
+    saved = load_symbol_models(feature_rows.sparkSession, model_folder)
+    coming = newest_rows(feature_rows).selectExpr(*KEYS, *FEATURES, "double(NULL) AS label", "'next' AS split")
+    return score_with_symbol_models(examples(feature_rows).unionByName(coming), saved)
+
+
+def replay_forecasts(wide: DataFrame, loaded_bars: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """The error log of forecasting from every complete computed row, dated to the week that each forecast is for."""
+    scored = predictions(wide.where(is_complete(FEATURES)), for_computed_features(models), KEYS)
+    matched = scored.withColumn("ts", F.date_add("ts", 7)).join(current_actuals(loaded_bars), list(KEYS), "left")
+    return with_running_error(by_model(matched, list(models)).select(*KEYS, "model", "prediction", "actual"))
+
+
 def as_issued(forecasts: DataFrame, made_at: datetime) -> DataFrame:
     """The predictions of `forecast_next_week` as rows of the `forecasts` table, dated to the week they predict.
 
-    An id is the second of issue followed by a hash of symbol and model, so a reissue has the greater one.
+    An id is the second of issue followed by a number that is unique within the issue, so a reissue in a later
+    second has the greater one.
     """
     second = F.lit(int(made_at.timestamp())).cast("long")
+    group = F.pmod(F.xxhash64("symbol", "model"), F.lit(_ID_GROUPS))
+    place = F.row_number().over(Window.partitionBy(group).orderBy("symbol", "model")).cast("long") - 1
+    too_many = F.raise_error("there are too many forecasts to number in one issue")
+    number = F.when(place < 2**_ID_BITS // _ID_GROUPS, place * _ID_GROUPS + group).otherwise(too_many)
     return forecasts.where("prediction IS NOT NULL").select(
-        (F.shiftleft(second, 31) + F.pmod(F.xxhash64("symbol", "model"), F.lit(2**31))).alias("forecast_id"),
+        (F.shiftleft(second, _ID_BITS) + number).alias("forecast_id"),
         "symbol",
         F.date_add("ts", 7).alias("ts"),
         "model",

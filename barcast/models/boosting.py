@@ -11,31 +11,27 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from barcast.models.arrays import VECTOR, add_up, to_matrix, vector_row
+from barcast.models.arrays import to_matrix
 from barcast.models.growing import (
     BINS,
     CELL,
     SPLIT,
     GrowingTrees,
     best_splits,
-    bin_edges,
     cell_numbers,
+    finished,
     strongest,
     to_bins,
 )
 from barcast.models.training_set import TrainingSet
 from barcast.models.trees import Trees
-from barcast.sources.scratch import checkpointed
+from barcast.sources.scratch import scratch_folder
 
-MIN_TASK_ROWS = 2_000
-
-# Histograms that cannot have more cells than this, all tasks together, skip the shuffle (24 MB).
-MAX_UNSHUFFLED_CELLS = 1_000_000
-
-# Residuals are stored anew after this many trees; in between, each pass subtracts the newer trees.
-TREES_PER_CHECKPOINT = 10
+# Bin edges come from exact counts on a fixed grid, with this many cells for every factor of e in a value's size.
+_CELLS_PER_E = 8_192
 
 # Residuals are exact to this many binary digits of the labels' range.
 _GRID_BITS = 28
@@ -48,7 +44,7 @@ _HISTOGRAMS = "node_and_feature bigint, cells binary"
 class BoostingSettings:
     """Every tree sees all rows and all features, and a leaf may hold a single row."""
 
-    trees: int = 10
+    trees: int = 100
     rate: float = 0.67
     depth: int = 10
     leaf_penalty: float = 1.0
@@ -68,45 +64,53 @@ class _Grid:
 def fit_boosted_trees(
     training: TrainingSet, features: Sequence[str], settings: BoostingSettings = BoostingSettings()
 ) -> Trees:
-    """Start from the mean label and add trees, each fitted to what those before it left unexplained."""
-    tasks = training.tasks(MIN_TASK_ROWS)
-    rows = checkpointed(training.spread(features, tasks))
-    edges = (add_up(rows.mapInArrow(_weighted_edges, VECTOR), tasks) / training.count).reshape(len(features), -1)
+    """Start from the mean label and add trees, each fitted to what those before it left unexplained.
+
+    Once a tree finds nothing to split no later one can, so training ends there.
+    """
+    rows, folder = training.spread(features), scratch_folder(training.rows.sparkSession, "boosting")
+    edges = _quantile_edges(rows, len(features), training.count)
     grid = _Grid(math.ldexp(1, math.frexp(training.greatest_label - training.least_label)[1] - _GRID_BITS))
     base = grid.nearest(training.mean_label)
-    blocks = _stored(_binned(rows, edges, base, grid))
+    blocks = _stored(_binned(rows, edges, base, grid), f"{folder}/0")
     grown: list[GrowingTrees] = []
-    recent: list[GrowingTrees] = []
     try:
-        for _ in range(settings.trees):
-            if len(recent) == TREES_PER_CHECKPOINT:
-                outdated, blocks, recent = blocks, _stored(_with_trees_subtracted(blocks, recent)), []
+        while len(grown) < settings.trees and (not grown or grown[-1].has_splits):
+            if grown:
+                # Residuals alternate between two folders, so any number of trees takes the room of two tables.
+                outdated, blocks = blocks, _stored(_less_tree(blocks, grown[-1]), f"{folder}/{len(grown) % 2}")
                 outdated.unpersist()
-            tree, node_rows = GrowingTrees([0.0]), training.count
+            tree = GrowingTrees([0.0])
             while tree.depth < settings.depth and tree.open_nodes:
-                most_cells = len(features) * np.minimum(node_rows, tasks * BINS).sum()
-                reducers = tasks if most_cells > MAX_UNSHUFFLED_CELLS else 0
-                splits = _find_splits(blocks, recent, tree, len(features), reducers, settings)
-                tree.split(splits)
-                node_rows = splits["rows"]
+                tree.split(_find_splits(blocks, tree, len(features), training.tasks, settings))
             tree.value = grid.nearest(settings.rate * tree.value)
             grown.append(tree)
-            recent.append(tree)
     finally:
         blocks.unpersist()
     grown[0].value += base
-    return _finished(grown, features, edges)
-
-
-def _weighted_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sum of each batch's bin edges times its rows. Batches are fair samples, so their mean fits all rows."""
-    total = sum(bin_edges(to_matrix(batch["features"]), BINS) * batch.num_rows for batch in batches)
-    if np.ndim(total):
-        yield vector_row(total.ravel())
+    return finished(grown, features, edges, averaged=False)
+
+
+def _quantile_edges(rows: DataFrame, features: int, count: int) -> np.ndarray:
+    """For each feature, the edges of about equally filled bins, padded with infinity. No partitioning affects them."""
+    value, ascending = F.col("value"), Window.partitionBy("feature").orderBy("least")
+    cells = (
+        rows.select(F.posexplode("features").alias("feature", "value"))
+        .groupBy("feature", F.signum(value), F.floor(F.log(F.abs(value)) * _CELLS_PER_E))
+        .agg(F.count("*").alias("rows"), F.min(value).alias("least"), F.max(value).alias("greatest"))
+        .withColumn("so_far", F.sum("rows").over(ascending))
+        .withColumn("edge", (F.col("greatest") + F.lead("least").over(ascending)) / 2)
+    )
+    fills_a_bin = f"so_far * {BINS} div {count} > (so_far - rows) * {BINS} div {count} AND edge IS NOT NULL"
+    edges = np.full((features, BINS - 1), np.inf)
+    for feature, found in cells.where(fills_a_bin).groupBy("feature").agg(F.collect_list("edge")).collect():
+        edges[feature, : len(found)] = sorted(found)
+    return edges
 
 
-def _stored(blocks: DataFrame) -> DataFrame:
-    return checkpointed(blocks).persist()
+def _stored(blocks: DataFrame, path: str) -> DataFrame:
+    blocks.write.parquet(path, "overwrite")
+    return blocks.sparkSession.read.schema(_BLOCKS).parquet(path).persist()
 
 
 def _block(bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
@@ -124,21 +128,20 @@ def _binned(rows: DataFrame, edges: np.ndarray, base: float, grid: _Grid) -> Dat
     return rows.mapInArrow(pack, _BLOCKS)
 
 
-def _unpack(
-    batches: Iterable[pa.RecordBatch], trees: Sequence[GrowingTrees]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each block's bins, and its residuals less the predictions of `trees`."""
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each block's bins and residuals."""
     for batch in batches:
         for packed_bins, packed_residuals in zip(*batch.columns):
             residuals = np.frombuffer(packed_residuals.as_py())
-            bins = np.frombuffer(packed_bins.as_py(), np.uint8).reshape(len(residuals), -1)
-            for tree in trees:
-                residuals = residuals - tree.value[tree.leaves(bins)]
-            yield bins, residuals
+            yield np.frombuffer(packed_bins.as_py(), np.uint8).reshape(len(residuals), -1), residuals
+
 
+def _less_tree(blocks: DataFrame, tree: GrowingTrees) -> DataFrame:
+    def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bins, residuals in _unpack(batches):
+            yield _block(bins, residuals - tree.value[tree.leaves(bins)])
 
-def _with_trees_subtracted(blocks: DataFrame, trees: Sequence[GrowingTrees]) -> DataFrame:
-    return blocks.mapInArrow(lambda batches: (_block(*block) for block in _unpack(batches, trees)), _BLOCKS)
+    return blocks.mapInArrow(subtract, _BLOCKS)
 
 
 class _Histogram:
@@ -167,18 +170,13 @@ class _Histogram:
 
 
 def _find_splits(
-    blocks: DataFrame,
-    recent: Sequence[GrowingTrees],
-    tree: GrowingTrees,
-    features: int,
-    reducers: int,
-    settings: BoostingSettings,
+    blocks: DataFrame, tree: GrowingTrees, features: int, reducers: int, settings: BoostingSettings
 ) -> np.ndarray:
-    """The best split of each of the tree's open nodes. `reducers` tasks add the histograms up, or none if small."""
+    """The best split of each of the tree's open nodes. `reducers` tasks add the histograms up and search them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         histogram = _Histogram(tree.open_nodes, features)
-        for bins, residuals in _unpack(batches, recent):
+        for bins, residuals in _unpack(batches):
             slot = tree.leaves(bins) - tree.first_open
             active = slot >= 0
             numbers = cell_numbers(slot[active], np.arange(features), bins[active], features)
@@ -193,21 +191,6 @@ def _find_splits(
         splits = best_splits(histogram.cells(), features, settings.leaf_penalty, settings.min_gain)
         yield pa.record_batch({"splits": [splits.tobytes()]})
 
-    histograms = blocks.mapInArrow(count, _HISTOGRAMS)
-    if reducers:
-        chosen = histograms.repartition(reducers, "node_and_feature").mapInArrow(choose, "splits binary").toArrow()
-    else:
-        chosen = pa.Table.from_batches(choose(histograms.toArrow().to_batches()))
-    return strongest(np.frombuffer(b"".join(chosen["splits"].to_pylist()), SPLIT))
-
-
-def _finished(grown: Sequence[GrowingTrees], features: Sequence[str], edges: np.ndarray) -> Trees:
-    """The trees as one model that reads feature values instead of bins."""
-    roots = np.cumsum([0, *(len(tree.left) for tree in grown[:-1])])
-    left = np.concatenate([tree.left + root for tree, root in zip(grown, roots)])
-    feature, cut, value, gain = (
-        np.concatenate(parts) for parts in zip(*((t.feature, t.cut, t.value, t.gain) for t in grown))
-    )
-    splits = left != np.arange(len(left))
-    threshold = edges[feature, np.where(splits, cut, 0)]
-    return Trees(tuple(features), False, roots, feature, threshold, left, left + splits, value, gain)
+    histograms = blocks.mapInArrow(count, _HISTOGRAMS).repartition(reducers, "node_and_feature")
+    chosen = histograms.mapInArrow(choose, "splits binary").collect()
+    return strongest(np.frombuffer(b"".join(row.splits for row in chosen), SPLIT))

@@ -8,12 +8,14 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from barcast.models.trees import Trees
+
 BINS = 256
 
 CELL = np.dtype([("number", "i8"), ("rows", "f8"), ("total", "f8")])
-# `values` and `rows` are pairs: what the left and the right child predict, and how many rows they get.
+# Splits compete by their penalised `gain`; `removed` is the plain squared error. `values` are the two children's.
 SPLIT = np.dtype(
-    [("slot", "i8"), ("feature", "i8"), ("cut", "i8"), ("gain", "f8"), ("values", "f8", 2), ("rows", "f8", 2)]
+    [("slot", "i8"), ("feature", "i8"), ("cut", "i8"), ("gain", "f8"), ("removed", "f8"), ("values", "f8", 2)]
 )
 
 
@@ -68,8 +70,9 @@ def best_splits(cells: np.ndarray, features: int, penalty: float, min_gain: floa
     greatest = np.maximum.reduceat(gain, node_starts).repeat(np.diff(node_starts, append=len(run)))
     at = np.flatnonzero((gain == greatest) & (gain > min_gain))
     middle_of_gap = (bin_no[at] + bin_no[at + 1] - 1) // 2
-    values, rows = np.column_stack([left[at], right[at]]), np.column_stack([left_rows[at], right_rows[at]])
-    found = [*np.divmod(run[at], features), middle_of_gap, gain[at], values, rows]
+    on_left, on_right = left_rows[at], right_rows[at]
+    removed = (left_total[at] / on_left - right_total[at] / on_right) ** 2 * on_left * on_right / (on_left + on_right)
+    found = [*np.divmod(run[at], features), middle_of_gap, gain[at], removed, np.column_stack([left[at], right[at]])]
     return strongest(np.rec.fromarrays(found, dtype=SPLIT))
 
 
@@ -81,7 +84,7 @@ class GrowingTrees:
     """
 
     def __init__(self, root_values: Sequence[float]):
-        self.depth = self.first_open = 0
+        self.depth, self.first_open, self.tree_count = 0, 0, len(root_values)
         self.feature, self.cut, self.left = np.empty((3, 0), np.intp)
         self.value, self.gain = np.empty((2, 0))
         self._add_leaves(np.asarray(root_values, float))
@@ -91,10 +94,15 @@ class GrowingTrees:
         """How many nodes may still split. Their slots count from `first_open`."""
         return len(self.left) - self.first_open
 
+    @property
+    def has_splits(self) -> bool:
+        """Whether any root has children."""
+        return len(self.left) > self.tree_count
+
     def split(self, splits: np.ndarray) -> None:
         """Give the open nodes named in `splits` two children each; the others remain leaves."""
         nodes = self.first_open + splits["slot"]
-        self.feature[nodes], self.cut[nodes], self.gain[nodes] = splits["feature"], splits["cut"], splits["gain"]
+        self.feature[nodes], self.cut[nodes], self.gain[nodes] = splits["feature"], splits["cut"], splits["removed"]
         self.depth, self.first_open = self.depth + 1, len(self.left)
         self.left[nodes] = self.first_open + 2 * np.arange(len(splits))
         self._add_leaves(splits["values"].ravel())
@@ -115,3 +123,16 @@ class GrowingTrees:
         self.cut = np.append(self.cut, np.full(len(values), BINS - 1))
         self.left = np.append(self.left, self.first_open + np.arange(len(values)))
         self.value, self.gain = np.append(self.value, values), np.append(self.gain, np.zeros(len(values)))
+
+
+def finished(grown: Sequence[GrowingTrees], features: Sequence[str], edges: np.ndarray, averaged: bool) -> Trees:
+    """The trees as one model that reads feature values instead of bins."""
+    firsts = np.cumsum([0, *(len(trees.left) for trees in grown[:-1])])
+    roots = np.concatenate([first + np.arange(trees.tree_count) for trees, first in zip(grown, firsts)])
+    left = np.concatenate([first + trees.left for trees, first in zip(grown, firsts)])
+    feature, cut, value, gain = (
+        np.concatenate(parts) for parts in zip(*((t.feature, t.cut, t.value, t.gain) for t in grown))
+    )
+    splits = left != np.arange(len(left))
+    threshold = edges[feature, np.where(splits, cut, 0)]
+    return Trees(tuple(features), averaged, roots, feature, threshold, left, left + splits, value, gain)

@@ -1,15 +1,11 @@
 """Data-parallel training of the network by model averaging (Zinkevich et al., 2010).
 
-Every worker has its own copy of the weights and runs mini-batch RMSprop on its share of the rows. After
-a few epochs the copies are averaged by row count, and all go on from there. Only weights leave a task.
-
-A batch of eight rows is too little for a NumPy call, so a task with enough rows runs several workers in
-lockstep: its arrays have a leading axis with an entry for each.
+Every partition is one worker, which has its own copy of the weights and runs mini-batch RMSprop on its rows.
+At a fixed interval the copies are averaged by row count, and all go on from there. Only weights leave a task.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched, pairwise
 
 import numpy as np
@@ -24,16 +20,13 @@ from barcast.models.training_set import TrainingSet
 from barcast.operators.statistics import Scaling
 from barcast.sources.scratch import cached, checkpointed
 
-MIN_WORKER_ROWS, MAX_TASK_ROWS = 1_000, 250_000
-MAX_TASK_WORKERS = 8
-
 # Keeps RMSprop from dividing by zero for a weight whose gradient has always been zero.
 _LEAST_SQUARE = 1e-14
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The workers' weights are averaged after as many whole epochs as fit into `steps_per_average` batches.
+    """The workers' weights are averaged after every `epochs_per_average` epochs.
 
     That setting trades Spark jobs against how far the workers may drift apart.
     """
@@ -43,7 +36,7 @@ class NetworkSettings:
     batch_size: int = 8
     learning_rate: float = 0.001
     decay: float = 0.9
-    steps_per_average: int = 2_000
+    epochs_per_average: int = 4
     seed: int = 7
 
 
@@ -55,25 +48,41 @@ def train_network(
     Inputs and label are standardised for training, which makes the learning rate independent of the
     price level. The label's scale is folded back into the output layer.
     """
-    tasks = training.tasks(MIN_WORKER_ROWS, MAX_TASK_ROWS)
-    spread = checkpointed(training.spread((*features, "label"), tasks).select("features"))
-    scaling = Scaling.standard(training.rows, (*features, "label"))
-    task_rows = math.ceil(training.count / tasks)
-    steps_per_epoch = math.ceil(task_rows / _workers(task_rows) / settings.batch_size)
+    spread, measured = training.spread((*features, "label")), Scaling.standard(training.rows, (*features, "label"))
+    # In single precision, the order in which tasks added their moments no longer shows.
+    scaling = replace(measured, center=_in_single_precision(measured.center), spread=_in_single_precision(measured.spread))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"rows": [_standardised(to_matrix(batch["features"]), scaling).tobytes()]})
 
     sizes = (len(features), *settings.hidden, 1)
     weights = _initial_weights(sizes, np.random.default_rng(settings.seed))
     mean_square, history = np.zeros_like(weights), []
-    with cached(spread) as rows:
-        for epochs in batched(range(settings.epochs), max(1, settings.steps_per_average // steps_per_epoch)):
-            learn = _local_training(weights, mean_square, epochs, sizes, scaling, settings)
-            averaged = add_up(rows.mapInArrow(learn, VECTOR), tasks) / training.count
+    with cached(checkpointed(spread.mapInArrow(pack, "rows binary"))) as blocks:
+        for epochs in batched(range(settings.epochs), settings.epochs_per_average):
+            learn = _local_training(weights, mean_square, epochs, sizes, settings)
+            averaged = add_up(blocks.mapInArrow(learn, VECTOR), training.tasks) / training.count
             mean_square, *snapshots = averaged.reshape(-1, len(weights))
             weights = snapshots[-1]
             history += [_finished(snapshot, sizes, scaling) for snapshot in snapshots]
     return history
 
 
+def train_in_task(
+    values: np.ndarray, labels: np.ndarray, features: Sequence[str], settings: NetworkSettings
+) -> list[Network]:
+    """`train_network` for the rows of one symbol, with a single worker."""
+    rows = np.column_stack([values, labels])
+    deviations = np.where(np.ptp(rows, axis=0) > 0, rows.std(axis=0), 0.0)
+    scaling = Scaling((*features, "label"), tuple(rows.mean(axis=0)), tuple(deviations), 0.0)
+    sizes = (len(features), *settings.hidden, 1)
+    weights = _initial_weights(sizes, np.random.default_rng(settings.seed))
+    epochs = range(settings.epochs)
+    _, *snapshots = _learn(_standardised(rows, scaling), weights, np.zeros_like(weights), epochs, sizes, settings)
+    return [_finished(snapshot, sizes, scaling) for snapshot in snapshots]
+
+
 def epoch_losses(examples: DataFrame, history: Sequence[Network]) -> DataFrame:
     """The mean squared error of each epoch's network over either split, all in one pass."""
 
@@ -101,45 +110,35 @@ def epoch_losses(examples: DataFrame, history: Sequence[Network]) -> DataFrame:
 
 
 def layer_views(flat: np.ndarray, sizes: Sequence[int]) -> list[Layer]:
-    """The layers that the last axis of `flat` holds, each bias as a row. Changing them changes `flat`."""
+    """The layers that `flat` holds. Changing them changes `flat`."""
     layers, start = [], 0
     for inputs, units in pairwise(sizes):
         end = start + (inputs + 1) * units
-        block = flat[..., start:end].reshape(*flat.shape[:-1], inputs + 1, units)
-        layers.append((block[..., :-1, :], block[..., -1:, :]))
+        block = flat[start:end].reshape(inputs + 1, units)
+        layers.append((block[:-1], block[-1]))
         start = end
     return layers
 
 
-def backpropagate(
-    layers: Sequence[Layer], inputs: np.ndarray, labels: np.ndarray, shares: np.ndarray, into: Sequence[Layer]
-) -> None:
-    """Write the gradient of a batch's squared errors, weighted by `shares`, `into` layers of the same shapes."""
+def backpropagate(layers: Sequence[Layer], inputs: np.ndarray, labels: np.ndarray, into: Sequence[Layer]) -> None:
+    """Write the gradient of a batch's mean squared error `into` layers of the same shapes."""
     *signals, output = activations(layers, inputs)
-    error = 2 * shares * (output - labels)
+    error = (output - labels) * (2 / len(labels))
     for index in reversed(range(len(layers))):
         signal, (weight_slope, bias_slope) = signals[index], into[index]
-        np.matmul(signal.mT, error, out=weight_slope)
-        np.add.reduce(error, axis=-2, keepdims=True, out=bias_slope)
+        np.matmul(signal.T, error, out=weight_slope)
+        np.add.reduce(error, axis=0, out=bias_slope)
         if index:
-            error = error @ layers[index][0].mT
+            error = error @ layers[index][0].T
             error *= np.where(signal > 0, SELU_SCALE, signal + SELU_SCALE * SELU_ALPHA)
 
 
-def deal(count: int, workers: int, batch_size: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """An epoch's row numbers by step, worker and place in the batch, and each place's share of its batch.
-
-    Every row is dealt once. The places that are left over in the last step have a share of 0.
-    """
-    places = np.arange(math.ceil(count / (workers * batch_size)) * workers * batch_size)
-    places = places.reshape(-1, workers, batch_size)
-    filled = places < count
-    shares = filled / np.maximum(filled.sum(axis=-1, keepdims=True), 1)
-    return random.permutation(count)[places % count], shares[..., None].astype(np.float32)
+def _in_single_precision(numbers: Sequence[float]) -> tuple[float, ...]:
+    return tuple(np.float32(numbers).tolist())
 
 
-def _workers(task_rows: int) -> int:
-    return max(1, min(MAX_TASK_WORKERS, round(task_rows / MIN_WORKER_ROWS)))
+def _standardised(rows: np.ndarray, scaling: Scaling) -> np.ndarray:
+    return ((rows - scaling.center) / [spread or np.inf for spread in scaling.spread]).astype(np.float32)
 
 
 def _initial_weights(sizes: Sequence[int], random: np.random.Generator) -> np.ndarray:
@@ -162,41 +161,44 @@ def _descend(weights: np.ndarray, mean_square: np.ndarray, gradient: np.ndarray,
     weights -= step
 
 
-def _local_training(
-    start: np.ndarray,
-    start_mean_square: np.ndarray,
+def _learn(
+    rows: np.ndarray,
+    weights: np.ndarray,
+    mean_square: np.ndarray,
     epochs: Sequence[int],
     sizes: Sequence[int],
-    scaling: Scaling,
     settings: NetworkSettings,
+) -> np.ndarray:
+    """One worker's epochs, each over every row once: a line with RMSprop's state, then the weights after each."""
+    weights, mean_square = weights.astype(np.float32), mean_square.astype(np.float32)
+    gradient, snapshots = np.empty_like(weights), []
+    layers, slopes = layer_views(weights, sizes), layer_views(gradient, sizes)
+    for epoch in epochs:
+        shuffled = np.random.default_rng([settings.seed, epoch]).permutation(rows)
+        for start in range(0, len(rows), settings.batch_size):
+            batch = shuffled[start : start + settings.batch_size]
+            backpropagate(layers, batch[:, :-1], batch[:, -1:], slopes)
+            _descend(weights, mean_square, gradient, settings)
+        snapshots.append(weights.copy())
+    return np.array([mean_square, *snapshots], float)
+
+
+def _local_training(
+    weights: np.ndarray, mean_square: np.ndarray, epochs: Sequence[int], sizes: Sequence[int], settings: NetworkSettings
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task's work: it returns RMSprop's state and the weights after each epoch, times its row count."""
-    center, spread = np.array(scaling.center), np.array([value or np.inf for value in scaling.spread])
+    """A task's work: what `_learn` makes of its blocks of rows, times their number."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [((to_matrix(batch["features"]) - center) / spread).astype(np.float32) for batch in batches]
-        if not parts:
-            return
-        rows = np.concatenate(parts)
-        workers = _workers(len(rows))
-        weights, mean_square = (np.tile(flat.astype(np.float32), (workers, 1)) for flat in (start, start_mean_square))
-        gradient, snapshots = np.empty_like(weights), []
-        layers, slopes = layer_views(weights, sizes), layer_views(gradient, sizes)
-        for epoch in epochs:
-            random = np.random.default_rng([settings.seed, epoch])
-            for chosen, shares in zip(*deal(len(rows), workers, settings.batch_size, random)):
-                batch = rows[chosen]
-                backpropagate(layers, batch[..., :-1], batch[..., -1:], shares, slopes)
-                _descend(weights, mean_square, gradient, settings)
-            snapshots.append(weights.mean(axis=0))
-        yield vector_row(np.concatenate([mean_square.mean(axis=0), *snapshots], dtype=float) * len(rows))
+        if packed := b"".join(block for batch in batches for block in batch["rows"].to_pylist()):
+            rows = np.frombuffer(packed, np.float32).reshape(-1, sizes[0] + 1)
+            yield vector_row(_learn(rows, weights, mean_square, epochs, sizes, settings).ravel() * len(rows))
 
     return learn
 
 
 def _finished(flat: np.ndarray, sizes: Sequence[int], scaling: Scaling) -> Network:
     """Weights in standardised units as a network from raw features to prices."""
-    layers = [(weights, bias[0]) for weights, bias in layer_views(flat.copy(), sizes)]
+    layers = layer_views(flat.copy(), sizes)
     center, spread = np.array(scaling.center), np.array(scaling.spread)
     (first_weights, _), (last_weights, last_bias) = layers[0], layers[-1]
     constant = spread[:-1] == 0

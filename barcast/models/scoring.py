@@ -1,6 +1,7 @@
 """Score wide rows with saved models. Scoring needs no shuffle and works on streams as on tables."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.numeric import double_array
+from barcast.indicators.settings import TIE
 from barcast.models.arrays import to_matrix
 from barcast.models.store import Model
+from barcast.models.trees import Trees
+
+
+def for_computed_features(models: Mapping[str, Model]) -> dict[str, Model]:
+    """The models, with trees that send a feature left even if rounding noise has put it just above a threshold."""
+    return {
+        name: replace(model, threshold=model.threshold + TIE) if isinstance(model, Trees) else model
+        for name, model in models.items()
+    }
 
 
 def predictions(

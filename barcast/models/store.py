@@ -26,16 +26,21 @@ class ModelError(RuntimeError):
     """A saved model is missing or unreadable."""
 
 
+def model_tables(models: Mapping[str, Model]) -> dict[str, pa.Table]:
+    """The three models as the tables in which they are saved."""
+    forest = models["forest"].to_nodes("forest")
+    nodes = pa.concat_tables([forest, models["boosted"].to_nodes("boosted", first_id=forest.num_rows)])
+    inputs, units = models["network"].to_tables()
+    return {"tree_nodes": nodes, "net_inputs": inputs, "net_units": units}
+
+
 def save_models(spark: SparkSession, models: Mapping[str, Model], folder: str) -> None:
     """Replace the three models in `folder`. The network's input scaling is saved with it.
 
     The folder is marked until all tables are written, so that old and new ones are never loaded together.
     """
-    forest = models["forest"].to_nodes("forest")
-    nodes = pa.concat_tables([forest, models["boosted"].to_nodes("boosted", first_id=forest.num_rows)])
-    inputs, units = models["network"].to_tables()
     files.write_marker(spark, f"{folder}/{_SAVING}", "unfinished")
-    for name, table in {"tree_nodes": nodes, "net_inputs": inputs, "net_units": units}.items():
+    for name, table in model_tables(models).items():
         write_table(spark.createDataFrame(table, SCHEMAS[name]).coalesce(1), table_path(folder, name))
     files.write_marker(spark, f"{folder}/{_SAVING}", "")
 

@@ -1,6 +1,6 @@
 """Trained regression trees, in the form in which they are saved and scored."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +57,12 @@ class Trees:
         removed = np.bincount(self.feature, np.where(self.is_leaf, 0.0, self.gain), len(self.features))
         return dict(zip(self.features, (removed / (removed.sum() or 1)).tolist()))
 
+    def on_raw_features(self, center: np.ndarray, spread: np.ndarray) -> "Trees":
+        """Trees that learned from `(value - center) / spread`, with that scaling folded into their thresholds."""
+        if not self.features:
+            return self
+        return replace(self, threshold=center[self.feature] + spread[self.feature] * self.threshold)
+
     def to_nodes(self, model: str, first_id: int = 0) -> pa.Table:
         """Rows for the `tree_nodes` table, with ids from `first_id` on."""
         leaf, (tree, depth) = self.is_leaf, self._places()

@@ -15,6 +15,9 @@ def _wide(bars: str, definitions: tuple[str, ...]) -> str:
     return f"({over_bars(*definitions, bars=bars, keep='*')}) JOIN ({vwap_at_week_end(bars)}) USING (symbol, ts)"
 
 
-FEATURE_TABLE = f"SELECT symbol, ts, {PACKED_VALUES} FROM {_wide(USABLE_BARS, ALL_DEFINITIONS)}"
+WIDE_FROM_PRICES = f"SELECT {', '.join(wide_columns())} FROM {_wide(USABLE_BARS, ALL_DEFINITIONS)}"
+WIDE_FROM_TRADES = f"SELECT {', '.join(wide_columns())} FROM {_wide(_BARS_FROM_TRADES, ALL_DEFINITIONS)}"
+
+FEATURE_TABLE = f"SELECT symbol, ts, {PACKED_VALUES} FROM ({WIDE_FROM_PRICES})"
 TRENDING_FEATURES = f"SELECT {TRENDING_COLUMNS} FROM {_wide(USABLE_BARS, TRENDING_DEFINITIONS)}"
-FEATURES_FROM_TRADES = f"SELECT symbol, ts, {PACKED_VALUES} FROM {_wide(_BARS_FROM_TRADES, ALL_DEFINITIONS)}"
+FEATURES_FROM_TRADES = f"SELECT symbol, ts, {PACKED_VALUES} FROM ({WIDE_FROM_TRADES})"

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barcast.jobs.forecasting import replay_forecasts
+from barcast.models.store import load_models
 from barcast.operators import errors
+from barcast.operators.features import features_from_prices
 from barcast.sources.scratch import scratch_folder
 from barcast.sources.tables import read_table, write_table
 
@@ -13,6 +16,16 @@ def publish_error_log(spark: SparkSession, data_dir: str, output: str | None = N
     return write_table(errors.with_running_error(issued), output or scratch_folder(spark, "error-log"), ["model"])
 
 
+def bars_to_error_log(
+    spark: SparkSession, data_dir: str, models: str | None = None, output: str | None = None
+) -> DataFrame:
+    """The saved models' forecast for every week, from features computed from raw prices, published with its errors."""
+    saved = load_models(spark, models or data_dir)
+    bars, ticks = read_table(spark, data_dir, "weekly_bars"), read_table(spark, data_dir, "ticks")
+    log = replay_forecasts(features_from_prices(bars, ticks), bars, saved)
+    return write_table(log, output or scratch_folder(spark, "error-log"), ["model"])
+
+
 def forecast_error_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's error across all symbols, week by week and over all weeks."""
     return errors.error_by_week(errors.with_actuals(*_inputs(spark, data_dir)))

@@ -1,6 +1,9 @@
 """The results of `forecasts` in DuckDB's SQL."""
 
+from barcast.indicators.settings import TIE
+from barcast.plans.features_sql import WIDE_FROM_PRICES
 from barcast.plans.indicators_sql import CURRENT_PRICES
+from barcast.plans.scoring_sql import all_predictions
 
 MATCHED_FORECASTS = f"""
     SELECT symbol, ts, model, forecast_id, if(isnan(prediction), NULL, prediction) AS prediction,
@@ -15,6 +18,14 @@ RUNNING_ERROR = """
 ERROR_LOG = f"""
     SELECT * EXCLUDE (forecast_id), {RUNNING_ERROR} FROM ({MATCHED_FORECASTS}) WHERE prediction IS NOT NULL"""
 
+REPLAYED_ERROR_LOG = f"""
+    WITH wide AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM ({WIDE_FROM_PRICES}))
+    SELECT *, {RUNNING_ERROR}
+    FROM (
+        SELECT symbol, ts + 7 AS ts, model, prediction
+        FROM wide JOIN ({all_predictions("FROM wide", TIE)}) USING (row_id))
+    LEFT JOIN (SELECT symbol, ts, adjusted_close AS actual FROM ({CURRENT_PRICES})) USING (symbol, ts)"""
+
 WEEKLY_ERROR = f"""
     SELECT model, period, count(*) AS forecast_count, count(prediction - actual) AS scored_count,
         avg((prediction - actual) ** 2) AS mse, sqrt(mse) AS rmse

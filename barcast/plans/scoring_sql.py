@@ -10,8 +10,8 @@ _INPUTS = f"[{', '.join(FEATURES)}]"
 _SELU = "1.0507009873554805e0 * if(z > 0, z, 1.6732632423543772e0 * (exp(least(z, 0)) - 1))"
 
 
-def tree_predictions(rows: str) -> str:
-    """`row_id`, `model` and `prediction` of both tree models for the query `rows`."""
+def tree_predictions(rows: str, slack: float = 0.0) -> str:
+    """`row_id`, `model` and `prediction` of both tree models for the query `rows`, with thresholds `slack` higher."""
     return f"""
         WITH RECURSIVE cells AS MATERIALIZED (
             SELECT row_id, unnest({list(FEATURES)}) AS feature, unnest({_INPUTS}) AS value FROM ({rows})),
@@ -19,7 +19,7 @@ def tree_predictions(rows: str) -> str:
             SELECT row_id, unnest((SELECT list(node_id) FROM tree_nodes WHERE node_depth = 0)) AS node_id
             FROM ({rows})
             UNION ALL
-            SELECT row_id, if(value <= threshold, left_id, right_id)
+            SELECT row_id, if(value <= threshold + {slack:e}, left_id, right_id)
             FROM walk JOIN tree_nodes USING (node_id) LEFT JOIN cells USING (row_id, feature) WHERE NOT is_leaf)
         SELECT row_id, model, if(model = 'forest', avg(leaf_value), sum(leaf_value)) AS prediction
         FROM walk JOIN tree_nodes USING (node_id) WHERE is_leaf GROUP BY row_id, model"""
@@ -41,10 +41,10 @@ def network_predictions(rows: str) -> str:
     return f"SELECT row_id, 'network' AS model, signal[1] AS prediction FROM ({signals})"
 
 
-def all_predictions(rows: str) -> str:
+def all_predictions(rows: str, slack: float = 0.0) -> str:
     """The predictions of all three models for those of the query's `rows` that have every feature."""
     complete = f"FROM ({rows}) WHERE {all_present(FEATURES)}"
-    return f"({tree_predictions(complete)}) UNION ALL ({network_predictions(complete)})"
+    return f"({tree_predictions(complete, slack)}) UNION ALL ({network_predictions(complete)})"
 
 
 TREE_SCORES = f"""

@@ -1,30 +1,26 @@
 """The learners against brute force and planted signals, and saved models against trained ones."""
 
+from concurrent.futures import ProcessPoolExecutor
 from dataclasses import replace
+from multiprocessing import get_context
 
 import numpy as np
 import pyarrow.compute as pc
 import pytest
 
-from barcast.models import arrays, boosting, store
+from barcast.models import arrays, store
 from barcast.models.boosting import BoostingSettings, fit_boosted_trees
 from barcast.models.forest import ForestSettings, fit_forest
 from barcast.models.network import activations
-from barcast.models.network_training import (
-    NetworkSettings,
-    backpropagate,
-    deal,
-    epoch_losses,
-    layer_views,
-    train_network,
-)
+from barcast.models.network_training import NetworkSettings, backpropagate, epoch_losses, layer_views, train_network
 from barcast.models.scoring import predictions
 from barcast.models.selection import eliminate_features
 from barcast.models.store import ModelError, load_models, save_models
-from barcast.models.symbol_forests import predict_per_symbol
+from barcast.models.symbol_models import predict_per_symbol
 from barcast.models.training_set import TrainingSet
 from barcast.models.trees import Trees
 from barcast.operators.dataset import held_out_rows, train_rows
+from barcast.session import local_session
 from barcast.sources.scratch import checkpointed
 from tests.support import table, values, week
 
@@ -64,13 +60,16 @@ def network_history(training):
 
 
 @pytest.fixture(scope="module")
-def models(spark, training, forest, network_history):
+def models(training, forest, network_history):
     boosted = fit_boosted_trees(training, NAMES, BoostingSettings(trees=4, depth=3))
-    return {"forest": forest.to_trees(spark), "boosted": boosted, "network": network_history[-1]}
+    return {"forest": forest.trees, "boosted": boosted, "network": network_history[-1]}
 
 
-def exhaustive_tree(inputs, residuals, depth):
-    """Each row's leaf value in the greedy tree that tries every threshold, with an L2 penalty of 1."""
+def exhaustive_tree(inputs, residuals, depth, removed):
+    """Each row's leaf value in the greedy tree that tries every threshold, with an L2 penalty of 1.
+
+    The squared error that each split removes is added to the list `removed`.
+    """
 
     def score(part):
         return part.sum() ** 2 / (len(part) + 1)
@@ -79,22 +78,21 @@ def exhaustive_tree(inputs, residuals, depth):
     gains = [score(residuals[left]) + score(residuals[~left]) - score(residuals) for left in sides]
     fitted = np.full(len(residuals), residuals.sum() / (len(residuals) + 1))
     if gains and max(gains) > 1e-6:
-        for side in (sides[np.argmax(gains)], ~sides[np.argmax(gains)]):
-            fitted[side] = exhaustive_tree(inputs[side], residuals[side], depth - 1)
+        halves = sides[np.argmax(gains)], ~sides[np.argmax(gains)]
+        removed.append(len(residuals) * residuals.var() - sum(side.sum() * residuals[side].var() for side in halves))
+        for side in halves:
+            fitted[side] = exhaustive_tree(inputs[side], residuals[side], depth - 1, removed)
     return fitted
 
 
-@pytest.mark.parametrize("large", [False, True], ids=["small histograms", "shuffled and checkpointed"])
-def test_boosting_equals_an_exhaustive_search(training, monkeypatch, large):
-    if large:
-        monkeypatch.setattr(boosting, "MAX_UNSHUFFLED_CELLS", 0)
-        monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+def test_boosting_equals_an_exhaustive_search(training):
     inputs, labels = INPUTS[IS_TRAIN], LABELS[IS_TRAIN]
-    expected = np.full(len(labels), labels.mean())
+    expected, removed = np.full(len(labels), labels.mean()), []
     for _ in range(3):
-        expected += 0.67 * exhaustive_tree(inputs, labels - expected, depth=4)
+        expected += 0.67 * exhaustive_tree(inputs, labels - expected, 4, removed)
     fitted = fit_boosted_trees(training, NAMES, BoostingSettings(trees=3, depth=4))
     np.testing.assert_allclose(fitted.predict(inputs), expected)
+    np.testing.assert_allclose(np.sort(fitted.gain[~fitted.is_leaf]), np.sort(removed), rtol=1e-5)
 
 
 def test_every_model_finds_a_planted_signal(examples, models):
@@ -117,7 +115,7 @@ def test_a_single_example_is_predicted_back(spark):
     one = table(spark, SCHEMA, example_rows()[:1])
     training = TrainingSet.of(one)
     fitted = {
-        "forest": fit_forest(training, NAMES).to_trees(spark),
+        "forest": fit_forest(training, NAMES).trees,
         "boosted": fit_boosted_trees(training, NAMES, BoostingSettings(trees=2)),
         "network": train_network(training, NAMES, NetworkSettings(epochs=1))[-1],
     }
@@ -125,41 +123,54 @@ def test_a_single_example_is_predicted_back(spark):
     assert not any(fitted["boosted"].importance().values())
 
 
-def test_each_workers_gradient_equals_finite_differences():
+def test_trees_without_a_bootstrap_sample_do_not_vote(spark):
+    three = table(spark, SCHEMA, example_rows()[:3])
+    forest = fit_forest(TrainingSet.of(three), NAMES, ForestSettings(trees=100))
+    assert len(forest.trees.roots) < 100
+    saved = predictions(three, {"prediction": forest.trees}, ["label"])
+    np.testing.assert_allclose(values(forest.transform(three), "label", "prediction"), values(saved))
+
+
+def test_the_gradient_equals_finite_differences():
     random, sizes = np.random.default_rng(0), (3, 4, 2, 1)
-    weights, gradient = random.normal(size=(2, 29)), np.empty((2, 29))
-    inputs, labels = random.normal(size=(2, 8, 3)), random.normal(size=(2, 8, 1))
-    shares = np.array([[1 / 8] * 8, [1 / 3] * 3 + [0] * 5])[..., None]
-    backpropagate(layer_views(weights, sizes), inputs, labels, shares, layer_views(gradient, sizes))
+    weights, gradient = random.normal(size=29), np.empty(29)
+    inputs, labels = random.normal(size=(5, 3)), random.normal(size=(5, 1))
+    backpropagate(layer_views(weights, sizes), inputs, labels, layer_views(gradient, sizes))
 
-    def loss(flat, worker, rows):
-        output = activations(layer_views(flat, sizes), inputs[worker, :rows])[-1]
-        return np.mean((output - labels[worker, :rows]) ** 2)
+    def loss(flat):
+        return np.mean((activations(layer_views(flat, sizes), inputs)[-1] - labels) ** 2)
 
-    for worker, rows in enumerate((8, 3)):
-        own, steps = weights[worker], 1e-6 * np.eye(29)
-        numeric = [(loss(own + step, worker, rows) - loss(own - step, worker, rows)) / 2e-6 for step in steps]
-        np.testing.assert_allclose(gradient[worker], numeric, atol=1e-6)
+    numeric = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(29)]
+    np.testing.assert_allclose(gradient, numeric, atol=1e-6)
 
 
-@pytest.mark.parametrize(("count", "workers"), [(1, 1), (16, 2), (19, 2), (101, 8)])
-def test_an_epoch_visits_every_row_once(count, workers):
-    rows, shares = deal(count, workers, 8, np.random.default_rng(0))
-    assert sorted(rows[shares[..., 0] > 0]) == list(range(count))
-    assert set(shares.sum(axis=(2, 3)).round(5).ravel()) <= {0, 1}
+def test_averaged_workers_learn_the_signal(network_history):
+    assert (network_history[-1].predict(INPUTS) - LABELS)[~IS_TRAIN].std() < 0.1 * LABELS.std()
 
 
-def test_several_workers_in_a_task_learn_the_signal(training):
-    network = train_network(replace(training, cores=1), NAMES, NetworkSettings(epochs=6, steps_per_average=300))[-1]
-    assert (network.predict(INPUTS) - LABELS)[~IS_TRAIN].std() < 0.1 * LABELS.std()
+def fit_on_one_core(scratch):
+    spark = local_session(1, {"spark.checkpoint.dir": scratch, "spark.driver.memory": "512m"})
+    try:
+        return train_all(TrainingSet.of(train_rows(table(spark, SCHEMA, example_rows()))))
+    finally:
+        spark.stop()
+
+
+def train_all(training):
+    return {
+        "forest": fit_forest(training, NAMES, SMALL_FOREST).trees,
+        "boosted": fit_boosted_trees(training, NAMES, BoostingSettings(trees=4, depth=3)),
+        "network": train_network(training, NAMES, NetworkSettings(epochs=6))[-1],
+    }
 
 
-@pytest.mark.parametrize(("cores", "sizes"), [(1, [8]), (3, [3, 3, 2])])
-def test_idle_cores_share_the_trees_of_a_forest(spark, training, cores, sizes):
-    forest = fit_forest(replace(training, cores=cores), NAMES, SMALL_FOREST)
-    trees = forest.to_trees(spark)
-    assert forest.sizes == sizes
-    assert len(set(trees.gain[trees.roots])) == 8
+def test_one_core_trains_the_same_models_as_many(models, tmp_path):
+    with ProcessPoolExecutor(1, get_context("spawn")) as other_process:
+        alone = other_process.submit(fit_on_one_core, str(tmp_path)).result()
+    for name, model in models.items():
+        inputs = INPUTS[:, [NAMES.index(feature) for feature in model.features]]
+        np.testing.assert_allclose(alone[name].predict(inputs), model.predict(inputs), rtol=1e-9)
+    assert alone["boosted"].importance() == models["boosted"].importance()
 
 
 def test_epoch_losses_are_those_of_each_epochs_network(examples, network_history):

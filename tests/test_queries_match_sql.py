@@ -89,6 +89,7 @@ QUERIES = [
     (scoring.saved_model_error, scoring_sql.SAVED_MODEL_ERROR),
     (scoring.score_latest_week, scoring_sql.LATEST_WEEK_SCORES),
     (forecasts.publish_error_log, forecasts_sql.ERROR_LOG),
+    (forecasts.bars_to_error_log, forecasts_sql.REPLAYED_ERROR_LOG),
     (forecasts.forecast_error_weekly, forecasts_sql.WEEKLY_ERROR),
     (forecasts.model_leaderboard, forecasts_sql.LEADERBOARD),
 ]
