@@ -4,14 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.functions.sql import is_one_of
 from barcast.operators.refresh import COPY, fresh_series, winning_responses
-from barcast.operators.responses import verdicts
+from barcast.operators.responses import requested, verdicts
 from barcast.operators.series import current_series
 from barcast.operators.versions import latest
 from barcast.sources.catalog import Catalog
 from barcast.sources.scratch import checkpointed
-from barcast.sources.series_store import SeriesStore
+from barcast.sources.series_store import SHARDS, SeriesStore
 from barcast.sources.symbol_files import read_symbol_files, write_symbol_files
 from barcast.sources.tables import write_table
 
@@ -19,7 +18,7 @@ log = logging.getLogger(__name__)
 
 
 def create_store(
-    loaded_bars: DataFrame, loaded_points: DataFrame, catalog: Catalog, folder: str, shards: int | None = None
+    loaded_bars: DataFrame, loaded_points: DataFrame, catalog: Catalog, folder: str, shards: int = SHARDS
 ) -> SeriesStore:
     """Start a series store from the last delivery of every price row and indicator point."""
     store = SeriesStore(loaded_bars.sparkSession, folder, catalog, shards)
@@ -34,12 +33,11 @@ def refresh_store(responses: DataFrame, catalog: Catalog, folder: str) -> DataFr
     response stays as it is. The failures are also left in the store, under `_failed_requests`.
     Running the job again, after a stop or after success, gives the same store.
     """
-    requested = responses.where(is_one_of("series", catalog.series))
-    judged = checkpointed(verdicts(requested, catalog))
+    judged = checkpointed(verdicts(requested(responses, catalog), catalog))
     failures = write_table(judged.where("verdict != 'ok'"), f"{folder}/_failed_requests")
     report_failures(failures)
     winners = checkpointed(winning_responses(judged.where("verdict = 'ok'")))
-    SeriesStore(responses.sparkSession, folder, catalog).replace(winners, fresh_series(requested, winners, catalog))
+    SeriesStore(responses.sparkSession, folder, catalog).replace(winners, fresh_series(responses, winners, catalog))
     return failures
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barcast.columns import PRICE_SERIES
 from barcast.functions import text
-from barcast.functions.sql import lookup
+from barcast.functions.sql import is_one_of, lookup
 from barcast.operators.series import is_intraday, is_prices
 from barcast.sources.catalog import POINT_SLOTS, Catalog
 
@@ -35,6 +35,11 @@ def failure_reason(catalog: Catalog) -> Column:
     )
 
 
+def requested(responses: DataFrame, catalog: Catalog) -> DataFrame:
+    """All responses but those of series that the catalog leaves out. Unknown series stay, to be reported."""
+    return responses.where(~is_one_of("series", catalog.left_out)) if catalog.left_out else responses
+
+
 def with_verdict(responses: DataFrame, catalog: Catalog) -> DataFrame:
     """Add `reason` and `verdict`. Without prices a refresh is void; an indicator can be skipped."""
     verdict = F.when(F.col("reason").isNull(), "ok").when(is_prices(), "fatal").otherwise("skip")

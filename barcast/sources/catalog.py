@@ -36,9 +36,13 @@ class Field:
 
 @dataclass(frozen=True)
 class Catalog:
-    """The fields of the price series and of the indicator series, in the order of the wide table."""
+    """The fields of the price series and of the indicator series, in the order of the wide table.
+
+    `left_out` names the series that exist but that `only` has set aside.
+    """
 
     fields: tuple[Field, ...]
+    left_out: tuple[str, ...] = ()
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Catalog":
@@ -72,4 +76,5 @@ class Catalog:
         unknown = wanted.difference(self.series)
         if unknown:
             raise ValueError(f"series {sorted(unknown)} are not in the catalog")
-        return Catalog(tuple(field for field in self.fields if field.series in wanted))
+        left_out = (*self.left_out, *(name for name in self.series if name not in wanted))
+        return Catalog(tuple(field for field in self.fields if field.series in wanted), left_out)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_HIDDEN = ("_", ".")
+HIDDEN = ("_", ".")
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -31,8 +31,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(_HIDDEN))
+    # Joined inside the JVM, a listing of any length crosses into Python in one call.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("/./")
+    names = (path.rpartition("/")[2] for path in listing.split("/./"))
+    return sorted(name for name in names if name and not name.startswith(HIDDEN))
 
 
 def check_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -81,7 +84,7 @@ def _sample_file(spark: SparkSession, path: str):
 def _first_file(system, location):
     for status in system.listStatus(location):
         child = status.getPath()
-        if child.getName().startswith(_HIDDEN):
+        if child.getName().startswith(HIDDEN):
             continue
         found = _first_file(system, child) if status.isDirectory() else child if status.getLen() else None
         if found is not None:

@@ -1,41 +1,38 @@
 """The store of every symbol's price and indicator series, kept as a series folder."""
 
-import math
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.functions.sql import is_one_of
+from barcast.functions.sql import is_one_of, lookup
 from barcast.operators.refresh import COPY
 from barcast.operators.series import Series
-from barcast.sources import files
-from barcast.sources.catalog import Catalog
+from barcast.sources.catalog import Catalog, Field
 from barcast.sources.partitioned import Layout
-from barcast.sources.series_folder import as_lines, header_line, read_series, write_lines
+from barcast.sources.series_folder import publish_series, read_series, stage_series
 from barcast.sources.staging import Staging
 
-_LINES = "symbol string, series string, line string"
+SHARDS = 1
 
 
 class SeriesStore:
-    """One copy of each symbol's series, as CSV files `series=<name>/shard=<n>`.
+    """One copy of each symbol's series, as CSV files in folders `series=<name>/shard=<n>`.
 
-    A copy lies in the shard that its symbol hashes to, so replacing it rewrites one file and the number
-    of files does not grow with the number of symbols. A new store gets a shard for every four cores,
-    unless `shards` says otherwise. Column `refreshed` tells whether a copy came from a response or was
-    loaded at the start.
+    A copy lies in the shard that its symbol hashes to, and replacing it rewrites that shard. Any number of tasks
+    can write one shard, so more shards pay only where a refresh holds few symbols. Column `refreshed` tells
+    whether a copy came from a response or was loaded at the start.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: Catalog, shards: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str, catalog: Catalog, shards: int = SHARDS):
         self._spark, self._folder, self._catalog = spark, folder, catalog
-        layout = Layout(buckets=shards or math.ceil(spark.sparkContext.defaultParallelism / 4))
-        self._shard = F.expr(layout.settled(spark, folder).bucket)
-        self._header = header_line(catalog, ["refreshed"])
+        self._shard = F.expr(Layout(buckets=shards).settled(spark, folder).bucket)
         self._staging = Staging(spark, folder, self._publish)
 
     def load(self, series: Series) -> None:
         """Start the store from series that have one row per symbol and stamp."""
-        write_lines(self._lines(series.stacked(), refreshed=False), self._folder, self._header, self._shard)
+        self._staging.recover()
+        self._write(series.stacked().withColumn("refreshed", F.lit(False)), {})
 
     def read(self) -> Series:
         """Every stored row of the catalog's series."""
@@ -44,31 +41,22 @@ class SeriesStore:
     def replace(self, copies: DataFrame, fresh: DataFrame) -> None:
         """Give each (symbol, series) of `copies` its rows in the stacked series `fresh`, even if there are none.
 
-        Files that hold none of these copies are not rewritten.
+        Shards that hold none of these copies are not rewritten.
         """
         self._staging.recover()
-        copies = copies.select(*COPY)
-        lines = self._lines(fresh, refreshed=True).unionByName(copies, allowMissingColumns=True)
-        if files.list_names(self._spark, self._folder):
-            touched = copies.select("series", self._shard.alias("shard")).distinct()
-            neighbours = self._stored_lines().join(touched, ["series", "shard"], "left_semi")
-            lines = lines.unionByName(neighbours.join(copies, list(COPY), "left_anti").drop("shard"))
-        lines.write.parquet(self._staging.path, mode="overwrite")
-        self._staging.commit()
-
-    def _lines(self, stacked: DataFrame, refreshed: bool) -> DataFrame:
-        return as_lines(stacked.withColumn("refreshed", F.lit(refreshed)), self._catalog, ["refreshed"])
-
-    def _stored_lines(self) -> DataFrame:
-        """The stored data lines as text. Copies that stay are carried over without being parsed."""
-        text = self._spark.read.schema("line string, series string, shard bigint").text(self._folder)
-        line = F.col("line")
-        quoted_symbol = F.regexp_extract(line, '^"((?:[^"]++|"")*+)"', 1)
-        foreign = F.concat(F.lit("the series store did not write this line: "), line)
-        symbol = F.when(line.startswith('"'), F.replace(quoted_symbol, F.lit('""'), F.lit('"')))
-        data = text.where(is_one_of("series", self._catalog.series) & (line != self._header))
-        return data.withColumn("symbol", symbol.when(line != self._header, F.raise_error(foreign)))
-
-    def _publish(self, _note: None) -> None:
-        staged = self._spark.read.schema(_LINES).parquet(self._staging.path)
-        write_lines(staged, self._folder, self._header, self._shard)
+        touched = dict(copies.groupBy("series").agg(F.collect_set(self._shard)).collect())
+        if not touched:
+            return
+        stored = read_series(self._spark, self._folder, self._catalog.only(touched), refreshed="boolean").stacked()
+        is_touched = is_one_of("series", touched) & F.array_contains(lookup("series", touched, "array<long>"), self._shard)
+        neighbours = stored.where(is_touched).join(copies.select(*COPY), list(COPY), "left_anti")
+        self._write(fresh.withColumn("refreshed", F.lit(True)).unionByName(neighbours), touched)
+
+    def _write(self, rows: DataFrame, replaced: dict[str, list[int]]) -> None:
+        stage_series(rows.withColumn("shard", self._shard), self._catalog, self._staging.path, ["refreshed"])
+        # Whoever finishes an interrupted publication may have a narrower catalog, so this one is noted too.
+        self._staging.commit({"replaced": replaced, "fields": [astuple(field) for field in self._catalog.fields]})
+
+    def _publish(self, note: dict) -> None:
+        catalog = Catalog(tuple(Field(*field) for field in note["fields"]))
+        publish_series(self._spark, self._staging.path, catalog, self._folder, note["replaced"], refreshed="boolean")

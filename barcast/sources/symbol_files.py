@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from barcast.functions import text
 from barcast.sources import files
-from barcast.sources.tables import empty_table
+from barcast.sources.tables import small_table
 
 _SUFFIX = ".csv"
 _EMPTY_NAME = "%"
+_SYMBOLS_PER_TASK = 200
 
 
 def _encode(name: str) -> str:
@@ -37,39 +38,62 @@ def write_symbol_files(bodies: DataFrame, folder: str) -> int:
     Spark's writers cannot name their files, so the tasks write them through PyArrow's file systems. A task
     that is run again writes the same bytes to the same names.
     """
-    uri = re.sub("^s3a:", "s3:", files.qualified(bodies.sparkSession, folder))
+    uri = _arrow_uri(bodies.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
+        created = None
         for batch in batches:
             for symbol, series, body in zip(*batch.columns):
                 parent = f"{root}/{_encode(symbol.as_py())}"
-                system.create_dir(parent)
+                if parent != created:
+                    system.create_dir(created := parent)
                 with system.open_output_stream(f"{parent}/{_encode(series.as_py())}{_SUFFIX}") as file:
                     file.write(body.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    written = bodies.select("symbol", "series", "body").mapInArrow(write, "files bigint")
+    written = bodies.select("symbol", "series", "body").sortWithinPartitions("symbol").mapInArrow(write, "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0
 
 
 def read_symbol_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: `symbol` and `table_name` from its path, and its `body`.
 
-    Only files directly inside a symbol's folder count; folders nested there are ignored.
+    Only files directly inside a symbol's folder count; folders nested there are ignored. The application lists
+    just the symbols' folders, and tasks list and read the files in them.
     """
-    if not files.exists(spark, folder):
-        return empty_table(spark, "symbol string, table_name string, body string")
-    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{_SUFFIX}")
-    root_depth = len(re.split("/+", files.qualified(spark, folder).rstrip("/")))
-    steps = F.split("path", "/+")
-    return found.where(F.size(steps) == root_depth + 2).select(
-        _decode(F.element_at(steps, -2)).alias("symbol"),
-        _decode(F.regexp_replace(F.element_at(steps, -1), rf"\{_SUFFIX}\z", "")).alias("table_name"),
+    uri, names = _arrow_uri(spark, folder), files.list_names(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for entry in system.get_file_info([f"{root}/{name}" for name in batch["name"].to_pylist()]):
+                if tables := [] if entry.is_file else _tables_in(system, entry):
+                    yield pa.RecordBatch.from_pylist(tables)
+
+    tasks = max(spark.sparkContext.defaultParallelism, len(names) // _SYMBOLS_PER_TASK)
+    folders = small_table(spark, [(name,) for name in names], "name string").repartition(tasks, "name")
+    return folders.mapInArrow(read, "folder string, stem string, content binary").select(
+        _decode(F.col("folder")).alias("symbol"),
+        _decode(F.col("stem")).alias("table_name"),
         F.col("content").cast("string").alias("body"),
     )
 
 
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return re.sub("^s3a:", "s3:", files.qualified(spark, folder))
+
+
+def _tables_in(system: fs.FileSystem, folder: fs.FileInfo) -> list[dict]:
+    tables = []
+    for entry in system.get_file_info(fs.FileSelector(folder.path)):
+        name = entry.base_name
+        if entry.is_file and name.endswith(_SUFFIX) and not name.startswith(files.HIDDEN):
+            with system.open_input_stream(entry.path) as file:
+                tables.append({"folder": folder.base_name, "stem": name.removesuffix(_SUFFIX), "content": file.read()})
+    return tables
+
+
 def describe_files(stored: DataFrame) -> DataFrame:
     """Each file's header, its number of columns and its number of non-empty lines after the header."""
     header = F.col("header_line")

@@ -1,6 +1,6 @@
 """A data folder that keeps the tables' promises and breaks every other habit of ordinary data.
 
-Symbols hold separators, quotes and spaces; weeks start on any day; prices stand still, fall to zero or
+Symbols hold separators, quotes and line breaks; weeks start on any day; prices stand still, fall to zero or
 tie for months; values are missing; keys are delivered twice; and a third of all rows are copies of one.
 """
 
@@ -11,7 +11,21 @@ import duckdb
 
 from barcast.sources.tables import SCHEMAS, table_path
 
-SYMBOLS = ["", " a,b ", 'say "x"', "_under", ".dot", "#hash", "a/b\\c", "100%+x=y", "株式:*?[1]", "007", "NULL"]
+SYMBOLS = [
+    "",
+    "A\nB\rC\x1f",
+    " a,b ",
+    'say "x"',
+    "%0A\r\n%25",
+    "_under",
+    ".dot",
+    "#hash",
+    "a/b\\c",
+    "100%+x=y",
+    "株式:*?[1]",
+    "007",
+    "NULL",
+]
 
 # Deliberately corrupted provider bodies, made up for the tests.
 _STOCK_HEADER = "timestamp,volume,open,high,low,close,dividend amount,adjusted close"

@@ -37,6 +37,16 @@ def test_csv_columns_bind_by_name(spark, tmp_path):
         read_csv(spark, str(tmp_path), "a int, b int").collect()
 
 
+@pytest.mark.parametrize(
+    ("series", "text"),
+    [("stock", f"{PRICES.strip()},false\n2024-01-08,A,9,1,2,3,4,5,0"), ("SMA", "symbol,ts,sma\nA,2024-01-08,1")],
+)
+def test_a_cut_line_stops_the_job_whatever_it_selects(spark, catalog, tmp_path, series, text):
+    (tmp_path / f"{series}.csv").write_text(text.replace("\n", ",refreshed\n", 1))
+    with pytest.raises(Exception, match="FAILED_READ_FILE|unreadable line"):
+        read_series(spark, str(tmp_path), catalog).stacked().select("symbol").collect()
+
+
 def test_inference_keeps_symbols_as_text(spark, tmp_path):
     (tmp_path / "SMA.csv").write_text("symbol,ts,sma\n007,2024-01-01,1\n008,2024-01-08,1.5\n")
     assert values(read_csv_inferred(spark, str(tmp_path / "SMA.csv"))) == [("007", week(0), 1), ("008", week(1), 1.5)]

@@ -5,6 +5,7 @@ import pytest
 from barcast.jobs.refresh import create_store, refresh_store
 from barcast.operators.series import series_values
 from barcast.sources import series_store
+from tests.awkward import SYMBOLS
 from tests.support import at, bar, response, table, values
 
 RESPONSES = [
@@ -14,6 +15,7 @@ RESPONSES = [
     response(4, "A", "WMA"),
     response(5, "B", "stock", status=None),
     response(6, "B", "SMA", "2024-01-08,7"),
+    response(7, "A", "unknown", "2024-01-08,8"),
 ]
 REFRESHED = [
     ("A", "ema", 1.0, False),
@@ -40,30 +42,42 @@ def contents(store, catalog):
 def test_only_refreshed_copies_change_and_failures_are_reported(spark, catalog, store, tmp_path):
     untouched = list(tmp_path.glob("series=EMA/*/*.csv"))
     failures = refresh_store(table(spark, "responses", RESPONSES), catalog, str(tmp_path))
-    assert values(failures, "response_id", "verdict") == [(3, "skip"), (5, "fatal")]
+    assert values(failures, "response_id", "verdict") == [(3, "skip"), (5, "fatal"), (7, "skip")]
     assert contents(store, catalog) == REFRESHED
     assert list(tmp_path.glob("series=EMA/*/*.csv")) == untouched
-    assert untouched[0].read_text() == 'symbol,ts,ema,refreshed\n"A",2024-01-01,1.0,false\n'
+    assert untouched[0].read_text() == "symbol,ts,ema,refreshed\nA,2024-01-01,1.0,false\n"
 
 
 def test_series_outside_the_list_are_left_alone(spark, catalog, store, tmp_path):
-    refresh_store(table(spark, "responses", RESPONSES), catalog.only(["SMA"]), str(tmp_path))
+    failures = refresh_store(table(spark, "responses", RESPONSES), catalog.only(["SMA"]), str(tmp_path))
+    assert values(failures, "response_id") == [(5,), (7,)]
     assert contents(store, catalog) == sorted([*REFRESHED, ("A", "wma", 1.0, False)])
 
 
 def test_a_run_stopped_while_replacing_files_can_be_run_again(spark, catalog, store, tmp_path, monkeypatch):
-    def stop_half_way(*_):
+    def stop_half_way(*_, **__):
         for file in tmp_path.glob("series=SMA/*/*.csv"):
             file.unlink()
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(series_store, "write_lines", stop_half_way)
+        patch.setattr(series_store, "publish_series", stop_half_way)
         refresh_store(table(spark, "responses", RESPONSES), catalog, str(tmp_path))
     refresh_store(table(spark, "responses", RESPONSES), catalog, str(tmp_path))
     assert contents(store, catalog) == REFRESHED
 
 
+def test_many_tasks_write_one_shard_and_odd_symbols_stay_beside_a_refreshed_one(spark, catalog, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 100)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    bars = table(session, "weekly_bars", [bar(n, symbol, n) for n, symbol in enumerate(SYMBOLS * 5)])
+    store = create_store(bars, table(session, "indicator_points", []), catalog, str(tmp_path), shards=2)
+    assert len(list(tmp_path.glob("series=stock/shard=0/*.csv"))) > 1
+    refresh_store(table(session, "responses", RESPONSES[:1]), catalog, str(tmp_path))
+    assert values(store.read().prices.where("NOT refreshed"), "symbol", "ts") == values(bars, "symbol", "ts")
+
+
 def test_a_refresh_starts_a_store_that_does_not_exist(spark, catalog, tmp_path):
     folder = str(tmp_path / "new")
     refresh_store(table(spark, "responses", RESPONSES), catalog, folder)
