@@ -12,23 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from barcast.columns import INDICATORS, OHLCV
 from barcast.indicators import Settings
 from barcast.jobs.database import LoadError, export_wide_table, push_folder, summarize_tables
-from barcast.jobs.forecasting import as_issued, forecast_next_week
+from barcast.jobs.forecasting import as_issued, forecast_next_week, score_symbol_histories
 from barcast.jobs.refresh import archive_responses, archived_responses, create_store, refresh_store
-from barcast.jobs.training import TrainingSettings, train_and_save
+from barcast.jobs.training import train_and_save
 from barcast.jobs.wide_file import format_series, read_feature_rows
 from barcast.models.boosting import BoostingSettings
+from barcast.models.settings import TrainingSettings
 from barcast.models.store import ModelError
+from barcast.models.symbol_models import train_symbol_models
+from barcast.operators.dataset import examples
 from barcast.plans.features import feature_table, ticks_to_feature_table
-from barcast.plans.forecasts import publish_error_log
+from barcast.plans.forecasts import bars_to_error_log, publish_error_log
 from barcast.plans.registry import all_queries
 from barcast.session import build_session
 from barcast.sources.catalog import Catalog
 from barcast.sources.database import Database
 from barcast.sources.partitioned import GRAINS, Layout
+from barcast.sources.series_store import SHARDS
 from barcast.sources.symbol_files import describe_files, read_symbol_files
 from barcast.sources.tables import read_table, stream_table, write_table
 from barcast.streaming.error_log import ErrorLog, forecasts_and_prices
 from barcast.streaming.features import FeatureTable
+from barcast.streaming.forecasts import RefreshForecasts, TradeForecasts
 from barcast.streaming.indicators import run_indicator_log
 from barcast.streaming.intraday import run_intraday_bars, send_heartbeat
 from barcast.streaming.latest_rows import run_latest_rows
@@ -53,7 +58,9 @@ _OPTIONS: dict[str, dict] = {
     "period": {"help": "bars that an indicator looks back", "type": int, "default": Settings.period},
     "source": {"help": "the price that indicators follow", "choices": OHLCV[:-1], "default": Settings.source},
     "boosted-trees": {"help": "how many trees to boost", "type": int, "default": BoostingSettings.trees},
+    "scale-forest": {"help": "scale the forest's features to 0 to 1", "action": "store_true", "default": False},
     "store": {"help": "folder of the stored series"},
+    "shards": {"help": "how many groups of symbols a new store has", "type": int, "default": SHARDS},
     "archive": {"help": "folder of the provider's files, each as <symbol>/<series>.csv"},
     "wide-file": {"help": "the wide table as a CSV or Parquet file or folder"},
     "models": {"help": "folder of the saved models"},
@@ -65,7 +72,7 @@ _OPTIONS: dict[str, dict] = {
     "checkpoint": {"help": "folder that records the stream's progress; keep it for as long as the output"},
     "every": {"help": "keep running, with a batch at this interval, such as '10 minutes'", "default": None},
     "files-per-batch": {"help": "the most files to take into one batch", "type": int, "default": None},
-    "grain": {"help": "the period that one partition of a new table covers", "choices": GRAINS, "default": None},
+    "grain": {"help": "the period of one partition of a new table", "choices": GRAINS, "default": Layout.grain},
     "buckets": {"help": "how many groups of symbols a new table has", "type": int, "default": Layout.buckets},
 }
 _STREAM = ("feed", "output", "checkpoint", "every", "files-per-batch")
@@ -100,11 +107,11 @@ def _features_from_trades(spark: SparkSession, args: Arguments) -> None:
     ticks_to_feature_table(spark, args.data, args.output, args.indicators, Settings(args.period, args.source))
 
 
-@_command("create-store", "data", "store")
+@_command("create-store", "data", "store", "shards")
 def _create_store(spark: SparkSession, args: Arguments) -> None:
     """Start a series store from loaded weekly prices and indicator points."""
     bars, points = read_table(spark, args.data, "weekly_bars"), read_table(spark, args.data, "indicator_points")
-    create_store(bars, points, Catalog.read(spark, args.data), args.store)
+    create_store(bars, points, Catalog.read(spark, args.data), args.store, args.shards)
 
 
 @_command("refresh", "data", "store", "indicators", "save")
@@ -151,11 +158,22 @@ def _pull(spark: SparkSession, args: Arguments) -> None:
     export_wide_table(spark, _database(spark, args), Catalog.read(spark, args.data), args.gzip_output, args.output)
 
 
-@_command("train", "wide-file", "models", "boosted-trees", "save")
+@_command("train", "wide-file", "models", "boosted-trees", "scale-forest", "save")
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train and save the three models, and report their error on held-out weeks."""
-    settings = TrainingSettings(boosted=BoostingSettings(trees=args.boosted_trees))
-    return train_and_save(spark, args.wide_file, args.models, settings)
+    return train_and_save(spark, args.wide_file, args.models, _training_settings(args))
+
+
+@_command("train-per-symbol", "wide-file", "models", "boosted-trees", "scale-forest")
+def _train_per_symbol(spark: SparkSession, args: Arguments) -> None:
+    """Train and save three models for every symbol, each on that symbol's own history."""
+    train_symbol_models(examples(read_feature_rows(spark, args.wide_file)), args.models, _training_settings(args))
+
+
+@_command("score-per-symbol", "wide-file", "models", "save")
+def _score_per_symbol(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Score each symbol's history and forecast its next week with its own saved models."""
+    return score_symbol_histories(read_feature_rows(spark, args.wide_file), args.models)
 
 
 @_command("forecast", "wide-file", "models", "save")
@@ -176,16 +194,22 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     publish_error_log(spark, args.data, args.output)
 
 
+@_command("replay", "data", "models", "output")
+def _replay(spark: SparkSession, args: Arguments) -> None:
+    """Compute features from weekly prices, forecast every week with the saved models, and publish the error log."""
+    bars_to_error_log(spark, args.data, args.models, args.output)
+
+
 @_command("stream-weekly-bars", *_REVISING)
 def _stream_weekly_bars(spark: SparkSession, args: Arguments) -> None:
     """Keep weekly bars current from a feed of ticks."""
-    _keep_current(WeeklyBars(spark, args.output, _layout(args, "week")), _feed(spark, args, "ticks"), args)
+    _keep_current(WeeklyBars(spark, args.output, _layout(args)), _feed(spark, args, "ticks"), args)
 
 
 @_command("stream-vwap", *_REVISING)
 def _stream_vwap(spark: SparkSession, args: Arguments) -> None:
     """Keep each day's volume-weighted price current from a feed of ticks."""
-    _keep_current(DailyVwap(spark, args.output, _layout(args, "day")), _feed(spark, args, "ticks"), args)
+    _keep_current(DailyVwap(spark, args.output, _layout(args)), _feed(spark, args, "ticks"), args)
 
 
 @_command("stream-intraday-bars", *_STREAM)
@@ -206,10 +230,11 @@ def _stream_indicators(spark: SparkSession, args: Arguments) -> None:
     run_indicator_log(_feed(spark, args, "weekly_bars"), args.output, args.checkpoint, args.every)
 
 
-@_command("stream-features", *_REVISING, "data", "indicators")
+@_command("stream-features", *_REVISING, "data", "indicators", "period", "source")
 def _stream_features(spark: SparkSession, args: Arguments) -> None:
     """Keep the wide table current from a feed of weekly bars, late weeks and corrections included."""
-    job = FeatureTable(read_table(spark, args.data, "ticks"), args.output, _layout(args), args.indicators)
+    ticks, settings = read_table(spark, args.data, "ticks"), Settings(args.period, args.source)
+    job = FeatureTable(ticks, args.output, _layout(args), args.indicators, settings)
     _keep_current(job, _feed(spark, args, "weekly_bars"), args)
 
 
@@ -220,6 +245,22 @@ def _stream_refresh(spark: SparkSession, args: Arguments) -> None:
     _keep_current(loop, _feed(spark, args, "responses"), args)
 
 
+@_command("stream-refresh-forecasts", *_STREAM, "buckets", "data", "store", "models")
+def _stream_refresh_forecasts(spark: SparkSession, args: Arguments) -> None:
+    """Refresh a series store from a feed of responses, and forecast each refreshed symbol's next week."""
+    catalog, layout = Catalog.read(spark, args.data), Layout(buckets=args.buckets)
+    job = RefreshForecasts(spark, catalog, args.store, args.models, args.output, layout)
+    _keep_current(job, _feed(spark, args, "responses"), args)
+
+
+@_command("stream-trade-forecasts", *_REVISING, "data", "models", "period", "source")
+def _stream_trade_forecasts(spark: SparkSession, args: Arguments) -> None:
+    """Keep weekly rows, next week's forecasts and their errors current from a feed of ticks."""
+    actions, settings = read_table(spark, args.data, "corporate_actions"), Settings(args.period, args.source)
+    job = TradeForecasts(actions, args.models, args.output, _layout(args), settings)
+    _keep_current(job, _feed(spark, args, "ticks"), args)
+
+
 @_command("stream-latest-rows", *_STREAM)
 def _stream_latest_rows(spark: SparkSession, args: Arguments) -> None:
     """Track each symbol's most recent row in a feed of feature rows."""
@@ -229,7 +270,7 @@ def _stream_latest_rows(spark: SparkSession, args: Arguments) -> None:
 @_command("stream-scores", *_STREAM, "grain", "models")
 def _stream_scores(spark: SparkSession, args: Arguments) -> None:
     """Append the three models' predictions for a feed of feature rows."""
-    job = PredictionLog(spark, args.models, args.output, Layout(args.grain or Layout.grain))
+    job = PredictionLog(spark, args.models, args.output, Layout(args.grain))
     _keep_current(job, _feed(spark, args, "feature_rows"), args)
 
 
@@ -262,8 +303,8 @@ def _catalog(spark: SparkSession, args: Arguments) -> Catalog:
     return Catalog.read(spark, args.data).only(args.indicators)
 
 
-def _layout(args: Arguments, usual_grain: str = Layout.grain) -> Layout:
-    return Layout(args.grain or usual_grain, args.buckets)
+def _layout(args: Arguments) -> Layout:
+    return Layout(args.grain, args.buckets)
 
 
 def _database(spark: SparkSession, args: Arguments) -> Database:

@@ -61,9 +61,13 @@ def with_weekly_vwap(weeks: DataFrame, daily: DataFrame) -> DataFrame:
     return asof_join(weeks, known.select(*KEYS, "vwap_ts", "vwap"))
 
 
-def weekly_bars_with_vwap(intraday: DataFrame) -> DataFrame:
-    """Weekly bars with the last VWAP known when each ends. Building both from days reads the trades once."""
+def weekly_bars_with_own_vwap(intraday: DataFrame) -> DataFrame:
+    """Weekly bars with the last VWAP of their week, if any. Building both from days reads the trades once."""
     days = merge_bars(intraday, utc_date("ts"), vwap())
-    weeks = merge_bars(days, F.trunc("ts", "week"), F.expr("max_by(vwap, IF(vwap IS NULL, NULL, ts)) AS vwap"))
+    return merge_bars(days, F.trunc("ts", "week"), F.expr("max_by(vwap, IF(vwap IS NULL, NULL, ts)) AS vwap"))
+
+
+def with_last_known_vwap(weeks: DataFrame) -> DataFrame:
+    """Give a week without a `vwap` that of the latest week before it."""
     so_far = Window.partitionBy("symbol").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
     return weeks.withColumn("vwap", F.last("vwap", ignorenulls=True).over(so_far))

@@ -30,11 +30,12 @@ class Layout:
     """How finely a job's tables are divided: into `buckets` by symbol, and by calendar `grain`.
 
     A batch rewrites the partitions it touches, so finer ones mean less rewriting and more files. Many
-    tasks can read or write one partition, so neither setting limits parallelism.
+    tasks can read or write one partition, so neither setting limits parallelism. Buckets pay only
+    where batches hold few symbols; a batch from the whole market touches all of them.
     """
 
-    grain: str = "month"
-    buckets: int = 16
+    grain: str = "quarter"
+    buckets: int = 1
 
     def __post_init__(self) -> None:
         if self.grain not in GRAINS or self.buckets < 1:
@@ -109,7 +110,7 @@ class PartitionedTable:
                 empty_table(self._spark, self._schema).write.parquet(folder, "overwrite")
 
     def rewrite(self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of `partitions` by `change` of them. The new rows must fall in the same ones."""
+        """Replace the rows of `partitions` by `change` of them. New rows must fall in those, or in new ones."""
         self._staging.recover()
         stored = self._present(partitions)
         if stored:
@@ -136,7 +137,9 @@ class PartitionedTable:
         return "/".join([self._path, *(f"{name}={value}" for name, value in zip(self._levels, partition))])
 
     def _present(self, partitions: Collection[Partition]) -> list[str]:
-        return [folder for folder in map(self._folder, partitions) if files.exists(self._spark, folder)]
+        parents = {tuple(partition[:-1]) for partition in partitions}
+        stored = {partition for parent in parents for partition in self.partitions_below(parent)}
+        return [self._folder(partition) for partition in partitions if tuple(partition) in stored]
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:

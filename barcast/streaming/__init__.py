@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as trades, prices and forecasts arrive.
 
-Where a few values per symbol are all that must be remembered (`intraday`, `indicators`, `latest_rows`),
+Where a few values per symbol are all that must be remembered (`indicators`, `latest_rows`),
 they live in Spark's state store. Where a row may be revised however late its input comes, the job is an
 object with an `update(batch)` method that `runner.run_updates` calls for every batch. Its state is a
 partitioned Parquet table, and applying a batch twice changes nothing, so the batch that Spark repeats

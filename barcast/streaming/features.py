@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from barcast.columns import INDICATORS, KEYS
+from barcast.indicators import Settings
 from barcast.operators.bars import is_usable_bar
 from barcast.operators.features import features_from_bars
 from barcast.operators.versions import latest
@@ -25,9 +26,14 @@ class FeatureTable(RevisedHistory):
     log_schema = SCHEMAS["weekly_bars"]
 
     def __init__(
-        self, ticks: DataFrame, folder: str, layout: Layout = Layout(), indicators: Sequence[str] = INDICATORS
+        self,
+        ticks: DataFrame,
+        folder: str,
+        layout: Layout = Layout(),
+        indicators: Sequence[str] = INDICATORS,
+        settings: Settings = Settings(),
     ):
-        self.schema, self._indicators = wide_schema(indicators), indicators
+        self.schema, self._indicators, self._settings = wide_schema(indicators), indicators, settings
         self._vwap_by_day = checkpointed(vwap_by_day(ticks))
         super().__init__(ticks.sparkSession, folder, layout)
 
@@ -37,6 +43,6 @@ class FeatureTable(RevisedHistory):
     def standing(self, entries: DataFrame) -> DataFrame:
         return latest(entries, KEYS, "bar_id")
 
-    def compute(self, history: DataFrame, is_touched: Column) -> DataFrame:
-        bars = history.where(is_usable_bar())
-        return features_from_bars(bars, self._vwap_by_day.where(is_touched), self._indicators)
+    def compute(self, history: DataFrame, symbols: DataFrame) -> DataFrame:
+        bars, daily = history.where(is_usable_bar()), self._vwap_by_day.join(symbols, "symbol", "left_semi")
+        return features_from_bars(bars, daily, self._indicators, self._settings)

@@ -2,20 +2,20 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.columns import KEYS
 from barcast.functions.sql import lookup
 from barcast.sources.partitioned import Layout, PartitionedTable
+from barcast.sources.scratch import cached
 
 
 class RevisedHistory(ABC):
     """A table in `folder`, derived from a narrow log of everything that has arrived.
 
-    A batch reads the log of the symbol buckets it touches, and rewrites their periods from the earliest
-    change onward: for an ordinary week, just the newest. The table itself is never read, so whatever a
-    stop leaves half written, the repeated batch restores.
+    A batch recomputes only its own symbols, and rewrites the periods from the earliest change onward: for an
+    ordinary week, just the newest.
     """
 
     name: str
@@ -37,8 +37,8 @@ class RevisedHistory(ABC):
         """The log entries that no other supersedes, each once. The rest can be forgotten."""
 
     @abstractmethod
-    def compute(self, history: DataFrame, is_touched: Column) -> DataFrame:
-        """The table's rows from all standing entries of the symbols for which `is_touched` holds."""
+    def compute(self, history: DataFrame, symbols: DataFrame) -> DataFrame:
+        """The table's rows from all standing entries of some `symbols`."""
 
     def changed_weeks(self, batch: DataFrame) -> DataFrame:
         """Symbols and weeks, among which is the earliest of each symbol's rows that a batch can change."""
@@ -55,6 +55,8 @@ class RevisedHistory(ABC):
         stored = (partition for bucket in buckets for partition in self.table.partitions_below(bucket))
         outdated = [(bucket, period) for bucket, period in stored if period >= first_period[bucket]]
         first_day = lookup(self._bucket, first_period, "date")
-        rows = self.compute(self.standing(self._log.read(buckets)), first_day.isNotNull())
-        self.table.overwrite(outdated, rows.where(F.col("ts") >= first_day))
+        with cached(batch.select("symbol").distinct()) as symbols:
+            history = self.standing(self._log.read(buckets).join(symbols, "symbol", "left_semi"))
+            rows = self.compute(history, symbols).where(F.col("ts") >= first_day)
+            self.table.replace(sorted({*outdated, *first_period.items()}), symbols, rows)
         self._log.compact(buckets, self.standing)

@@ -1,62 +1,70 @@
 """Final quarter-hour bars from a trade feed that arrives in order of `received_at`.
 
-A bar accepts ticks until ten minutes after it ends, by the feed's own clock, and is then written once.
-Spark's state holds only the ticks of the bars that are still open.
+A bar accepts ticks until ten minutes after it ends, by the feed's own clock, and is then written once. A watermark
+would drop a tick that comes out of order without saying which, so the job keeps the clock and the ticks of the
+open bars itself. Every valid tick is thus in a bar, waiting for one, or set aside.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import interval_start
-from barcast.operators.bars import INTRADAY_MINUTES, TRADE_COLUMNS, is_valid_tick, roll_up
-from barcast.sources.tables import SCHEMAS, small_table
-from barcast.streaming.runner import start_appending, wait_for
+from barcast.operators.bars import INTRADAY_MINUTES, intraday_bars, is_valid_tick, trades
+from barcast.sources import files
+from barcast.sources.scratch import cached
+from barcast.sources.tables import SCHEMAS, empty_table, small_table, write_table
+from barcast.streaming.runner import start, wait_for
 
 LATENESS_MINUTES = 10
+HEARTBEAT_ID = _BEFORE_ALL_TIME = -(2**63) + 1
 
 _BARS = """
     symbol string, ts timestamp, open double, high double, low double, close double,
     volume bigint, tick_count bigint"""
 
 
-def final_bars(ticks: DataFrame, lateness: int = LATENESS_MINUTES) -> DataFrame:
-    """The stream of finished bars. Every row of the feed, valid or not, advances the clock."""
-    clocked = ticks.withWatermark("received_at", "1 second")
-    # A bar is finished when the arrival clock passes its deadline. Giving the deadline the clock's
-    # watermark says just that, and keeps a trade with a wrong time from closing other symbols' bars.
-    on_time = (
-        clocked.withColumn("deadline", _deadline(lateness))
-        .where("received_at <= deadline")
-        .select(*TRADE_COLUMNS, "deadline")
-        .withMetadata("deadline", clocked.schema["received_at"].metadata)
-    )
-    # Unlike `dropDuplicates` on a stream, grouping reduces a flood of copies before they are shuffled.
-    unique = on_time.groupBy(on_time.columns).count()
-    bars = roll_up(unique, F.col("deadline"))
-    start_time = F.timestamp_seconds(F.unix_seconds("deadline") - _seconds_open(lateness))
-    return bars.select("symbol", start_time.alias("ts"), *bars.drop("symbol", "deadline").columns)
-
-
-def late_ticks(ticks: DataFrame, lateness: int = LATENESS_MINUTES) -> DataFrame:
-    """The valid ticks that arrived after their bar's deadline."""
-    return ticks.where(F.col("received_at") > _deadline(lateness))
-
-
 def run_intraday_bars(
     ticks: DataFrame, folder: str, checkpoint: str, every: str | None = None, lateness: int = LATENESS_MINUTES
 ) -> None:
-    """Append finished bars to `folder`/bars, and late ticks to `folder`/late_ticks."""
-    wait_for(
-        start_appending(final_bars(ticks, lateness), f"{folder}/bars", f"{checkpoint}/bars", every),
-        start_appending(late_ticks(ticks, lateness), f"{folder}/late_ticks", f"{checkpoint}/late_ticks", every),
-    )
+    """Add finished bars to `folder`/bars, and to `folder`/late_ticks the ticks that missed their bar.
+
+    Valid ticks and heartbeats advance the clock. A batch reads the state that the one before it left, and writes to
+    folders of its own, so repeating it after a stop changes nothing.
+    """
+    deadline, received = _deadline(lateness), F.unix_micros("received_at")
+
+    def take_in(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        before, after = (f"{checkpoint}/open_bars/{turn % 2}" for turn in (number - 1, number))
+        old_clock = int(files.read_marker(spark, f"{before}/clock")) if number else _BEFORE_ALL_TIME
+        with cached(batch.where(is_valid_tick() | (F.col("tick_id") == HEARTBEAT_ID))) as arrived:
+            clock = arrived.agg(F.greatest(F.max(received), F.lit(old_clock))).first()[0]
+            is_late = deadline < F.greatest(received, F.lit(old_clock))
+            waiting = _read(spark, f"{before}/ticks", SCHEMAS["ticks"]).unionByName(arrived.where(~is_late))
+            write_table(arrived.where(is_late), f"{folder}/late_ticks/batch={number}")
+            write_table(intraday_bars(trades(waiting.where(deadline < clock))), f"{folder}/bars/batch={number}")
+            write_table(waiting.where(deadline >= clock).distinct(), f"{after}/ticks")
+        files.write_marker(spark, f"{after}/clock", str(clock))
+
+    wait_for(start(ticks.writeStream.foreachBatch(take_in), checkpoint, every))
 
 
 def read_intraday_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The bars that `run_intraday_bars` has committed."""
-    return spark.read.schema(_BARS).parquet(f"{folder}/bars")
+    """The bars that `run_intraday_bars` has written."""
+    return _read(spark, f"{folder}/bars", _BARS)
+
+
+def read_late_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid ticks that were received after their bar's deadline, or read after the clock had passed it."""
+    return _read(spark, f"{folder}/late_ticks", SCHEMAS["ticks"])
+
+
+def closing_time(ticks: DataFrame, lateness: int = LATENESS_MINUTES) -> datetime | None:
+    """The first second at which the bars of all these ticks are finished; none without a valid tick."""
+    last = ticks.agg(F.max(_deadline(lateness))).first()[0]
+    return None if last is None else datetime.fromtimestamp(last // 1_000_000 + 1, UTC)
 
 
 def send_heartbeat(spark: SparkSession, feed: str, clock: datetime) -> None:
@@ -64,14 +72,17 @@ def send_heartbeat(spark: SparkSession, feed: str, clock: datetime) -> None:
 
     Send one when trading closes: otherwise the last bars wait for the next session's first tick.
     """
-    small_table(spark, [(0, None, None, None, None, clock)], SCHEMAS["ticks"]).write.parquet(feed, mode="append")
+    heartbeat = small_table(spark, [(HEARTBEAT_ID, None, None, None, None, clock)], SCHEMAS["ticks"])
+    heartbeat.write.parquet(feed, mode="append")
 
 
-def _seconds_open(lateness: int) -> int:
-    return (INTRADAY_MINUTES + lateness) * 60
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if not files.exists(spark, path):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 def _deadline(lateness: int) -> Column:
-    """The last moment at which a tick's bar accepts it; null for a tick that is not valid."""
-    start_second = F.unix_seconds(interval_start("ts", INTRADAY_MINUTES))
-    return F.when(is_valid_tick(), F.timestamp_seconds(start_second + _seconds_open(lateness)))
+    """The last microsecond at which a tick's bar accepts it; null for a tick that is not valid."""
+    start_time = F.unix_micros(interval_start("ts", INTRADAY_MINUTES))
+    return F.when(is_valid_tick(), start_time + (INTRADAY_MINUTES + lateness) * 60_000_000)

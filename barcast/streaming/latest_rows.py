@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.operators.history import without_nan
-from barcast.sources.tables import SCHEMAS, write_table
+from barcast.operators.history import newest_rows, without_nan
+from barcast.sources.partitioned import Layout, PartitionedTable
+from barcast.sources.tables import SCHEMAS
 from barcast.streaming.runner import run_updates
 
 
@@ -18,10 +19,20 @@ def latest_rows(feature_rows: DataFrame) -> DataFrame:
 
 
 def run_latest_rows(feature_rows: DataFrame, folder: str, checkpoint: str, every: str | None = None) -> None:
-    """Replace the Parquet table `folder` by the `latest_rows` of a stream after every batch."""
-    run_updates(latest_rows(feature_rows), lambda rows: write_table(rows, folder), checkpoint, every, "complete")
+    """Add the rows that each batch changes to the table `folder`. Superseded ones leave it when it is compacted."""
+    table = _table(feature_rows.sparkSession, folder)
+
+    def update(changed: DataFrame) -> None:
+        table.append(changed)
+        table.compact(table.partitions_below(()), newest_rows)
+
+    run_updates(latest_rows(feature_rows), update, checkpoint, every, "update")
 
 
 def read_latest_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The table that `run_latest_rows` keeps."""
-    return spark.read.schema(SCHEMAS["feature_rows"]).parquet(folder)
+    """Each symbol's current row in the table that `run_latest_rows` keeps."""
+    return newest_rows(_table(spark, folder).read())
+
+
+def _table(spark: SparkSession, folder: str) -> PartitionedTable:
+    return PartitionedTable(spark, folder, SCHEMAS["feature_rows"], {"bucket": Layout().bucket})

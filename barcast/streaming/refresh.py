@@ -1,75 +1,89 @@
 """The weekly refresh as a stream: from landed responses to each symbol's newest wide row."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barcast.functions.sql import is_one_of
 from barcast.jobs.refresh import report_failures
-from barcast.operators.refresh import ATTEMPT, held_series, live_responses
-from barcast.operators.responses import verdicts
+from barcast.operators.refresh import held_series, live_responses, winning_responses
+from barcast.operators.responses import requested, unique_bodies, with_verdict
 from barcast.operators.series import Series, combine_by_date, is_prices
 from barcast.sources.catalog import Catalog
-from barcast.sources.partitioned import Layout, PartitionedTable
+from barcast.sources.partitioned import Layout, Partition, PartitionedTable
 from barcast.sources.scratch import cached
 from barcast.sources.tables import wide_schema
 
-_REQUEST = "response_id bigint, symbol string, series string, refresh_week date, attempt int"
+_LOG = """
+    response_id bigint, symbol string, series string, refresh_week date, attempt int,
+    verdict string, reason string, body string"""
+_IS_GOOD = "verdict = 'ok'"
 
 
-class RefreshLoop:
-    """Three tables in `folder`: the judged `requests`, the stored `series` and the `wide` table.
+class ResponseLog:
+    """Every response with its verdict, and the CSV text of the good ones, in a table that batches only add to.
 
-    A series is stored as the CSV text of the response that supplies it, so keeping a copy costs one row.
-    An indicator's response counts only once its attempt has a good price response, which may land before
-    or after it. Until then it waits beside the copy that is `in_use`.
+    An indicator's response counts only once its attempt has a good price response, which may land before or after
+    it. So its text is kept until a newer response counts; compaction then drops it.
     """
 
-    def __init__(self, spark: SparkSession, catalog: Catalog, folder: str, layout: Layout = Layout()):
-        levels = {"bucket": layout.settled(spark, folder).bucket}
+    def __init__(self, spark: SparkSession, catalog: Catalog, path: str, layout: Layout):
+        self._catalog, self._table = catalog, PartitionedTable(spark, path, _LOG, {"bucket": layout.bucket})
+
+    @contextmanager
+    def taking_in(self, responses: DataFrame) -> Iterator[tuple[list[Partition], DataFrame]]:
+        """Log a batch and report its failures. Inside the block: the buckets and symbols that got a good response."""
+        judged = with_verdict(requested(responses, self._catalog), self._catalog)
+        self._table.append(judged.withColumn("body", F.when(F.expr(_IS_GOOD), F.col("body"))))
+        report_failures(judged.where(~F.expr(_IS_GOOD)).select("response_id", "verdict", "reason").distinct())
+        with cached(judged.where(_IS_GOOD).select("symbol").distinct()) as symbols:
+            buckets = self._table.partitions_of(symbols)
+            yield buckets, symbols
+        self._table.compact(buckets, _without_superseded_bodies)
+
+    def winners(self, buckets: list[Partition] | None = None, symbols: DataFrame | None = None) -> DataFrame:
+        """The response that supplies each series of some symbols, or of all."""
+        good = self._table.read(buckets).where(_IS_GOOD)
+        return winning_responses(good if symbols is None else good.join(symbols, "symbol", "left_semi"))
+
+    def series_of(self, winners: DataFrame, buckets: list[Partition] | None = None) -> DataFrame:
+        """The stacked series that some `winners` hold."""
+        bodies = self._table.read(buckets).join(winners, "response_id", "left_semi")
+        return held_series(unique_bodies(bodies), self._catalog)
+
+    def failed_requests(self) -> DataFrame:
+        """Every request that has failed so far, and why."""
+        return self._table.read().where(~F.expr(_IS_GOOD)).drop("body").distinct()
 
-        def table(name: str, schema: str) -> PartitionedTable:
-            return PartitionedTable(spark, f"{folder}/{name}", schema, levels)
 
-        self._catalog = catalog
-        self._requests = table("requests", f"{_REQUEST}, verdict string, reason string")
-        self._copies = table("series", f"{_REQUEST}, in_use boolean, body string")
-        self.wide = table("wide", f"is_latest boolean, {wide_schema(catalog.indicators)}")
+class RefreshLoop:
+    """Two tables in `folder`: the logged `responses`, which hold the series, and the `wide` table."""
+
+    def __init__(self, spark: SparkSession, catalog: Catalog, folder: str, layout: Layout = Layout()):
+        layout, schema = layout.settled(spark, folder), f"is_latest boolean, {wide_schema(catalog.indicators)}"
+        self._catalog, self.log = catalog, ResponseLog(spark, catalog, f"{folder}/responses", layout)
+        self.wide = PartitionedTable(spark, f"{folder}/wide", schema, {"bucket": layout.bucket})
 
     def update(self, responses: DataFrame) -> None:
         """Take in a batch of responses. Only the symbols with a good one are combined anew."""
-        requested = responses.where(is_one_of("series", self._catalog.series))
-        with cached(verdicts(requested, self._catalog)) as judged:
-            self._requests.append(judged.hint("rebalance"))
-            report_failures(judged.where("verdict != 'ok'"))
-            good = judged.where("verdict = 'ok'")
-            buckets, symbols = self._copies.partitions_of(good), good.select("symbol").distinct()
-            priced = self._requests.read(buckets).where("verdict = 'ok'").where(is_prices())
-            self._copies.rewrite(buckets, lambda stored: _still_needed(stored, good, priced, requested))
-            touched = self._copies.read(buckets).join(symbols, "symbol", "left_semi")
-            wide = combine_by_date(self._parsed(touched), self._catalog)
+        with self.log.taking_in(responses) as (buckets, symbols):
+            series = self.log.series_of(self.log.winners(buckets, symbols), buckets)
+            wide = combine_by_date(Series.unstacked(series), self._catalog)
             is_latest = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("ts"))) == 1
             self.wide.replace(buckets, symbols, wide.withColumn("is_latest", is_latest))
-        self._requests.compact(buckets, lambda requests: requests.distinct())
 
     def series(self) -> Series:
         """The stored series as typed rows."""
-        return self._parsed(self._copies.read())
+        return Series.unstacked(self.log.series_of(self.log.winners()))
 
     def latest_rows(self) -> DataFrame:
         """Each symbol's most recent wide row, ready for scoring."""
         return self.wide.read().where("is_latest").drop("is_latest")
 
-    def failed_requests(self) -> DataFrame:
-        """Every request that has failed so far, and why."""
-        return self._requests.read().where("verdict != 'ok'").distinct()
-
-    def _parsed(self, copies: DataFrame) -> Series:
-        return Series.unstacked(held_series(copies.where("in_use").repartition("response_id"), self._catalog))
-
 
-def _still_needed(stored: DataFrame, good: DataFrame, priced: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored and the newly arrived responses that supply a series or yet may. Ids decide, not bodies."""
-    request = ("response_id", "series", *ATTEMPT)
-    live = live_responses(stored.select(*request).union(good.select(*request)), priced)
-    bodies = stored.select("response_id", "body").union(arrived.select("response_id", "body"))
-    return bodies.dropDuplicates(["response_id"]).join(live, "response_id")
+def _without_superseded_bodies(logged: DataFrame) -> DataFrame:
+    good = logged.where(_IS_GOOD)
+    live = live_responses(good, good.where(is_prices())).select("response_id", F.lit(True).alias("is_live"))
+    thinned = logged.join(live, "response_id", "left").withColumn("body", F.when(F.col("is_live"), F.col("body")))
+    return thinned.dropDuplicates(["response_id"])

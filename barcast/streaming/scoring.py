@@ -1,6 +1,6 @@
 """Score arriving feature rows with the saved models, and hold the forecasts against what came next."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.columns import FEATURES, KEYS, TARGET
@@ -57,11 +57,11 @@ class EvaluationLog(RevisedHistory):
     def changed_weeks(self, batch: DataFrame) -> DataFrame:
         """A row is also the `actual` of the row before it, however long ago that was."""
         first = super().changed_weeks(batch).groupBy("symbol").agg(F.min("ts").alias("first_ts"))
-        weeks = self._log.read(self._log.partitions_of(batch)).select(*KEYS).distinct()
+        weeks = self._log.read(self._log.partitions_of(batch)).select(*KEYS)
         week_before = F.expr("coalesce(max(ts) FILTER (WHERE ts < first_ts), min(first_ts)) AS ts")
         return weeks.join(first, "symbol").groupBy("symbol").agg(week_before)
 
-    def compute(self, history: DataFrame, is_touched: Column) -> DataFrame:
+    def compute(self, history: DataFrame, symbols: DataFrame) -> DataFrame:
         rows = add_label(history).withColumnRenamed("label", "actual")
         forecasts = by_model(rows.select(*KEYS, "actual", *MODEL_NAMES), MODEL_NAMES)
         return with_running_error(forecasts.where("prediction IS NOT NULL"))

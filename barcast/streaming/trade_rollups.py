@@ -1,18 +1,20 @@
 """Aggregates of the trade feed that a tick revises however late it comes.
 
 No watermark bounds how late a tick may be resent, so ids cannot be kept in streaming state. The trades
-are logged by symbol bucket and period instead, and a batch rolls up anew the partitions it has added to.
-Its cost therefore depends on the length of a period, not on how long the feed has been running.
+are logged by period instead, and a batch rolls up anew only the rows that it has added to. Its cost is that
+of the ticks of those symbols and weeks or days, however long the feed has been running.
 """
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barcast.functions.dates import utc_date, week_start
 from barcast.operators.bars import intraday_bars, is_valid_tick, trades, weekly_bars
-from barcast.operators.vwap import daily_vwap
+from barcast.operators.vwap import daily_vwap, weekly_bars_with_own_vwap
 from barcast.sources.partitioned import Layout, PartitionedTable
+from barcast.sources.scratch import cached
 
 _TRADES = "tick_id bigint, symbol string, ts timestamp, price double, size bigint, row_date date"
 
@@ -24,7 +26,7 @@ class TradeRollup(ABC):
     schema: str
     date_column: str
 
-    def __init__(self, spark: SparkSession, folder: str, layout: Layout = Layout("week")):
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout = Layout()):
         layout = layout.settled(spark, folder)
         self._log = PartitionedTable(spark, f"{folder}/trades", _TRADES, layout.levels("row_date"))
         self.table = PartitionedTable(spark, f"{folder}/{self.name}", self.schema, layout.levels(self.date_column))
@@ -41,8 +43,13 @@ class TradeRollup(ABC):
         """Take in a batch of ticks."""
         arrived = ticks.where(is_valid_tick()).withColumn("row_date", self.row_date())
         self._log.append(arrived)
-        touched = self._log.partitions_of(arrived)
-        self.table.overwrite(touched, self.roll_up(trades(self._log.read(touched))))
+        with cached(arrived.select("symbol", "row_date").distinct()) as revised:
+            touched = self._log.partitions_of(revised)
+            # As constants, the dates let the scan skip the files and row groups of all others.
+            dates = revised.agg(F.collect_set("row_date")).first()[0]
+            is_revised = f"row_date IN ({', '.join(f"DATE '{day}'" for day in dates) or 'NULL'})"
+            logged = self._log.read(touched).where(is_revised).join(revised, revised.columns, "left_semi")
+            self.table.replace(touched, revised.toDF("symbol", self.date_column), self.roll_up(trades(logged)))
         self._log.compact(touched, lambda logged: logged.distinct())
 
 
@@ -62,6 +69,15 @@ class WeeklyBars(TradeRollup):
         return weekly_bars(unique_trades)
 
 
+class WeeklyBarsWithVwap(WeeklyBars):
+    """Weekly bars with the last volume-weighted price of their own week."""
+
+    schema = "symbol string, ts date, open double, high double, low double, close double, volume bigint, vwap double"
+
+    def roll_up(self, unique_trades: DataFrame) -> DataFrame:
+        return weekly_bars_with_own_vwap(intraday_bars(unique_trades))
+
+
 class DailyVwap(TradeRollup):
     """Each day's volume-weighted average price over its quarter-hour bars so far."""
 

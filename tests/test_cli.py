@@ -3,18 +3,19 @@
 import pytest
 
 from barcast.cli import main
-from barcast.jobs.training import TrainingSettings, train_and_save
+from barcast.jobs.training import train_and_save
 from barcast.jobs.wide_file import read_wide_file
 from barcast.models.boosting import BoostingSettings
 from barcast.models.forest import ForestSettings
 from barcast.models.network_training import NetworkSettings
+from barcast.models.settings import TrainingSettings
 from barcast.plans.bars_sql import WEEKLY_BARS
 from barcast.sources.csv_files import read_header, write_csv
 from barcast.sources.tables import read_table
 from tests.support import PRICE_HEADER, assert_matches_sql, bar, feature_row, table, values, week
 
 QUICK = TrainingSettings(
-    ForestSettings(trees=3, depth=3), BoostingSettings(trees=2, depth=2), NetworkSettings(epochs=4)
+    ForestSettings(trees=3, depth=3), BoostingSettings(trees=2, depth=2), NetworkSettings(epochs=4), scale_forest=True
 )
 
 
@@ -41,6 +42,9 @@ def test_trained_models_forecast_from_a_wide_file_without_row_ids(spark, tmp_pat
     write_csv(table(spark, "feature_rows", [feature_row(n, "A", n, 10.0 + n) for n in range(11)]).drop("row_id"), wide)
     report = values(train_and_save(spark, wide, models, QUICK))
     assert [row[:4] for row in report] == [("boosted", 53, 8, 2), ("forest", 53, 8, 2), ("network", 60, 8, 2)]
+    assert spark.read.parquet(f"{models}/net_losses.parquet").where("test_mse > 0").count() == 4
+    thresholds = values(read_table(spark, models, "tree_nodes").where("model = 'forest' AND NOT is_leaf"), "threshold")
+    assert 10 < thresholds[0][0] and thresholds[-1][0] < 17
     run("forecast", wide_file=wide, models=models, save=tmp_path / "forecasts")
     assert spark.read.parquet(str(tmp_path / "forecasts")).where("prediction BETWEEN 10 AND 30").count() == 3
 
@@ -105,6 +109,8 @@ def test_indicators_follow_the_chosen_period_and_price(spark, tiny_tables, tmp_p
         ("stream-indicators", []),
         ("stream-features", ["data"]),
         ("stream-refresh", ["data"]),
+        ("stream-refresh-forecasts", ["data", "store", "models"]),
+        ("stream-trade-forecasts", ["data", "models"]),
         ("stream-latest-rows", []),
         ("stream-scores", ["models"]),
         ("stream-evaluation", ["models"]),
@@ -116,6 +122,6 @@ def test_indicators_follow_the_chosen_period_and_price(spark, tiny_tables, tmp_p
 def test_a_stream_starts_and_ends_when_nothing_has_landed(spark, tiny_tables, tmp_path, command, more):
     folders = {name: tmp_path / name for name in ("feed", "output", "checkpoint")}
     folders["feed"].mkdir()
-    inputs = {"data": tiny_tables, "models": tiny_tables, "price_feed": folders["feed"]}
+    inputs = {"data": tiny_tables, "models": tiny_tables, "price_feed": folders["feed"], "store": tmp_path / "store"}
     run(command, **folders, **{name: inputs[name] for name in more})
     assert folders["checkpoint"].exists()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barcast.columns import TRENDING_INDICATORS
-from barcast.indicators import add_indicators
+from barcast.indicators import Settings, add_indicators
 from barcast.operators.bars import intraday_bars, trades, weekly_bars
 from barcast.operators.features import features_from_prices
 from barcast.operators.vwap import daily_vwap
@@ -16,7 +16,7 @@ from barcast.sources.tables import stream_table
 from barcast.streaming.error_log import ErrorLog, forecasts_and_prices
 from barcast.streaming.features import FeatureTable
 from barcast.streaming.indicators import read_indicator_log, run_indicator_log
-from barcast.streaming.intraday import read_intraday_bars, run_intraday_bars, send_heartbeat
+from barcast.streaming.intraday import closing_time, read_intraday_bars, read_late_ticks, run_intraday_bars, send_heartbeat
 from barcast.streaming.latest_rows import read_latest_rows, run_latest_rows
 from barcast.streaming.refresh import RefreshLoop
 from barcast.streaming.runner import run_updates
@@ -109,7 +109,19 @@ def test_intraday_bars_are_written_once_when_their_deadline_has_passed(spark, fo
 
     send_heartbeat(spark, feed, at("2024-01-06"))
     assert bars_after_a_run() == [finished, (at("2024-01-02 10:30"), 6, 6, 1), (at("2024-01-05 10:00"), 2, 2, 1)]
-    assert values(spark.read.parquet(f"{output}/late_ticks")) == [just_late]
+    assert values(read_late_ticks(spark, output)) == [just_late]
+
+
+def test_every_valid_tick_is_in_a_bar_or_set_aside_and_a_closed_feed_can_go_on(spark, folders):
+    feed, output, checkpoint = folders
+    first, out_of_order, next_day = tick(2, "02 10:00", 1.0), tick(3, "02 09:00", 2.0), tick(4, "03 10:00", 3.0)
+    land(spark, feed, "ticks", [(1, None, None, None, None, at("2030-01-01"))])
+    for rows in ([first], [out_of_order, next_day]):
+        land(spark, feed, "ticks", rows)
+        send_heartbeat(spark, feed, closing_time(table(spark, "ticks", rows)))
+        run_intraday_bars(stream_table(spark, feed, "ticks", 1), output, checkpoint)
+    assert values(read_intraday_bars(spark, output), "close") == [(1.0,), (3.0,)]
+    assert values(read_late_ticks(spark, output)) == [out_of_order]
 
 
 def test_appended_indicators_resume_from_state_and_ignore_revisions(spark, folders):
@@ -127,23 +139,47 @@ def test_appended_indicators_resume_from_state_and_ignore_revisions(spark, folde
 
 def test_late_weeks_and_corrections_revise_later_features_only(spark, tmp_path):
     ticks, wanted = table(spark, "ticks", [tick(1, "10 10:00", 5.0)]), ["EMA", "VWAP", "OBV"]
+    settings = Settings(period=4, source="close")
     first = [bar(n, "A", n, 10.0 + n % 3) for n in range(14) if n != 7] + [bar(20, "B", 8)]
     second = [bar(21, "A", 7, 30.0), bar(22, "A", 10, 40.0), bar(23, "A", 13, close=None)]
-    job = FeatureTable(ticks, str(tmp_path), indicators=wanted)
+    job = FeatureTable(ticks, str(tmp_path), Layout("month", 16), wanted, settings)
     job.update(table(spark, "weekly_bars", first))
     unaffected = files_of(job.table.read().where("symbol = 'B' OR ts < '2024-02-01'"))
     apply_batches(spark, job, "weekly_bars", [second])
-    assert_same_rows(job.table.read(), features_from_prices(table(spark, "weekly_bars", first + second), ticks, wanted))
+    in_one_go = features_from_prices(table(spark, "weekly_bars", first + second), ticks, wanted, settings)
+    assert_same_rows(job.table.read(), in_one_go)
     assert len(unaffected) == 2 and unaffected < files_of(job.table.read())
 
 
-def test_a_batch_that_is_repeated_restores_the_partitions_its_stop_has_lost(spark, tmp_path):
+def test_a_batch_recomputes_only_its_own_symbols_and_weeks(spark, tmp_path, monkeypatch):
+    def watch(job, method):
+        compute = getattr(job, method)
+        monkeypatch.setattr(job, method, lambda rows, *more: seen.append(values(rows, "symbol")) or compute(rows, *more))
+
+    seen, features = [], FeatureTable(table(spark, "ticks", []), str(tmp_path / "features"), indicators=["OBV"])
+    bars = WeeklyBars(spark, str(tmp_path / "bars"))
+    features.update(table(spark, "weekly_bars", [bar(1, "A", 0), bar(2, "B", 0)]))
+    bars.update(table(spark, "ticks", [tick(1, "02 10:00", 1.0), tick(2, "09 10:00", 1.0, symbol="B")]))
+    watch(features, "compute")
+    watch(bars, "roll_up")
+    features.update(table(spark, "weekly_bars", [bar(3, "A", 1)]))
+    bars.update(table(spark, "ticks", [tick(3, "09 10:00", 1.0)]))
+    assert seen == [[("A",), ("A",)], [("A",)]]
+    assert features.table.read().count() == bars.table.read().count() == 3
+
+
+def test_a_batch_that_is_repeated_restores_the_partitions_its_stop_has_lost(spark, tmp_path, monkeypatch):
+    def stop_half_way(*_, **__):
+        (lost,) = tmp_path.glob("features/bucket=0/period=2024-03-01/*.parquet")
+        lost.unlink()
+        raise InterruptedError
+
     ticks, first, second = table(spark, "ticks", []), [bar(1, "A", 0), bar(2, "B", 9)], [bar(3, "A", 10)]
-    job = FeatureTable(ticks, str(tmp_path), Layout(buckets=1), ["OBV"])
+    job = FeatureTable(ticks, str(tmp_path), Layout("month"), ["OBV"])
     apply_batches(spark, job, "weekly_bars", [first])
-    job.update(table(spark, "weekly_bars", second))
-    (lost,) = tmp_path.glob("features/*/period=2024-03-01/*.parquet")
-    lost.unlink()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(job.table, "overwrite", stop_half_way)
+        job.update(table(spark, "weekly_bars", second))
     job.update(table(spark, "weekly_bars", second))
     assert values(job.table.read(), "symbol", "ts") == [("A", week(0)), ("A", week(10)), ("B", week(9))]
 
@@ -221,7 +257,7 @@ def test_refresh_loop_lets_an_indicator_wait_for_its_prices(spark, catalog, tmp_
     apply_batches(spark, loop, "responses", [first, second])
     assert values(loop.latest_rows(), "symbol", "ts", "open", "sma", "ema") == [("A", week(1), 2.0, 7.0, 5.0)]
     assert values(loop.wide.read(), "symbol", "ts") == [("A", week(0)), ("A", week(1))]
-    assert values(loop.failed_requests(), "response_id", "verdict") == [(6, "skip")]
+    assert values(loop.log.failed_requests(), "response_id", "verdict") == [(6, "skip")]
     assert values(loop.series().points, "series", "value_1") == [("EMA", 5.0), ("SMA", 7.0)]
 
 
