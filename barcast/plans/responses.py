@@ -47,8 +47,8 @@ def refresh_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, data_dir: str, catalog: Catalog, wanted: Column, rejects: str | None) -> Series:
-    """The rows of the wanted good responses, after setting their malformed lines aside."""
+    """The rows of the wanted good responses, after setting their malformed lines aside. Bodies are read once."""
     good = responses.good_responses(read_table(spark, data_dir, "responses").where(wanted), catalog)
-    lines = responses.data_lines(good, catalog)
+    lines = write_table(responses.data_lines(good, catalog), scratch_folder(spark, "lines"))
     write_table(responses.malformed_lines(lines), rejects or scratch_folder(spark, "rejects"))
     return Series.unstacked(responses.typed_rows(lines, catalog))
