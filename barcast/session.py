@@ -30,5 +30,7 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
+        # By default every sort and aggregation of every task would start by clearing a page of tens of megabytes.
+        "spark.buffer.pageSize": "1m",
     }
     return build_session(settings={**local, **(settings or {})})
