@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.llm.tables import stored
+from barcast.llm.tables import look_up, stored
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     while True:
         least = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
-        jumped = links.join(least, "parent", "left").select(
+        jumped = look_up(links, stored(least, "parents"), ["parent"], "node").select(
             "node", F.coalesce("grandparent", "parent").alias("parent"), F.col("grandparent").isNotNull().alias("moved")
         )
         distinct = jumped.groupBy("node", "parent").agg(F.max("moved").alias("moved"))

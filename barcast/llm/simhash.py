@@ -62,18 +62,26 @@ def find_near_copies(
     prints = stored(
         docs.select(id_of(id_column).alias("doc_id"), fingerprint(text, shingle_words).alias("fingerprint")), "prints"
     )
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-prints")
+    equal_prints = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    distinct = stored(equal_prints, "distinct-prints")
     links = (
         _cells(distinct, max_distance, slice_size)
         .repartition("cell")
         .sortWithinPartitions("cell", F.bit_count("fingerprint"))
         .mapInArrow(partial(_link_tiles, radius=max_distance), "node bigint, parent bigint")
     )
-    roots = component_roots(stored(links, "links")).withColumnRenamed("node", "fingerprint")
-    members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    names = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = stored(members.join(names, "root").select("fingerprint", "component_id"), "components")
-    return look_up(prints, components, ["fingerprint"], "doc_id").select("doc_id", "fingerprint", "component_id")
+    roots = component_roots(stored(links, "links"))
+    linked = roots.union(roots.selectExpr("root AS node", "root").distinct()).toDF("fingerprint", "root")
+    names = linked.join(distinct, "fingerprint").groupBy("root").agg(F.min("first_id").alias("first_id"))
+    # Only fingerprints that have company are looked up. Any other document is a component of its own.
+    accompanied = (
+        look_up(linked, stored(names, "component-names"), ["root"], "fingerprint")
+        .unionByName(distinct.where("copies > 1"), allowMissingColumns=True)
+        .groupBy("fingerprint")
+        .agg(F.min("first_id").alias("first_id"))
+    )
+    named = look_up(prints, stored(accompanied, "components"), ["fingerprint"], "doc_id")
+    return named.select("doc_id", "fingerprint", F.coalesce("first_id", "doc_id").alias("component_id"))
 
 
 def drop_near_copies(
