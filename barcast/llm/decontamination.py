@@ -42,13 +42,15 @@ class Settings:
 
     A stretch of a document leaks an item if it holds, in order, `min_overlap` of the item's words, or
     `min_overlap_with_answer` of them and the answer; and in either case `min_shared_words` or the whole item.
-    Items of fewer than `min_item_words` cannot be told from chance and never match. The latent space is fitted on
-    the items and on a passage from each of at most `background_texts` documents; all documents are searched.
+    It also does if it quotes `excerpt_words` of them unbroken. Items of fewer than `min_item_words` cannot be told
+    from chance and never match. The latent space is fitted on the items and on a passage from each of at most
+    `background_texts` documents; all documents are searched.
     """
 
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
     min_shared_words: int = 8
+    excerpt_words: int = 20
     min_item_words: int = 5
     min_cosine: float = 0.4
     rank: int = 128
@@ -116,7 +118,7 @@ class Item:
     """A benchmark item as word hashes, ready for exact checks."""
 
     def __init__(self, words: np.ndarray, answer: np.ndarray):
-        self.length = len(words)
+        self.length, self.packed = len(words), words.tobytes()
         self.answer = (answer if len(answer) else words[-_CLOSING_WORDS:]).tobytes()
         self.reach = self.length + len(answer)
         self.places: dict[int, int] = {}
@@ -130,7 +132,11 @@ class Item:
             return None
         overlap, has_answer = shared / self.length, self.answer in words.tobytes()
         needed = settings.min_overlap_with_answer if has_answer else settings.min_overlap
-        return (overlap, has_answer) if overlap >= needed else None
+        is_excerpt = shared >= settings.excerpt_words and self._is_quoted_in(words, settings.excerpt_words)
+        return (overlap, has_answer) if overlap >= needed or is_excerpt else None
+
+    def _is_quoted_in(self, words: np.ndarray, run: int) -> bool:
+        return any(words[start : start + run].tobytes() in self.packed for start in range(len(words) - run + 1))
 
 
 def _row_key(doc_id: Column, text_hash: Column) -> Column:

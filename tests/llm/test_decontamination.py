@@ -72,10 +72,11 @@ def test_answers_odd_rows_and_a_benchmark_in_blocks(spark):
     question = "Which river runs past the old mill and under seven bridges before it reaches the northern sea?"
     loose = "Which stream runs past the ancient mill and beneath seven arches before it meets a northern ocean?"
     rows = [(1, f"{loose} The Quill."), (2, f"{loose} Unknown."), (3, f"{LONG_TEXT} {question.upper()}")]
-    docs = documents(spark, [*rows, (None, prose(60, 8)), *ODD_ROWS])
+    docs = documents(spark, [*rows, (4, f"only its start: {prose(22, 8)}"), (None, prose(60, 8)), *ODD_ROWS])
     items = [(7, question, "the Quill")] * 2 + [(None, prose(60, 8)), (9, None), (10, ""), (11, "no id")]
     leaks = find_leaks(docs, benchmark(spark, items), Settings(block_bytes=400), answer_column="answer")
-    assert values(leaks, "doc_id", "item_id", "has_answer") == [(1, 7, True), (3, 7, False), (None, None, True)]
+    expected = [(1, 7, True), (3, 7, False), (4, None, False), (None, None, True)]
+    assert values(leaks, "doc_id", "item_id", "has_answer") == expected
     ((start, end),) = values(leaks.where("doc_id = 3"), "start", "end")
     assert question.upper()[:-1] in rows[2][1][start:end] and end - start < 1000
     kept = drop_leaked(docs, leaks)
