@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.llm.tables import column, id_of, look_up, stored
+from barcast.sources.tables import write_table
 
 _LEVELS = 3
 _CHILDREN = "array<array<struct<name: string, weight: double, target: int>>>"
@@ -85,6 +86,12 @@ def assign_shards(docs: DataFrame, tree: Sequence[Group], id_column: str = "doc_
     return numbered.withColumn("slot", F.col("offset") + within - 1).select("row.*", "shard", "slot")
 
 
+def write_shards(docs: DataFrame, tree: Sequence[Group], path: str, id_column: str = "doc_id") -> DataFrame:
+    """Replace the table at `path` by a folder for each shard, whose files are runs of consecutive slots."""
+    placed = assign_shards(docs, tree, id_column).repartitionByRange("shard", "slot")
+    return write_table(placed.sortWithinPartitions("shard", "slot"), path, ["shard"])
+
+
 def _levels(tree: Sequence[Group]) -> list[list[list[dict]]]:
     """Per level and parent, the children that can win. A target is a parent of the next level, or a shard."""
     levels, families = [], [tree]
