@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barcast.llm.tables import id_of, text_of
+from barcast.llm.text import once_per_worker
 from barcast.llm.vocabulary import Tokenizer, Vocabulary
 
 _TOKENS_PER_BATCH = 1 << 19
@@ -112,7 +113,7 @@ def pack_documents(
     shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Vocabulary(**shared.value).load()
+        tokenizer = once_per_worker(shared, lambda **fields: Vocabulary(**fields).load())
         pack_id = TaskContext.get().partitionId() << 32
         for pool in _pools(batches, tokenizer, sequence_length, pool_sequences * sequence_length):
             bins = best_fit_decreasing([len(piece.ids) for piece in pool], sequence_length)

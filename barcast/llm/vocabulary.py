@@ -11,8 +11,9 @@ import numpy as np
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 MAX_FILE_BYTES = 64 << 20
 END_OF_TEXT = "<|endoftext|>"
-# How byte-level vocabularies of about 50,000 ranks cut a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level vocabularies of about 50,000 ranks cut a text before merging. The choices that need no lookahead
+# are grouped, which lets the regex engine try them all in one step.
+SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 
 @dataclass(frozen=True)
