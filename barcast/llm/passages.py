@@ -1,12 +1,11 @@
 """Cut texts into overlapping passages, and weigh their words by TF-IDF."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barcast.llm.text import Words, WordSplitter, slices
 
@@ -17,6 +16,10 @@ PADDING = TERMS
 BLOCK_WORDS = 16
 PASSAGE_WORDS = 2 * BLOCK_WORDS
 
+# Counts are shuffled in packed ranges of terms, which costs far less than a row for each.
+_TERMS_PER_ROW = 256
+_COUNTS = "first_term bigint, counts binary"
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -58,12 +61,13 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
                 np.add.at(counts, terms[_run_starts(terms)], 1)
                 passage_count += len(terms)
         counts[PADDING] = passage_count
-        yield pa.record_batch({"term": np.flatnonzero(counts), "passages": counts[counts > 0]})
+        yield _packed(counts)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _packed(_added(batches))
 
-    totals = texts.select("text").mapInArrow(count, "term bigint, passages bigint")
-    totals = totals.groupBy("term").agg(F.sum("passages").alias("passages")).toArrow()
-    frequencies = np.zeros(TERMS + 1)
-    frequencies[totals["term"].to_numpy()] = totals["passages"].to_numpy()
+    totals = texts.select("text").mapInArrow(count, _COUNTS).repartition("first_term").mapInArrow(add, _COUNTS)
+    frequencies = _added(totals.toArrow().to_batches())
     idf = 1 + np.log((1 + frequencies[PADDING]) / (1 + frequencies))
     idf[PADDING] = 0
     return idf.astype(np.float32)
@@ -76,5 +80,19 @@ def tf_idf_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return np.sqrt(np.bincount(starts // PASSAGE_WORDS, weights * weights, len(terms))).astype(np.float32)
 
 
+def _packed(counts: np.ndarray) -> pa.RecordBatch:
+    firsts = np.unique(np.flatnonzero(counts) // _TERMS_PER_ROW) * _TERMS_PER_ROW
+    ranges = [counts[first : first + _TERMS_PER_ROW].tobytes() for first in firsts]
+    return pa.record_batch({"first_term": firsts, "counts": pa.array(ranges, pa.binary())})
+
+
+def _added(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    counts = np.zeros(TERMS + 1, np.int64)
+    for batch in batches:
+        for first, packed in zip(*batch.to_pydict().values()):
+            counts[first : first + _TERMS_PER_ROW] += np.frombuffer(packed, np.int64)
+    return counts
+
+
 def _run_starts(terms: np.ndarray) -> np.ndarray:
     return np.diff(terms, axis=1, prepend=np.int32(-1)) != 0
