@@ -104,14 +104,14 @@ def _link(rows: DataFrame) -> DataFrame:
         own = rows.where((F.col("role") == role) & F.col("call_id").isNotNull())
         return own.groupBy(identifier("call_id")).agg(F.min(F.struct("place", payload)).alias(name))
 
-    def note(place: str, result: Column, is_moved: bool, satisfied: Column) -> Column:
-        row_key = F.struct("identifier.conv_id", F.col(place).alias("place")).alias("row_key")
-        return F.struct(row_key, result.alias("result"), F.lit(is_moved).alias("is_moved"), satisfied.alias("satisfied"))
+    def note(place: str, result: str = "NULL", is_moved: bool = False, satisfied: str = "NULL") -> Column:
+        row_key = f"struct(identifier.conv_id AS conv_id, {place} AS place) AS row_key"
+        texts = f"string({result}) AS result, string({satisfied}) AS satisfied"
+        return F.expr(f"struct({row_key}, {is_moved} AS is_moved, {texts})")
 
-    nothing = F.lit(None).cast("string")
     calls = firsts(CALL, "record", "call")
     pairs = calls.hint("shuffle_hash").join(firsts(RESULT, "text", "answer"), "identifier")
-    moves = F.array(note("call.place", F.col("answer.text"), False, nothing), note("answer.place", nothing, True, nothing))
+    moves = F.array(note("call.place", result="answer.text"), note("answer.place", is_moved=True))
     needs = rows.where(F.col("role") == CALL).select("record", "place", F.explode("depends_on").alias("needed"))
     met = (
         needs.where("record.part > 0 OR record.overflow > 0")
@@ -121,9 +121,13 @@ def _link(rows: DataFrame) -> DataFrame:
     )
     notes = (
         pairs.select(F.inline(moves))
-        .union(met.select(F.inline(F.array(note("place", nothing, False, F.col("identifier.id"))))))
+        .union(met.select(F.inline(F.array(note("place", satisfied="identifier.id")))))
         .groupBy("row_key")
-        .agg(F.max("result").alias("result"), F.max("is_moved").alias("is_moved"), F.collect_set("satisfied").alias("satisfied"))
+        .agg(
+            F.max("result").alias("result"),
+            F.max("is_moved").alias("is_moved"),
+            F.collect_set("satisfied").alias("satisfied"),
+        )
     )
     is_tool = F.col("call_id").isNotNull()
     keyed = rows.where(is_tool).withColumn("row_key", F.struct("record.conv_id", "place"))
@@ -154,7 +158,7 @@ def _render(turns: list[dict], tools: Mapping[str, Mapping]) -> dict:
         "n_messages": len(messages),
         "n_calls": sum(turn["role"] == CALL for turn in turns),
         "n_linked": sum(turn["result"] is not None for turn in turns),
-        "problems": sorted(problems),
+        "problems": [problem.encode(errors="replace").decode() for problem in sorted(problems)],
     }
 
 

@@ -108,7 +108,8 @@ def build_parser() -> argparse.ArgumentParser:
         for name, parameter in inspect.signature(run).parameters.items():
             if name in _HELP:
                 given = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-                command.add_argument(f"--{name.replace('_', '-')}", type=parameter.annotation, help=_HELP[name], **given)
+                flag = f"--{name.replace('_', '-')}"
+                command.add_argument(flag, type=parameter.annotation, help=_HELP[name], **given)
     return parser
 
 

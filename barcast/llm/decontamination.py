@@ -180,7 +180,7 @@ class _Matcher:
         self._items = [Item(words.hashes_of(number), answers.hashes_of(number)) for number in range(len(table))]
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple]:
-        """The text's number, `item_id`, `overlap`, `has_answer`, `start` and `end` of each text's best leak of an item."""
+        """Each text's best leak of an item: its number, `item_id`, `overlap`, `has_answer`, `start` and `end`."""
         words = self._split(texts)
         passages, queries, alignments = Passages.of(words), self._queries, set()
         for found, query in self._search.candidates(passages, self._settings.min_cosine):

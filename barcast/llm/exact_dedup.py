@@ -8,6 +8,7 @@ Tries run twice. Before the shuffle they leave one delegate per task and text, s
 their text and a huge group never meets in one task. After it they choose the owner among the delegates.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import Literal
@@ -23,6 +24,7 @@ from barcast.llm.tables import id_of, stored, text_of
 _LAST_RANK = (1 << 63) - 1
 _BYTES_PER_ROW = 1000
 _ROWS_AT_ONCE = 256
+_MAX_COPIES_PER_DELEGATE = 100_000
 _OWNERS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -85,7 +87,7 @@ def find_copies(
 
 def _choose_delegates(batches: Iterator[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
     """Give each text's best row the count of all; the others keep only their id and their delegate's rank."""
-    for schema, finished in _finished_subtrees(batches, budget):
+    for schema, finished in _finished_subtrees(batches, budget, _MAX_COPIES_PER_DELEGATE):
         for number, (row, terminal) in enumerate(finished):
             rank, _, owner = terminal.owner
             row |= {"copies": terminal.copies} if owner == number else {"rank": rank, "copies": 0, "content": b""}
@@ -104,9 +106,12 @@ def _choose_owners(batches: Iterator[pa.RecordBatch], budget: int) -> Iterator[p
 
 
 def _finished_subtrees(
-    batches: Iterator[pa.RecordBatch], budget: int
+    batches: Iterator[pa.RecordBatch], budget: int, max_rows: float = math.inf
 ) -> Iterator[tuple[pa.Schema, list[tuple[dict, Node | None]]]]:
-    """Runs of rows with their terminal nodes, none for a row without text. An owner ends in its row's number."""
+    """Runs of rows with their terminal nodes, none for a row without text. An owner ends in its row's number.
+
+    A run ends inside a subtree only after `max_rows`.
+    """
     trie, waiting, open_subtree = RadixTrie(), [], None
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
@@ -116,7 +121,8 @@ def _finished_subtrees(
                     textless.append((row, None))
                     continue
                 subtree = f"{row['length']}:{row['digest']}:".encode()
-                if subtree != open_subtree and waiting and trie.size + len(waiting) * _BYTES_PER_ROW > budget:
+                is_full = trie.size + len(waiting) * _BYTES_PER_ROW > budget
+                if (is_full and subtree != open_subtree) or len(waiting) >= max_rows:
                     yield batch.schema, waiting
                     trie, waiting = RadixTrie(), []
                 open_subtree = subtree

@@ -105,13 +105,15 @@ def style_tree(outlines: DataFrame) -> DataFrame:
         "site-pages",
     )
     pages, uses = F.col("pages"), F.col("uses")
-    totals = [F.sum(F.col(name).cast("long")).alias(name) for name in ("chars", "link_chars", "is_furniture", "in_main")]
+    counted = ("chars", "link_chars", "is_furniture", "in_main")
+    totals = [F.sum(F.col(name).cast("long")).alias(name) for name in counted]
+    alike = F.sum(uses * F.log(uses)).alias("alike")
     presentations = (
         merged.select("host", F.inline("nodes"))
         .groupBy("host", "node", "parent", "label", "style")
         .agg(F.count("*").alias("uses"), *totals)
         .groupBy("host", "node", "parent", "label")
-        .agg(F.sum(uses).alias("pages"), F.count("*").alias("styles"), F.sum(uses * F.log(uses)).alias("alike"), *totals)
+        .agg(F.sum(uses).alias("pages"), F.count("*").alias("styles"), alike, *totals)
     )
     # A block that n pages share equally has the entropy log n.
     contents = (
@@ -132,9 +134,8 @@ def style_tree(outlines: DataFrame) -> DataFrame:
         * (_OUTSIDE_MAIN + (1 - _OUTSIDE_MAIN) * F.col("in_main") / pages)
     )
     importance = F.round(markup * (content_weight * content + (1 - content_weight) * presentation), 9)
-    return presentations.join(contents, "node", "left").select(
-        "host", "node", "parent", "label", "pages", (F.col("chars") / pages).alias("mean_chars"), importance.alias("importance")
-    )
+    rating = [(F.col("chars") / pages).alias("mean_chars"), importance.alias("importance")]
+    return presentations.join(contents, "node", "left").select("host", "node", "parent", "label", "pages", *rating)
 
 
 def _outline_row(html: str, page_id: int | None, url: str | None) -> tuple:

@@ -13,7 +13,7 @@ import numpy as np
 # Digits and signs that are written for letters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 
-_DEAD, _START, _UNKNOWN = 0, 1, -1
+_START, _UNKNOWN = 0, -1
 _MAX_STATES = 100_000
 
 
@@ -62,14 +62,13 @@ class LexiconAutomaton:
         """Of the words `codes[start:end]`, the numbers of those that match, with their terms and edits."""
         if len(self._states) > _MAX_STATES:
             self._forget_states()
-        final = np.full(len(starts), _DEAD)
+        final = np.empty(len(starts), np.int32)
         words, places, states = np.arange(len(starts)), starts, np.full(len(starts), _START)
         while len(words):
             states = self._advance(states * self._width + self._letters.take(codes.take(places)))
             places = places + 1
-            ended = places == ends.take(words)
-            final[words[ended]] = states[ended]
-            going = np.flatnonzero(~ended & (states != _DEAD))
+            final[words] = states
+            going = np.flatnonzero((places < ends.take(words)) & self._can_change.take(states))
             words, places, states = words.take(going), places.take(going), states.take(going)
         matched = np.flatnonzero(self._outcomes[final, 0] != _UNKNOWN)
         return matched, *self._outcomes[final[matched]].T
@@ -89,7 +88,7 @@ class LexiconAutomaton:
         self._numbers: dict[frozenset, int] = {}
         self._table = np.full(self._width, _UNKNOWN, np.int32)
         self._outcomes = np.full((1, 2), _UNKNOWN, np.int32)
-        self._number([])
+        self._can_change = np.zeros(1, bool)
         self._number([(self._root, 0)])
 
     def _advance(self, cells: np.ndarray) -> np.ndarray:
@@ -126,6 +125,8 @@ class LexiconAutomaton:
             if number == len(self._outcomes):
                 self._table = np.concatenate([self._table, np.full_like(self._table, _UNKNOWN)])
                 self._outcomes = np.concatenate([self._outcomes, np.full_like(self._outcomes, _UNKNOWN)])
+                self._can_change = np.tile(self._can_change, 2)
+            self._can_change[number] = any(node is not node.after_stem for node in reached)
             found = [(term, edits) for node, edits in state for term in node.terms]
             if allowed := [(term, edits) for term, edits in found if edits <= self._terms[term].max_edits]:
                 self._outcomes[number] = min(allowed, key=lambda hit: (hit[1], -self._terms[hit[0]].weight, hit[0]))

@@ -40,6 +40,8 @@ _FURNITURE_WORDS = frozenset(
 _STATE_CLASS = re.compile(r"\b(?:has|with|no|is|tag|category)-\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# No character has such a number, and Python refuses to read one of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 # Alike siblings are told apart by position up to this many; later ones are one repeated item.
 _MAX_POSITION = 8
 _MAIN_SHARE = 0.6
@@ -84,7 +86,7 @@ def outline(html: str, site: str) -> Outline:
     # A tag that is cut off by the end of the page is no text.
     last_tag = html.rfind("<")
     is_cut = last_tag > html.rfind(">") and re.match("<[A-Za-z/!]", html[last_tag : last_tag + 2])
-    reader.feed(html[:last_tag] if is_cut else html)
+    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html[:last_tag] if is_cut else html))
     reader.close()
     reader.end_block()
     nodes = list(reader.nodes.values())

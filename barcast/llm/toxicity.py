@@ -21,7 +21,7 @@ from barcast.llm.text import Words, WordSplitter, map_texts, once_per_worker, sl
 THRESHOLD = 0.3
 # Signs that disguise a letter inside a word.
 MASKS = "@$!*"
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS, MAX_TERM_LENGTH = (4, 5, 6, 7), 64
 _GRID, _NEWTON_STEPS, _PRIOR_STRENGTH = 0.05, 40, 0.5
 
 WINDOW_WORDS = 5
@@ -114,7 +114,7 @@ def learn_lexicon(
     toxic, clean = F.col("toxic"), F.col("clean")
     chosen = (
         counts.select("*", F.inline(F.array(_term(F.col("word"), False), *stems)))
-        .where(F.col("text").isNotNull())
+        .where(F.length("text") <= MAX_TERM_LENGTH)
         .groupBy("text", "is_stem")
         .agg(F.sum("toxic").alias("toxic"), F.max("toxic").alias("commonest"), *sums)
         .where(toxic >= max(min_contexts, min_support * known.where("toxic").count()))
@@ -124,7 +124,8 @@ def learn_lexicon(
         .select("text", (toxic / (toxic + 5 * clean + 3 * min_contexts)).alias("weight"), "is_stem")
     )
     terms = tuple(Term(*row) for row in chosen.orderBy(F.desc("weight"), "text", "is_stem").take(max_terms))
-    lookalikes = counts.where(clean > toxic).where(_signals(F.col("word"), Lexicon(terms))["evidence"] > 0)
+    mostly_clean = counts.where((clean > toxic) & (F.length("word") <= MAX_TERM_LENGTH))
+    lookalikes = mostly_clean.where(_signals(F.col("word"), Lexicon(terms))["evidence"] > 0)
     harmless = lookalikes.orderBy(F.desc("clean"), "word").take(max_harmless)
     return _calibrated(Lexicon(terms, frozenset(row.word for row in harmless)), examples)
 

@@ -30,15 +30,30 @@ def result(call_id, content="done"):
 
 
 CONVERSATIONS = {
-    1: [("user", 'Añade "1"'), call("b", "a"), call("a"), result("b", {"z": 1, "y": 2.50}), result("a"), ("assistant", None)],
+    1: [
+        ("user", 'Añade "1"'),
+        call("b", "a"),
+        call("a"),
+        result("b", {"z": 1, "y": 2.50}),
+        result("a"),
+        ("assistant", None),
+    ],
     2: [call("a", "b"), call("b", "a"), result("a"), result("b"), ("user", "after")],
-    3: [call("a", "x", arguments={}), call("b", name="other"), call("b"), result("b"), result("b", "again"), result("c")],
+    3: [
+        call("a", "x", arguments={}),
+        call("b", name="\ud800"),
+        call("b"),
+        result("b"),
+        result("b", "again"),
+        result("c"),
+    ],
     4: [("tool_call", "{cut"), ("tool", None), (None, LONG_TEXT)],
     5: [call("a"), *[("user", "more")] * 8, call("b", "a"), result("b"), result("a")],
     None: [call("a"), result("a")],
 }
 TURNS = [(conv_id, n, *turn) for conv_id, turns in CONVERSATIONS.items() for n, turn in enumerate(turns)]
-TIED = [(6, None, "user", f"unnumbered {n}") for n in range(40)] + [(7, 0, "user", "b"), (7, 0, "user", "a"), (7, None, "user", "0")]
+TIED = [(7, 0, "user", "b"), (7, 0, "user", "a"), (7, None, "user", "0")]
+TIED += [(6, None, "user", f"unnumbered {n}") for n in range(40)]
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +95,7 @@ def test_faults_are_reported_and_nothing_is_dropped(records):
             "no_result:a",
             "no_result:b",
             "repeated_id:b",
-            "unknown_tool:other",
+            "unknown_tool:?",
             "unlinked_result:b",
             "unlinked_result:c",
         ],
@@ -92,7 +107,8 @@ def test_faults_are_reported_and_nothing_is_dropped(records):
 
 
 def test_links_reach_across_the_parts_of_a_long_conversation(records):
-    assert [(part.part, part.n_messages, part.n_linked, part.problems) for part in records[5]] == [(0, 9, 1, []), (1, 3, 1, [])]
+    parts = [(part.part, part.n_messages, part.n_linked, part.problems) for part in records[5]]
+    assert parts == [(0, 9, 1, []), (1, 3, 1, [])]
 
 
 def test_tied_turns_have_a_fixed_order_and_cannot_crowd_one_record(records):
@@ -110,7 +126,8 @@ def test_no_turns_give_no_records(spark):
     [
         ({"terms": [0, 2], "unit": None}, []),
         ({"terms": [], "unit": True}, ["$.terms:minItems", "$.unit:anyOf"]),
-        ({"terms": [True, -1, 0.5], "x": 1}, ["$.terms[0]:type", "$.terms[1]:minimum", "$.terms[2]:type", "$.x:unexpected"]),
+        ({"terms": [True, -1, 0.5]}, ["$.terms[0]:type", "$.terms[1]:minimum", "$.terms[2]:type"]),
+        ({"x": 1}, ["$:required", "$.x:unexpected"]),
         ("text", ["$:type"]),
     ],
 )

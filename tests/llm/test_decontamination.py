@@ -1,6 +1,7 @@
 """Planted leaks of a made-up benchmark, and the parts of the search against exact computations."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -61,8 +62,9 @@ def test_recall_against_checking_every_item_in_every_document(spark):
     texts += [prose(90, 5000 + n) for n in range(200)]
     item_words, words = SPLIT(pa.array(map(" ".join, items))), SPLIT(pa.array(texts))
     checks = [Item(item_words.hashes_of(n), np.array([])) for n in range(len(items))]
-    exact = {(d, n) for d in range(len(texts)) for n, item in enumerate(checks) if item.leak_in(words.hashes_of(d), Settings())}
-    leaks = find_leaks(documents(spark, list(enumerate(texts))), benchmark(spark, list(enumerate(map(" ".join, items)))))
+    every_pair = product(range(len(texts)), range(len(items)))
+    exact = {(text, item) for text, item in every_pair if checks[item].leak_in(words.hashes_of(text), Settings())}
+    leaks = find_leaks(documents(spark, [*enumerate(texts)]), benchmark(spark, [*enumerate(map(" ".join, items))]))
     found = set(values(leaks, "doc_id", "item_id"))
     assert len(exact) > 180 and found <= exact and len(found) >= 0.97 * len(exact)
     assert {(n, n) for n in range(0, 200, 4)} <= found

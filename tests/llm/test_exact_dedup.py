@@ -7,13 +7,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barcast.llm import queries
+from barcast.llm import exact_dedup, queries
 from barcast.llm.exact_dedup import find_copies
 from barcast.llm.queries_sql import COPY_OWNERS
 from barcast.llm.radix_trie import RadixTrie
 from barcast.sources.tables import table_path
-from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, ordered
-from tests.support import assert_same_table, values
+from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, ordered, with_clashing_columns
+from tests.support import assert_same_table, table, values
+from tests.test_lost_tasks import flaky
 
 ROWS = [
     *((number, f"text {number % 7}") for number in range(-20, 40)),
@@ -40,10 +41,11 @@ def test_a_terminal_holds_the_smallest_identifier_and_the_count_of_its_string(ke
 
 @pytest.mark.parametrize(
     ("keep", "choose", "options"),
-    [("smallest", min, {"trie_bytes": 1}), ("largest", max, {"digest": lambda content: F.left(F.hex(content), F.lit(1))})],
+    [("smallest", min, {"trie_bytes": 1}), ("largest", max, {"digest": lambda content: F.hex(content).substr(1, 1)})],
     ids=["released after every subtree", "colliding digests"],
 )
-def test_each_group_has_one_owner(spark, keep, choose, options):
+def test_each_group_has_one_owner_though_tasks_fail(spark, monkeypatch, keep, choose, options):
+    monkeypatch.setattr(exact_dedup, "_MAX_COPIES_PER_DELEGATE", 70)
     groups = {}
     for doc_id, text in ROWS:
         groups.setdefault(text or "", []).append(doc_id)
@@ -51,7 +53,8 @@ def test_each_group_has_one_owner(spark, keep, choose, options):
     for ids in groups.values():
         owner = choose(doc_id for doc_id in ids if doc_id is not None)
         expected += [(doc_id, owner, len(ids), place == ids.index(owner)) for place, doc_id in enumerate(ids)]
-    found = find_copies(documents(spark, ROWS).repartition(4), keep, **options)
+    docs = with_clashing_columns(flaky(table(spark, "doc_id bigint, text string", ROWS).repartition(4)))
+    found = find_copies(docs, keep, **options)
     assert values(found.drop("digest")) == ordered(expected)
 
 

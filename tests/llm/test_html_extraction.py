@@ -23,7 +23,7 @@ LONE_PAGES = {
     f"{'<div>' * 3000}deep": "deep",
     "<![odd]><p>1 < 2 &#x1F600;</b></div></p><a hre": "1 < 2 😀",
     "<nav>Only</nav><footer>furniture</footer>": "",
-    "no markup": "no markup",
+    f"no markup &#{'9' * 5000};": "no markup \N{REPLACEMENT CHARACTER}",
     "": "",
     None: "",
 }

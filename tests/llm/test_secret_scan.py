@@ -18,7 +18,8 @@ TEXTS = [
     f"API_key:'made-up-1' passwd=short AKIA{'X' * 11} {HEX[1:]}",
     "ſecret=made-up-value token=a=token=made-up-value",
     "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----",
-    f"ghp_{'x' * 36} xoxb-{'0' * 12} BEARER {'y' * 24} eyJ{'a' * 9}.eyJ{'b' * 9}.{'c' * 9} ftp://me:made-up@example.org",
+    f"ghp_{'x' * 36} xoxb-{'0' * 12} BEARER {'y' * 24}",
+    f"eyJ{'a' * 9}.eyJ{'b' * 9}.{'c' * 9} ftp://me:made-up@example.org",
     f"{LONG_TEXT} secret: at-the-very-end",
 ]
 PATTERNS = st.recursive(
@@ -52,7 +53,8 @@ def test_only_rules_without_mandatory_trigrams_scan_everything():
 def test_spans_are_those_of_a_full_scan(spark):
     def scanned(text):
         spans = [(rule, *m.span(rule.group)) for rule in RULES for m in re.finditer(rule.pattern, text, re.ASCII)]
-        return sorted(((r.kind, start, end) for r, start, end in spans if end - start >= r.min_length), key=lambda s: s[1])
+        long_enough = [(rule.kind, start, end) for rule, start, end in spans if end - start >= rule.min_length]
+        return sorted(long_enough, key=lambda span: span[1])
 
     rows = [*enumerate(TEXTS), *ODD_ROWS]
     found = find_secrets(documents(spark, rows)).collect()

@@ -18,7 +18,8 @@ WEST = Group("west", [Group("c", [Shard(4), Shard(5)])])
 
 
 def moves(spark, before, after, count=40_000):
-    return Counter(values(spark.range(count).select(shard_of(F.col("id"), before).alias("a"), shard_of(F.col("id"), after).alias("b"))))
+    shards = shard_of(F.col("id"), before).alias("before"), shard_of(F.col("id"), after).alias("after")
+    return Counter(values(spark.range(count).select(*shards)))
 
 
 def test_shares_are_the_products_of_the_weights_on_the_way(spark):

@@ -1,4 +1,4 @@
-"""Fuzzy matching against edit distances, and learning against held-out labels. All insults are made up for the tests."""
+"""Matching against edit distances, and learning against held-out labels. All insults are made up for the tests."""
 
 import pyarrow as pa
 import pytest
@@ -70,9 +70,12 @@ def test_terms_and_stems_are_learned_but_not_the_words_of_copies(spark):
     toxic = [f"{prose(20, n)} glorbix {prose(20, -n)} zark{'aeiouy'[n % 6]}" for n in range(30)]
     toxic += ["glorbix and one bystander"] * 40 + ["glorbix and one bystander too"]
     clean = [f"{prose(60, 100 + n)} glorbis" for n in range(100)]
-    labels = [(n, None, int(n < len(toxic))) for n in range(len(toxic + clean))] + [(0, None, 0), (901, 1, 1), (904,), ()]
-    lexicon = learn_lexicon(documents(spark, [*enumerate(toxic + clean), *ODD_ROWS]), table(spark, SCHEMAS["labels"], labels))
-    assert {(term.text, term.is_stem) for term in lexicon.terms if term.weight > 0.4} == {("glorbix", False), ("zark", True)}
+    labels = [(n, None, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    labels += [(0, None, 0), (901, 1, 1), (904,), ()]
+    docs = documents(spark, [*enumerate(toxic + clean), *ODD_ROWS])
+    lexicon = learn_lexicon(docs, table(spark, SCHEMAS["labels"], labels))
+    weighty = {(term.text, term.is_stem) for term in lexicon.terms if term.weight > 0.4}
+    assert weighty == {("glorbix", False), ("zark", True)}
     assert "bystander" not in {term.text for term in lexicon.terms} and "glorbis" in lexicon.harmless
 
 
@@ -83,7 +86,8 @@ def test_without_examples_nothing_is_toxic(spark):
 
 
 def test_held_out_labels_are_predicted(spark, ordinary_tables):
-    scored = queries.toxicity(spark, ordinary_tables).join(read_table(spark, ordinary_tables, "labels"), "doc_id").toPandas()
+    labels = read_table(spark, ordinary_tables, "labels")
+    scored = queries.toxicity(spark, ordinary_tables).join(labels, "doc_id").toPandas()
     held_out = scored[scored["held_out"]].groupby("toxic")["predicted"].mean()
     assert scored["held_out"].mean() == pytest.approx(0.25, abs=0.05)
     assert held_out[1] >= 0.9 and held_out[0] <= 0.03
