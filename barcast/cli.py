@@ -303,6 +303,10 @@ def _catalog(spark: SparkSession, args: Arguments) -> Catalog:
     return Catalog.read(spark, args.data).only(args.indicators)
 
 
+def _training_settings(args: Arguments) -> TrainingSettings:
+    return TrainingSettings(boosted=BoostingSettings(trees=args.boosted_trees), scale_forest=args.scale_forest)
+
+
 def _layout(args: Arguments) -> Layout:
     return Layout(args.grain, args.buckets)
 

@@ -20,7 +20,8 @@ def walk_forward(feature_rows: DataFrame, folds: int = 4, settings: ForestSettin
     """
     examples = checkpointed(labelled(feature_rows, TREE_FEATURES))
     dates = examples.select("ts").distinct().agg(F.sort_array(F.collect_list("ts")).alias("dates"))
-    cutoffs = dates.selectExpr(*(f"get(dates, int({k + 1} * size(dates) div {folds + 1}))" for k in range(folds))).first()
+    places = (f"int({fold} * size(dates) div {folds + 1})" for fold in range(1, folds + 1))
+    cutoffs = dates.selectExpr(*(f"get(dates, {place})" for place in places)).first()
 
     def replay(number: int) -> DataFrame:
         cutoff = F.lit(cutoffs[number]).cast("date")

@@ -50,7 +50,7 @@ def train_network(
     """
     spread, measured = training.spread((*features, "label")), Scaling.standard(training.rows, (*features, "label"))
     # In single precision, the order in which tasks added their moments no longer shows.
-    scaling = replace(measured, center=_in_single_precision(measured.center), spread=_in_single_precision(measured.spread))
+    scaling = replace(measured, center=_in_float32(measured.center), spread=_in_float32(measured.spread))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,7 +133,7 @@ def backpropagate(layers: Sequence[Layer], inputs: np.ndarray, labels: np.ndarra
             error *= np.where(signal > 0, SELU_SCALE, signal + SELU_SCALE * SELU_ALPHA)
 
 
-def _in_single_precision(numbers: Sequence[float]) -> tuple[float, ...]:
+def _in_float32(numbers: Sequence[float]) -> tuple[float, ...]:
     return tuple(np.float32(numbers).tolist())
 
 

@@ -5,7 +5,7 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.functions.sql import is_one_of, lookup
+from barcast.functions.sql import lookup
 from barcast.operators.refresh import COPY
 from barcast.operators.series import Series
 from barcast.sources.catalog import Catalog, Field
@@ -48,7 +48,7 @@ class SeriesStore:
         if not touched:
             return
         stored = read_series(self._spark, self._folder, self._catalog.only(touched), refreshed="boolean").stacked()
-        is_touched = is_one_of("series", touched) & F.array_contains(lookup("series", touched, "array<long>"), self._shard)
+        is_touched = F.array_contains(lookup("series", touched, "array<long>"), self._shard)
         neighbours = stored.where(is_touched).join(copies.select(*COPY), list(COPY), "left_anti")
         self._write(fresh.withColumn("refreshed", F.lit(True)).unionByName(neighbours), touched)
 

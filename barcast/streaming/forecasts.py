@@ -68,7 +68,8 @@ class TradeForecasts:
         self, actions: DataFrame, models: str, folder: str, layout: Layout = Layout(), settings: Settings = Settings()
     ):
         spark = actions.sparkSession
-        self._models, self._actions, self._settings = for_computed_features(load_models(spark, models)), actions, settings
+        self._models = for_computed_features(load_models(spark, models))
+        self._actions, self._settings = actions, settings
         levels = {"bucket": layout.settled(spark, folder).bucket}
         self._weeks = WeeklyBarsWithVwap(spark, folder, layout)
         self.features = PartitionedTable(spark, f"{folder}/features", wide_schema(), levels)

@@ -49,6 +49,15 @@ def test_trained_models_forecast_from_a_wide_file_without_row_ids(spark, tmp_pat
     assert spark.read.parquet(str(tmp_path / "forecasts")).where("prediction BETWEEN 10 AND 30").count() == 3
 
 
+def test_each_symbols_models_are_trained_and_scored_by_separate_commands(spark, tmp_path):
+    common = {"wide_file": tmp_path / "wide", "models": tmp_path / "models"}
+    write_csv(table(spark, "feature_rows", [feature_row(n, "A", n) for n in range(6)]), str(tmp_path / "wide"))
+    run("train-per-symbol", boosted_trees=2, scale_forest="", **common)
+    run("score-per-symbol", save=tmp_path / "scores", **common)
+    coming = spark.read.parquet(str(tmp_path / "scores")).where("split = 'next'")
+    assert values(coming, "ts", "forest", "boosted", "network") == [(week(5), 10.0, 10.0, 10.0)]
+
+
 def test_downloaded_files_become_the_wide_file(spark, tiny_tables, tmp_path):
     downloads = tmp_path / "archive" / "ABC"
     downloads.mkdir(parents=True)

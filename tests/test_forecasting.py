@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barcast.columns import FEATURES
 from barcast.indicators import Settings
 from barcast.jobs.forecasting import as_issued, replay_forecasts
 from barcast.jobs.refresh import create_store
@@ -79,7 +78,8 @@ def test_forecasts_from_trades_follow_late_ticks_and_the_chosen_period(spark, mo
     for rows in (ticks[:10] + ticks[11:], ticks[9:11]):
         job.update(table(spark, "ticks", rows))
     assert values(job.table.read().where("model = 'network'")) == [("A", "network", week(67), 221.0, 222.0, 4, 2.0)]
-    assert_same_rows(job.features.read(), features_from_trades(table(spark, "ticks", ticks), actions, settings=settings))
+    in_one_go = features_from_trades(table(spark, "ticks", ticks), actions, settings=settings)
+    assert_same_rows(job.features.read(), in_one_go)
 
 
 def test_the_forecasts_of_one_issue_have_different_ids(spark):
@@ -110,7 +110,10 @@ def test_the_moving_average_lags_a_steady_rise(spark, tmp_path):
 
 
 def test_recent_rows_and_gaps_of_a_short_history(spark, tmp_path):
-    rows = [feature_row(1, "A", 0, 5.0, sma=None), feature_row(2, "A", 4, sma=None, ema=math.nan), feature_row(3, "A", 5)]
+    rows = [feature_row(1, "A", 0, 5.0, sma=None), feature_row(2, "A", 4, sma=None, ema=math.nan)]
+    rows.append(feature_row(3, "A", 5))
     folder = data_folder(spark, tmp_path, feature_rows=rows)
-    assert values(dataset.slice_recent_rows(spark, folder)) == [("A", 1, week(4), 10.0, 10.0), ("A", 2, week(0), 5.0, 5.0)]
-    assert values(dataset.feature_completeness(spark, folder).where("missing_rows > 0")) == [("ema", 3, 1, 0), ("sma", 3, 2, 1)]
+    recent = dataset.slice_recent_rows(spark, folder)
+    assert values(recent) == [("A", 1, week(4), 10.0, 10.0), ("A", 2, week(0), 5.0, 5.0)]
+    gaps = dataset.feature_completeness(spark, folder).where("missing_rows > 0")
+    assert values(gaps) == [("ema", 3, 1, 0), ("sma", 3, 2, 1)]

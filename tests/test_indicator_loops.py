@@ -13,7 +13,8 @@ from tests.test_indicators import BARS, LEADING_NULLS, WEEKLY
 COUNT = 220
 _RANDOM = np.random.default_rng(5)
 OPEN = pd.Series(100 + _RANDOM.normal(size=COUNT).cumsum())
-HIGH, LOW, CLOSE = OPEN + _RANDOM.uniform(1, 2, COUNT), OPEN - _RANDOM.uniform(1, 2, COUNT), OPEN + _RANDOM.uniform(-1, 1, COUNT)
+HIGH, LOW = OPEN + _RANDOM.uniform(1, 2, COUNT), OPEN - _RANDOM.uniform(1, 2, COUNT)
+CLOSE = OPEN + _RANDOM.uniform(-1, 1, COUNT)
 VOLUME = pd.Series(_RANDOM.integers(1, 500, COUNT))
 
 
@@ -100,7 +101,8 @@ def cycles():
     rates = np.maximum(0.5 / np.maximum(-np.diff(angle, prepend=0), 1), 0.05)
     mama = moving_towards(OPEN, rates, 0, OPEN[0])
     fama = moving_towards(mama, rates / 2, 0, OPEN[0])
-    return {"mama": mama, "fama": fama, "ht_dcperiod": c, "ht_dcphase": phase, "ht_trendline": trend, "ht_trendmode": mode}
+    cycle = {"ht_dcperiod": c, "ht_dcphase": phase, "ht_trendline": trend, "ht_trendmode": mode}
+    return {"mama": mama, "fama": fama, **cycle}
 
 
 @pytest.fixture(scope="module")
@@ -113,4 +115,5 @@ def computed(spark):
 def test_values_equal_those_of_plain_loops(computed, family):
     warm_up = {name: bars for bars, names in LEADING_NULLS.items() for name in names.split()}
     for name, expected in family().items():
-        np.testing.assert_allclose(computed[name].to_numpy()[warm_up[name] :], expected[warm_up[name] :], atol=1e-6, err_msg=name)
+        settled = slice(warm_up[name], None)
+        np.testing.assert_allclose(computed[name].to_numpy()[settled], expected[settled], atol=1e-6, err_msg=name)

@@ -16,7 +16,13 @@ from barcast.sources.tables import stream_table
 from barcast.streaming.error_log import ErrorLog, forecasts_and_prices
 from barcast.streaming.features import FeatureTable
 from barcast.streaming.indicators import read_indicator_log, run_indicator_log
-from barcast.streaming.intraday import closing_time, read_intraday_bars, read_late_ticks, run_intraday_bars, send_heartbeat
+from barcast.streaming.intraday import (
+    closing_time,
+    read_intraday_bars,
+    read_late_ticks,
+    run_intraday_bars,
+    send_heartbeat,
+)
 from barcast.streaming.latest_rows import read_latest_rows, run_latest_rows
 from barcast.streaming.refresh import RefreshLoop
 from barcast.streaming.runner import run_updates
@@ -154,7 +160,12 @@ def test_late_weeks_and_corrections_revise_later_features_only(spark, tmp_path):
 def test_a_batch_recomputes_only_its_own_symbols_and_weeks(spark, tmp_path, monkeypatch):
     def watch(job, method):
         compute = getattr(job, method)
-        monkeypatch.setattr(job, method, lambda rows, *more: seen.append(values(rows, "symbol")) or compute(rows, *more))
+
+        def watched(rows, *more):
+            seen.append(values(rows, "symbol"))
+            return compute(rows, *more)
+
+        monkeypatch.setattr(job, method, watched)
 
     seen, features = [], FeatureTable(table(spark, "ticks", []), str(tmp_path / "features"), indicators=["OBV"])
     bars = WeeklyBars(spark, str(tmp_path / "bars"))

@@ -39,7 +39,8 @@ def test_saved_models_score_history_and_next_week_from_their_own_training_rows(s
     scored = values(trained(spark, RISING + OTHERS, tmp_path))
     assert [row[2] for row in scored] == ["train"] * 8 + ["test"] * 2 + ["next", "train", "test", "next"]
     assert scored[-2:] == [("B", week(1), "test", *[10.0] * 4), ("B", week(2), "next", *[None] * 4)]
-    assert all(11 <= forest <= 18 and boosted == pytest.approx(min(label or 18, 18), abs=0.01) for *_, label, forest, boosted, _ in scored[:11])
+    for *_, label, forest, boosted, _ in scored[:11]:
+        assert 11 <= forest <= 18 and boosted == pytest.approx(min(label or 18, 18), abs=0.01)
     saved = load_symbol_models(spark, str(tmp_path)).where("symbol = 'A'").first()
     assert tuple(saved.forest_inputs[0]) == ("open", 10.0, 7.0) and saved.net_inputs[0].center == 13.5
     assert [loss.epoch for loss in saved.losses] == [1, 2, 3, 4, 5]
