@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barcast.llm.tables import id_of, text_of
-from barcast.llm.text import once_per_worker
+from barcast.llm.text import once_per_worker, slices
 from barcast.llm.vocabulary import Tokenizer, Vocabulary
 
 _TOKENS_PER_BATCH = 1 << 19
@@ -137,8 +137,8 @@ def _pools(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, length: int,
     """The pieces of all documents, in pools of bounded memory."""
     pool, held = [], 0
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            encoded = tokenizer.encode(text.as_py())
+        encodings = (ids for texts in slices(batch["text"]) for ids in tokenizer.encode(texts))
+        for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encodings):
             ids = np.empty(len(encoded) + 1, tokenizer.id_type)
             ids[:-1], ids[-1] = encoded, tokenizer.end_id
             pool += [Piece(doc_id, offset, ids[offset : offset + length]) for offset in range(0, len(ids), length)]

@@ -4,9 +4,13 @@ import base64
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+
+from barcast.llm.token_cache import SEPARATOR, TokenCache
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 MAX_FILE_BYTES = 64 << 20
@@ -18,9 +22,9 @@ SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """Text to ids and back. The spelling of a special token inside a text is ordinary text."""
+    """Texts to their ids, and one text's ids back. The spelling of a special token inside a text is ordinary text."""
 
-    encode: Callable[[str], Sequence[int]]
+    encode: Callable[[pa.Array], list[Sequence[int]]]
     decode: Callable[[list[int]], str]
     end_id: int
     id_count: int
@@ -59,9 +63,15 @@ class Vocabulary:
 
         lines = (line.split() for line in self.content.splitlines() if line)
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        encoding = tiktoken.Encoding("corpus", pat_str=self.split_pattern, mergeable_ranks=ranks, special_tokens={})
         end_id = max(ranks.values()) + 1
-        return Tokenizer(encoding.encode_to_numpy, encoding.decode, end_id, end_id + 1)
+        encoding = tiktoken.Encoding(
+            "corpus", pat_str=self.split_pattern, mergeable_ranks=ranks, special_tokens={SEPARATOR: end_id}
+        )
+        if self.split_pattern == SPLIT_PATTERN:
+            encode = TokenCache(partial(encoding.encode_to_numpy, allowed_special="all"), end_id)
+        else:
+            encode = _one_by_one(encoding.encode_ordinary)
+        return Tokenizer(encode, encoding.decode, end_id, end_id + 1)
 
     def _from_json(self) -> Tokenizer:
         import tokenizers
@@ -73,12 +83,15 @@ class Vocabulary:
         end_id = model.token_to_id(self.end_token)
         if end_id is None:
             raise ValueError(f"the vocabulary has no token {self.end_token}")
-        return Tokenizer(
-            lambda text: model.encode(text, add_special_tokens=False).ids, model.decode, end_id, model.get_vocab_size()
-        )
+        encode = _one_by_one(lambda text: model.encode(text, add_special_tokens=False).ids)
+        return Tokenizer(encode, model.decode, end_id, model.get_vocab_size())
 
     def _from_pieces(self) -> Tokenizer:
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-        return Tokenizer(model.encode, model.decode, model.eos_id(), model.vocab_size())
+        return Tokenizer(_one_by_one(model.encode), model.decode, model.eos_id(), model.vocab_size())
+
+
+def _one_by_one(encode: Callable[[str], Sequence[int]]) -> Callable[[pa.Array], list[Sequence[int]]]:
+    return lambda texts: list(map(encode, texts.to_pylist()))

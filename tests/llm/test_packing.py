@@ -3,12 +3,15 @@
 import os
 from itertools import pairwise
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barcast.llm.packing import as_matrix, best_fit_decreasing, pack_documents
-from barcast.llm.vocabulary import Vocabulary
+from barcast.llm.vocabulary import SPLIT_PATTERN, Vocabulary
+from barcast.sources.tables import table_path
 from tests.llm.support import ODD_ROWS, documents, prose
 
 
@@ -26,6 +29,26 @@ def test_the_tree_finds_the_bin_that_a_linear_search_does(capacity, sizes):
     assert sorted(item for items in bins for item in items) == list(range(len(sizes)))
 
 
+@pytest.fixture(scope="module")
+def cached_and_plain():
+    """Any other spelling of the split pattern goes without the cache."""
+    return Vocabulary.read().load(), Vocabulary.read(split_pattern=f"(?:{SPLIT_PATTERN})").load()
+
+
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.text(" asl'1<>.é\0\n\xa0\u2003", max_size=20), max_size=4))
+def test_the_cache_changes_no_id_of_odd_texts(cached_and_plain, texts):
+    cached, plain = (tokenizer.encode(pa.array(texts, pa.string())) for tokenizer in cached_and_plain)
+    assert [ids.tolist() for ids in cached] == plain
+
+
+def test_the_cache_changes_no_id_of_a_corpus(cached_and_plain, ordinary_tables):
+    texts = pq.read_table(table_path(ordinary_tables, "documents"))["text"]
+    for half in (texts[::2], texts[1::2]):
+        cached, plain = (tokenizer.encode(half) for tokenizer in cached_and_plain)
+        assert [ids.tolist() for ids in cached] == plain
+
+
 @pytest.mark.parametrize("file", ["byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_every_text_comes_back_from_the_written_packs(spark, tmp_path, file):
     vocabulary = Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], file))
