@@ -95,4 +95,6 @@ def _added(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
 
 
 def _run_starts(terms: np.ndarray) -> np.ndarray:
-    return np.diff(terms, axis=1, prepend=np.int32(-1)) != 0
+    starts = terms != np.roll(terms, 1)
+    starts[:, 0] = True
+    return starts
