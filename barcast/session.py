@@ -28,7 +28,7 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     """A session on this machine alone, sized for tables of a few million rows."""
     local = {
         "spark.master": f"local[{cores}]",
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         # By default every sort and aggregation of every task would start by clearing a page of tens of megabytes.
         "spark.buffer.pageSize": "1m",
