@@ -219,7 +219,8 @@ def _settle_roles(nodes: list[Node]) -> None:
         main = article
     while not main.in_article and (child := max(main.children, key=size, default=None)):
         is_one_section = child.label not in ("div", "td") and sum(o.label == child.label for o in main.children) > 1
-        if size(child) < _MAIN_SHARE * size(main) or main.holds_title > child.holds_title or is_one_section:
+        leads = child.holds_title if main.holds_title else size(child) >= _MAIN_SHARE * size(main)
+        if not leads or is_one_section or size(child) <= main.chars:
             break
         main = child
     for node in nodes:

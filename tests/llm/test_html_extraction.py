@@ -18,6 +18,8 @@ LONE_PAGES = {
         <section id="comments"><article><p>{SECOND * 3}</p></article></section></article></main>
         <aside>More</aside><footer>&copy; Site""": f"A & B\n\nOne bold line too\n\n{FIRST}\n\nx\n\ny z",
     f"<form><div class='menu'>Menu</div><div><h1>Title</h1><p>{FIRST}</div></form>": f"Title\n\n{FIRST}",
+    f"<div><h1>Title</h1><p>{FIRST}</div><div><p>A reader: {prose(30, 3)}</div>": f"Title\n\n{FIRST}",
+    f"<div><div><h1>Title</h1></div><p>{FIRST}</div>": f"Title\n\n{FIRST}",
     f"<table><tr><td><a href=a>Link</a><td><p>{FIRST}<p>{SECOND}<tr><td>Small print</table>": f"{FIRST}\n\n{SECOND}",
     f"<article><table><tr><th>k<td>1</table><p>{LONG_TEXT}</article>": f"k\n\n1\n\n{LONG_TEXT}",
     f"{'<div>' * 3000}deep": "deep",
