@@ -6,7 +6,13 @@ import pytest
 
 from barcast.operators.adjust import with_adjusted_close, with_corporate_actions
 from barcast.operators.bars import current_bars, intraday_bars, trades, weekly_bars
-from barcast.operators.vwap import daily_vwap, running_vwap, weekly_bars_with_vwap, with_weekly_vwap
+from barcast.operators.vwap import (
+    daily_vwap,
+    running_vwap,
+    weekly_bars_with_own_vwap,
+    with_last_known_vwap,
+    with_weekly_vwap,
+)
 from tests.support import at, bar, table, values, week
 
 
@@ -87,7 +93,7 @@ def test_week_takes_the_last_vwap_before_its_end_however_old(spark, quarter_hour
 
 
 def test_weekly_bars_merged_from_quarter_hours_skip_days_without_volume(quarter_hours):
-    assert values(weekly_bars_with_vwap(quarter_hours)) == [
+    assert values(with_last_known_vwap(weekly_bars_with_own_vwap(quarter_hours))) == [
         ("A", week(0), 5.0, 20.0, 5.0, 20.0, 4, 17.5),
         ("A", week(1), 30.0, 40.0, 30.0, 40.0, 1, 30.0),
     ]
