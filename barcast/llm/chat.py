@@ -52,9 +52,11 @@ def format_conversations(turns: DataFrame, tools: Mapping[str, Mapping], part_tu
     """
     for schema in tools.values():
         check_schema(schema)
-    linked = _link(_in_records(turns, part_turns))
+    rows, is_tool = _in_records(turns, part_turns), F.col("role").isin(CALL, RESULT)
+    # Only tool turns are stored and joined. What people and the assistant say is shuffled once.
+    linked = _link(rows.where(is_tool)).unionByName(rows.where(~is_tool), allowMissingColumns=True)
     turn = F.struct("place", "role", "text", "call_id", "result", "satisfied")
-    records = linked.groupBy("record").agg(F.collect_list(turn).alias("turns")).select("record.*", "turns")
+    records = linked.groupBy("record").agg(F.collect_set(turn).alias("turns")).select("record.*", "turns")
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,36 +68,23 @@ def format_conversations(turns: DataFrame, tools: Mapping[str, Mapping], part_tu
 
 
 def _in_records(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Distinct turns with their `record`, and a `place` that is unique within the conversation."""
+    """Turns with their `record`, and a `place` in the conversation that only their copies share."""
     role = F.coalesce(column("role").cast("string"), F.lit("unknown"))
     rows = turns.select(id_of("conv_id"), id_of("turn"), role, text_of("text")).toDF("conv_id", "turn", "role", "text")
     part = F.coalesce(F.expr(f"greatest(turn, 0) div {int(part_turns)}"), F.lit(0))
     place = F.struct(F.isnull("turn").alias("last"), "turn", F.xxhash64("role", "text").alias("tiebreak"))
-    header = F.when(F.col("role").isin(CALL, RESULT), F.from_json("text", "id string, depends_on array<string>"))
-    rows = stored(
-        rows.distinct().select(
-            F.struct("conv_id", part.alias("part")).alias("stretch"),
-            place.alias("place"),
-            "role",
-            "text",
-            header.alias("header"),
-        ),
-        "turns",
-    )
-    crowded = rows.groupBy("stretch").agg(F.ceil(F.count("*") / part_turns).alias("records")).where("records > 1")
+    rows = rows.select(F.struct("conv_id", part.alias("part")).alias("stretch"), place.alias("place"), "role", "text")
+    needed = rows.groupBy("stretch").agg(F.ceil(F.count_distinct(F.xxhash64("place")) / part_turns).alias("records"))
     overflow = F.pmod(F.xxhash64("place"), F.coalesce("records", F.lit(1)))
-    return look_up(rows, stored(crowded, "crowded-parts"), ["stretch"], "place", F.lit(3)).select(
-        F.struct("stretch.conv_id", "stretch.part", overflow.alias("overflow")).alias("record"),
-        "place",
-        "role",
-        "text",
-        F.col("header.id").alias("call_id"),
-        "header.depends_on",
-    )
+    record = F.struct("stretch.conv_id", "stretch.part", overflow.alias("overflow")).alias("record")
+    sized = look_up(rows, stored(needed.where("records > 1"), "crowded-parts"), ["stretch"], "place", F.lit(3))
+    return sized.select(record, "place", "role", "text")
 
 
-def _link(rows: DataFrame) -> DataFrame:
+def _link(tool_turns: DataFrame) -> DataFrame:
     """Move the first result for each id onto the first call with it, and note dependencies met in earlier records."""
+    parsed = tool_turns.withColumn("header", F.from_json("text", "id string, depends_on array<string>"))
+    rows = stored(parsed.selectExpr(*tool_turns.columns, "header.id AS call_id", "header.depends_on"), "tool-turns")
 
     def identifier(call_id: str) -> Column:
         return F.struct("record.conv_id", F.col(call_id).alias("id")).alias("identifier")
@@ -129,10 +118,8 @@ def _link(rows: DataFrame) -> DataFrame:
             F.collect_set("satisfied").alias("satisfied"),
         )
     )
-    is_tool = F.col("call_id").isNotNull()
-    keyed = rows.where(is_tool).withColumn("row_key", F.struct("record.conv_id", "place"))
-    linked = keyed.join(notes, "row_key", "left").where(~F.col("is_moved").eqNullSafe(True))
-    return linked.unionByName(rows.where(~is_tool), allowMissingColumns=True)
+    keyed = rows.withColumn("row_key", F.struct("record.conv_id", "place"))
+    return keyed.join(notes, "row_key", "left").where(~F.col("is_moved").eqNullSafe(True))
 
 
 @dataclass
