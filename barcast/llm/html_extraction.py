@@ -79,7 +79,7 @@ def read_outlines(
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     rows = pages.select(id_of(id_column), column(url_column).cast("string"), text_of(html_column))
-    return stored(rows.toDF("page_id", "url", "html").mapInArrow(parse, schema), "outlines")
+    return stored(rows.toDF("page_id", "url", "html").mapInArrow(parse, schema), "outlines", "zstd")
 
 
 def style_tree(outlines: DataFrame) -> DataFrame:

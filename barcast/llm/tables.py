@@ -43,13 +43,13 @@ def id_of(name: str) -> Column:
     return column(name).cast("long")
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute rows once into a Parquet table under `spark.checkpoint.dir`, where they outlive any executor.
 
     Unlike a checkpoint, the table is compressed and its readers skip the columns they do not need.
     """
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
