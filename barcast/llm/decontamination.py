@@ -2,12 +2,14 @@
 
 Every passage of the corpus is compared with the benchmark's passages in a latent semantic space. Each candidate
 is then checked exactly: by the longest common subsequence of words with the item, and by the item's answer. The
-benchmark is searched in blocks of bounded size, which travel to the corpus; the corpus is never shuffled.
+benchmark is indexed in blocks of bounded size, which travel to the corpus several at a time; the corpus is never
+shuffled.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from barcast.llm.latent_search import LatentSearch
 from barcast.llm.passages import PASSAGE_WORDS, Passages, inverse_frequencies
 from barcast.llm.tables import fits_broadcast, id_of, stored, text_of
-from barcast.llm.text import WordSplitter, slices
+from barcast.llm.text import Words, WordSplitter, slices
 from barcast.sources.tables import empty_table, union_all
 
 _LEAKS = pa.schema(
@@ -35,6 +37,9 @@ _LEAKS = pa.schema(
 _MAX_BLOCK_BYTES = 64 << 20
 _CLOSING_WORDS = 4
 
+# Some items of the benchmark, and their index.
+_Block = tuple[pa.Table, LatentSearch]
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -44,7 +49,8 @@ class Settings:
     `min_overlap_with_answer` of them and the answer; and in either case `min_shared_words` or the whole item.
     It also does if it quotes `excerpt_words` of them unbroken. Items of fewer than `min_item_words` cannot be told
     from chance and never match. The latent space is fitted on the items and on a passage from each of at most
-    `background_texts` documents; all documents are searched.
+    `background_texts` documents; all documents are searched. Items are indexed in blocks of about `block_bytes`
+    of text, and one pass over the documents serves as many blocks as fit into `pass_bytes` of a task's memory.
     """
 
     min_overlap: float = 0.7
@@ -56,6 +62,7 @@ class Settings:
     rank: int = 128
     background_texts: int = 4096
     block_bytes: int = 256 << 10
+    pass_bytes: int = 128 << 20
 
 
 def find_leaks(
@@ -79,21 +86,12 @@ def find_leaks(
     corpus = docs.select(id_of(id_column).alias("doc_id"), text_of(text_column).alias("text"))
     answer = text_of(answer_column) if answer_column else F.lit("")
     items = benchmark.select(id_of("item_id").alias("item_id"), text_of("text").alias("text"), answer.alias("answer"))
-    size = F.sum(F.octet_length("text") + F.octet_length("answer") + 8)
-    block_count = math.ceil((items.agg(size).first()[0] or 0) / settings.block_bytes)
+    block_count = math.ceil(_size(items) / settings.block_bytes)
     found = [empty_table(docs.sparkSession, from_arrow_schema(_LEAKS))]
     if not block_count:
         return found[0]
-    idf, background = inverse_frequencies(corpus), _background(corpus, settings.background_texts)
-    for number in range(block_count):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(block_count)) == number)
-        if (block.agg(size).first()[0] or 0) > _MAX_BLOCK_BYTES:
-            raise ValueError(f"a block of benchmark items exceeds {_MAX_BLOCK_BYTES} bytes; split the longest items")
-        table = block.toArrow().group_by(block.columns).aggregate([]).combine_chunks()
-        queries = Passages.of(WordSplitter()(table["text"]))
-        if len(queries.leads):
-            search = LatentSearch.fit(queries, block, background, idf, settings.rank)
-            found.append(_search_corpus(corpus, table, search, settings))
+    passes = _in_passes(_indexed_blocks(items, block_count, corpus, settings), settings.pass_bytes)
+    found += [_search_corpus(corpus, blocks, settings) for blocks in passes]
     return union_all(found)
 
 
@@ -149,15 +147,49 @@ def _background(corpus: DataFrame, most: int) -> DataFrame:
     return stored(corpus.where(draw < most).orderBy(draw, "doc_id").limit(most).select("text"), "background")
 
 
-def _search_corpus(corpus: DataFrame, table: pa.Table, search: LatentSearch, settings: Settings) -> DataFrame:
-    shared = corpus.sparkSession.sparkContext.broadcast((table, vars(search)))
+def _size(items: DataFrame) -> int:
+    return items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + 8)).first()[0] or 0
+
+
+def _indexed_blocks(items: DataFrame, block_count: int, corpus: DataFrame, settings: Settings) -> Iterator[_Block]:
+    idf, background = inverse_frequencies(corpus), _background(corpus, settings.background_texts)
+    for number in range(block_count):
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(block_count)) == number)
+        if _size(block) > _MAX_BLOCK_BYTES:
+            raise ValueError(f"a block of benchmark items exceeds {_MAX_BLOCK_BYTES} bytes; split the longest items")
+        table = block.toArrow().group_by(block.columns).aggregate([]).combine_chunks()
+        queries = Passages.of(WordSplitter()(table["text"]))
+        if len(queries.leads):
+            yield table, LatentSearch.fit(queries, block, background, idf, settings.rank)
+
+
+def _in_passes(blocks: Iterable[_Block], max_bytes: int) -> Iterator[list[_Block]]:
+    """Consecutive runs of blocks, each of at most `max_bytes` or else one block."""
+    waiting, held = [], 0
+    for table, search in blocks:
+        size = table.nbytes + sum(array.nbytes for array in vars(search).values())
+        if waiting and held + size > max_bytes:
+            yield waiting
+            waiting, held = [], 0
+        waiting.append((table, search))
+        held += size
+    if waiting:
+        yield waiting
+
+
+def _search_corpus(corpus: DataFrame, blocks: Sequence[_Block], settings: Settings) -> DataFrame:
+    """One pass, in which each text is read and cut into passages once for all blocks."""
+    shared = corpus.sparkSession.sparkContext.broadcast([(table, vars(search)) for table, search in blocks])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = _Matcher(shared.value[0], LatentSearch(**shared.value[1]), settings)
+        split = WordSplitter()
+        matchers = [_Matcher(table, LatentSearch(**fields), settings, split) for table, fields in shared.value]
         for batch in batches:
             done, leaks = 0, []
             for texts in slices(batch["text"]):
-                for number, *leak in matcher.leaks(texts):
+                words = split(texts)
+                passages = Passages.of(words)
+                for number, *leak in chain.from_iterable(matcher.leaks(words, passages) for matcher in matchers):
                     keys = [batch[name][done + number].as_py() for name in ("doc_id", "text_hash")]
                     leaks.append(dict(zip(_LEAKS.names, [*keys, *leak])))
                 done += len(texts)
@@ -173,16 +205,15 @@ def _search_corpus(corpus: DataFrame, table: pa.Table, search: LatentSearch, set
 class _Matcher:
     """One block of the benchmark inside a task."""
 
-    def __init__(self, table: pa.Table, search: LatentSearch, settings: Settings):
-        self._search, self._settings, self._split = search, settings, WordSplitter()
-        words, answers = self._split(table["text"]), self._split(table["answer"])
+    def __init__(self, table: pa.Table, search: LatentSearch, settings: Settings, split: WordSplitter):
+        self._search, self._settings = search, settings
+        words, answers = split(table["text"]), split(table["answer"])
         self._item_ids, self._queries = table["item_id"].to_pylist(), Passages.of(words)
         self._items = [Item(words.hashes_of(number), answers.hashes_of(number)) for number in range(len(table))]
 
-    def leaks(self, texts: pa.Array) -> Iterator[tuple]:
+    def leaks(self, words: Words, passages: Passages) -> Iterator[tuple]:
         """Each text's best leak of an item: its number, `item_id`, `overlap`, `has_answer`, `start` and `end`."""
-        words = self._split(texts)
-        passages, queries, alignments = Passages.of(words), self._queries, set()
+        queries, alignments = self._queries, set()
         for found, query in self._search.candidates(passages, self._settings.min_cosine):
             origins = passages.offsets[found] - queries.offsets[query]
             alignments.update(zip(passages.texts[found].tolist(), queries.texts[query].tolist(), origins.tolist()))

@@ -86,6 +86,16 @@ def test_answers_odd_rows_and_a_benchmark_in_blocks(spark):
     assert values(kept, "doc_id", "text") == [rows[1], *ODD_ROWS]
 
 
+@pytest.mark.parametrize(("pass_bytes", "passes"), [(Settings.pass_bytes, 1), (1, 2)])
+def test_blocks_share_a_pass_over_the_corpus_while_they_fit(spark, pass_bytes, passes):
+    items = [(n, prose(30, n)) for n in range(12)]
+    docs = documents(spark, [(n, f"{prose(25, 100 + n)} {text}") for n, text in items] + [(50, prose(80, 50))])
+    two_blocks = Settings(block_bytes=sum(len(text) for _, text in items), pass_bytes=pass_bytes)
+    leaks = find_leaks(docs, benchmark(spark, items), two_blocks)
+    assert values(leaks, "doc_id", "item_id") == [(n, n) for n, _ in items]
+    assert len({path.rpartition("/")[0] for path in leaks.inputFiles()}) == passes
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, prose(20, 1))]), ([(1, prose(20, 1))], [])])
 def test_an_empty_table_has_no_leaks(spark, rows, items):
     assert find_leaks(documents(spark, rows), benchmark(spark, items)).collect() == []
