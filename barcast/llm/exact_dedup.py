@@ -14,12 +14,12 @@ from functools import partial
 from typing import Literal
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barcast.llm.radix_trie import Node, RadixTrie
-from barcast.llm.tables import id_of, stored, text_of
+from barcast.llm.tables import column, id_of, stored, text_of
 
 _LAST_RANK = (1 << 63) - 1
 _BYTES_PER_ROW = 1000
@@ -85,6 +85,27 @@ def find_copies(
     return judged.where(is_delegate).select(result).union(followers.select(result))
 
 
+def drop_copies(
+    docs: DataFrame,
+    keep: Literal["smallest", "largest"] = "smallest",
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The rows, with all their columns, that `find_copies` keeps: exactly one for each distinct text.
+
+    Rows that share an id, or have none, all stay if their texts differ.
+    """
+    owners = find_copies(docs, keep, id_column, text_column).where("kept")
+    digest = sha256(text_of(text_column).cast("binary"))
+    rows = docs.select(
+        F.struct(id_of(id_column).alias("doc_id"), digest.alias("digest")).alias("key"),
+        F.struct(*map(column, docs.columns)).alias("row"),
+    )
+    # Spark applies a limit on row numbers before the shuffle too, so a row repeated at will makes no hot key.
+    single = rows.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("place = 1")
+    return single.join(owners.select(F.struct("doc_id", "digest").alias("key")), "key", "left_semi").select("row.*")
+
+
 def _choose_delegates(batches: Iterator[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
     """Give each text's best row the count of all; the others keep only their id and their delegate's rank."""
     for schema, finished in _finished_subtrees(batches, budget, _MAX_COPIES_PER_DELEGATE):

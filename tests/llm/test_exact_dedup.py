@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barcast.llm import exact_dedup, queries
-from barcast.llm.exact_dedup import find_copies
+from barcast.llm.exact_dedup import drop_copies, find_copies
 from barcast.llm.queries_sql import COPY_OWNERS
 from barcast.llm.radix_trie import RadixTrie
 from barcast.sources.tables import table_path
@@ -58,8 +58,16 @@ def test_each_group_has_one_owner_though_tasks_fail(spark, monkeypatch, keep, ch
     assert values(found.drop("digest")) == ordered(expected)
 
 
+def test_one_whole_row_of_each_text_stays(spark):
+    docs = documents(spark, [(1, "copied", "a"), (2, "copied", "b"), (2, "other", "c"), (None, "other"), *ODD_ROWS])
+    kept = drop_copies(docs, "largest")
+    assert kept.columns == docs.columns
+    odd = [(*row, None) for row in dict.fromkeys(ODD_ROWS[1:])]
+    assert values(kept, "doc_id", "text", "source") == [(2, "copied", "b"), (2, "other", "c"), *odd]
+
+
 def test_no_documents_have_no_copies(spark):
-    assert find_copies(documents(spark, [])).collect() == []
+    assert find_copies(documents(spark, [])).collect() == drop_copies(documents(spark, [])).collect() == []
 
 
 def test_the_query_matches_its_sql(spark, ordinary_tables):
