@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcast.llm.chat import format_conversations
 from barcast.llm.decontamination import drop_leaked, find_leaks
-from barcast.llm.exact_dedup import find_copies
+from barcast.llm.exact_dedup import drop_copies, find_copies
 from barcast.llm.html_extraction import extract_articles
 from barcast.llm.mixing import Mix, apply_mix
 from barcast.llm.packing import pack_documents
@@ -22,7 +22,6 @@ from barcast.llm.toxicity import THRESHOLD, drop_toxic, learn_lexicon
 from barcast.llm.vocabulary import Vocabulary
 from barcast.session import build_session
 from barcast.sources import files
-from barcast.sources.tables import write_table
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -35,6 +34,11 @@ def list_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     return find_copies(docs, keep)
 
 
+def remove_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
+    """Keep one document of each group with the same text."""
+    return drop_copies(docs, keep)
+
+
 def deduplicate(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep one document of each group of exact and near copies."""
     return drop_near_copies(docs, shingle_words, max_distance)
@@ -75,7 +79,19 @@ def pack(docs: DataFrame, vocabulary: str = "", sequence_length: int = 2048) ->
     return pack_documents(docs, Vocabulary.read(vocabulary or None), sequence_length)
 
 
-_COMMANDS = (extract, list_copies, deduplicate, redact_secrets, detoxify, decontaminate, format_chats, mix, shard, pack)
+_COMMANDS = (
+    extract,
+    list_copies,
+    remove_copies,
+    deduplicate,
+    redact_secrets,
+    detoxify,
+    decontaminate,
+    format_chats,
+    mix,
+    shard,
+    pack,
+)
 _HELP = {
     "keep": "which id of a group stays: smallest or largest",
     "shingle_words": "words in a shingle",
@@ -104,7 +120,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         command.add_argument("--input", required=True, help="Parquet table to read")
-        command.add_argument("--output", required=True, help="folder to write to")
+        command.add_argument("--output", required=True, help="new folder to write to")
         for name, parameter in inspect.signature(run).parameters.items():
             if name in _HELP:
                 given = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
@@ -121,8 +137,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         if files.qualified(spark, args.input) == files.qualified(spark, args.output):
             raise ValueError("the output would replace the input")
+        if files.exists(spark, args.output):
+            raise FileExistsError(f"{args.output} exists already")
         result = args.run(spark.read.parquet(args.input), **{name: getattr(args, name) for name in options})
         if result is not None:
-            write_table(result, args.output)
+            result.write.parquet(args.output, "errorifexists")
     except (FileExistsError, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"{args.run.__name__}: {error}") from error

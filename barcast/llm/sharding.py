@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.llm.tables import column, id_of, look_up, stored
-from barcast.sources.tables import write_table
 
 _LEVELS = 3
 _CHILDREN = "array<array<struct<name: string, weight: double, target: int>>>"
@@ -64,32 +63,42 @@ def shard_of(key: Column, tree: Sequence[Group]) -> Column:
     return chosen
 
 
-def assign_shards(docs: DataFrame, tree: Sequence[Group], id_column: str = "doc_id", stripes: int = 1024) -> DataFrame:
+def assign_shards(
+    docs: DataFrame,
+    tree: Sequence[Group],
+    id_column: str = "doc_id",
+    stripes: int = 1024,
+    tie_columns: Sequence[str] = (),
+) -> DataFrame:
     """All rows and columns, with `shard` and `slot`, a gapless position from 0 in the shard's hash order.
 
-    Each shard is numbered in `stripes` independent pieces, so no task sees a whole shard. Only the id decides:
-    texts, null or of any length, play no part. Rows that share an id, or have none, share a shard and take
-    consecutive slots. Columns already named `shard` or `slot` are replaced, and no rows give no rows.
+    Each shard is numbered in `stripes` independent pieces, so no task sees a whole shard. Only the id decides the
+    shard: texts, null or of any length, play no part. Rows that share an id, or have none, share a shard and take
+    consecutive slots, unless `tie_columns` tell them apart. Name those where one id can hold many rows, as that of a
+    host does: they spread its rows over all stripes, in a repeatable order. Columns already named `shard` or `slot`
+    are replaced, and no rows give no rows.
     """
     others = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
-    key = id_of(id_column)
+    key, ties = id_of(id_column), [column(name) for name in tie_columns]
     placed = docs.select(
         F.struct(*map(column, others)).alias("row"),
-        key.alias("key"),
+        F.xxhash64(key, *ties).alias("draw"),
         shard_of(key, tree).alias("shard"),
-        F.pmod(F.xxhash64(key, F.lit("stripe")), F.lit(stripes)).alias("stripe"),
+        F.pmod(F.xxhash64(key, *ties, F.lit("stripe")), F.lit(stripes)).alias("stripe"),
     )
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("stripe")) - F.col("count")
     offsets = placed.groupBy("shard", "stripe").count().select("shard", "stripe", before.alias("offset"))
-    within = F.row_number().over(Window.partitionBy("shard", "stripe").orderBy(F.xxhash64("key"), "key"))
-    numbered = look_up(placed, stored(offsets, "stripe-offsets"), ["shard", "stripe"], "key")
+    within = F.row_number().over(Window.partitionBy("shard", "stripe").orderBy("draw"))
+    numbered = look_up(placed, stored(offsets, "stripe-offsets"), ["shard", "stripe"], "draw")
     return numbered.withColumn("slot", F.col("offset") + within - 1).select("row.*", "shard", "slot")
 
 
-def write_shards(docs: DataFrame, tree: Sequence[Group], path: str, id_column: str = "doc_id") -> DataFrame:
-    """Replace the table at `path` by a folder for each shard, whose files are runs of consecutive slots."""
-    placed = assign_shards(docs, tree, id_column).repartitionByRange("shard", "slot")
-    return write_table(placed.sortWithinPartitions("shard", "slot"), path, ["shard"])
+def write_shards(
+    docs: DataFrame, tree: Sequence[Group], path: str, id_column: str = "doc_id", tie_columns: Sequence[str] = ()
+) -> None:
+    """Write a new table at `path` with a folder for each shard, whose files are runs of consecutive slots."""
+    placed = assign_shards(docs, tree, id_column, tie_columns=tie_columns).repartitionByRange("shard", "slot")
+    placed.sortWithinPartitions("shard", "slot").write.parquet(path, "errorifexists", ["shard"])
 
 
 def _levels(tree: Sequence[Group]) -> list[list[list[dict]]]:

@@ -27,3 +27,6 @@ def test_documents_are_redacted_mixed_and_written_as_shards(spark, tmp_path):
         assert slots and slots == list(range(len(slots)))
     with pytest.raises(SystemExit, match="would replace the input"):
         run("redact-secrets", "raw", "raw")
+    with pytest.raises(SystemExit, match="exists already"):
+        run("remove-copies", "clean", "raw")
+    assert spark.read.parquet(str(tmp_path / "raw")).count() == len(rows)

@@ -50,6 +50,19 @@ def test_slots_are_gapless_whatever_the_partitioning(spark):
     assert assign_shards(documents(spark, []), even_tree(8)).collect() == []
 
 
+def test_tie_columns_spread_a_hot_id_over_its_shard_in_a_repeatable_order(spark):
+    docs = documents(spark, [(n if n % 3 else None, f"text {n}") for n in range(900)])
+
+    def placed(rows):
+        return values(assign_shards(rows, even_tree(4), stripes=8, tie_columns=["text"]), "shard", "slot", *names)
+
+    names = ("doc_id", "text")
+    found = placed(docs)
+    shards, slots = zip(*(row[:2] for row in found if row[2] is None))
+    assert len(set(shards)) == 1 and max(slots) - min(slots) > 1.3 * len(slots)
+    assert placed(docs.repartition(5)) == found
+
+
 def test_the_query_measures_bytes_without_python(spark, tmp_path, capsys):
     documents(spark, [(1, "é"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
     placed = queries.sharding(spark, str(tmp_path))
