@@ -86,6 +86,19 @@ class PartitionedTable:
         names = files.list_names(self._spark, self._folder(outer))
         return [(*outer, name.partition("=")[2]) for name in names]
 
+    def first_partitions(self, rows: DataFrame) -> dict[str, str]:
+        """Of two levels, each outer value that rows have, with the least inner value below it."""
+        return dict(reversed(self.partitions_of(rows)))
+
+    def partitions_from(self, first: Mapping[str, str]) -> list[Partition]:
+        """Of two levels, the stored partitions below each outer value, from the inner one that it maps to onward."""
+        stored = (partition for outer in first for partition in self.partitions_below((outer,)))
+        return [(outer, inner) for outer, inner in stored if inner >= first[outer]]
+
+    def recover(self) -> None:
+        """Finish a rewrite that was stopped. A writer that reads the table before changing it must do this first."""
+        self._staging.recover()
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of some partitions, or of all."""
         return self._scan(self._present(self.partitions_below(()) if partitions is None else partitions))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.columns import KEYS, TARGET
-from barcast.operators.errors import FORECAST_KEYS, with_running_error
+from barcast.operators.errors import FORECAST_KEYS
 from barcast.operators.versions import earliest
-from barcast.streaming.histories import RevisedHistory
+from barcast.streaming.running_errors import RunningErrors
 
 
 def forecasts_and_prices(forecasts: DataFrame, loaded_bars: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def forecasts_and_prices(forecasts: DataFrame, loaded_bars: DataFrame) -> DataFr
     return issued.unionByName(loaded_bars.select(*KEYS, "bar_id", TARGET), allowMissingColumns=True)
 
 
-class ErrorLog(RevisedHistory):
+class ErrorLog(RunningErrors):
     """Each forecast as first issued, the price as first seen, and the RMSE so far.
 
     It takes batches of `forecasts_and_prices`. Whichever side comes first waits in the log for the other.
@@ -38,7 +38,7 @@ class ErrorLog(RevisedHistory):
     def standing(self, entries: DataFrame) -> DataFrame:
         return earliest(entries, FORECAST_KEYS, "record_id")
 
-    def compute(self, history: DataFrame, symbols: DataFrame) -> DataFrame:
-        forecasts = history.where("model IS NOT NULL").select(*FORECAST_KEYS, F.col("value").alias("prediction"))
-        prices = history.where("model IS NULL").select(*KEYS, F.col("value").alias("actual"))
-        return with_running_error(forecasts.join(prices, list(KEYS)))
+    def match(self, recent: DataFrame) -> DataFrame:
+        forecasts = recent.where("model IS NOT NULL").select(*FORECAST_KEYS, F.col("value").alias("prediction"))
+        prices = recent.where("model IS NULL").select(*KEYS, F.col("value").alias("actual"))
+        return forecasts.join(prices, list(KEYS))

@@ -3,28 +3,27 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barcast.columns import INDICATORS, KEYS
+from barcast.functions.sql import lookup
 from barcast.indicators import Settings
 from barcast.operators.bars import is_usable_bar
 from barcast.operators.features import features_from_bars
 from barcast.operators.versions import latest
 from barcast.operators.vwap import vwap_by_day
-from barcast.sources.partitioned import Layout
-from barcast.sources.scratch import checkpointed
+from barcast.sources.partitioned import Layout, PartitionedTable
+from barcast.sources.scratch import cached, checkpointed
 from barcast.sources.tables import SCHEMAS, wide_schema
-from barcast.streaming.histories import RevisedHistory
 
 
-class FeatureTable(RevisedHistory):
+class FeatureTable:
     """The wide table of a stream of the provider's weekly bars. `ticks` is at rest and supplies VWAP.
 
-    A correction that lacks a price removes its week, as it does in the batch table.
+    A batch recomputes only its own symbols, from a log of their bars, and rewrites the periods from the earliest
+    change onward. A correction that lacks a price removes its week, as it does in the batch table.
     """
 
-    name = "features"
-    log_schema = SCHEMAS["weekly_bars"]
-
     def __init__(
         self,
         ticks: DataFrame,
@@ -33,16 +32,32 @@ class FeatureTable(RevisedHistory):
         indicators: Sequence[str] = INDICATORS,
         settings: Settings = Settings(),
     ):
-        self.schema, self._indicators, self._settings = wide_schema(indicators), indicators, settings
+        spark, self._indicators, self._settings = ticks.sparkSession, indicators, settings
         self._vwap_by_day = checkpointed(vwap_by_day(ticks))
-        super().__init__(ticks.sparkSession, folder, layout)
-
-    def entries(self, batch: DataFrame) -> DataFrame:
-        return batch
-
-    def standing(self, entries: DataFrame) -> DataFrame:
-        return latest(entries, KEYS, "bar_id")
+        layout = layout.settled(spark, folder)
+        self._bucket = f"string({layout.bucket})"
+        self._log = PartitionedTable(spark, f"{folder}/arrivals", SCHEMAS["weekly_bars"], {"bucket": layout.bucket})
+        self.table = PartitionedTable(spark, f"{folder}/features", wide_schema(indicators), layout.levels("ts"))
+
+    def update(self, batch: DataFrame) -> None:
+        """Take in a batch."""
+        self._log.append(batch)
+        first_period = self.table.first_partitions(batch.where("ts IS NOT NULL"))
+        if not first_period:
+            return
+        buckets = [(bucket,) for bucket in first_period]
+        outdated = sorted({*self.table.partitions_from(first_period), *first_period.items()})
+        first_day = lookup(self._bucket, first_period, "date")
+        with cached(batch.select("symbol").distinct()) as symbols:
+            history = _last_delivered(self._log.read(buckets).join(symbols, "symbol", "left_semi"))
+            self.table.replace(outdated, symbols, self.compute(history, symbols).where(F.col("ts") >= first_day))
+        self._log.compact(buckets, _last_delivered)
 
     def compute(self, history: DataFrame, symbols: DataFrame) -> DataFrame:
+        """The table's rows from all current bars of some `symbols`."""
         bars, daily = history.where(is_usable_bar()), self._vwap_by_day.join(symbols, "symbol", "left_semi")
         return features_from_bars(bars, daily, self._indicators, self._settings)
+
+
+def _last_delivered(bars: DataFrame) -> DataFrame:
+    return latest(bars, KEYS, "bar_id")

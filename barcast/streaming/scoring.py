@@ -1,18 +1,16 @@
 """Score arriving feature rows with the saved models, and hold the forecasts against what came next."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barcast.columns import FEATURES, KEYS, TARGET
 from barcast.functions.numeric import is_complete
 from barcast.models.scoring import by_model, predictions
 from barcast.models.store import MODEL_NAMES, load_models
 from barcast.operators.dataset import add_label
-from barcast.operators.errors import with_running_error
 from barcast.operators.history import current_rows, without_nan
 from barcast.operators.versions import latest
 from barcast.sources.partitioned import Layout, PartitionedTable
-from barcast.streaming.histories import RevisedHistory
+from barcast.streaming.running_errors import RunningErrors
 
 _SCORES = "row_id bigint, symbol string, ts date, " + ", ".join(f"{name} double" for name in MODEL_NAMES)
 
@@ -34,7 +32,7 @@ class PredictionLog:
         self.table.append(predictions(unique.join(scored, "row_id", "left_anti"), self._models, ("row_id", *KEYS)))
 
 
-class EvaluationLog(RevisedHistory):
+class EvaluationLog(RunningErrors):
     """Each current feature row's forecasts, the adjusted close of the row after it, and the RMSE so far.
 
     Rows are scored once, on arrival. Only their predictions are logged, not their 60 features.
@@ -54,14 +52,6 @@ class EvaluationLog(RevisedHistory):
     def standing(self, entries: DataFrame) -> DataFrame:
         return current_rows(entries)
 
-    def changed_weeks(self, batch: DataFrame) -> DataFrame:
-        """A row is also the `actual` of the row before it, however long ago that was."""
-        first = super().changed_weeks(batch).groupBy("symbol").agg(F.min("ts").alias("first_ts"))
-        weeks = self._log.read(self._log.partitions_of(batch)).select(*KEYS)
-        week_before = F.expr("coalesce(max(ts) FILTER (WHERE ts < first_ts), min(first_ts)) AS ts")
-        return weeks.join(first, "symbol").groupBy("symbol").agg(week_before)
-
-    def compute(self, history: DataFrame, symbols: DataFrame) -> DataFrame:
-        rows = add_label(history).withColumnRenamed("label", "actual")
-        forecasts = by_model(rows.select(*KEYS, "actual", *MODEL_NAMES), MODEL_NAMES)
-        return with_running_error(forecasts.where("prediction IS NOT NULL"))
+    def match(self, recent: DataFrame) -> DataFrame:
+        rows = add_label(recent).withColumnRenamed("label", "actual")
+        return by_model(rows.select(*KEYS, "actual", *MODEL_NAMES), MODEL_NAMES).where("prediction IS NOT NULL")

@@ -243,6 +243,48 @@ def test_error_log_keeps_first_issues_whichever_side_comes_first(spark, tmp_path
     ]
 
 
+def missed_by_week_number(spark, *weeks):
+    """For each symbol and week number, a price of 10 and a forecast that is too high by that number."""
+    forecasts = table(spark, "forecasts", [(n, symbol, week(n), "forest", 10.0 + n) for symbol, n in weeks])
+    return forecasts_and_prices(forecasts, table(spark, "weekly_bars", [bar(n, s, n, 10.0) for s, n in weeks]))
+
+
+def assert_running_errors(job, symbol, misses):
+    logged = values(job.table.read().where(f"symbol = '{symbol}'"), "scored_count", "running_rmse")
+    counts = range(1, len(misses) + 1)
+    assert logged == [(n, pytest.approx(math.hypot(*misses[:n]) / math.sqrt(n))) for n in counts]
+
+
+def test_errors_are_carried_forward_and_only_a_symbol_with_a_late_week_is_replayed(spark, tmp_path, monkeypatch):
+    def watched(recent):
+        seen.update(values(recent, "symbol", "ts"))
+        return ErrorLog.match(job, recent)
+
+    job, seen = ErrorLog(spark, str(tmp_path)), set()
+    job.update(missed_by_week_number(spark, *((symbol, n) for symbol in "ABC" for n in (1, 15, 30))))
+    monkeypatch.setattr(job, "match", watched)
+    job.update(missed_by_week_number(spark, ("A", 31), ("B", 16)))
+    assert seen == {("A", week(30)), ("A", week(31)), ("B", week(15)), ("B", week(16)), ("B", week(30))}
+    for symbol, misses in {"A": (1, 15, 30, 31), "B": (1, 15, 16, 30), "C": (1, 15, 30)}.items():
+        assert_running_errors(job, symbol, misses)
+
+
+def test_carried_errors_survive_a_stop_that_loses_a_period_of_totals(spark, tmp_path, monkeypatch):
+    def stop_half_way(*_, **__):
+        (lost,) = tmp_path.glob("totals/bucket=0/period=2024-01-01/*.parquet")
+        lost.unlink()
+        raise InterruptedError
+
+    job = ErrorLog(spark, str(tmp_path))
+    job.update(missed_by_week_number(spark, ("A", 1), ("B", 2), ("B", 15)))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(job._totals, "overwrite", stop_half_way)
+        job.update(missed_by_week_number(spark, ("A", 3), ("B", 16)))
+    job.update(missed_by_week_number(spark, ("A", 3), ("B", 16)))
+    assert_running_errors(job, "A", (1, 3))
+    assert_running_errors(job, "B", (2, 15, 16))
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 0)])
 def test_results_keep_last_issues_whichever_side_comes_first(spark, tmp_path, order):
     assert apply_drops(spark, ForecastResults(spark, str(tmp_path)), order) == [
