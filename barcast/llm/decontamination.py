@@ -1,15 +1,15 @@
 """Find documents that hold benchmark items, word for word or reworded, and remove them.
 
 Every passage of the corpus is compared with the benchmark's passages in a latent semantic space. Each candidate
-is then checked exactly: by the longest common subsequence of words with the item, and by the item's answer. The
-benchmark is indexed in blocks of bounded size, which travel to the corpus several at a time; the corpus is never
-shuffled.
+that holds enough of the item's words to be a leak is then checked exactly: by the longest common subsequence of
+words with the item, and by the item's answer. The benchmark is indexed in blocks of bounded size, which travel to
+the corpus several at a time; the corpus is never shuffled.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barcast.llm.latent_search import LatentSearch
-from barcast.llm.passages import PASSAGE_WORDS, Passages, inverse_frequencies
+from barcast.llm.passages import PASSAGE_WORDS, TERMS, Passages, inverse_frequencies, terms_of
 from barcast.llm.tables import fits_broadcast, id_of, stored, text_of
 from barcast.llm.text import Words, WordSplitter, slices
 from barcast.sources.tables import empty_table, union_all
@@ -36,6 +36,8 @@ _LEAKS = pa.schema(
 )
 _MAX_BLOCK_BYTES = 64 << 20
 _CLOSING_WORDS = 4
+_BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
+_WORDS_AT_ONCE = 1 << 18
 
 # Some items of the benchmark, and their index.
 _Block = tuple[pa.Table, LatentSearch]
@@ -51,6 +53,9 @@ class Settings:
     from chance and never match. The latent space is fitted on the items and on a passage from each of at most
     `background_texts` documents; all documents are searched. Items are indexed in blocks of about `block_bytes`
     of text, and one pass over the documents serves as many blocks as fit into `pass_bytes` of a task's memory.
+
+    `min_cosine` is the latent resemblance from which a stretch is examined. It is low because rewording replaces
+    the rare words, which carry most of the cosine. Raising it saves time and misses paraphrases.
     """
 
     min_overlap: float = 0.7
@@ -58,7 +63,7 @@ class Settings:
     min_shared_words: int = 8
     excerpt_words: int = 20
     min_item_words: int = 5
-    min_cosine: float = 0.4
+    min_cosine: float = 0.1
     rank: int = 128
     background_texts: int = 4096
     block_bytes: int = 256 << 10
@@ -119,6 +124,8 @@ class Item:
         self.length, self.packed = len(words), words.tobytes()
         self.answer = (answer if len(answer) else words[-_CLOSING_WORDS:]).tobytes()
         self.reach = self.length + len(answer)
+        self._terms = np.concatenate([terms_of(words), terms_of(answer)])
+        self._answer_words = len(answer) or _CLOSING_WORDS
         self.places: dict[int, int] = {}
         for place, word in enumerate(words.tolist()):
             self.places[word] = self.places.get(word, 0) | 1 << place
@@ -133,6 +140,34 @@ class Item:
         is_excerpt = shared >= settings.excerpt_words and self._is_quoted_in(words, settings.excerpt_words)
         return (overlap, has_answer) if overlap >= needed or is_excerpt else None
 
+    def may_leak_in(self, terms: np.ndarray, spans: np.ndarray, settings: Settings, masks: np.ndarray) -> np.ndarray:
+        """Which `spans` (first, stop) of `terms` hold the words that a leak needs, in whatever order.
+
+        Ignoring the order can only count more words, so no stretch that `leak_in` accepts is refused. `masks` is
+        working space of a zero for each term, and is left as it was.
+        """
+        held = self._places_held(terms, spans, masks)
+        shared, has_answer = held[: self.length].sum(axis=0, dtype=np.int32), held[-self._answer_words :].all(axis=0)
+        overlap = shared / self.length
+        is_enough = (overlap >= settings.min_overlap) | (has_answer & (overlap >= settings.min_overlap_with_answer))
+        unbroken, run = held[: self.length], 1
+        while (step := min(run, settings.excerpt_words - run)) > 0:
+            unbroken, run = unbroken[step:] & unbroken[:-step], run + step
+        return (is_enough | unbroken.any(axis=0)) & (shared >= min(settings.min_shared_words, self.length))
+
+    def _places_held(self, terms: np.ndarray, spans: np.ndarray, masks: np.ndarray) -> np.ndarray:
+        """A row for each word of the item and its answer, telling which spans hold that word's term."""
+        # Shorter spans repeat their last word.
+        places = np.minimum(spans[:, :1] + np.arange(np.diff(spans).max()), spans[:, 1:] - 1)
+        stretches, lanes = terms.take(places), []
+        for start in range(0, self.reach, len(_BITS)):
+            own = self._terms[start : start + len(_BITS)]
+            np.bitwise_or.at(masks, own, _BITS[: len(own)])
+            lanes.append(np.bitwise_or.reduce(masks.take(stretches), axis=1))
+            masks[own] = 0
+        packed = np.stack(lanes, axis=1, dtype="<u8").view(np.uint8)
+        return np.unpackbits(packed, axis=1, count=self.reach, bitorder="little").view(bool).T.copy()
+
     def _is_quoted_in(self, words: np.ndarray, run: int) -> bool:
         return any(words[start : start + run].tobytes() in self.packed for start in range(len(words) - run + 1))
 
@@ -210,22 +245,36 @@ class _Matcher:
         words, answers = split(table["text"]), split(table["answer"])
         self._item_ids, self._queries = table["item_id"].to_pylist(), Passages.of(words)
         self._items = [Item(words.hashes_of(number), answers.hashes_of(number)) for number in range(len(table))]
+        self._masks = np.zeros(TERMS, np.uint64)
 
     def leaks(self, words: Words, passages: Passages) -> Iterator[tuple]:
         """Each text's best leak of an item: its number, `item_id`, `overlap`, `has_answer`, `start` and `end`."""
-        queries, alignments = self._queries, set()
-        for found, query in self._search.candidates(passages, self._settings.min_cosine):
-            origins = passages.offsets[found] - queries.offsets[query]
-            alignments.update(zip(passages.texts[found].tolist(), queries.texts[query].tolist(), origins.tolist()))
         best = {}
-        for text, number, origin in sorted(alignments):
-            item = self._items[number]
-            # The item starts within a passage of the origin, and rewording may have stretched it.
-            slack = PASSAGE_WORDS + item.length // 4
-            first = words.first_words[text] + max(origin - slack, 0)
-            stop = min(words.first_words[text] + origin + item.reach + slack, words.first_words[text + 1])
-            leak = item.leak_in(words.hashes[first:stop], self._settings)
+        for text, number, first, stop in sorted(set(self._stretches(words, passages))):
+            leak = self._items[number].leak_in(words.hashes[first:stop], self._settings)
             if leak and leak > best.get((text, number), ())[:2]:
                 base = words.text_starts[text]
                 best[text, number] = (*leak, int(words.starts[first] - base), int(words.ends[stop - 1] - base))
         return ((text, self._item_ids[number], *leak) for (text, number), leak in best.items())
+
+    def _stretches(self, words: Words, passages: Passages) -> Iterator[tuple[int, int, int, int]]:
+        """The text, item, first word and stop of each stretch that resembles the item and may leak it."""
+        terms = terms_of(words.hashes)
+        for number, found, query in self._candidates_by_item(passages):
+            item, texts = self._items[number], passages.texts[found]
+            origins = words.first_words[texts] + passages.offsets[found] - self._queries.offsets[query]
+            # The item starts within a passage of the origin, and rewording may have stretched it.
+            slack = PASSAGE_WORDS + item.length // 4
+            firsts = np.maximum(origins - slack, words.first_words[texts])
+            spans = np.column_stack([firsts, np.minimum(origins + item.reach + slack, words.first_words[texts + 1])])
+            kept = item.may_leak_in(terms, spans, self._settings, self._masks)
+            yield from ((text, number, *span) for text, span in zip(texts[kept].tolist(), spans[kept].tolist()))
+
+    def _candidates_by_item(self, passages: Passages) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for found, query in self._search.candidates(passages, self._settings.min_cosine):
+            bounds = np.searchsorted(self._queries.texts[query], np.arange(len(self._items) + 1))
+            for number, (start, stop) in enumerate(pairwise(bounds.tolist())):
+                step = _WORDS_AT_ONCE // (self._items[number].reach + 2 * PASSAGE_WORDS) + 1
+                for first in range(start, stop, step):
+                    some = slice(first, min(first + step, stop))
+                    yield number, found[some], query[some]

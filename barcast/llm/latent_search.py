@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from barcast.llm.passages import BLOCK_WORDS, PADDING, PASSAGE_WORDS, Passages,
 from barcast.llm.randomized_svd import SPARSE_ROWS, randomized_svd
 from barcast.llm.text import WordSplitter, slices
 
-_PASSAGES_AT_ONCE, _PAIRS_AT_ONCE = 512, 1024
+_PASSAGES_AT_ONCE, _PAIRS_AT_ONCE = 512, 1 << 22
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,6 @@ class LatentSearch:
     idf: np.ndarray
     term_rows: np.ndarray
     term_vectors: np.ndarray
-    query_terms: np.ndarray
     query_vectors: np.ndarray
     query_lengths: np.ndarray
 
@@ -49,34 +49,28 @@ class LatentSearch:
         lengths = tf_idf_lengths(query_terms, idf)
         # Scaled so that a query meets itself at a cosine of 1, however much of it the truncation has cut away.
         vectors *= (lengths / np.maximum((vectors * vectors).sum(axis=1), 1e-12))[:, None]
-        return cls(idf, term_rows, term_vectors, query_terms, vectors, lengths)
+        return cls(idf, term_rows, term_vectors, vectors, lengths)
 
     def candidates(self, passages: Passages, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Numbers of passages and of the queries that they resemble, a tile of passages at a time.
+        """Numbers of passages and of the queries that they resemble, sorted by query, a run of passages at a time.
 
         A short query fills only part of a passage, which limits their cosine to the ratio of their lengths, so
-        `min_cosine` is lowered by that ratio. Pairs that reach it in the latent space are confirmed by their true
-        TF-IDF cosine.
+        `min_cosine` is lowered by that ratio.
         """
         # Ignoring repeated terms can only shorten a passage, and so only let more pairs through.
         squares = np.square(self.idf.take(passages.blocks)).sum(axis=1)
         least_lengths = np.sqrt(squares[passages.leads] + squares[passages.leads + 1])
-        for start in range(0, len(passages.leads), _PASSAGES_AT_ONCE):
+
+        def is_near(start: int) -> np.ndarray:
             tile = slice(start, start + _PASSAGES_AT_ONCE)
-            products = _latent_vectors(passages, tile, self.term_rows, self.term_vectors) @ self.query_vectors.T
-            is_near = products >= min_cosine * self.query_lengths
-            is_near |= products >= min_cosine * least_lengths[tile, None]
-            pairs = np.flatnonzero(is_near) + start * len(self.query_lengths)
-            for first in range(0, len(pairs), _PAIRS_AT_ONCE):
-                found, queries = np.divmod(pairs[first : first + _PAIRS_AT_ONCE], len(self.query_lengths))
-                confirmed = self._is_truly_near(passages.terms(found), queries, min_cosine)
-                yield found[confirmed], queries[confirmed]
-
-    def _is_truly_near(self, terms: np.ndarray, queries: np.ndarray, min_cosine: float) -> np.ndarray:
-        shared = np.flatnonzero(terms[:, :, None] == self.query_terms[queries][:, None, :]) // PASSAGE_WORDS
-        products = np.bincount(shared // PASSAGE_WORDS, self.idf[terms.take(shared)] ** 2, len(terms))
-        query_lengths = self.query_lengths[queries]
-        return products >= min_cosine * query_lengths * np.minimum(tf_idf_lengths(terms, self.idf), query_lengths)
+            products = self.query_vectors @ _latent_vectors(passages, tile, self.term_rows, self.term_vectors).T
+            return products >= np.minimum(min_cosine * self.query_lengths[:, None], min_cosine * least_lengths[tile])
+
+        starts = range(0, len(passages.leads), _PASSAGES_AT_ONCE)
+        for run in batched(starts, max(_PAIRS_AT_ONCE // (_PASSAGES_AT_ONCE * len(self.query_lengths)), 1)):
+            near = np.hstack([is_near(start) for start in run])
+            queries, found = np.divmod(np.flatnonzero(near), near.shape[1])
+            yield found + run[0], queries
 
 
 def _latent_vectors(passages: Passages, which: slice, term_rows: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:

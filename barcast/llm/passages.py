@@ -38,7 +38,7 @@ class Passages:
         first_blocks = np.cumsum(block_counts) - block_counts
         terms = np.full(block_counts.sum() * BLOCK_WORDS, PADDING, np.int32)
         shifts = np.repeat(first_blocks * BLOCK_WORDS - words.first_words[:-1], lengths)
-        terms[np.arange(len(shifts)) + shifts] = words.hashes & np.uint64(TERMS - 1)
+        terms[np.arange(len(shifts)) + shifts] = terms_of(words.hashes)
         holders = np.repeat(np.arange(len(lengths)), block_counts)
         leads = np.flatnonzero(holders[:-1] == holders[1:])
         texts = holders[leads]
@@ -50,6 +50,11 @@ class Passages:
         return np.sort(np.hstack([self.blocks[leads], self.blocks[leads + 1]]), axis=1)
 
 
+def terms_of(hashes: np.ndarray) -> np.ndarray:
+    """The term of each word hash."""
+    return hashes.astype(np.int64) & (TERMS - 1)
+
+
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     """The IDF of every term, counted over all passages of the column `text`."""
 

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barcast.llm.decontamination import Item, Settings, common_subsequence_length, drop_leaked, find_leaks
-from barcast.llm.passages import PADDING, Passages, inverse_frequencies, tf_idf_lengths
+from barcast.llm.passages import PADDING, TERMS, Passages, inverse_frequencies, terms_of, tf_idf_lengths
 from barcast.llm.randomized_svd import SPARSE_ROWS, randomized_svd
 from barcast.llm.text import WordSplitter
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, made_up_words, prose, with_clashing_columns
@@ -70,6 +70,37 @@ def test_recall_against_checking_every_item_in_every_document(spark):
     assert {(n, n) for n in range(0, 200, 4)} <= found
 
 
+def test_paraphrases_that_replace_the_rarest_words_are_found(spark):
+    items = [made_up_words(20 + n % 60, 1000 + n) for n in range(150)]
+
+    def reworded(words, share):
+        rarest = sorted(range(len(words) - 4), key=lambda place: -int(words[place][1:]))[: int(share * len(words))]
+        return [f"other{word}" if place in rarest else word for place, word in enumerate(words)]
+
+    shares = (0.3, 0.4, 0.5)
+    texts = [" ".join([prose(n % 31, n), *reworded(items[n], shares[n % 3]), prose(20, -n)]) for n in range(150)]
+    texts += [prose(90, 5000 + n) for n in range(200)]
+    leaks = find_leaks(documents(spark, [*enumerate(texts)]), benchmark(spark, [*enumerate(map(" ".join, items))]))
+    found = set(values(leaks, "doc_id", "item_id"))
+    assert found <= {(n, n) for n in range(150)}
+    assert min(sum((n, n) in found for n in range(first, 150, 3)) for first in range(3)) >= 48
+
+
+@settings(deadline=None)
+@given(st.randoms(use_true_random=True), st.integers(1, 150), st.integers(0, 3), st.floats(0, 0.6))
+def test_counting_shared_words_never_refuses_a_leak(draw, length, answer_length, share):
+    words = np.array([draw.getrandbits(64) for _ in range(200)], np.uint64)
+    whole = words[draw.choices(range(100), k=length + answer_length)]
+    item, masks = Item(whole[:length], whole[length:]), np.zeros(TERMS, np.uint64)
+    reworded = np.where([draw.random() < share for _ in whole], words[100], whole)
+    text = np.concatenate([words[100:], reworded, words[100:], whole[length // 3 :][:20]])
+    spans = [(0, 100), (100, 100 + len(whole)), (len(text) - 20, len(text))]
+    spans += [sorted(draw.sample(range(len(text) + 1), 2)) for _ in range(20)]
+    allowed = item.may_leak_in(terms_of(text), np.array(spans), Settings(), masks)
+    assert all(may or not item.leak_in(text[first:stop], Settings()) for may, (first, stop) in zip(allowed, spans))
+    assert not allowed[0] and not masks.any()
+
+
 def test_answers_odd_rows_and_a_benchmark_in_blocks(spark):
     question = "Which river runs past the old mill and under seven bridges before it reaches the northern sea?"
     loose = "Which stream runs past the ancient mill and beneath seven arches before it meets a northern ocean?"
