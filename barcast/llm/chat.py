@@ -7,11 +7,12 @@ depend on.
 """
 
 import heapq
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -34,6 +35,8 @@ _RECORDS = pa.schema(
         "problems": pa.list_(pa.string()),
     }
 )
+_RECORD_KEY = pa.struct([_RECORDS.field(name) for name in ("conv_id", "part", "overflow")])
+_MOVES = pa.schema({"caller": pa.string(), "target": _RECORD_KEY})
 
 
 def format_conversations(turns: DataFrame, tools: Mapping[str, Mapping], part_turns: int = 1024) -> DataFrame:
@@ -42,11 +45,12 @@ def format_conversations(turns: DataFrame, tools: Mapping[str, Mapping], part_tu
     `tools` maps each tool's name to the JSON Schema of its arguments. Nothing is dropped for being wrong; a record
     is fit for training if `problems` is empty.
 
-    So that no task holds an endless conversation, a record covers one `part` of `part_turns` turn numbers. Links
-    and dependencies reach across parts. A part into which ties crowd more rows than that is divided by hash into
-    records numbered by `overflow`.
+    So that no task holds an endless conversation, one of more than `part_turns` rows is cut into a `part` for each
+    `part_turns` of them in order, however they are numbered. Tied rows stay together, unless they are more than
+    that, when they are divided by hash into records numbered by `overflow`. Links and dependencies reach across
+    records: a result moves to its call, and a call to the record of its latest dependency, direct or not.
 
-    Repeated rows count once. Tied turns are ordered by role and text, and turns without a number end part 0; both
+    Repeated rows count once. Tied turns are ordered by role and text, and turns without a number come last; both
     are reported. A null text is empty, a long one stays whole, a null role is `unknown`, and rows without a
     `conv_id` form one conversation. Other columns are ignored, and no rows give no rows.
     """
@@ -71,27 +75,42 @@ def _in_records(turns: DataFrame, part_turns: int) -> DataFrame:
     """Turns with their `record`, and a `place` in the conversation that only their copies share."""
     role = F.coalesce(column("role").cast("string"), F.lit("unknown"))
     rows = turns.select(id_of("conv_id"), id_of("turn"), role, text_of("text")).toDF("conv_id", "turn", "role", "text")
-    part = F.coalesce(F.expr(f"greatest(turn, 0) div {int(part_turns)}"), F.lit(0))
     place = F.struct(F.isnull("turn").alias("last"), "turn", F.xxhash64("role", "text").alias("tiebreak"))
-    rows = rows.select(F.struct("conv_id", part.alias("part")).alias("stretch"), place.alias("place"), "role", "text")
-    needed = rows.groupBy("stretch").agg(F.ceil(F.count_distinct(F.xxhash64("place")) / part_turns).alias("records"))
+    conversation = F.struct("conv_id").alias("conversation")
+    slot = F.struct("conv_id", F.isnull("turn").alias("last"), "turn").alias("slot")
+    rows = rows.select(conversation, slot, place.alias("place"), "role", "text")
+    oversized = stored(rows.groupBy("conversation").count().where(F.col("count") > part_turns), "long-conversations")
+    to_cut = look_up(rows.drop("role", "text"), oversized, ["conversation"], "place", F.lit(2)).dropna(subset="count")
+    slots = _ranked(to_cut.groupBy("slot").agg(F.count_distinct("place.tiebreak").alias("tied")))
+    part, records = F.expr(f"before div {int(part_turns)}"), F.ceil(F.col("tied") / part_turns)
+    cuts = slots.select("slot", part.alias("part"), records.alias("records"))
+    cut = look_up(rows, stored(cuts.where("part > 0 OR records > 1"), "parts"), ["slot"], "place", F.lit(5))
     overflow = F.pmod(F.xxhash64("place"), F.coalesce("records", F.lit(1)))
-    record = F.struct("stretch.conv_id", "stretch.part", overflow.alias("overflow")).alias("record")
-    sized = look_up(rows, stored(needed.where("records > 1"), "crowded-parts"), ["stretch"], "place", F.lit(3))
-    return sized.select(record, "place", "role", "text")
+    record = F.struct("slot.conv_id", F.coalesce("part", F.lit(0)).alias("part"), overflow.alias("overflow"))
+    return cut.select(record.alias("record"), "place", "role", "text")
+
+
+def _ranked(slots: DataFrame) -> DataFrame:
+    """Add how many rows of its conversation come `before` each slot. Tasks count ranges, not whole conversations."""
+    ranged = stored(slots.repartitionByRange("slot").withColumn("span", F.spark_partition_id()), "turn-counts")
+    ranged = ranged.withColumn("span", F.struct("slot.conv_id", "span"))
+    tied = F.col("tied")
+    in_conversation, in_span = Window.partitionBy("span.conv_id").orderBy("span"), Window.partitionBy("span")
+    totals = ranged.groupBy("span").agg(F.sum(tied).alias("tied"))
+    offsets = totals.select("span", (F.sum(tied).over(in_conversation) - tied).alias("offset"))
+    before = F.col("offset") + F.sum(tied).over(in_span.orderBy("slot")) - tied
+    return ranged.join(offsets, "span").withColumn("before", before)
 
 
 def _link(tool_turns: DataFrame) -> DataFrame:
     """Move the first result for each id onto the first call with it, and note dependencies met in earlier records."""
     parsed = tool_turns.withColumn("header", F.from_json("text", "id string, depends_on array<string>"))
     rows = stored(parsed.selectExpr(*tool_turns.columns, "header.id AS call_id", "header.depends_on"), "tool-turns")
-
-    def identifier(call_id: str) -> Column:
-        return F.struct("record.conv_id", F.col(call_id).alias("id")).alias("identifier")
+    rows = _postponed(rows)
 
     def firsts(role: str, payload: str, name: str) -> DataFrame:
         own = rows.where((F.col("role") == role) & F.col("call_id").isNotNull())
-        return own.groupBy(identifier("call_id")).agg(F.min(F.struct("place", payload)).alias(name))
+        return own.groupBy(_identifier("call_id")).agg(F.min(F.struct("place", payload)).alias(name))
 
     def note(place: str, result: str = "NULL", is_moved: bool = False, satisfied: str = "NULL") -> Column:
         row_key = f"struct(identifier.conv_id AS conv_id, {place} AS place) AS row_key"
@@ -104,7 +123,7 @@ def _link(tool_turns: DataFrame) -> DataFrame:
     needs = rows.where(F.col("role") == CALL).select("record", "place", F.explode("depends_on").alias("needed"))
     met = (
         needs.where("record.part > 0 OR record.overflow > 0")
-        .select("record", "place", identifier("needed"))
+        .select("record", "place", _identifier("needed"))
         .join(calls, "identifier")
         .where(F.col("call.record") < F.col("record"))
     )
@@ -122,6 +141,62 @@ def _link(tool_turns: DataFrame) -> DataFrame:
     return keyed.join(notes, "row_key", "left").where(~F.col("is_moved").eqNullSafe(True))
 
 
+def _identifier(call_id: str) -> Column:
+    return F.struct("record.conv_id", F.col(call_id).alias("id")).alias("identifier")
+
+
+def _postponed(rows: DataFrame) -> DataFrame:
+    """Move each call into the latest record that holds one it depends on, directly or through others.
+
+    A step follows all chains within a record and across one boundary. Calls only move later, so cycles end too.
+    """
+    keyed = rows.withColumn("caller", F.to_json(F.struct("record.conv_id", "place")))
+    divided = rows.where("record.part > 0 OR record.overflow > 0").where(F.col("role") == CALL)
+    conversation = F.struct("record.conv_id").alias("conversation")
+    divided = stored(divided.groupBy(conversation).count(), "divided-conversations")
+    if divided.isEmpty():
+        return rows
+    calls = keyed.where((F.col("role") == CALL) & F.col("call_id").isNotNull()).select("*", conversation)
+    calls = look_up(calls, divided, ["conversation"], "place", F.lit(2)).dropna(subset="count")
+    firsts = calls.groupBy(_identifier("call_id")).agg(F.min(F.struct("place", "caller", "record")).alias("call"))
+    needs = (
+        calls.select("record", "caller", F.explode("depends_on").alias("needed"))
+        .select("record", "caller", _identifier("needed"))
+        .join(firsts, "identifier")
+        .selectExpr("record", "caller", "call.caller AS needed", "call.record AS due")
+    )
+    needs, moves = stored(needs, "dependencies"), None
+    current = needs.withColumn("target", F.col("record"))
+    while not current.where("due > target").isEmpty():
+        moves = stored(current.groupBy("record").applyInArrow(_latest_due, from_arrow_schema(_MOVES)), "moved-calls")
+        joined = needs.join(moves, "caller", "left").join(moves.toDF("needed", "moved"), "needed", "left")
+        current = joined.selectExpr(
+            "record", "caller", "needed", "coalesce(moved, due) AS due", "coalesce(target, record) AS target"
+        )
+    if moves is None:
+        return rows
+    return keyed.join(moves, "caller", "left").withColumn("record", F.coalesce("target", "record")).select(rows.columns)
+
+
+def _latest_due(needs: pa.Table) -> pa.Table:
+    """For the calls logged in one record, the latest other record for which each has to wait."""
+    rows, followers, targets = needs.to_pylist(), defaultdict(list), {}
+
+    def position(record: dict) -> tuple[int, int]:
+        return record["part"], record["overflow"]
+
+    for row in rows:
+        followers[row["needed"]].append(row["caller"])
+    late = (row for row in rows if position(row["due"]) > position(row["record"]))
+    for row in sorted(late, key=lambda row: position(row["due"]), reverse=True):
+        waiting = [row["caller"]]
+        while waiting:
+            if (caller := waiting.pop()) not in targets:
+                targets[caller] = row["due"]
+                waiting += followers[caller]
+    return pa.table({"caller": list(targets), "target": list(targets.values())}, _MOVES)
+
+
 @dataclass
 class _Step:
     """A turn, or a call together with its result."""

@@ -1,6 +1,7 @@
 """Linking, ordering and validating tool calls. All conversations are made up for the tests."""
 
 import json
+import random
 
 import pytest
 
@@ -117,6 +118,35 @@ def test_tied_turns_have_a_fixed_order_and_cannot_crowd_one_record(records):
     assert len(records[6]) == 5 and sum(record.n_messages for record in records[6]) == 40
 
 
+def formatted(spark, rows, **options):
+    turns = table(spark, SCHEMAS["conversations"], rows)
+    return sorted(format_conversations(turns, {"add": ADD}, **options).collect(), key=lambda record: record[1:3])
+
+
+def test_a_short_conversation_is_one_record_however_it_is_numbered(spark):
+    turns = [call("b", "a"), call("a"), result("a"), result("b")]
+    (record,) = formatted(spark, [(1, number, *turn) for number, turn in zip([4095, 4096, 10**6, 10**15], turns)])
+    assert [message.get("tool_call_id") for message in messages(record)] == [None, "a", None, "b"]
+    assert (record.part, record.problems) == (0, [])
+
+
+def test_calls_wait_for_dependencies_in_later_parts(spark):
+    draw, names = random.Random(3), [f"c{n}" for n in range(20)]
+    turns = [call(name, *draw.sample(names[:n], min(n, n % 3))) for n, name in enumerate(names)]
+    turns += [*map(result, names), *(("user", name) for name in names[:8])]
+    draw.shuffle(turns)
+    rows = [(None, 7 * n - 20, *turn) for n, turn in enumerate(turns)]
+    (whole,), parts = formatted(spark, rows), formatted(spark, rows, part_turns=8)
+    assert [(part.part, part.problems) for part in parts] == [(n, []) for n in range(6)]
+    assert [message for part in parts for message in messages(part)] == messages(whole)
+
+
+def test_a_cycle_across_parts_is_reported_as_one(spark):
+    turns = [call("a", "b"), ("user", "between"), call("b", "a"), result("a"), result("b")]
+    parts = formatted(spark, [(1, n, *turn) for n, turn in enumerate(turns)], part_turns=2)
+    assert [(part.n_messages, part.problems) for part in parts] == [(1, []), (4, ["cycle:a", "cycle:b"])]
+
+
 def test_no_turns_give_no_records(spark):
     assert format_conversations(table(spark, SCHEMAS["conversations"], []), {}).collect() == []
 
