@@ -6,12 +6,13 @@ evidence and of its density, so that a stray hit in a long text need not condemn
 """
 
 import re
+import warnings
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.llm.levenshtein import LexiconAutomaton, Term
@@ -76,15 +77,15 @@ def learn_lexicon(
     labels: DataFrame,
     min_lift: float = 20.0,
     min_contexts: int = 5,
-    min_support: float = 0.005,
     max_terms: int = 5_000,
     max_harmless: int = 50_000,
 ) -> Lexicon:
     """The words and stems that mark toxic texts, from `docs` (`doc_id`, `text`) and `labels` (`doc_id`, `toxic`).
 
     In toxic texts a word counts once for each distinct pair of neighbours, so copies and repeated passages prove
-    nothing. A term needs `min_contexts` of those in two texts or more, `min_support` for each toxic document, and
-    `min_lift` times its rate in clean texts. The two maxima bound the model, which is sent to every task.
+    nothing. A term needs `min_contexts` of those in two texts or more, however many labels there are, and
+    `min_lift` times its rate in clean texts. The two maxima bound the model, which is sent to every task: beyond
+    them the weightiest terms and the commonest harmless words stay, with a warning.
 
     Rows without an id or a label teach nothing; of conflicting labels, toxic wins. Without toxic examples the
     lexicon is empty.
@@ -117,19 +118,27 @@ def learn_lexicon(
         .where(F.length("text") <= MAX_TERM_LENGTH)
         .groupBy("text", "is_stem")
         .agg(F.sum("toxic").alias("toxic"), F.max("toxic").alias("commonest"), *sums)
-        .where(toxic >= max(min_contexts, min_support * known.where("toxic").count()))
+        .where(toxic >= min_contexts)
         .where((toxic / toxic_total >= min_lift * clean / max(clean_total, 1)) & (F.col("one_text") != F.col("other")))
         # A stem has to stand for several words; one word alone is a term of its own.
         .where(~F.col("is_stem") | (2 * F.col("commonest") <= toxic))
         .select("text", (toxic / (toxic + 5 * clean + 3 * min_contexts)).alias("weight"), "is_stem")
     )
-    terms = tuple(Term(*row) for row in chosen.orderBy(F.desc("weight"), "text", "is_stem").take(max_terms))
+    weightiest = _leading(chosen.orderBy(F.desc("weight"), "text", "is_stem"), max_terms, "max_terms")
+    terms = tuple(Term(*row) for row in weightiest)
     mostly_clean = counts.where((clean > toxic) & (F.length("word") <= MAX_TERM_LENGTH))
     lookalikes = mostly_clean.where(_signals(F.col("word"), Lexicon(terms))["evidence"] > 0)
-    harmless = lookalikes.orderBy(F.desc("clean"), "word").take(max_harmless)
+    harmless = _leading(lookalikes.orderBy(F.desc("clean"), "word"), max_harmless, "max_harmless")
     return _calibrated(Lexicon(terms, frozenset(row.word for row in harmless)), examples)
 
 
+def _leading(ranked: DataFrame, most: int, setting: str) -> list[Row]:
+    rows = ranked.take(most + 1)
+    if len(rows) > most:
+        warnings.warn(f"more than {most} entries qualify for the lexicon; raise {setting} to keep all", stacklevel=3)
+    return rows[:most]
+
+
 def _signals(text: Column, lexicon: Lexicon) -> Column:
     """The logarithms of one plus a text's evidence, in all and per hundred words."""
     shared = SparkSession.active().sparkContext.broadcast({"terms": [astuple(term) for term in lexicon.terms]})

@@ -79,6 +79,15 @@ def test_terms_and_stems_are_learned_but_not_the_words_of_copies(spark):
     assert "bystander" not in {term.text for term in lexicon.terms} and "glorbis" in lexicon.harmless
 
 
+def test_more_toxic_labels_do_not_push_a_rare_term_out(spark):
+    toxic = [f"a{n} glorbix b{n}" for n in range(6)] + ["a copied zark"] * 2000 + [f"{n:x} zark" for n in range(2000)]
+    docs = documents(spark, [*enumerate([*toxic, prose(200, 1)])])
+    labels = table(spark, SCHEMAS["labels"], [(n, None, int(n < len(toxic))) for n in range(len(toxic) + 1)])
+    assert [term.text for term in learn_lexicon(docs, labels).terms] == ["zark", "glorbix"]
+    with pytest.warns(UserWarning, match="max_terms"):
+        assert [term.text for term in learn_lexicon(docs, labels, max_terms=1).terms] == ["zark"]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     lexicon = learn_lexicon(documents(spark, []), table(spark, SCHEMAS["labels"], []))
     assert drop_toxic(documents(spark, [(1, ABUSIVE[0])]), lexicon).count() == 1
