@@ -42,8 +42,6 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No character has such a number, and Python refuses to read one of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-# Alike siblings are told apart by position up to this many; later ones are one repeated item.
-_MAX_POSITION = 8
 _MAIN_SHARE = 0.6
 
 
@@ -180,18 +178,17 @@ class _Reader(HTMLParser):
                 return parent
         label = ".".join([tag, *words])
         self._siblings[parent.key, label] += 1
-        key = signed_hash(f"{label}[{min(self._siblings[parent.key, label], _MAX_POSITION)}]", parent.key)
-        if key not in self.nodes:
-            marks = _FURNITURE_WORDS.intersection(words) | ({tag} & _FURNITURE_TAGS)
-            node = self.nodes[key] = Node(key, tag, label, parent)
-            # Inside an article, a header holds its headline and another article is a reader's comment.
-            node.is_furniture = bool(marks - {"header"} if parent.in_article else marks)
-            node.is_furniture |= tag == "article" and parent.in_article
-            node.is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
-            node.in_article = node.is_article or parent.in_article
-            node.holds_main = tag == "main" or attributes.get("role") == "main"
-            parent.children.append(node)
-        return self.nodes[key]
+        key = signed_hash(f"{label}[{self._siblings[parent.key, label]}]", parent.key)
+        marks = _FURNITURE_WORDS.intersection(words) | ({tag} & _FURNITURE_TAGS)
+        node = self.nodes[key] = Node(key, tag, label, parent)
+        # Inside an article, a header holds its headline and another article is a reader's comment.
+        node.is_furniture = bool(marks - {"header"} if parent.in_article else marks)
+        node.is_furniture |= tag == "article" and parent.in_article
+        node.is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
+        node.in_article = node.is_article or parent.in_article
+        node.holds_main = tag == "main" or attributes.get("role") == "main"
+        parent.children.append(node)
+        return node
 
 
 def _hides(attributes: dict[str, str]) -> bool:

@@ -54,6 +54,13 @@ def test_entropy_alone_separates_a_template_from_articles_and_their_copies(spark
     ]
 
 
+def test_an_article_after_many_alike_siblings_is_told_from_the_small_print(spark):
+    rows, articles = unmarked_site("news.example", 8)
+    menus = "".join(f"<div>Menu {n}</div>" for n in range(12))
+    late = [(page_id, url, menus + html) for page_id, url, html in rows]
+    assert values(extract_articles(pages(spark, late)), "page_id", "text") == [*enumerate(articles)]
+
+
 def test_importance_follows_the_entropy_of_content(spark):
     tree = style_tree(read_outlines(pages(spark, unmarked_site("news.example", 8)[0])))
     *_, article, small_print = values(tree, "mean_chars", "pages", "importance")
