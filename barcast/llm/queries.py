@@ -1,5 +1,7 @@
 """Each operator applied to a whole table of a data folder, with its production settings."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from barcast.llm.exact_dedup import find_copies
 from barcast.llm.html_extraction import extract_articles
 from barcast.llm.mixing import Mix, plan_mix, repeating_weights
 from barcast.llm.packing import pack_documents
-from barcast.llm.secret_scan import GENERIC_RULES, find_secrets
+from barcast.llm.secret_scan import FORMAT_RULES, GENERIC_RULES, find_secrets
 from barcast.llm.sharding import assign_shards, even_tree, shard_of
 from barcast.llm.simhash import find_near_copies
 from barcast.llm.tables import read_table, text_of
@@ -27,7 +29,10 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, with counts and a checksum of those that the generic rules find."""
+    """Where each document holds secrets, with counts and a checksum of those that the generic rules find.
+
+    An assignment's span runs from its name to the end of its value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -36,7 +41,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     generic = [rule.kind for rule in GENERIC_RULES]
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    rules = [*(replace(rule, whole_match=True) for rule in GENERIC_RULES), *FORMAT_RULES]
+    return find_secrets(read_table(spark, data_dir, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in generic),
         F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),

@@ -7,7 +7,7 @@ trigram makes no hot key.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -23,6 +23,7 @@ from barcast.llm.trigrams import TrigramIndexer, candidates, trigram_query
 class Rule:
     """The secret is `group` of each leftmost, non-overlapping match, unless it is shorter than `min_length`.
 
+    Its span is that of the secret, or with `whole_match` that of the match, such as a name and its value together.
     Classes such as `\\w`, and ignoring case, cover ASCII only.
     """
 
@@ -30,6 +31,12 @@ class Rule:
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
+
+    def spans(self, matches: Iterable[re.Match]) -> list[tuple[str, int, int]]:
+        """Kind, start and end for each of the pattern's matches whose secret is long enough."""
+        reported = 0 if self.whole_match else self.group
+        return [(self.kind, *m.span(reported)) for m in matches if len(m[self.group] or "") >= self.min_length]
 
 
 GENERIC_RULES = (
@@ -65,8 +72,7 @@ def secret_spans(text: Column, rules: Sequence[Rule] = RULES) -> Column:
             found = [[] for _ in texts]
             for rule, expression, query in searches:
                 for number in candidates(query, postings, len(texts)).tolist():
-                    spans = (match.span(rule.group) for match in expression.finditer(texts[number]))
-                    found[number] += [(rule.kind, start, end) for start, end in spans if end - start >= rule.min_length]
+                    found[number] += rule.spans(expression.finditer(texts[number]))
             return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
         return scan

@@ -66,8 +66,14 @@ def test_spans_are_those_of_a_full_scan(spark):
 
 def test_the_query_lists_spans_by_code_point(spark, tmp_path):
     documents(spark, [(1, TEXTS[0]), (2, TEXTS[3])]).write.parquet(str(tmp_path / "documents.parquet"))
-    listed = "assign:12:44,hex:12:44,access:50:66"
+    listed = "assign:3:44,hex:12:44,access:50:66"
     assert values(queries.secret_scan(spark, str(tmp_path))) == [
         (1, 1, 1, 1, hashlib.sha256(listed.encode()).hexdigest(), listed),
         (2, 0, 0, 0, hashlib.sha256().hexdigest(), f"private_key:0:{len(TEXTS[3])}"),
     ]
+
+
+def test_an_assignment_is_listed_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    rows = [(1, "password=1234567"), (2, "my Api_Key': 'made-up1'")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert values(queries.secret_scan(spark, str(tmp_path)), "doc_id", "spans") == [(1, ""), (2, "assign:3:22")]
