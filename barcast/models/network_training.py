@@ -1,9 +1,12 @@
 """Data-parallel training of the network by model averaging (Zinkevich et al., 2010).
 
-Every partition is one worker, which has its own copy of the weights and runs mini-batch RMSprop on its rows.
-At a fixed interval the copies are averaged by row count, and all go on from there. Only weights leave a task.
+Every worker has its own copy of the weights and runs mini-batch RMSprop on its own rows. At a fixed interval the
+copies are averaged by row count, and all go on from there. Only weights leave a task.
+
+One batch is far too little arithmetic to repay a NumPy call, so the workers of a task take their steps together.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import batched, pairwise
@@ -23,6 +26,9 @@ from barcast.sources.scratch import cached, checkpointed
 # Keeps RMSprop from dividing by zero for a weight whose gradient has always been zero.
 _LEAST_SQUARE = 1e-14
 
+# A worker's steps follow one another, so bounding its rows bounds how many rounds of calls an epoch takes.
+MAX_WORKER_ROWS = 4_096
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -65,22 +71,23 @@ def train_network(
             averaged = add_up(blocks.mapInArrow(learn, VECTOR), training.tasks) / training.count
             mean_square, *snapshots = averaged.reshape(-1, len(weights))
             weights = snapshots[-1]
-            history += [_finished(snapshot, sizes, scaling) for snapshot in snapshots]
+            history += _finished(snapshots, sizes, scaling)
     return history
 
 
 def train_in_task(
-    values: np.ndarray, labels: np.ndarray, features: Sequence[str], settings: NetworkSettings
-) -> list[Network]:
-    """`train_network` for the rows of one symbol, with a single worker."""
-    rows = np.column_stack([values, labels])
-    deviations = np.where(np.ptp(rows, axis=0) > 0, rows.std(axis=0), 0.0)
-    scaling = Scaling((*features, "label"), tuple(rows.mean(axis=0)), tuple(deviations), 0.0)
+    data_sets: Sequence[tuple[np.ndarray, np.ndarray]], features: Sequence[str], settings: NetworkSettings
+) -> Iterator[list[Network]]:
+    """`train_network` for each of several symbols' values and labels, with one worker each and no averaging."""
+    tables, scalings = [np.column_stack(data_set) for data_set in data_sets], []
+    for rows in tables:
+        deviations = np.where(np.ptp(rows, axis=0) > 0, rows.std(axis=0), 0.0)
+        scalings.append(Scaling((*features, "label"), tuple(rows.mean(axis=0)), tuple(deviations), 0.0))
     sizes = (len(features), *settings.hidden, 1)
     weights = _initial_weights(sizes, np.random.default_rng(settings.seed))
-    epochs = range(settings.epochs)
-    _, *snapshots = _learn(_standardised(rows, scaling), weights, np.zeros_like(weights), epochs, sizes, settings)
-    return [_finished(snapshot, sizes, scaling) for snapshot in snapshots]
+    shares = list(map(_standardised, tables, scalings))
+    learned = _learn(shares, weights, np.zeros_like(weights), range(settings.epochs), sizes, settings)
+    return (_finished(lines[1:], sizes, scaling) for lines, scaling in zip(learned, scalings))
 
 
 def epoch_losses(examples: DataFrame, history: Sequence[Network]) -> DataFrame:
@@ -110,26 +117,29 @@ def epoch_losses(examples: DataFrame, history: Sequence[Network]) -> DataFrame:
 
 
 def layer_views(flat: np.ndarray, sizes: Sequence[int]) -> list[Layer]:
-    """The layers that `flat` holds. Changing them changes `flat`."""
+    """The layers that `flat` holds along its last axis. Changing them changes `flat`."""
     layers, start = [], 0
     for inputs, units in pairwise(sizes):
         end = start + (inputs + 1) * units
-        block = flat[start:end].reshape(inputs + 1, units)
-        layers.append((block[:-1], block[-1]))
+        block = flat[..., start:end].reshape(*flat.shape[:-1], inputs + 1, units)
+        layers.append((block[..., :-1, :], block[..., -1, :]))
         start = end
     return layers
 
 
 def backpropagate(layers: Sequence[Layer], inputs: np.ndarray, labels: np.ndarray, into: Sequence[Layer]) -> None:
-    """Write the gradient of a batch's mean squared error `into` layers of the same shapes."""
+    """Write the gradient of a batch's mean squared error `into` layers of the same shapes.
+
+    With a leading axis on all arguments, each of several networks gets the gradient of its own batch.
+    """
     *signals, output = activations(layers, inputs)
-    error = (output - labels) * (2 / len(labels))
+    error = (output - labels) * (2 / labels.shape[-2])
     for index in reversed(range(len(layers))):
         signal, (weight_slope, bias_slope) = signals[index], into[index]
-        np.matmul(signal.T, error, out=weight_slope)
-        np.add.reduce(error, axis=0, out=bias_slope)
+        np.matmul(signal.mT, error, out=weight_slope)
+        np.add.reduce(error, axis=-2, out=bias_slope)
         if index:
-            error = error @ layers[index][0].T
+            error = error @ layers[index][0].mT
             error *= np.where(signal > 0, SELU_SCALE, signal + SELU_SCALE * SELU_ALPHA)
 
 
@@ -161,48 +171,77 @@ def _descend(weights: np.ndarray, mean_square: np.ndarray, gradient: np.ndarray,
     weights -= step
 
 
+class _Team:
+    """Workers that step together. Each has a line of `weights` and of `mean_square`, which are changed in place."""
+
+    def __init__(self, weights: np.ndarray, mean_square: np.ndarray, gradient: np.ndarray, sizes: Sequence[int]):
+        self.weights, self.mean_square, self._gradient = weights, mean_square, gradient[: len(weights)]
+        self._layers, self._slopes = layer_views(weights, sizes), layer_views(self._gradient, sizes)
+
+    def step(self, batches: np.ndarray, settings: NetworkSettings) -> None:
+        backpropagate(self._layers, batches[..., :-1], batches[..., -1:], self._slopes)
+        _descend(self.weights, self.mean_square, self._gradient, settings)
+
+
 def _learn(
-    rows: np.ndarray,
+    shares: Sequence[np.ndarray],
     weights: np.ndarray,
     mean_square: np.ndarray,
     epochs: Sequence[int],
     sizes: Sequence[int],
     settings: NetworkSettings,
 ) -> np.ndarray:
-    """One worker's epochs, each over every row once: a line with RMSprop's state, then the weights after each."""
-    weights, mean_square = weights.astype(np.float32), mean_square.astype(np.float32)
-    gradient, snapshots = np.empty_like(weights), []
-    layers, slopes = layer_views(weights, sizes), layer_views(gradient, sizes)
-    for epoch in epochs:
-        shuffled = np.random.default_rng([settings.seed, epoch]).permutation(rows)
-        for start in range(0, len(rows), settings.batch_size):
-            batch = shuffled[start : start + settings.batch_size]
-            backpropagate(layers, batch[:, :-1], batch[:, -1:], slopes)
-            _descend(weights, mean_square, gradient, settings)
-        snapshots.append(weights.copy())
-    return np.array([mean_square, *snapshots], float)
+    """Each worker's epochs over its share of the rows: a line with RMSprop's state, then the weights after each.
+
+    An epoch visits every row once. Workers take their full batches together, and then their last, shorter ones.
+    """
+    longest_first = np.argsort([-len(share) for share in shares])
+    lengths, size = [len(shares[worker]) for worker in longest_first], settings.batch_size
+    full, rest = np.divmod(lengths, size)
+    weights, mean_square = (np.tile(line.astype(np.float32), (len(shares), 1)) for line in (weights, mean_square))
+    gradient, busy = np.empty_like(weights), (full > np.arange(full[0])[:, None]).sum(axis=1).tolist()
+    teams = {count: _Team(weights[:count], mean_square[:count], gradient, sizes) for count in set(busy)}
+    shuffled = np.empty((len(shares), lengths[0], sizes[0] + 1), np.float32)
+    learned = np.empty((len(shares), 1 + len(epochs), weights.shape[1]), np.float32)
+    for line, epoch in enumerate(epochs, start=1):
+        orders = {length: np.random.default_rng([settings.seed, epoch]).permutation(length) for length in set(lengths)}
+        for rows, worker, length in zip(shuffled, longest_first, lengths):
+            rows[:length] = shares[worker][orders[length]]
+        for step, count in enumerate(busy):
+            teams[count].step(shuffled[:count, step * size : (step + 1) * size], settings)
+        for left in set(rest.tolist()) - {0}:
+            (own,) = np.nonzero(rest == left)
+            team = _Team(weights[own], mean_square[own], gradient, sizes)
+            team.step(shuffled[own[:, None], full[own, None] * size + np.arange(left)], settings)
+            weights[own], mean_square[own] = team.weights, team.mean_square
+        learned[longest_first, line] = weights
+    learned[longest_first, 0] = mean_square
+    return learned
 
 
 def _local_training(
     weights: np.ndarray, mean_square: np.ndarray, epochs: Sequence[int], sizes: Sequence[int], settings: NetworkSettings
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task's work: what `_learn` makes of its blocks of rows, times their number."""
+    """A task's work: the sum of what `_learn` makes of each worker's rows, times their number."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if packed := b"".join(block for batch in batches for block in batch["rows"].to_pylist()):
             rows = np.frombuffer(packed, np.float32).reshape(-1, sizes[0] + 1)
-            yield vector_row(_learn(rows, weights, mean_square, epochs, sizes, settings).ravel() * len(rows))
+            shares = np.array_split(rows, math.ceil(len(rows) / MAX_WORKER_ROWS))
+            learned = _learn(shares, weights, mean_square, epochs, sizes, settings)
+            yield vector_row(sum(lines.astype(float).ravel() * len(share) for lines, share in zip(learned, shares)))
 
     return learn
 
 
-def _finished(flat: np.ndarray, sizes: Sequence[int], scaling: Scaling) -> Network:
-    """Weights in standardised units as a network from raw features to prices."""
-    layers = layer_views(flat.copy(), sizes)
+def _finished(snapshots: Sequence[np.ndarray], sizes: Sequence[int], scaling: Scaling) -> list[Network]:
+    """Each line of weights in standardised units as a network from raw features to prices."""
+    layers = layer_views(np.array(snapshots, float), sizes)
     center, spread = np.array(scaling.center), np.array(scaling.spread)
     (first_weights, _), (last_weights, last_bias) = layers[0], layers[-1]
     constant = spread[:-1] == 0
-    first_weights[constant] = 0.0
+    first_weights[:, constant] = 0.0
     last_weights *= spread[-1]
     last_bias[:] = last_bias * spread[-1] + center[-1]
-    return Network(scaling.features[:-1], center[:-1], np.where(constant, 1.0, spread[:-1]), tuple(layers))
+    inputs = scaling.features[:-1], center[:-1], np.where(constant, 1.0, spread[:-1])
+    return [Network(*inputs, own) for own in zip(*(zip(*layer) for layer in layers))]

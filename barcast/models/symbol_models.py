@@ -78,7 +78,7 @@ def train_symbol_models(examples: DataFrame, folder: str, settings: TrainingSett
         inputs, known = values[is_train][:, _TREE_COLUMNS], labels[is_train]
         center, spread = _min_max(inputs) if settings.scale_forest else _min_max(np.zeros_like(inputs))
         random = _own_random(history, settings.forest)
-        networks = train_in_task(values[is_train], known, FEATURES, settings.network)
+        (networks,) = train_in_task([(values[is_train], known)], FEATURES, settings.network)
         models = {
             "forest": grow_forest((inputs - center) / spread, known, TREE_FEATURES, settings.forest, random),
             "boosted": boost_trees(inputs, known, TREE_FEATURES, settings.boosted),
