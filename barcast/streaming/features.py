@@ -1,6 +1,7 @@
 """Keep the computed wide table current."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +13,23 @@ from barcast.operators.bars import is_usable_bar
 from barcast.operators.features import features_from_bars
 from barcast.operators.versions import latest
 from barcast.operators.vwap import vwap_by_day
+from barcast.sources import files
 from barcast.sources.partitioned import Layout, PartitionedTable
 from barcast.sources.scratch import cached, checkpointed
 from barcast.sources.tables import SCHEMAS, wide_schema
 
+# Up to this many symbols are sent to every task, so that no table is shuffled just to be narrowed down by them.
+MAX_BROADCAST_SYMBOLS = 1_000_000
+
 
 class FeatureTable:
     """The wide table of a stream of the provider's weekly bars. `ticks` is at rest and supplies VWAP.
 
     A batch recomputes only its own symbols, from a log of their bars, and rewrites the periods from the earliest
     change onward. A correction that lacks a price removes its week, as it does in the batch table.
+
+    Wide rows are many times the size of their bars, so they go straight into place, without a shuffle or a staged
+    copy. Periods that a stop has left half written are computed again from the log.
     """
 
     def __init__(
@@ -38,20 +46,31 @@ class FeatureTable:
         self._bucket = f"string({layout.bucket})"
         self._log = PartitionedTable(spark, f"{folder}/arrivals", SCHEMAS["weekly_bars"], {"bucket": layout.bucket})
         self.table = PartitionedTable(spark, f"{folder}/features", wide_schema(indicators), layout.levels("ts"))
+        self._spark, self._unfinished = spark, f"{folder}/_unfinished"
 
     def update(self, batch: DataFrame) -> None:
         """Take in a batch."""
         self._log.append(batch)
-        first_period = self.table.first_partitions(batch.where("ts IS NOT NULL"))
-        if not first_period:
-            return
-        buckets = [(bucket,) for bucket in first_period]
+        self.table.recover()
+        if unfinished := files.read_marker(self._spark, self._unfinished):
+            lost = json.loads(unfinished)
+            self._revise(lost, self._log.read([(bucket,) for bucket in lost]))
+        if first_period := self.table.first_partitions(batch.where("ts IS NOT NULL")):
+            files.write_marker(self._spark, self._unfinished, json.dumps(first_period))
+            self._revise(first_period, batch)
+            self._log.compact([(bucket,) for bucket in first_period], _last_delivered)
+
+    def _revise(self, first_period: Mapping[str, str], bars: DataFrame) -> None:
+        """Compute the symbols of `bars` anew, in each bucket from its first period onward, and clear the marker."""
         outdated = sorted({*self.table.partitions_from(first_period), *first_period.items()})
-        first_day = lookup(self._bucket, first_period, "date")
-        with cached(batch.select("symbol").distinct()) as symbols:
-            history = _last_delivered(self._log.read(buckets).join(symbols, "symbol", "left_semi"))
-            self.table.replace(outdated, symbols, self.compute(history, symbols).where(F.col("ts") >= first_day))
-        self._log.compact(buckets, _last_delivered)
+        first_day, logged = lookup(self._bucket, first_period, "date"), self._log.read(list(zip(first_period)))
+        with cached(bars.select("symbol").distinct()) as distinct:
+            symbols = F.broadcast(distinct) if distinct.count() <= MAX_BROADCAST_SYMBOLS else distinct
+            history = _last_delivered(logged.join(symbols, "symbol", "left_semi"))
+            fresh = self.compute(history, symbols).where(F.col("ts") >= first_day)
+            others = self.table.read(outdated).join(symbols, "symbol", "left_anti")
+            self.table.overwrite(outdated, others.unionByName(fresh), regroup=False)
+        files.write_marker(self._spark, self._unfinished, "")
 
     def compute(self, history: DataFrame, symbols: DataFrame) -> DataFrame:
         """The table's rows from all current bars of some `symbols`."""

@@ -195,6 +195,14 @@ def test_a_batch_that_is_repeated_restores_the_partitions_its_stop_has_lost(spar
     assert values(job.table.read(), "symbol", "ts") == [("A", week(0)), ("A", week(10)), ("B", week(9))]
 
 
+def test_revised_features_are_written_without_a_staged_copy(spark, tmp_path):
+    job = FeatureTable(table(spark, "ticks", []), str(tmp_path), indicators=["OBV"])
+    for rows in ([bar(1, "A", 0), bar(2, "B", 0)], [bar(3, "A", 1)]):
+        job.update(table(spark, "weekly_bars", rows))
+    written = spark.read.parquet(*map(str, tmp_path.glob("features/**/*.parquet")))
+    assert values(written, "symbol", "ts") == [("A", week(0)), ("A", week(1)), ("B", week(0))]
+
+
 def test_latest_row_yields_to_a_correction_but_not_to_an_older_week(spark, folders):
     feed, output, checkpoint = folders
     first = [feature_row(1, "A", 5), feature_row(2, "B", 5), feature_row(3, "C", None)]
