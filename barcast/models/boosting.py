@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from barcast.models.arrays import to_matrix
 from barcast.models.growing import (
     BINS,
-    CELL,
     SPLIT,
     GrowingTrees,
     best_splits,
@@ -36,6 +35,8 @@ _CELLS_PER_E = 8_192
 # Residuals are exact to this many binary digits of the labels' range.
 _GRID_BITS = 28
 
+CELL = np.dtype([("number", "i8"), ("rows", "f8"), ("total", "f8")])
+
 _BLOCKS = "bins binary, residuals binary"
 _HISTOGRAMS = "node_and_feature bigint, cells binary"
 
@@ -188,7 +189,8 @@ def _find_splits(
         for batch in batches:
             cells = np.frombuffer(b"".join(batch["cells"].to_numpy(zero_copy_only=False)), CELL)
             histogram.add(cells["number"], cells["rows"], cells["total"])
-        splits = best_splits(histogram.cells(), features, settings.leaf_penalty, settings.min_gain)
+        cells = histogram.cells()
+        splits = best_splits(*(cells[name] for name in CELL.names), features, settings.leaf_penalty, settings.min_gain)
         yield pa.record_batch({"splits": [splits.tobytes()]})
 
     histograms = blocks.mapInArrow(count, _HISTOGRAMS).repartition(reducers, "node_and_feature")

@@ -12,7 +12,6 @@ from barcast.models.trees import Trees
 
 BINS = 256
 
-CELL = np.dtype([("number", "i8"), ("rows", "f8"), ("total", "f8")])
 # Splits compete by their penalised `gain`; `removed` is the plain squared error. `values` are the two children's.
 SPLIT = np.dtype(
     [("slot", "i8"), ("feature", "i8"), ("cut", "i8"), ("gain", "f8"), ("removed", "f8"), ("values", "f8", 2)]
@@ -45,35 +44,54 @@ def strongest(splits: np.ndarray) -> np.ndarray:
     return splits[np.flatnonzero(np.diff(splits["slot"], prepend=-1))]
 
 
-def best_splits(cells: np.ndarray, features: int, penalty: float, min_gain: float) -> np.ndarray:
-    """The best `SPLIT` of each open node, from its non-empty cells in ascending order.
+def run_bounds(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last one ends."""
+    changes = np.empty(len(ordered) + 1, bool)
+    changes[0] = changes[-1] = True
+    np.not_equal(ordered[1:], ordered[:-1], out=changes[1:-1])
+    return changes.nonzero()[0]
+
+
+def best_splits(
+    numbers: np.ndarray, rows: np.ndarray, totals: np.ndarray, features: int, penalty: float, min_gain: float
+) -> np.ndarray:
+    """The best `SPLIT` of each open node, from its non-empty cells in the order of their `numbers`.
 
     A leaf predicts total / (rows + penalty), which removes total^2 / (rows + penalty) of the squared
     error plus the L2 penalty (Chen and Guestrin, 2016). The gain is what two leaves remove beyond one.
     """
-    if not len(cells):
+    if not len(numbers):
         return np.empty(0, SPLIT)
-    run, bin_no = np.divmod(cells["number"], BINS)
-    starts = np.flatnonzero(np.diff(run, prepend=-1))
-    lengths = np.diff(starts, append=len(run))
+    run = numbers // BINS
+    bounds = run_bounds(run)
+    starts, lengths = bounds[:-1], bounds[1:] - bounds[:-1]
 
     def either_side(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        so_far = np.concatenate([[0.0], np.cumsum(values)])
-        return so_far[1:] - so_far[starts].repeat(lengths), so_far[starts + lengths].repeat(lengths) - so_far[1:]
-
-    (left_rows, right_rows), (left_total, right_total) = either_side(cells["rows"]), either_side(cells["total"])
-    left, right = left_total / (left_rows + penalty), right_total / (np.maximum(right_rows, 1) + penalty)
-    unsplit = (left_total + right_total) ** 2 / (left_rows + right_rows + penalty)
-    gain = np.where(right_rows > 0, left * left_total + right * right_total - unsplit, 0.0)
-
-    node_starts = starts[np.flatnonzero(np.diff(run[starts] // features, prepend=-1))]
-    greatest = np.maximum.reduceat(gain, node_starts).repeat(np.diff(node_starts, append=len(run)))
-    at = np.flatnonzero((gain == greatest) & (gain > min_gain))
-    middle_of_gap = (bin_no[at] + bin_no[at + 1] - 1) // 2
-    on_left, on_right = left_rows[at], right_rows[at]
-    removed = (left_total[at] / on_left - right_total[at] / on_right) ** 2 * on_left * on_right / (on_left + on_right)
-    found = [*np.divmod(run[at], features), middle_of_gap, gain[at], removed, np.column_stack([left[at], right[at]])]
-    return strongest(np.rec.fromarrays(found, dtype=SPLIT))
+        so_far = np.zeros(len(values) + 1)
+        np.add.accumulate(values, out=so_far[1:])
+        at_bounds = so_far[bounds]
+        return so_far[1:] - at_bounds[:-1].repeat(lengths), at_bounds[1:].repeat(lengths) - so_far[1:]
+
+    (left_rows, right_rows), (left_total, right_total) = either_side(rows), either_side(totals)
+    unsplit, last_cells = (left_total + right_total) ** 2 / (left_rows + right_rows + penalty), bounds[1:] - 1
+    # A cut after a feature's last cell leaves nothing on the right and is no split.
+    right_rows[last_cells] = 1
+    left, right = left_total / (left_rows + penalty), right_total / (right_rows + penalty)
+    gain = left * left_total + right * right_total - unsplit
+    gain[last_cells] = 0.0
+
+    nodes = bounds[run_bounds(run[starts] // features)]
+    (at,) = (gain == np.maximum.reduceat(gain, nodes[:-1]).repeat(nodes[1:] - nodes[:-1])).nonzero()
+    at = at[run_bounds(run[at] // features)[:-1]]
+    at = at[gain[at] > min_gain]
+    splits, on_left, on_right = np.empty(len(at), SPLIT), left_rows[at], right_rows[at]
+    splits["slot"], splits["feature"] = np.divmod(run[at], features)
+    middle_of_gap = (numbers[at] + numbers[at + 1] - 1) // 2
+    splits["cut"], splits["gain"] = middle_of_gap % BINS, gain[at]
+    apart = left_total[at] / on_left - right_total[at] / on_right
+    splits["removed"] = apart**2 * on_left * on_right / (on_left + on_right)
+    splits["values"][:, 0], splits["values"][:, 1] = left[at], right[at]
+    return splits
 
 
 class GrowingTrees:
@@ -119,10 +137,10 @@ class GrowingTrees:
         return node
 
     def _add_leaves(self, values: np.ndarray) -> None:
-        self.feature = np.append(self.feature, np.zeros(len(values), np.intp))
-        self.cut = np.append(self.cut, np.full(len(values), BINS - 1))
-        self.left = np.append(self.left, self.first_open + np.arange(len(values)))
-        self.value, self.gain = np.append(self.value, values), np.append(self.gain, np.zeros(len(values)))
+        zeros = np.zeros(len(values), np.intp)
+        self.feature, self.cut = np.concatenate([self.feature, zeros]), np.concatenate([self.cut, zeros + (BINS - 1)])
+        self.left = np.concatenate([self.left, np.arange(self.first_open, self.first_open + len(values))])
+        self.value, self.gain = np.concatenate([self.value, values]), np.concatenate([self.gain, zeros])
 
 
 def finished(grown: Sequence[GrowingTrees], features: Sequence[str], edges: np.ndarray, averaged: bool) -> Trees:

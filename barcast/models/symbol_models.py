@@ -6,14 +6,16 @@ which scoring groups together with that symbol's feature rows, so no model leave
 """
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +23,7 @@ from barcast.columns import FEATURES, KEYS, TREE_FEATURES
 from barcast.functions.numeric import double_array
 from barcast.models.arrays import to_matrix
 from barcast.models.forest import ForestSettings
+from barcast.models.growing import run_bounds
 from barcast.models.network import Network
 from barcast.models.network_training import train_in_task
 from barcast.models.settings import TrainingSettings
@@ -29,6 +32,9 @@ from barcast.models.symbol_trees import boost_trees, grow_forest
 from barcast.models.trees import Trees
 from barcast.sources.tables import SCHEMAS, table_path, write_table
 
+# The networks of this many symbols take their steps together. Each keeps its weights of all epochs, about 4 MB.
+SYMBOLS_AT_ONCE = 24
+
 _TABLE = "symbol_models"
 _SAVED = f"""
     symbol string, least_label double, greatest_label double,
@@ -70,15 +76,17 @@ def train_symbol_models(examples: DataFrame, folder: str, settings: TrainingSett
     schema = StructType.fromDDL(_SAVED)
     arrow_schema = to_arrow_schema(schema)
 
-    def train(history: pa.Table) -> pa.Table:
-        history = history.sort_by("ts")
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for histories in batched(_histories(batches), SYMBOLS_AT_ONCE):
+            data_sets = [(values[known], labels[known]) for values, labels, known in map(_unpacked, histories)]
+            rows = map(saved_row, histories, train_in_task(data_sets, FEATURES, settings.network))
+            yield from pa.concat_tables(rows).to_batches()
+
+    def saved_row(history: pa.Table, networks: Sequence[Network]) -> pa.Table:
         values, labels, is_train = _unpacked(history)
-        if not is_train.any():
-            return arrow_schema.empty_table()
         inputs, known = values[is_train][:, _TREE_COLUMNS], labels[is_train]
         center, spread = _min_max(inputs) if settings.scale_forest else _min_max(np.zeros_like(inputs))
         random = _own_random(history, settings.forest)
-        (networks,) = train_in_task([(values[is_train], known)], FEATURES, settings.network)
         models = {
             "forest": grow_forest((inputs - center) / spread, known, TREE_FEATURES, settings.forest, random),
             "boosted": boost_trees(inputs, known, TREE_FEATURES, settings.boosted),
@@ -91,7 +99,11 @@ def train_symbol_models(examples: DataFrame, folder: str, settings: TrainingSett
         row = {"symbol": history["symbol"][:1], "least_label": [known.min()], "greatest_label": [known.max()]}
         return pa.table(row | {name: _nested(table) for name, table in tables.items()}).cast(arrow_schema)
 
-    write_table(_packed(examples, FEATURES).groupBy("symbol").applyInArrow(train, schema), table_path(folder, _TABLE))
+    train_rows = F.count_if(F.col("split") == "train").over(Window.partitionBy("symbol"))
+    trainable = _packed(examples, FEATURES).withColumn("train_rows", train_rows).where("train_rows > 0")
+    # Histories of like length take like numbers of steps, so their networks do not wait for one another.
+    ordered = trainable.sortWithinPartitions("train_rows", *KEYS)
+    write_table(ordered.mapInArrow(train, schema), table_path(folder, _TABLE))
 
 
 def load_symbol_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,6 +142,16 @@ def _packed(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     return examples.select(*KEYS, "split", "label", double_array(features).alias("features"))
 
 
+def _histories(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Each symbol's rows, from batches in which they follow one another."""
+    pieces = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise(run_bounds(batch["symbol"].to_numpy(zero_copy_only=False)))
+    )
+    return (pa.Table.from_batches(own) for _, own in groupby(pieces, lambda piece: piece["symbol"][0].as_py()))
+
+
 def _unpacked(history: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return to_matrix(history["features"]), history["label"].to_numpy(), pc.equal(history["split"], "train").to_numpy()
 

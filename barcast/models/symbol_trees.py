@@ -6,7 +6,16 @@ import numpy as np
 
 from barcast.models.boosting import BoostingSettings
 from barcast.models.forest import ForestSettings
-from barcast.models.growing import BINS, CELL, GrowingTrees, best_splits, bin_edges, cell_numbers, finished, to_bins
+from barcast.models.growing import (
+    BINS,
+    GrowingTrees,
+    best_splits,
+    bin_edges,
+    cell_numbers,
+    finished,
+    run_bounds,
+    to_bins,
+)
 from barcast.models.trees import Trees
 
 # A forest does not split for less than this share of the labels' variance.
@@ -37,13 +46,9 @@ def boost_trees(values: np.ndarray, labels: np.ndarray, features: Sequence[str],
     """Start from the mean label and add trees, until one finds nothing to split."""
     edges = bin_edges(values, BINS)
     bins, residuals, once, grown = to_bins(values, edges), labels - labels.mean(), np.ones((1, len(labels))), []
-
-    def every(nodes: int) -> np.ndarray:
-        return np.tile(np.arange(len(features)), (nodes, 1))
-
     while len(grown) < settings.trees and (not grown or grown[-1].has_splits):
         tree = GrowingTrees([0.0])
-        _grow(tree, bins, residuals, once, every, settings.depth, settings.leaf_penalty, settings.min_gain)
+        _grow(tree, bins, residuals, once, None, settings.depth, settings.leaf_penalty, settings.min_gain)
         tree.value *= settings.rate
         residuals = residuals - tree.value[tree.leaves(bins)]
         grown.append(tree)
@@ -56,21 +61,35 @@ def _grow(
     bins: np.ndarray,
     targets: np.ndarray,
     weights: np.ndarray,
-    offer: Callable[[int], np.ndarray],
+    offer: Callable[[int], np.ndarray] | None,
     depth: int,
     penalty: float,
     min_gain: float,
 ) -> None:
-    """`weights` has a line for each tree, and `offer` names the features that each open node may split on."""
+    """`weights` has a line for each tree, and `offer`, if any, narrows the features that each open node may use."""
     node, row = np.nonzero(weights)
-    weight, features = weights[node, row], bins.shape[1]
+    weight, features = weights[node, row].astype(float), bins.shape[1]
     while trees.depth < depth and trees.open_nodes:
         slot = node - trees.first_open
-        tried = offer(trees.open_nodes)[slot]
-        numbers = cell_numbers(slot, tried, bins[row[:, None], tried], features)
-        filled, cell = np.unique(numbers.ravel(), return_inverse=True)
-        sums = [np.bincount(cell, each.repeat(tried.shape[1])) for each in (weight, weight * targets[row])]
-        trees.split(best_splits(np.rec.fromarrays([filled, *sums], dtype=CELL), features, penalty, min_gain))
+        tried = offer(trees.open_nodes)[slot] if offer else np.arange(features)
+        their_bins = bins.take(row[:, None] * features + tried) if offer else bins[row]
+        numbers = cell_numbers(slot, tried, their_bins, features)
+        trees.split(best_splits(*_filled_cells(numbers, weight, weight * targets[row]), features, penalty, min_gain))
         node = trees.step(bins, row, node)
         still_open = node >= trees.first_open
         node, row, weight = node[still_open], row[still_open], weight[still_open]
+
+
+def _filled_cells(numbers: np.ndarray, *amounts: np.ndarray) -> list[np.ndarray]:
+    """The distinct cells in `numbers`, ascending, and for each of `amounts` its sum over the lines that name them."""
+    # With its line in the low bits, a cell sorts as one plain number, which is much faster than sorting indices.
+    bits = len(numbers).bit_length()
+    keys = ((numbers << bits) | np.arange(len(numbers))[:, None]).ravel()
+    keys = keys.astype(np.int32) if keys.max() < 2**31 else keys
+    keys.sort()
+    ordered, line = keys >> bits, (keys & ((1 << bits) - 1)).astype(np.intp)
+    bounds = run_bounds(ordered)
+    cell = np.zeros(len(ordered), np.intp)
+    cell[bounds[1:-1]] = 1
+    np.add.accumulate(cell, out=cell)
+    return [ordered[bounds[:-1]], *(np.bincount(cell, amount[line]) for amount in amounts)]

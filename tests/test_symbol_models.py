@@ -10,7 +10,7 @@ from barcast.models.boosting import BoostingSettings
 from barcast.models.network_training import NetworkSettings
 from barcast.models.settings import TrainingSettings
 from barcast.models.store import MODEL_NAMES, ModelError
-from barcast.models.symbol_models import load_symbol_models, train_symbol_models
+from barcast.models.symbol_models import SYMBOLS_AT_ONCE, load_symbol_models, train_symbol_models
 from barcast.models.symbol_trees import boost_trees
 from barcast.operators.dataset import examples
 from tests.support import feature_row, table, values, week
@@ -50,6 +50,16 @@ def test_saved_models_score_history_and_next_week_from_their_own_training_rows(s
     assert values(trained(spark, altered, tmp_path).where("split = 'train'")) == scored[:8]
 
 
+def test_symbols_that_are_trained_together_get_the_models_they_would_get_alone(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    crowd = [feature_row(100 * s + n, f"S{s}", n) for s in range(1, SYMBOLS_AT_ONCE + 2) for n in range(3 + s % 11)]
+    scored = values(trained(session, RISING + crowd, tmp_path / "together"))
+    assert len(scored) == len(RISING + crowd)
+    assert scored[: len(RISING)] == values(trained(spark, RISING, tmp_path / "alone"))
+
+
 def test_missing_or_damaged_models_stop_scoring(spark, tmp_path):
     wide = table(spark, "feature_rows", RISING)
     with pytest.raises(ModelError, match="missing or unreadable"):
