@@ -2,10 +2,11 @@
 
 Spark ML's boosted trees have no such penalty and do not shrink their first tree, so the trees are grown
 here, with one Spark job per level: every task turns its rows into a histogram, the histograms are
-shuffled and added up by node and feature, and only the best splits come back.
+shuffled and added up by feature, and only the best splits come back.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -15,16 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.models.arrays import to_matrix
-from barcast.models.growing import (
-    BINS,
-    SPLIT,
-    GrowingTrees,
-    best_splits,
-    cell_numbers,
-    finished,
-    strongest,
-    to_bins,
-)
+from barcast.models.growing import BINS, SPLIT, GrowingTrees, best_splits, finished, strongest, to_bins
 from barcast.models.training_set import TrainingSet
 from barcast.models.trees import Trees
 from barcast.sources.scratch import scratch_folder
@@ -35,10 +27,11 @@ _CELLS_PER_E = 8_192
 # Residuals are exact to this many binary digits of the labels' range.
 _GRID_BITS = 28
 
-CELL = np.dtype([("number", "i8"), ("rows", "f8"), ("total", "f8")])
-
 _BLOCKS = "bins binary, residuals binary"
-_HISTOGRAMS = "node_and_feature bigint, cells binary"
+_HISTOGRAMS = "feature bigint, filled binary, rows binary, totals binary"
+
+# A task holds the bins of its rows, a byte for each value.
+_MAX_TASK_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -69,7 +62,8 @@ def fit_boosted_trees(
 
     Once a tree finds nothing to split no later one can, so training ends there.
     """
-    rows, folder = training.spread(features), scratch_folder(training.rows.sparkSession, "boosting")
+    tasks = _tasks(training)
+    rows, folder = training.spread(features, tasks), scratch_folder(training.rows.sparkSession, "boosting")
     edges = _quantile_edges(rows, len(features), training.count)
     grid = _Grid(math.ldexp(1, math.frexp(training.greatest_label - training.least_label)[1] - _GRID_BITS))
     base = grid.nearest(training.mean_label)
@@ -83,7 +77,7 @@ def fit_boosted_trees(
                 outdated.unpersist()
             tree = GrowingTrees([0.0])
             while tree.depth < settings.depth and tree.open_nodes:
-                tree.split(_find_splits(blocks, tree, len(features), training.tasks, settings))
+                tree.split(_find_splits(blocks, tree, grid, min(tasks, len(features)), settings))
             tree.value = grid.nearest(settings.rate * tree.value)
             grown.append(tree)
     finally:
@@ -92,6 +86,12 @@ def fit_boosted_trees(
     return finished(grown, features, edges, averaged=False)
 
 
+def _tasks(training: TrainingSet) -> int:
+    """Every level waits for its last task, so tasks come in whole waves. Their number never affects the trees."""
+    wave = min(training.tasks, training.rows.sparkSession.sparkContext.defaultParallelism)
+    return wave * math.ceil(training.count / (wave * _MAX_TASK_ROWS))
+
+
 def _quantile_edges(rows: DataFrame, features: int, count: int) -> np.ndarray:
     """For each feature, the edges of about equally filled bins, padded with infinity. No partitioning affects them."""
     value, ascending = F.col("value"), Window.partitionBy("feature").orderBy("least")
@@ -115,11 +115,11 @@ def _stored(blocks: DataFrame, path: str) -> DataFrame:
 
 
 def _block(bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"bins": [bins.tobytes()], "residuals": [residuals.tobytes()]})
+    return pa.record_batch({"bins": [bins.tobytes("F")], "residuals": [residuals.tobytes()]})
 
 
 def _binned(rows: DataFrame, edges: np.ndarray, base: float, grid: _Grid) -> DataFrame:
-    """Each Arrow batch of examples as one row, with a byte per value, which later passes read quickly."""
+    """Each Arrow batch of examples as one row: a byte per value, feature by feature, as later passes read them."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,8 +133,8 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
     """Each block's bins and residuals."""
     for batch in batches:
         for packed_bins, packed_residuals in zip(*batch.columns):
-            residuals = np.frombuffer(packed_residuals.as_py())
-            yield np.frombuffer(packed_bins.as_py(), np.uint8).reshape(len(residuals), -1), residuals
+            residuals = np.frombuffer(packed_residuals.as_buffer())
+            yield np.frombuffer(packed_bins.as_buffer(), np.uint8).reshape(-1, len(residuals)).T, residuals
 
 
 def _less_tree(blocks: DataFrame, tree: GrowingTrees) -> DataFrame:
@@ -145,54 +145,59 @@ def _less_tree(blocks: DataFrame, tree: GrowingTrees) -> DataFrame:
     return blocks.mapInArrow(subtract, _BLOCKS)
 
 
-class _Histogram:
-    """All cells of a level. Its size depends on the tree and the features, never on the rows."""
+def _narrowed(whole_numbers: np.ndarray) -> np.ndarray:
+    return whole_numbers.astype(np.min_scalar_type(-1 - int(np.nan_to_num(np.abs(whole_numbers).max(initial=0)))))
 
-    def __init__(self, open_nodes: int, features: int):
-        self._rows, self._total = np.zeros((2, open_nodes * features * BINS))
 
-    def add(self, numbers: np.ndarray, rows: np.ndarray | float, total: np.ndarray) -> None:
-        np.add.at(self._rows, numbers, rows)
-        np.add.at(self._total, numbers, total)
+def _widened(packed: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(packed, f"i{len(packed) // count if count else 1}").astype(float)
 
-    def cells(self) -> np.ndarray:
-        filled = np.flatnonzero(self._rows > 0)
-        return np.rec.fromarrays([filled, self._rows[filled], self._total[filled]], dtype=CELL)
 
-    def as_rows(self) -> pa.RecordBatch:
-        """The non-empty cells, packed into a row for each node and feature."""
-        cells = self.cells()
-        run = cells["number"] // BINS
-        starts = np.flatnonzero(np.diff(run, prepend=-1))
-        offsets = (np.append(starts, len(cells)) * CELL.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(cells.tobytes())]
-        packed = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-        return pa.record_batch({"node_and_feature": run[starts], "cells": packed})
+def _histograms(blocks: Iterable[tuple[np.ndarray, np.ndarray]], tree: GrowingTrees, grid: _Grid) -> Iterator[dict]:
+    """A row of `_HISTOGRAMS` for each feature: a bit for every open node and bin, and the sums of the filled ones.
+
+    One feature's cells fit in the processor's cache. As one complex number, a cell's count and total take one update.
+    Totals travel as whole steps of the grid.
+    """
+    cells, placed = tree.open_nodes * BINS, []
+    for bins, residuals in blocks:
+        slot = tree.leaves(bins) - tree.first_open
+        # Rows in finished leaves are counted in a spare node, which is cheaper than copying the others.
+        placed.append((bins, np.where(slot >= 0, slot * BINS, cells), 1 + 1j * residuals))
+    for feature in range(placed[0][0].shape[1] if placed else 0):
+        sums = np.zeros(cells + BINS, complex)
+        for bins, first_cell, amounts in placed:
+            np.add.at(sums, first_cell + bins[:, feature], amounts)
+        filled = sums.real[:cells] > 0
+        found = sums[filled.nonzero()]
+        rows, steps = _narrowed(found.real), _narrowed(found.imag / grid.step)
+        packed = {"filled": np.packbits(filled), "rows": rows, "totals": steps}
+        yield {"feature": feature, **{name: values.tobytes() for name, values in packed.items()}}
 
 
 def _find_splits(
-    blocks: DataFrame, tree: GrowingTrees, features: int, reducers: int, settings: BoostingSettings
+    blocks: DataFrame, tree: GrowingTrees, grid: _Grid, reducers: int, settings: BoostingSettings
 ) -> np.ndarray:
     """The best split of each of the tree's open nodes. `reducers` tasks add the histograms up and search them."""
+    cells = tree.open_nodes * BINS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        histogram = _Histogram(tree.open_nodes, features)
-        for bins, residuals in _unpack(batches):
-            slot = tree.leaves(bins) - tree.first_open
-            active = slot >= 0
-            numbers = cell_numbers(slot[active], np.arange(features), bins[active], features)
-            histogram.add(numbers.ravel(), 1.0, residuals[active].repeat(features))
-        yield histogram.as_rows()
+        if histograms := list(_histograms(_unpack(batches), tree, grid)):
+            yield pa.RecordBatch.from_pylist(histograms)
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        histogram = _Histogram(tree.open_nodes, features)
-        for batch in batches:
-            cells = np.frombuffer(b"".join(batch["cells"].to_numpy(zero_copy_only=False)), CELL)
-            histogram.add(cells["number"], cells["rows"], cells["total"])
-        cells = histogram.cells()
-        splits = best_splits(*(cells[name] for name in CELL.names), features, settings.leaf_penalty, settings.min_gain)
-        yield pa.record_batch({"splits": [splits.tobytes()]})
-
-    histograms = blocks.mapInArrow(count, _HISTOGRAMS).repartition(reducers, "node_and_feature")
+        sums, found = defaultdict(lambda: np.zeros(cells, complex)), [np.empty(0, SPLIT)]
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            (numbers,) = np.unpackbits(np.frombuffer(part["filled"], np.uint8)).view(bool).nonzero()
+            rows, steps = (_widened(part[name], len(numbers)) for name in ("rows", "totals"))
+            np.add.at(sums[part["feature"]], numbers, rows + 1j * grid.step * steps)
+        for feature, own in sums.items():
+            (numbers,) = (own.real > 0).nonzero()
+            filled = own[numbers]
+            found.append(best_splits(numbers, filled.real, filled.imag, 1, settings.leaf_penalty, settings.min_gain))
+            found[-1]["feature"] = feature
+        yield pa.record_batch({"splits": [strongest(np.concatenate(found)).tobytes()]})
+
+    histograms = blocks.mapInArrow(count, _HISTOGRAMS).repartition(reducers, "feature")
     chosen = histograms.mapInArrow(choose, "splits binary").collect()
     return strongest(np.frombuffer(b"".join(row.splits for row in chosen), SPLIT))
