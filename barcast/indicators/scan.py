@@ -2,11 +2,12 @@
 
 Spark shuffles and sorts; a task then streams through its partition a chunk at a time. The histories
 in a chunk are laid side by side as *panels*, with a row per bar and a column per symbol, so one NumPy
-step advances thousands of symbols and Python never loops over table rows. A task holds one chunk
+step advances all their symbols and Python never loops over table rows. A task holds one chunk
 plus at most one history, and a history has one row per date.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,8 @@ from barcast.columns import KEYS
 from barcast.indicators.settings import Settings
 from barcast.indicators.terms import BAR_NO
 
-CHUNK_ROWS = 200_000
+# With all indicators, a row of a chunk takes about 2 kB as input, panels and results.
+CHUNK_ROWS = 25_000
 
 Panel = np.ndarray
 
@@ -41,18 +43,20 @@ def scan(bars: DataFrame, columns: Sequence[str], recurrences: Sequence[Recurren
     kept = {field.name: field for field in bars.schema if field.name in columns}
     outputs = [name for name in columns if name not in kept]
 
+    def extended(chunk: pa.Table) -> list[pa.RecordBatch]:
+        given = {name: chunk[f"_input_{name}"].to_numpy() for name in inputs}
+        results = {name: np.empty(chunk.num_rows) for name in outputs}
+        for rows, real in _panels(chunk[BAR_NO].to_numpy(), 2 * CHUNK_ROWS):
+            panels, targets = {name: values[rows] for name, values in given.items()}, rows[real]
+            for advance, names, needs in recurrences:
+                for name, panel in zip(names, advance(settings, **{need: panels[need] for need in needs})):
+                    if name in results:
+                        results[name][targets] = panel[real]
+        added = {name: pa.array(values, mask=np.isnan(values)) for name, values in results.items()}
+        return pa.table({name: added[name] if name in added else chunk[name] for name in columns}).to_batches()
+
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _whole_histories(batches, CHUNK_ROWS):
-            given = {name: chunk[f"_input_{name}"].to_numpy() for name in inputs}
-            results = {name: np.empty(chunk.num_rows) for name in outputs}
-            for rows, real in _panels(chunk[BAR_NO].to_numpy(), 2 * CHUNK_ROWS):
-                panels, targets = {name: values[rows] for name, values in given.items()}, rows[real]
-                for advance, names, needs in recurrences:
-                    for name, panel in zip(names, advance(settings, **{need: panels[need] for need in needs})):
-                        if name in results:
-                            results[name][targets] = panel[real]
-            added = {name: pa.array(values, mask=np.isnan(values)) for name, values in results.items()}
-            yield from pa.table({name: added[name] if name in added else chunk[name] for name in columns}).to_batches()
+        return chain.from_iterable(map(extended, _whole_histories(batches, CHUNK_ROWS)))
 
     prepared = bars.selectExpr(
         *(f"`{name}`" for name in kept), BAR_NO, *(f"double({sql}) AS _input_{name}" for name, sql in inputs.items())
@@ -66,12 +70,12 @@ def _whole_histories(batches: Iterable[pa.RecordBatch], chunk_rows: int) -> Iter
     """Regroup sorted batches into chunks of about `chunk_rows` that never cut a history in two."""
     held, held_rows = [], 0
     for batch in batches:
-        starts = np.flatnonzero(batch[BAR_NO].to_numpy() == 1)
-        if held_rows >= chunk_rows and len(starts):
-            yield pa.Table.from_batches([*held, batch.slice(0, starts[0])])
-            held, held_rows, batch = [], 0, batch.slice(starts[0])
-        held.append(batch)
-        held_rows += batch.num_rows
+        starts, taken = np.flatnonzero(batch[BAR_NO].to_numpy() == 1), 0
+        while len(starts := starts[starts >= taken + chunk_rows - held_rows]):
+            yield pa.Table.from_batches([*held, batch.slice(taken, starts[0] - taken)])
+            held, held_rows, taken = [], 0, starts[0]
+        held.append(batch.slice(taken))
+        held_rows += batch.num_rows - taken
     if held_rows:
         yield pa.Table.from_batches(held)
 

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -123,6 +124,13 @@ def test_later_bars_row_order_and_chunking_change_nothing(spark, computed, monke
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_a_task_holds_few_rows_however_large_its_batches_are():
+    bars = pa.table({scan.BAR_NO: np.tile(np.arange(1, 301), 1_000)})
+    chunks = list(scan._whole_histories(bars.to_batches(70_000), scan.CHUNK_ROWS))
+    assert all(chunk.num_rows % 300 == 0 and chunk.num_rows < 26_000 for chunk in chunks)
+    assert pa.concat_tables(chunks) == bars
+
+
 @pytest.mark.parametrize("rows", [[], history("A", [1.0])], ids=["no bars", "one bar"])
 def test_too_few_bars_are_no_error(spark, rows):
     assert values(add_indicators(table(spark, BARS, rows), WEEKLY), "ht_sine") == [(None,)] * len(rows)
