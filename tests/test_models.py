@@ -10,7 +10,7 @@ import pytest
 
 from barcast.models import arrays, store
 from barcast.models.boosting import BoostingSettings, fit_boosted_trees
-from barcast.models.forest import ForestSettings, fit_forest
+from barcast.models.forest import ForestSettings, fit_forest, forest_fitter
 from barcast.models.network import activations
 from barcast.models.network_training import NetworkSettings, backpropagate, epoch_losses, layer_views, train_network
 from barcast.models.scoring import predictions
@@ -111,6 +111,13 @@ def test_elimination_drops_the_useless_features_first(examples, training):
     assert values(steps, "step", "dropped_feature", "feature_count") == [(0, None, 4), (1, "flat", 3), (2, "noise", 2)]
 
 
+def test_forests_on_fewer_features_reuse_the_rows_that_were_dealt_out(training, forest, monkeypatch):
+    with forest_fitter(training, ("label", *NAMES[::-1]), SMALL_FOREST) as fit:
+        monkeypatch.delattr(TrainingSet, "spread")
+        again = fit(NAMES)
+    assert again.importance() == pytest.approx(forest.importance())
+
+
 def test_a_single_example_is_predicted_back(spark):
     one = table(spark, SCHEMA, example_rows()[:1])
     training = TrainingSet.of(one)
