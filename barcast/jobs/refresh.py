@@ -18,10 +18,15 @@ log = logging.getLogger(__name__)
 
 
 def create_store(
-    loaded_bars: DataFrame, loaded_points: DataFrame, catalog: Catalog, folder: str, shards: int = SHARDS
+    loaded_bars: DataFrame,
+    loaded_points: DataFrame,
+    catalog: Catalog,
+    folder: str,
+    shards: int = SHARDS,
+    compression: str = "none",
 ) -> SeriesStore:
     """Start a series store from the last delivery of every price row and indicator point."""
-    store = SeriesStore(loaded_bars.sparkSession, folder, catalog, shards)
+    store = SeriesStore(loaded_bars.sparkSession, folder, catalog, shards, compression)
     store.load(current_series(loaded_bars, loaded_points, catalog))
     return store
 

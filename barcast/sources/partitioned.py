@@ -103,12 +103,12 @@ class PartitionedTable:
         """The rows of some partitions, or of all."""
         return self._scan(self._present(self.partitions_below(()) if partitions is None else partitions))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, compression: str | None = None) -> None:
         """Add rows from the tasks that hold them, without a shuffle and without looking at the stored ones."""
         self._staging.recover()
         # Under an attempt number of its own, the commit cannot adopt files that a stopped write left behind.
         attempt = {"mapreduce.job.application.attempt.id": random.randrange(1, 2**31)}
-        self._writer(rows).options(**attempt).parquet(self._path, "append")
+        self._writer(rows).options(**attempt).parquet(self._path, "append", compression=compression)
 
     def overwrite(self, partitions: Collection[Partition], rows: DataFrame, regroup: bool = True) -> None:
         """Replace the partitions that `rows` fall in, and empty those of `partitions` that get no rows.

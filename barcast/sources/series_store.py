@@ -21,11 +21,14 @@ class SeriesStore:
 
     A copy lies in the shard that its symbol hashes to, and replacing it rewrites that shard. Any number of tasks
     can write one shard, so more shards pay only where a refresh holds few symbols. Column `refreshed` tells
-    whether a copy came from a response or was loaded at the start.
+    whether a copy came from a response or was loaded at the start. `compression` applies to the shards that get
+    written; plain and compressed ones can be read together.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: Catalog, shards: int = SHARDS):
-        self._spark, self._folder, self._catalog = spark, folder, catalog
+    def __init__(
+        self, spark: SparkSession, folder: str, catalog: Catalog, shards: int = SHARDS, compression: str = "none"
+    ):
+        self._spark, self._folder, self._catalog, self._compression = spark, folder, catalog, compression
         self._shard = F.expr(Layout(buckets=shards).settled(spark, folder).bucket)
         self._staging = Staging(spark, folder, self._publish)
 
@@ -53,10 +56,12 @@ class SeriesStore:
         self._write(fresh.withColumn("refreshed", F.lit(True)).unionByName(neighbours), touched)
 
     def _write(self, rows: DataFrame, replaced: dict[str, list[int]]) -> None:
-        stage_series(rows.withColumn("shard", self._shard), self._catalog, self._staging.path, ["refreshed"])
+        placed = rows.withColumn("shard", self._shard)
+        stage_series(placed, self._catalog, self._staging.path, ["refreshed"], regroup=not replaced)
         # Whoever finishes an interrupted publication may have a narrower catalog, so this one is noted too.
         self._staging.commit({"replaced": replaced, "fields": [astuple(field) for field in self._catalog.fields]})
 
     def _publish(self, note: dict) -> None:
         catalog = Catalog(tuple(Field(*field) for field in note["fields"]))
-        publish_series(self._spark, self._staging.path, catalog, self._folder, note["replaced"], refreshed="boolean")
+        staged, replaced = self._staging.path, note["replaced"]
+        publish_series(self._spark, staged, catalog, self._folder, replaced, self._compression, refreshed="boolean")

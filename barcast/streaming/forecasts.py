@@ -30,7 +30,8 @@ class RefreshForecasts:
     """Refreshes the series in `store`, and keeps the logged `responses` and the `forecasts` in `folder`.
 
     A symbol is forecast once its prices have come from a response. An indicator whose request failed contributes
-    its last stored point, and `stale_series` says how many did.
+    its last stored point, and `stale_series` says how many did. Every batch rewrites the shards it touches, so their
+    CSV files are compressed.
     """
 
     def __init__(
@@ -38,7 +39,7 @@ class RefreshForecasts:
     ):
         self._models, self._catalog = load_models(spark, models), catalog
         layout = layout.settled(spark, folder)
-        self._store = SeriesStore(spark, store, catalog)
+        self._store = SeriesStore(spark, store, catalog, compression="gzip")
         self.log = ResponseLog(spark, catalog, f"{folder}/responses", layout)
         self.table = PartitionedTable(spark, f"{folder}/forecasts", _FROM_SERIES, {"bucket": layout.bucket})
 

@@ -71,6 +71,14 @@ def test_a_refresh_forecasts_from_fresh_prices_and_the_last_good_indicators(spar
     ]
 
 
+def test_a_refresh_rewrites_a_small_shard_as_one_compressed_file(spark, catalog, models, tmp_path):
+    job = RefreshForecasts(spark, catalog, str(tmp_path / "store"), models, str(tmp_path / "output"))
+    prices = [response(n, f"S{n}", "stock", "2024-01-08,20,1,1,1,7,1,0") for n in range(9)]
+    job.update(table(spark, "responses", prices))
+    assert [file.suffixes[-2:] for file in tmp_path.glob("store/series=stock/*/part-*")] == [[".csv", ".gz"]]
+    assert job.table.read().count() == 27
+
+
 def test_forecasts_from_trades_follow_late_ticks_and_the_chosen_period(spark, models, tmp_path):
     ticks = [(n, "A", at(f"{week(n)} 10:00"), 20.0 + 3 * n, 5, at("2026-01-01")) for n in range(68)]
     actions, settings = table(spark, "corporate_actions", []), Settings(period=5, source="close")
