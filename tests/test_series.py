@@ -54,6 +54,11 @@ def test_pasting_by_position_shifts_a_stale_series_by_a_week(stored, three):
     ]
 
 
+def test_pasting_by_position_keeps_no_table_of_wide_lines(stored, three, capsys):
+    combine_by_position(stored, three).explain()
+    assert "Aggregate" not in capsys.readouterr().out.partition("Exchange")[0]
+
+
 def test_a_combine_without_dates_is_counted_not_formed(stored):
     assert values(unkeyed_combine_size(stored), "series", "pairs", "same_week") == [
         ("MAMA", 3, 0),
