@@ -80,7 +80,8 @@ class LexiconAutomaton:
             node.max_edits = max(node.max_edits, term.max_edits)
         node.terms.append(number)
         if term.is_stem:
-            node.after_stem = _Node(terms=[number])
+            node.after_stem = node.after_stem or _Node()
+            node.after_stem.terms.append(number)
             node.after_stem.after_stem = node.after_stem
 
     def _forget_states(self) -> None:

@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from barcast.llm import queries
@@ -47,6 +47,7 @@ def edit_distance(one, other):
     st.lists(st.builds(Term, st.text("ab", min_size=2, max_size=11), is_stem=st.booleans()), max_size=5),
     st.lists(st.text("aaabbbc", min_size=1, max_size=12), max_size=40),
 )
+@example([Term("aa", is_stem=True)] * 2, ["aaa"])
 def test_the_automaton_finds_the_nearest_allowed_term(terms, spellings):
     expected = []
     for place, word in enumerate(spellings):
