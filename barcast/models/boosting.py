@@ -1,22 +1,27 @@
 """Gradient-boosted trees for squared error with an L2 penalty on the leaves.
 
 Spark ML's boosted trees have no such penalty and do not shrink their first tree, so the trees are grown
-here, with one Spark job per level: every task turns its rows into a histogram, the histograms are
-shuffled and added up by feature, and only the best splits come back.
+here, in two parts (Panda et al., 2009). The *trunk* is the few nodes that hold a large share of the rows. It takes a
+Spark job per level, in which every task turns its rows into histograms. All other nodes are in *branches*: one shuffle
+deals their rows out, and tasks grow them to full depth. Where the trunk ends never affects the trees.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.models.arrays import to_matrix
-from barcast.models.growing import BINS, SPLIT, GrowingTrees, best_splits, finished, strongest, to_bins
+from barcast.models.arrays import FAN_IN, to_matrix
+from barcast.models.growing import BINS, GrowingTrees, best_splits, finished, grafted, strongest, to_bins
 from barcast.models.training_set import TrainingSet
 from barcast.models.trees import Trees
 from barcast.sources.scratch import scratch_folder
@@ -28,11 +33,22 @@ _CELLS_PER_E = 8_192
 _GRID_BITS = 28
 
 _BLOCKS = "bins binary, residuals binary"
-_HISTOGRAMS = "feature bigint, filled binary, rows binary, totals binary"
 
 # A task holds the bins of its rows, a byte for each value.
 _MAX_TASK_ROWS = 500_000
 
+# A branch starts at a node with at most this share of the rows, or with too few of them to repay a Spark job.
+_BRANCH_SHARE, _FEW_ROWS = 1 / 16, 1_000
+
+# A branch counts this many nodes and rows at a time, so that their cells fit in the processor's cache.
+_GROUP_NODES, _GROUP_ROWS = 2, 512
+
+# Residuals are stored after this many trees, which bounds the work that a lost executor costs.
+_TREES_PER_STORE = 10
+
+# Some rows' bins and residuals.
+_Block = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -55,6 +71,13 @@ class _Grid:
         return np.rint(values / self.step) * self.step
 
 
+class _Branch(NamedTuple):
+    """How many rows a node below the trunk holds, and how many more levels it may grow."""
+
+    rows: int
+    levels: int
+
+
 def fit_boosted_trees(
     training: TrainingSet, features: Sequence[str], settings: BoostingSettings = BoostingSettings()
 ) -> Trees:
@@ -62,36 +85,36 @@ def fit_boosted_trees(
 
     Once a tree finds nothing to split no later one can, so training ends there.
     """
-    tasks = _tasks(training)
-    rows, folder = training.spread(features, tasks), scratch_folder(training.rows.sparkSession, "boosting")
+    spark, tasks = training.rows.sparkSession, training.tasks_in_waves(_MAX_TASK_ROWS)
+    rows, folder = training.spread(features, tasks), scratch_folder(spark, "boosting")
     edges = _quantile_edges(rows, len(features), training.count)
     grid = _Grid(math.ldexp(1, math.frexp(training.greatest_label - training.least_label)[1] - _GRID_BITS))
     base = grid.nearest(training.mean_label)
-    blocks = _stored(_binned(rows, edges, base, grid), f"{folder}/0")
+    branch_rows = min(max(_BRANCH_SHARE * training.count, _FEW_ROWS), _MAX_TASK_ROWS)
+    held = [_stored(_binned(rows, edges, base, grid), f"{folder}/0")]
     grown: list[GrowingTrees] = []
     try:
         while len(grown) < settings.trees and (not grown or grown[-1].has_splits):
             if grown:
-                # Residuals alternate between two folders, so any number of trees takes the room of two tables.
-                outdated, blocks = blocks, _stored(_less_tree(blocks, grown[-1]), f"{folder}/{len(grown) % 2}")
-                outdated.unpersist()
-            tree = GrowingTrees([0.0])
-            while tree.depth < settings.depth and tree.open_nodes:
-                tree.split(_find_splits(blocks, tree, grid, min(tasks, len(features)), settings))
+                held.append(_less_tree(held[-1], grown[-1]))
+                if len(grown) % _TREES_PER_STORE == 0:
+                    # Residuals alternate between two folders, so any number of trees takes the room of two tables.
+                    path = f"{folder}/{len(grown) // _TREES_PER_STORE % 2}"
+                    held[-1] = _stored(spark.createDataFrame(held[-1].map(_as_record), _BLOCKS), path)
+            blocks = held[-1].persist(StorageLevel.MEMORY_AND_DISK_DESER)
+            trunk, branches = _grow_trunk(blocks, grid, branch_rows, settings)
+            if grown:
+                held.pop(0).unpersist()
+            tree = grafted(trunk, _grow_branches(blocks, trunk, branches, tasks, settings))
             tree.value = grid.nearest(settings.rate * tree.value)
             grown.append(tree)
     finally:
-        blocks.unpersist()
+        for blocks in held:
+            blocks.unpersist()
     grown[0].value += base
     return finished(grown, features, edges, averaged=False)
 
 
-def _tasks(training: TrainingSet) -> int:
-    """Every level waits for its last task, so tasks come in whole waves. Their number never affects the trees."""
-    wave = min(training.tasks, training.rows.sparkSession.sparkContext.defaultParallelism)
-    return wave * math.ceil(training.count / (wave * _MAX_TASK_ROWS))
-
-
 def _quantile_edges(rows: DataFrame, features: int, count: int) -> np.ndarray:
     """For each feature, the edges of about equally filled bins, padded with infinity. No partitioning affects them."""
     value, ascending = F.col("value"), Window.partitionBy("feature").orderBy("least")
@@ -109,40 +132,43 @@ def _quantile_edges(rows: DataFrame, features: int, count: int) -> np.ndarray:
     return edges
 
 
-def _stored(blocks: DataFrame, path: str) -> DataFrame:
-    blocks.write.parquet(path, "overwrite")
-    return blocks.sparkSession.read.schema(_BLOCKS).parquet(path).persist()
+def _stored(records: DataFrame, path: str) -> RDD[_Block]:
+    """The blocks as read back from `path`. As an RDD, they can be passed over often without planning a query."""
+    records.write.parquet(path, "overwrite")
+    return records.sparkSession.read.schema(_BLOCKS).parquet(path).rdd.map(_as_block)
+
+
+def _as_record(block: _Block) -> dict[str, bytes]:
+    bins, residuals = block
+    return {"bins": bins.tobytes(), "residuals": residuals.tobytes()}
 
 
-def _block(bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"bins": [bins.tobytes("F")], "residuals": [residuals.tobytes()]})
+def _as_block(record: Mapping[str, bytes]) -> _Block:
+    residuals = np.frombuffer(record["residuals"])
+    return np.frombuffer(record["bins"], np.uint8).reshape(len(residuals), -1), residuals
+
+
+def _joined(blocks: Iterable[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+    return [np.concatenate(parts) for parts in zip(*blocks)]
 
 
 def _binned(rows: DataFrame, edges: np.ndarray, base: float, grid: _Grid) -> DataFrame:
-    """Each Arrow batch of examples as one row: a byte per value, feature by feature, as later passes read them."""
+    """Each Arrow batch of examples as one row, with a byte per value."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            residuals = grid.nearest(batch["label"].to_numpy() - base)
-            yield _block(to_bins(to_matrix(batch["features"]), edges), residuals)
+            block = to_bins(to_matrix(batch["features"]), edges), grid.nearest(batch["label"].to_numpy() - base)
+            yield pa.RecordBatch.from_pylist([_as_record(block)])
 
     return rows.mapInArrow(pack, _BLOCKS)
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each block's bins and residuals."""
-    for batch in batches:
-        for packed_bins, packed_residuals in zip(*batch.columns):
-            residuals = np.frombuffer(packed_residuals.as_buffer())
-            yield np.frombuffer(packed_bins.as_buffer(), np.uint8).reshape(-1, len(residuals)).T, residuals
-
+def _less_tree(blocks: RDD[_Block], tree: GrowingTrees) -> RDD[_Block]:
+    def subtract(block: _Block) -> _Block:
+        bins, residuals = block
+        return bins, residuals - tree.value[tree.leaves(bins)]
 
-def _less_tree(blocks: DataFrame, tree: GrowingTrees) -> DataFrame:
-    def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bins, residuals in _unpack(batches):
-            yield _block(bins, residuals - tree.value[tree.leaves(bins)])
-
-    return blocks.mapInArrow(subtract, _BLOCKS)
+    return blocks.map(subtract)
 
 
 def _narrowed(whole_numbers: np.ndarray) -> np.ndarray:
@@ -153,51 +179,155 @@ def _widened(packed: bytes, count: int) -> np.ndarray:
     return np.frombuffer(packed, f"i{len(packed) // count if count else 1}").astype(float)
 
 
-def _histograms(blocks: Iterable[tuple[np.ndarray, np.ndarray]], tree: GrowingTrees, grid: _Grid) -> Iterator[dict]:
-    """A row of `_HISTOGRAMS` for each feature: a bit for every open node and bin, and the sums of the filled ones.
+def _packed(feature: int, sums: np.ndarray, grid: _Grid) -> dict:
+    """A feature's histogram as it travels: a bit for every cell, and the filled ones' rows and steps of the grid."""
+    filled = sums.real > 0
+    found = sums[filled]
+    packed = {"filled": np.packbits(filled), "rows": _narrowed(found.real), "totals": _narrowed(found.imag / grid.step)}
+    return {"feature": feature, **{name: values.tobytes() for name, values in packed.items()}}
+
+
+def _added(parts: Sequence[dict], grid: _Grid) -> np.ndarray:
+    """The sum of one feature's packed histograms."""
+    bits = np.frombuffer(b"".join(part["filled"] for part in parts), np.uint8).reshape(len(parts), -1)
+    counts, cells = np.bitwise_count(bits).sum(axis=1).tolist(), 8 * bits.shape[1]
+    numbers = np.flatnonzero(np.unpackbits(bits).view(bool)) % cells
+    rows, steps = _joined((_widened(p["rows"], count), _widened(p["totals"], count)) for p, count in zip(parts, counts))
+    return np.bincount(numbers, rows, cells) + 1j * grid.step * np.bincount(numbers, steps, cells)
+
+
+def _slots(tree: GrowingTrees, nodes: Sequence[int], bins: np.ndarray) -> np.ndarray:
+    """The place among `nodes` of the leaf that each row reaches, or -1."""
+    places = np.full(len(tree.left), -1)
+    places[list(nodes)] = np.arange(len(nodes))
+    return places[tree.leaves(bins)]
+
+
+def _histograms(
+    blocks: Iterable[_Block], tree: GrowingTrees, grid: _Grid, nodes: Sequence[int] = (0,)
+) -> Iterator[dict]:
+    """Each feature's packed histogram of the leaves `nodes`.
 
     One feature's cells fit in the processor's cache. As one complex number, a cell's count and total take one update.
-    Totals travel as whole steps of the grid.
     """
-    cells, placed = tree.open_nodes * BINS, []
+    placed = []
     for bins, residuals in blocks:
-        slot = tree.leaves(bins) - tree.first_open
-        # Rows in finished leaves are counted in a spare node, which is cheaper than copying the others.
-        placed.append((bins, np.where(slot >= 0, slot * BINS, cells), 1 + 1j * residuals))
-    for feature in range(placed[0][0].shape[1] if placed else 0):
-        sums = np.zeros(cells + BINS, complex)
-        for bins, first_cell, amounts in placed:
-            np.add.at(sums, first_cell + bins[:, feature], amounts)
-        filled = sums.real[:cells] > 0
-        found = sums[filled.nonzero()]
-        rows, steps = _narrowed(found.real), _narrowed(found.imag / grid.step)
-        packed = {"filled": np.packbits(filled), "rows": rows, "totals": steps}
-        yield {"feature": feature, **{name: values.tobytes() for name, values in packed.items()}}
-
-
-def _find_splits(
-    blocks: DataFrame, tree: GrowingTrees, grid: _Grid, reducers: int, settings: BoostingSettings
-) -> np.ndarray:
-    """The best split of each of the tree's open nodes. `reducers` tasks add the histograms up and search them."""
-    cells = tree.open_nodes * BINS
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if histograms := list(_histograms(_unpack(batches), tree, grid)):
-            yield pa.RecordBatch.from_pylist(histograms)
-
-    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, found = defaultdict(lambda: np.zeros(cells, complex)), [np.empty(0, SPLIT)]
-        for part in (part for batch in batches for part in batch.to_pylist()):
-            (numbers,) = np.unpackbits(np.frombuffer(part["filled"], np.uint8)).view(bool).nonzero()
-            rows, steps = (_widened(part[name], len(numbers)) for name in ("rows", "totals"))
-            np.add.at(sums[part["feature"]], numbers, rows + 1j * grid.step * steps)
-        for feature, own in sums.items():
-            (numbers,) = (own.real > 0).nonzero()
-            filled = own[numbers]
-            found.append(best_splits(numbers, filled.real, filled.imag, 1, settings.leaf_penalty, settings.min_gain))
-            found[-1]["feature"] = feature
-        yield pa.record_batch({"splits": [strongest(np.concatenate(found)).tobytes()]})
-
-    histograms = blocks.mapInArrow(count, _HISTOGRAMS).repartition(reducers, "feature")
-    chosen = histograms.mapInArrow(choose, "splits binary").collect()
-    return strongest(np.frombuffer(b"".join(row.splits for row in chosen), SPLIT))
+        slot = _slots(tree, nodes, bins)
+        (own,) = (slot >= 0).nonzero()
+        placed.append((np.asfortranarray(bins.take(own, axis=0)), slot[own] * BINS, 1 + 1j * residuals[own]))
+    if placed:
+        bins, first_cell, amounts = _joined(placed)
+        for feature, column in enumerate(bins.T):
+            sums = np.zeros(len(nodes) * BINS, complex)
+            np.add.at(sums, first_cell + column, amounts)
+            yield _packed(feature, sums, grid)
+
+
+def _count(blocks: RDD[_Block], tree: GrowingTrees, grid: _Grid, nodes: Sequence[int]) -> dict[int, np.ndarray]:
+    """The histogram of each of the leaves `nodes` over all tasks, with a line per feature."""
+    parts, feature = blocks.mapPartitions(lambda own: _histograms(own, tree, grid, nodes)), itemgetter("feature")
+    if blocks.getNumPartitions() > FAN_IN:
+        parts = parts.groupBy(feature, FAN_IN).map(lambda own: _packed(own[0], _added(list(own[1]), grid), grid))
+    sums = [_added(list(own), grid) for _, own in groupby(sorted(parts.collect(), key=feature), feature)]
+    return dict(zip(nodes, np.hsplit(np.array(sums), len(nodes))))
+
+
+def _splits(sums: np.ndarray, features: int, settings: BoostingSettings) -> np.ndarray:
+    """The best split of each node, from all cells in the order of node, feature and bin."""
+    (numbers,) = (sums.real > 0).nonzero()
+    filled = sums[numbers]
+    return best_splits(numbers, filled.real, filled.imag, features, settings.leaf_penalty, settings.min_gain)
+
+
+def _trunk_splits(histograms: Sequence[np.ndarray], settings: BoostingSettings) -> np.ndarray:
+    """Features are searched one at a time, since a running total over all of them could be too large to be exact."""
+    found = []
+    for feature, sums in enumerate(np.hstack(histograms)):
+        found.append(_splits(sums, 1, settings))
+        found[-1]["feature"] = feature
+    return strongest(np.concatenate(found))
+
+
+def _grow_trunk(
+    blocks: RDD[_Block], grid: _Grid, branch_rows: float, settings: BoostingSettings
+) -> tuple[GrowingTrees, dict[int, _Branch]]:
+    """Split the root and all nodes of more than `branch_rows` rows, and name the leaves at which branches start.
+
+    Of two children only the smaller is counted. The other's histogram is what remains of their parent's.
+    """
+    trunk, branches = GrowingTrees([0.0]), {}
+    large, counted, remainders = [0], [0], []
+    while large and trunk.depth < settings.depth:
+        histograms = _count(blocks, trunk, grid, counted)
+        for smaller, (larger, parent) in zip(counted, remainders):
+            histograms[larger] = parent - histograms[smaller]
+        splits = _trunk_splits([histograms[node] for node in large], settings)
+        parents = np.array(large)[splits["slot"]]
+        splits["slot"] = parents - trunk.first_open
+        trunk.split(splits)
+        large, counted, remainders = [], [], []
+        for node in parents:
+            sides = np.split(histograms[node][trunk.feature[node]].real, [trunk.cut[node] + 1])
+            sizes = {child: int(side.sum()) for child, side in enumerate(sides, start=trunk.left[node])}
+            for child, rows in sizes.items():
+                if rows > branch_rows:
+                    large.append(child)
+                elif rows > 1 and trunk.depth < settings.depth:
+                    branches[child] = _Branch(rows, settings.depth - trunk.depth)
+            smaller, larger = sorted(sizes, key=sizes.get)
+            if sizes[larger] > branch_rows:
+                counted.append(smaller)
+                remainders.append((larger, histograms[node]))
+    return trunk, branches
+
+
+def _grow_branches(
+    blocks: RDD[_Block], trunk: GrowingTrees, branches: Mapping[int, _Branch], tasks: int, settings: BoostingSettings
+) -> dict[int, GrowingTrees]:
+    """The tree below each node of `branches`. The costliest are dealt out first, each to the least busy task."""
+    if not branches:
+        return {}
+    nodes = sorted(branches, key=lambda node: -math.prod(branches[node]))
+    loads, task_of = np.zeros(min(tasks, len(nodes))), {}
+    for node in nodes:
+        task_of[node] = int(loads.argmin())
+        loads[task_of[node]] += math.prod(branches[node])
+
+    def deal(block: _Block) -> Iterator[tuple[int, _Block]]:
+        bins, residuals = block
+        slot = _slots(trunk, nodes, bins)
+        for place, node in enumerate(nodes):
+            if len(own := np.flatnonzero(slot == place)):
+                yield node, (bins.take(own, axis=0), residuals[own])
+
+    def grow(dealt: Iterable[tuple[int, _Block]]) -> Iterator[tuple[int, GrowingTrees]]:
+        gathered = defaultdict(list)
+        for node, block in dealt:
+            gathered[node].append(block)
+        for node, own in gathered.items():
+            yield node, _grow_branch(*_joined(own), branches[node].levels, settings)
+
+    return blocks.flatMap(deal).partitionBy(len(loads), task_of.get).mapPartitions(grow).collectAsMap()
+
+
+def _grow_branch(bins: np.ndarray, residuals: np.ndarray, levels: int, settings: BoostingSettings) -> GrowingTrees:
+    """A tree of at most `levels` levels for rows that are all at hand."""
+    tree, features, amounts = GrowingTrees([0.0]), bins.shape[1], 1 + 1j * residuals
+    row, node = np.arange(len(bins)), np.zeros(len(bins), np.intp)
+    first_cells = np.tile(np.arange(features) * BINS, _GROUP_ROWS)
+    while tree.depth < levels and tree.open_nodes:
+        order, found = np.argsort(node, kind="stable"), []
+        row, node = row[order], node[order]
+        _, *rows_of = np.split(row, np.searchsorted(node, range(tree.first_open, len(tree.left))))
+        for first in range(0, tree.open_nodes, _GROUP_NODES):
+            sums = np.zeros((_GROUP_NODES, features * BINS), complex)
+            for own_sums, own in zip(sums, rows_of[first:]):
+                for start in range(0, len(own), _GROUP_ROWS):
+                    group = own[start : start + _GROUP_ROWS]
+                    values = bins.take(group, axis=0).ravel()
+                    np.add.at(own_sums, first_cells[: len(values)] + values, amounts[group].repeat(features))
+            found.append(_splits(sums.ravel(), features, settings))
+            found[-1]["slot"] += first
+        tree.split(np.concatenate(found))
+        node = tree.step(bins, row, node)
+    return tree

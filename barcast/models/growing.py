@@ -4,7 +4,7 @@ A histogram *cell* stands for one open node, feature and bin. It holds how many
 the total of their targets, so histograms of different tasks simply add up.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 
@@ -143,14 +143,33 @@ class GrowingTrees:
         self.value, self.gain = np.concatenate([self.value, values]), np.concatenate([self.gain, zeros])
 
 
+def _end_to_end(grown: Sequence[GrowingTrees]) -> tuple[np.ndarray, ...]:
+    """With all nodes numbered through: each part's first node, and `left`, `feature`, `cut`, `value` and `gain`."""
+    firsts = np.cumsum([0, *(len(trees.left) for trees in grown[:-1])])
+    columns = zip(*((first + t.left, t.feature, t.cut, t.value, t.gain) for t, first in zip(grown, firsts)))
+    return firsts, *map(np.concatenate, columns)
+
+
+def grafted(trunk: GrowingTrees, branches: Mapping[int, GrowingTrees]) -> GrowingTrees:
+    """The trunk with the tree `branches[leaf]` below each of those leaves, numbered as if grown in one piece."""
+    firsts, left, feature, cut, value, gain = _end_to_end([trunk, *branches.values()])
+    goes_on_at = np.arange(len(left))
+    goes_on_at[list(branches)] = firsts[1:]
+    whole, level = GrowingTrees(value[: trunk.tree_count]), goes_on_at[: trunk.tree_count]
+    while len(slots := np.flatnonzero(left[level] != level)):
+        nodes, splits = level[slots], np.zeros(len(slots), SPLIT)
+        children = left[nodes, None] + [0, 1]
+        splits["slot"], splits["feature"], splits["cut"] = slots, feature[nodes], cut[nodes]
+        splits["removed"], splits["values"] = gain[nodes], value[children]
+        whole.split(splits)
+        level = goes_on_at[children.ravel()]
+    return whole
+
+
 def finished(grown: Sequence[GrowingTrees], features: Sequence[str], edges: np.ndarray, averaged: bool) -> Trees:
     """The trees as one model that reads feature values instead of bins."""
-    firsts = np.cumsum([0, *(len(trees.left) for trees in grown[:-1])])
+    firsts, left, feature, cut, value, gain = _end_to_end(grown)
     roots = np.concatenate([first + np.arange(trees.tree_count) for trees, first in zip(grown, firsts)])
-    left = np.concatenate([first + trees.left for trees, first in zip(grown, firsts)])
-    feature, cut, value, gain = (
-        np.concatenate(parts) for parts in zip(*((t.feature, t.cut, t.value, t.gain) for t in grown))
-    )
     splits = left != np.arange(len(left))
     threshold = edges[feature, np.where(splits, cut, 0)]
     return Trees(tuple(features), averaged, roots, feature, threshold, left, left + splits, value, gain)
