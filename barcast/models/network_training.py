@@ -13,12 +13,13 @@ from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.numeric import double_array
 from barcast.models.arrays import VECTOR, add_up, to_matrix, vector_row
-from barcast.models.network import SELU_ALPHA, SELU_SCALE, Layer, Network, activations
+from barcast.models.network import SELU_ALPHA, SELU_SCALE, Layer, Network, predict_all
 from barcast.models.training_set import TrainingSet
 from barcast.operators.statistics import Scaling
 from barcast.sources.scratch import cached, checkpointed
@@ -29,6 +30,9 @@ _LEAST_SQUARE = 1e-14
 # A worker's steps follow one another, so bounding its rows bounds how many rounds of calls an epoch takes.
 MAX_WORKER_ROWS = 4_096
 
+# RMSprop updates this many weights at a time, so that they stay in the processor's cache through all its passes.
+_GROUP_WEIGHTS = 32_768
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -57,18 +61,13 @@ def train_network(
     spread, measured = training.spread((*features, "label")), Scaling.standard(training.rows, (*features, "label"))
     # In single precision, the order in which tasks added their moments no longer shows.
     scaling = replace(measured, center=_in_float32(measured.center), spread=_in_float32(measured.spread))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"rows": [_standardised(to_matrix(batch["features"]), scaling).tobytes()]})
-
-    sizes = (len(features), *settings.hidden, 1)
+    sizes, tasks = (len(features), *settings.hidden, 1), training.tasks_in_waves()
     weights = _initial_weights(sizes, np.random.default_rng(settings.seed))
     mean_square, history = np.zeros_like(weights), []
-    with cached(checkpointed(spread.mapInArrow(pack, "rows binary"))) as blocks:
+    with cached(checkpointed(_dealt_out(spread, scaling, tasks))) as blocks:
         for epochs in batched(range(settings.epochs), settings.epochs_per_average):
             learn = _local_training(weights, mean_square, epochs, sizes, settings)
-            averaged = add_up(blocks.mapInArrow(learn, VECTOR), training.tasks) / training.count
+            averaged = add_up(blocks.mapInArrow(learn, VECTOR), tasks) / training.count
             mean_square, *snapshots = averaged.reshape(-1, len(weights))
             weights = snapshots[-1]
             history += _finished(snapshots, sizes, scaling)
@@ -97,7 +96,7 @@ def epoch_losses(examples: DataFrame, history: Sequence[Network]) -> DataFrame:
         for batch in batches:
             values, labels = to_matrix(batch["features"]), batch["label"].to_numpy()
             is_test = batch["is_test"].to_numpy(zero_copy_only=False)
-            errors = np.array([np.bincount(is_test, (net.predict(values) - labels) ** 2, 2) for net in history])
+            errors = np.array([np.bincount(is_test, (line - labels) ** 2, 2) for line in predict_all(history, values)])
             counts = np.tile(np.bincount(is_test, minlength=2), (len(history), 1))
             yield pa.record_batch([np.arange(1, len(history) + 1), *counts.T, *errors.T], names=list(partial))
 
@@ -127,20 +126,76 @@ def layer_views(flat: np.ndarray, sizes: Sequence[int]) -> list[Layer]:
     return layers
 
 
-def backpropagate(layers: Sequence[Layer], inputs: np.ndarray, labels: np.ndarray, into: Sequence[Layer]) -> None:
+class _Passes:
+    """The way through `layers` and back for batches of one shape.
+
+    A batch is so little arithmetic that making arrays, views and constants would cost as much, so all are made once.
+    """
+
+    def __init__(self, layers: Sequence[Layer], batch_shape: tuple[int, ...]):
+        kind, shapes = layers[0][0].dtype, [(*batch_shape, bias.shape[-1]) for _, bias in layers]
+        ends = np.cumsum([math.prod(shape) for shape in shapes])
+        self._whole = [_aligned(ends[-1], kind) for _ in range(4)]
+        signals, slopes, errors, zeros = (list(map(np.reshape, np.split(line, ends), shapes)) for line in self._whole)
+        *self._hidden, self._last = [
+            (weights, bias[..., None, :], *own) for (weights, bias), *own in zip(layers, signals, errors, zeros)
+        ]
+        self._back = [(w.mT, signal.mT, *own) for (w, _), signal, *own in zip(layers[1:], signals, slopes, errors)]
+        self._selu = tuple(np.array(number, kind) for number in (1, SELU_ALPHA, SELU_SCALE))
+        self._steepest = np.array(SELU_SCALE * SELU_ALPHA, kind)
+        self._kink = np.array(self._steepest - SELU_SCALE)
+
+    def forward(self, signal: np.ndarray) -> np.ndarray:
+        """The outputs for a batch of inputs."""
+        one, alpha, scale = self._selu
+        for weights, bias, total, negative, zeros in self._hidden:
+            signal = np.matmul(signal, weights, total)
+            signal += bias
+            signal -= np.minimum(signal, zeros, out=negative)
+            np.exp(negative, negative)
+            negative -= one
+            negative *= alpha
+            signal += negative
+            signal *= scale
+        weights, bias, output, _, _ = self._last
+        return np.add(np.matmul(signal, weights, output), bias, output)
+
+    def backward(self, inputs: np.ndarray, error: np.ndarray, into: Sequence[Layer]) -> None:
+        """Write the gradient `into` layers, given that of the outputs which `forward` has just made of `inputs`."""
+        signals, slopes, drops, zeros = self._whole
+        # SELU's slope rises with a negative signal, and drops to a constant at zero.
+        np.minimum(signals, zeros, out=slopes)
+        slopes += self._steepest
+        slopes -= np.multiply(signals > zeros, self._kink, drops)
+        for (weights, signal, slope, earlier), (weight_slope, bias_slope) in zip(self._back[::-1], into[::-1]):
+            np.matmul(signal, error, weight_slope)
+            np.add.reduce(error, -2, out=bias_slope)
+            error = np.matmul(error, weights, earlier)
+            error *= slope
+        weight_slope, bias_slope = into[0]
+        np.matmul(inputs.mT, error, weight_slope)
+        np.add.reduce(error, -2, out=bias_slope)
+
+
+def backpropagate(
+    layers: Sequence[Layer],
+    inputs: np.ndarray,
+    labels: np.ndarray,
+    into: Sequence[Layer],
+    passes: _Passes | None = None,
+) -> None:
     """Write the gradient of a batch's mean squared error `into` layers of the same shapes.
 
     With a leading axis on all arguments, each of several networks gets the gradient of its own batch.
     """
-    *signals, output = activations(layers, inputs)
-    error = (output - labels) * (2 / labels.shape[-2])
-    for index in reversed(range(len(layers))):
-        signal, (weight_slope, bias_slope) = signals[index], into[index]
-        np.matmul(signal.mT, error, out=weight_slope)
-        np.add.reduce(error, axis=-2, out=bias_slope)
-        if index:
-            error = error @ layers[index][0].mT
-            error *= np.where(signal > 0, SELU_SCALE, signal + SELU_SCALE * SELU_ALPHA)
+    passes = passes or _Passes(layers, labels.shape[:-1])
+    passes.backward(inputs, (passes.forward(inputs) - labels) * (2 / labels.shape[-2]), into)
+
+
+def _aligned(size: int, kind: np.dtype = np.dtype(np.float32)) -> np.ndarray:
+    """Zeros that start at a cache line of 64 bytes, so that no vector instruction has to touch two lines."""
+    spare = np.zeros(size * kind.itemsize + 64, np.uint8)
+    return np.frombuffer(spare, kind, size, -spare.ctypes.data % 64)
 
 
 def _in_float32(numbers: Sequence[float]) -> tuple[float, ...]:
@@ -151,6 +206,23 @@ def _standardised(rows: np.ndarray, scaling: Scaling) -> np.ndarray:
     return ((rows - scaling.center) / [spread or np.inf for spread in scaling.spread]).astype(np.float32)
 
 
+def _shares(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, math.ceil(len(rows) / MAX_WORKER_ROWS))
+
+
+def _dealt_out(spread: DataFrame, scaling: Scaling, tasks: int) -> DataFrame:
+    """Each worker's standardised `rows` as one row. The workers are the same for any number of `tasks`."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if blocks := [_standardised(to_matrix(batch["features"]), scaling) for batch in batches]:
+            part, shares = TaskContext.get().partitionId(), _shares(np.concatenate(blocks))
+            for turn, share in enumerate(shares, start=part * len(shares)):
+                yield pa.record_batch({"part": [part], "turn": [turn], "rows": [share.tobytes()]})
+
+    workers = spread.mapInArrow(pack, "part bigint, turn bigint, rows binary")
+    return workers.repartitionById(tasks, F.col("turn").cast("int")).sortWithinPartitions("part", "turn").select("rows")
+
+
 def _initial_weights(sizes: Sequence[int], random: np.random.Generator) -> np.ndarray:
     """Glorot-uniform weights and zero biases."""
     flat = np.zeros(sum((inputs + 1) * units for inputs, units in pairwise(sizes)))
@@ -159,28 +231,34 @@ def _initial_weights(sizes: Sequence[int], random: np.random.Generator) -> np.nd
     return flat
 
 
-def _descend(weights: np.ndarray, mean_square: np.ndarray, gradient: np.ndarray, settings: NetworkSettings) -> None:
-    """One step of RMSprop, in place."""
-    step = np.square(gradient)
-    step += _LEAST_SQUARE
-    step -= mean_square
-    step *= 1 - settings.decay
-    mean_square += step
-    np.divide(gradient, np.sqrt(mean_square, out=step), out=step)
-    step *= settings.learning_rate
-    weights -= step
-
-
 class _Team:
-    """Workers that step together. Each has a line of `weights` and of `mean_square`, which are changed in place."""
+    """Workers that step together, with batches of `batch_rows` rows.
+
+    Each has a line of `weights` and of `mean_square`, which are changed in place.
+    """
 
-    def __init__(self, weights: np.ndarray, mean_square: np.ndarray, gradient: np.ndarray, sizes: Sequence[int]):
-        self.weights, self.mean_square, self._gradient = weights, mean_square, gradient[: len(weights)]
-        self._layers, self._slopes = layer_views(weights, sizes), layer_views(self._gradient, sizes)
+    def __init__(
+        self, weights: np.ndarray, mean_square: np.ndarray, gradient: np.ndarray, sizes: Sequence[int], batch_rows: int
+    ):
+        self.weights, self.mean_square, gradient = weights, mean_square, gradient[: len(weights)]
+        self._layers, self._slopes = layer_views(weights, sizes), layer_views(gradient, sizes)
+        self._passes, spare = _Passes(self._layers, (len(weights), batch_rows)), _aligned(_GROUP_WEIGHTS)
+        starts = range(_GROUP_WEIGHTS, weights.size, _GROUP_WEIGHTS)
+        groups = zip(*(np.split(lines.reshape(-1), starts) for lines in (weights, mean_square, gradient)))
+        self._groups = [(*group, spare[: len(group[0])]) for group in groups]
 
     def step(self, batches: np.ndarray, settings: NetworkSettings) -> None:
-        backpropagate(self._layers, batches[..., :-1], batches[..., -1:], self._slopes)
-        _descend(self.weights, self.mean_square, self._gradient, settings)
+        """One step of RMSprop."""
+        backpropagate(self._layers, batches[..., :-1], batches[..., -1:], self._slopes, self._passes)
+        for weights, mean_square, gradient, step in self._groups:
+            np.square(gradient, step)
+            step += _LEAST_SQUARE
+            step -= mean_square
+            step *= 1 - settings.decay
+            mean_square += step
+            np.divide(gradient, np.sqrt(mean_square, step), step)
+            step *= settings.learning_rate
+            weights -= step
 
 
 def _learn(
@@ -198,9 +276,11 @@ def _learn(
     longest_first = np.argsort([-len(share) for share in shares])
     lengths, size = [len(shares[worker]) for worker in longest_first], settings.batch_size
     full, rest = np.divmod(lengths, size)
-    weights, mean_square = (np.tile(line.astype(np.float32), (len(shares), 1)) for line in (weights, mean_square))
-    gradient, busy = np.empty_like(weights), (full > np.arange(full[0])[:, None]).sum(axis=1).tolist()
-    teams = {count: _Team(weights[:count], mean_square[:count], gradient, sizes) for count in set(busy)}
+    state = [_aligned(len(shares) * len(weights)).reshape(len(shares), -1) for _ in range(3)]
+    state[0][:], state[1][:] = weights, mean_square
+    weights, mean_square, gradient = state
+    busy = (full > np.arange(full[0])[:, None]).sum(axis=1).tolist()
+    teams = {count: _Team(weights[:count], mean_square[:count], gradient, sizes, size) for count in set(busy)}
     shuffled = np.empty((len(shares), lengths[0], sizes[0] + 1), np.float32)
     learned = np.empty((len(shares), 1 + len(epochs), weights.shape[1]), np.float32)
     for line, epoch in enumerate(epochs, start=1):
@@ -211,7 +291,7 @@ def _learn(
             teams[count].step(shuffled[:count, step * size : (step + 1) * size], settings)
         for left in set(rest.tolist()) - {0}:
             (own,) = np.nonzero(rest == left)
-            team = _Team(weights[own], mean_square[own], gradient, sizes)
+            team = _Team(weights[own], mean_square[own], gradient, sizes, left)
             team.step(shuffled[own[:, None], full[own, None] * size + np.arange(left)], settings)
             weights[own], mean_square[own] = team.weights, team.mean_square
         learned[longest_first, line] = weights
@@ -225,9 +305,8 @@ def _local_training(
     """A task's work: the sum of what `_learn` makes of each worker's rows, times their number."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if packed := b"".join(block for batch in batches for block in batch["rows"].to_pylist()):
-            rows = np.frombuffer(packed, np.float32).reshape(-1, sizes[0] + 1)
-            shares = np.array_split(rows, math.ceil(len(rows) / MAX_WORKER_ROWS))
+        blocks = (np.frombuffer(block.as_buffer(), np.float32) for batch in batches for block in batch["rows"])
+        if shares := [share for block in blocks for share in _shares(block.reshape(-1, sizes[0] + 1))]:
             learned = _learn(shares, weights, mean_square, epochs, sizes, settings)
             yield vector_row(sum(lines.astype(float).ravel() * len(share) for lines, share in zip(learned, shares)))
 

@@ -1,12 +1,15 @@
 """Workers that step together learn what each would learn alone, and more rows get more of them."""
 
+import tracemalloc
 from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from barcast.models import network_training
-from barcast.models.network_training import MAX_WORKER_ROWS, NetworkSettings, train_in_task
+from barcast.models.network import predict_all
+from barcast.models.network_training import MAX_WORKER_ROWS, NetworkSettings, train_in_task, train_network
 from barcast.models.training_set import TrainingSet
 
 SETTINGS = NetworkSettings(hidden=(3,), epochs=3)
@@ -34,3 +37,39 @@ def test_more_rows_in_a_task_take_no_more_steps_and_each_is_visited_once(monkeyp
 def test_tasks_grow_with_the_rows():
     tasks = [TrainingSet(None, count, 0, 0, 0).tasks for count in (1, 50_000, 500_000, 100_000_000)]
     assert tasks == [4, 4, 10, 400]
+
+
+def test_a_step_makes_no_copy_of_the_weights():
+    sizes, random = (60, 64, 1), np.random.default_rng(0)
+    weights = np.tile(network_training._initial_weights(sizes, random).astype(np.float32), (30, 1))
+    team = network_training._Team(weights, np.zeros_like(weights), np.zeros_like(weights), sizes, 8)
+    batches, before = random.normal(size=(30, 8, 61)).astype(np.float32), weights.copy()
+    tracemalloc.start()
+    team.step(batches, SETTINGS)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < weights.nbytes / 4
+    assert (weights != before).all()
+
+
+def test_workers_fill_any_number_of_tasks_evenly_and_learn_the_same(spark, monkeypatch):
+    columns = "string(id) AS symbol", "date'2024-01-01' AS ts", "sin(id) AS a", "cos(id) AS b", "sin(id + 1) AS label"
+    training, learned = TrainingSet.of(spark.range(10 * MAX_WORKER_ROWS).selectExpr(*columns)), []
+    stored = Mock(wraps=network_training.cached)
+    monkeypatch.setattr(network_training, "cached", stored)
+    for tasks in (3, 6):
+        monkeypatch.setattr(TrainingSet, "tasks_in_waves", Mock(return_value=tasks))
+        learned.append(train_network(training, "ab", SETTINGS)[-1].predict(np.eye(2)))
+        assert stored.call_args.args[0].rdd.glom().map(len).collect() == [12 // tasks] * tasks
+    np.testing.assert_allclose(*learned, rtol=1e-12)
+
+
+@pytest.mark.parametrize("hidden", [(), (5, 3)])
+@pytest.mark.parametrize("rows", [1, 500])
+def test_networks_scored_together_predict_what_each_does_alone(hidden, rows):
+    random = np.random.default_rng(0)
+    data_sets = [(random.normal(size=(20, 2)), random.normal(size=20)) for _ in range(2)]
+    first, second = train_in_task(data_sets, "ab", NetworkSettings(hidden=hidden, epochs=2))
+    inputs = random.normal(size=(rows, 2))
+    alone = [network.predict(inputs) for network in first + second]
+    np.testing.assert_allclose(list(predict_all(first + second, inputs)), alone, rtol=0, atol=1e-12)
