@@ -10,7 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby, starmap
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -20,8 +20,9 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.functions.numeric import double_array
 from barcast.models.arrays import FAN_IN, to_matrix
-from barcast.models.growing import BINS, GrowingTrees, best_splits, finished, grafted, strongest, to_bins
+from barcast.models.growing import BINS, GrowingTrees, best_feature, best_splits, finished, grafted, to_bins
 from barcast.models.training_set import TrainingSet
 from barcast.models.trees import Trees
 from barcast.sources.scratch import scratch_folder
@@ -40,8 +41,11 @@ _MAX_TASK_ROWS = 500_000
 # A branch starts at a node with at most this share of the rows, or with too few of them to repay a Spark job.
 _BRANCH_SHARE, _FEW_ROWS = 1 / 16, 1_000
 
-# A branch counts this many nodes and rows at a time, so that their cells fit in the processor's cache.
-_GROUP_NODES, _GROUP_ROWS = 2, 512
+# A branch counts this many rows at a time, so that their cells fit in the processor's cache.
+_GROUP_ROWS = 256
+
+# Only a node with over this share of its branch's rows keeps its histogram for its children, which bounds memory.
+_KEPT_SHARE = 1 / 64
 
 # Residuals are stored after this many trees, which bounds the work that a lost executor costs.
 _TREES_PER_STORE = 10
@@ -87,7 +91,7 @@ def fit_boosted_trees(
     """
     spark, tasks = training.rows.sparkSession, training.tasks_in_waves(_MAX_TASK_ROWS)
     rows, folder = training.spread(features, tasks), scratch_folder(spark, "boosting")
-    edges = _quantile_edges(rows, len(features), training.count)
+    edges = _quantile_edges(training, features)
     grid = _Grid(math.ldexp(1, math.frexp(training.greatest_label - training.least_label)[1] - _GRID_BITS))
     base = grid.nearest(training.mean_label)
     branch_rows = min(max(_BRANCH_SHARE * training.count, _FEW_ROWS), _MAX_TASK_ROWS)
@@ -115,18 +119,18 @@ def fit_boosted_trees(
     return finished(grown, features, edges, averaged=False)
 
 
-def _quantile_edges(rows: DataFrame, features: int, count: int) -> np.ndarray:
+def _quantile_edges(training: TrainingSet, features: Sequence[str]) -> np.ndarray:
     """For each feature, the edges of about equally filled bins, padded with infinity. No partitioning affects them."""
-    value, ascending = F.col("value"), Window.partitionBy("feature").orderBy("least")
+    count, value, ascending = training.count, F.col("value"), Window.partitionBy("feature").orderBy("least")
     cells = (
-        rows.select(F.posexplode("features").alias("feature", "value"))
+        training.rows.select(F.posexplode(double_array(features)).alias("feature", "value"))
         .groupBy("feature", F.signum(value), F.floor(F.log(F.abs(value)) * _CELLS_PER_E))
         .agg(F.count("*").alias("rows"), F.min(value).alias("least"), F.max(value).alias("greatest"))
         .withColumn("so_far", F.sum("rows").over(ascending))
         .withColumn("edge", (F.col("greatest") + F.lead("least").over(ascending)) / 2)
     )
     fills_a_bin = f"so_far * {BINS} div {count} > (so_far - rows) * {BINS} div {count} AND edge IS NOT NULL"
-    edges = np.full((features, BINS - 1), np.inf)
+    edges = np.full((len(features), BINS - 1), np.inf)
     for feature, found in cells.where(fills_a_bin).groupBy("feature").agg(F.collect_list("edge")).collect():
         edges[feature, : len(found)] = sorted(found)
     return edges
@@ -172,7 +176,8 @@ def _less_tree(blocks: RDD[_Block], tree: GrowingTrees) -> RDD[_Block]:
 
 
 def _narrowed(whole_numbers: np.ndarray) -> np.ndarray:
-    return whole_numbers.astype(np.min_scalar_type(-1 - int(np.nan_to_num(np.abs(whole_numbers).max(initial=0)))))
+    greatest = np.abs(whole_numbers).max(initial=0)
+    return whole_numbers.astype(np.min_scalar_type(-1 - int(greatest)) if math.isfinite(greatest) else np.int8)
 
 
 def _widened(packed: bytes, count: int) -> np.ndarray:
@@ -196,13 +201,6 @@ def _added(parts: Sequence[dict], grid: _Grid) -> np.ndarray:
     return np.bincount(numbers, rows, cells) + 1j * grid.step * np.bincount(numbers, steps, cells)
 
 
-def _slots(tree: GrowingTrees, nodes: Sequence[int], bins: np.ndarray) -> np.ndarray:
-    """The place among `nodes` of the leaf that each row reaches, or -1."""
-    places = np.full(len(tree.left), -1)
-    places[list(nodes)] = np.arange(len(nodes))
-    return places[tree.leaves(bins)]
-
-
 def _histograms(
     blocks: Iterable[_Block], tree: GrowingTrees, grid: _Grid, nodes: Sequence[int] = (0,)
 ) -> Iterator[dict]:
@@ -212,9 +210,9 @@ def _histograms(
     """
     placed = []
     for bins, residuals in blocks:
-        slot = _slots(tree, nodes, bins)
-        (own,) = (slot >= 0).nonzero()
-        placed.append((np.asfortranarray(bins.take(own, axis=0)), slot[own] * BINS, 1 + 1j * residuals[own]))
+        rows_of = tree.rows_at(bins, nodes)
+        own, first_cell = np.concatenate(rows_of), np.repeat(np.arange(len(nodes)) * BINS, list(map(len, rows_of)))
+        placed.append((np.asfortranarray(bins.take(own, axis=0)), first_cell, 1 + 1j * residuals[own]))
     if placed:
         bins, first_cell, amounts = _joined(placed)
         for feature, column in enumerate(bins.T):
@@ -232,20 +230,24 @@ def _count(blocks: RDD[_Block], tree: GrowingTrees, grid: _Grid, nodes: Sequence
     return dict(zip(nodes, np.hsplit(np.array(sums), len(nodes))))
 
 
-def _splits(sums: np.ndarray, features: int, settings: BoostingSettings) -> np.ndarray:
-    """The best split of each node, from all cells in the order of node, feature and bin."""
-    (numbers,) = (sums.real > 0).nonzero()
-    filled = sums[numbers]
-    return best_splits(numbers, filled.real, filled.imag, features, settings.leaf_penalty, settings.min_gain)
+def _best_line(sums: np.ndarray, settings: BoostingSettings) -> tuple[int, np.ndarray]:
+    """The feature that splits a node best, and its line of the node's histogram.
 
+    Each feature has its own running total, since one over all of them could be too large to be exact.
+    """
+    so_far = sums.cumsum(axis=1)
+    feature = best_feature(so_far.real.copy(), so_far.imag.copy(), settings.leaf_penalty)
+    return feature, sums[feature].copy()
 
-def _trunk_splits(histograms: Sequence[np.ndarray], settings: BoostingSettings) -> np.ndarray:
-    """Features are searched one at a time, since a running total over all of them could be too large to be exact."""
-    found = []
-    for feature, sums in enumerate(np.hstack(histograms)):
-        found.append(_splits(sums, 1, settings))
-        found[-1]["feature"] = feature
-    return strongest(np.concatenate(found))
+
+def _splits(lines: Sequence[tuple[int, np.ndarray]], settings: BoostingSettings) -> np.ndarray:
+    """The best split of each node, from its `_best_line`."""
+    features, sums = map(np.array, zip(*lines))
+    numbers = np.flatnonzero(sums.real > 0)
+    filled = sums.take(numbers)
+    splits = best_splits(numbers, filled.real, filled.imag, 1, settings.leaf_penalty, settings.min_gain)
+    splits["feature"] = features[splits["slot"]]
+    return splits
 
 
 def _grow_trunk(
@@ -261,7 +263,7 @@ def _grow_trunk(
         histograms = _count(blocks, trunk, grid, counted)
         for smaller, (larger, parent) in zip(counted, remainders):
             histograms[larger] = parent - histograms[smaller]
-        splits = _trunk_splits([histograms[node] for node in large], settings)
+        splits = _splits([_best_line(histograms[node], settings) for node in large], settings)
         parents = np.array(large)[splits["slot"]]
         splits["slot"] = parents - trunk.first_open
         trunk.split(splits)
@@ -295,9 +297,8 @@ def _grow_branches(
 
     def deal(block: _Block) -> Iterator[tuple[int, _Block]]:
         bins, residuals = block
-        slot = _slots(trunk, nodes, bins)
-        for place, node in enumerate(nodes):
-            if len(own := np.flatnonzero(slot == place)):
+        for node, own in zip(nodes, trunk.rows_at(bins, nodes)):
+            if len(own):
                 yield node, (bins.take(own, axis=0), residuals[own])
 
     def grow(dealt: Iterable[tuple[int, _Block]]) -> Iterator[tuple[int, GrowingTrees]]:
@@ -311,23 +312,35 @@ def _grow_branches(
 
 
 def _grow_branch(bins: np.ndarray, residuals: np.ndarray, levels: int, settings: BoostingSettings) -> GrowingTrees:
-    """A tree of at most `levels` levels for rows that are all at hand."""
-    tree, features, amounts = GrowingTrees([0.0]), bins.shape[1], 1 + 1j * residuals
-    row, node = np.arange(len(bins)), np.zeros(len(bins), np.intp)
-    first_cells = np.tile(np.arange(features) * BINS, _GROUP_ROWS)
+    """A tree of at most `levels` levels for rows that are all at hand. As in the trunk, siblings are subtracted."""
+    tree, amounts = GrowingTrees([0.0]), 1 + 1j * residuals
+
+    def children(rows: np.ndarray, sums: np.ndarray | None, node: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        goes_right = bins.take(rows * bins.shape[1] + tree.feature[node]) > tree.cut[node]
+        left, right = rows.compress(~goes_right), rows.compress(goes_right)
+        smaller, larger = sorted((left, right), key=len)
+        counted = _histogram(bins, amounts, smaller)
+        both = [(smaller, counted), (larger, _histogram(bins, amounts, larger) if sums is None else sums - counted)]
+        return both if smaller is left else both[::-1]
+
+    all_rows = np.arange(len(bins))
+    level = [(all_rows, _histogram(bins, amounts, all_rows))]
     while tree.depth < levels and tree.open_nodes:
-        order, found = np.argsort(node, kind="stable"), []
-        row, node = row[order], node[order]
-        _, *rows_of = np.split(row, np.searchsorted(node, range(tree.first_open, len(tree.left))))
-        for first in range(0, tree.open_nodes, _GROUP_NODES):
-            sums = np.zeros((_GROUP_NODES, features * BINS), complex)
-            for own_sums, own in zip(sums, rows_of[first:]):
-                for start in range(0, len(own), _GROUP_ROWS):
-                    group = own[start : start + _GROUP_ROWS]
-                    values = bins.take(group, axis=0).ravel()
-                    np.add.at(own_sums, first_cells[: len(values)] + values, amounts[group].repeat(features))
-            found.append(_splits(sums.ravel(), features, settings))
-            found[-1]["slot"] += first
-        tree.split(np.concatenate(found))
-        node = tree.step(bins, row, node)
+        parents, lines = [], []
+        for node, (rows, sums) in enumerate(level, start=tree.first_open):
+            lines.append(_best_line(sums, settings))
+            parents.append((rows, sums if len(rows) > _KEPT_SHARE * len(bins) else None, node))
+        splits = _splits(lines, settings)
+        tree.split(splits)
+        level = chain.from_iterable(starmap(children, [parents[slot] for slot in splits["slot"]]))
     return tree
+
+
+def _histogram(bins: np.ndarray, amounts: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The histogram of some `rows` of a branch, with a line per feature."""
+    features = bins.shape[1]
+    sums, first_cells = np.zeros(features * BINS, complex), np.arange(features) * BINS
+    for start in range(0, len(rows), _GROUP_ROWS):
+        group = rows[start : start + _GROUP_ROWS]
+        np.add.at(sums, (bins.take(group, axis=0) + first_cells).ravel(), amounts.take(group).repeat(features))
+    return sums.reshape(features, BINS)

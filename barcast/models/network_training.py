@@ -33,6 +33,9 @@ MAX_WORKER_ROWS = 4_096
 # RMSprop updates this many weights at a time, so that they stay in the processor's cache through all its passes.
 _GROUP_WEIGHTS = 32_768
 
+# At most this many workers step together. More would push one another's weights out of the processor's cache.
+_TEAM_WORKERS = 48
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -286,7 +289,7 @@ def _learn(
     for line, epoch in enumerate(epochs, start=1):
         orders = {length: np.random.default_rng([settings.seed, epoch]).permutation(length) for length in set(lengths)}
         for rows, worker, length in zip(shuffled, longest_first, lengths):
-            rows[:length] = shares[worker][orders[length]]
+            shares[worker].take(orders[length], axis=0, out=rows[:length], mode="clip")
         for step, count in enumerate(busy):
             teams[count].step(shuffled[:count, step * size : (step + 1) * size], settings)
         for left in set(rest.tolist()) - {0}:
@@ -307,7 +310,8 @@ def _local_training(
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (np.frombuffer(block.as_buffer(), np.float32) for batch in batches for block in batch["rows"])
         if shares := [share for block in blocks for share in _shares(block.reshape(-1, sizes[0] + 1))]:
-            learned = _learn(shares, weights, mean_square, epochs, sizes, settings)
+            teams = batched(shares, math.ceil(len(shares) / math.ceil(len(shares) / _TEAM_WORKERS)))
+            learned = (lines for team in teams for lines in _learn(team, weights, mean_square, epochs, sizes, settings))
             yield vector_row(sum(lines.astype(float).ravel() * len(share) for lines, share in zip(learned, shares)))
 
     return learn

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from barcast.models import boosting
+from barcast.models import boosting, symbol_trees
 from barcast.models.boosting import BoostingSettings, fit_boosted_trees
 from barcast.models.training_set import TrainingSet
 
@@ -66,3 +66,29 @@ def test_histograms_of_many_tasks_are_added_up_by_tasks(spark, monkeypatch):
     (sums,) = boosting._count(blocks, boosting.GrowingTrees([0.0]), boosting._Grid(0.25), [0]).values()
     assert sums[0, 3] == sums[1, 200] == 5 + 2.5j
     assert np.count_nonzero(sums) == 2
+
+
+def test_a_branch_counts_only_the_smaller_child(monkeypatch):
+    bins, residuals = np.arange(100, dtype=np.uint8)[:, None], np.repeat([64.0, 0.0, -8.0], [5, 85, 10])
+    add = Mock(wraps=np.add)
+    monkeypatch.setattr(np, "add", add)
+    branch = boosting._grow_branch(bins, residuals, 3, SETTINGS)
+    assert branch.cut[[0, 2]].tolist() == [4, 89]
+    assert sum(len(call.args[1]) for call in add.at.call_args_list) == 100 + 5 + 10
+
+
+@pytest.mark.parametrize("penalty", [0.0, 1.0])
+@pytest.mark.parametrize("rows", [2, 40, 3_000])
+def test_a_branch_equals_the_tree_that_counts_every_node(rows, penalty):
+    random, settings = np.random.default_rng(rows), BoostingSettings(leaf_penalty=penalty)
+    drawn = random.integers(0, [1, 3, 256, 256], (rows, 4))
+    bins, residuals = np.hstack([drawn, 255 - drawn]).astype(np.uint8), random.integers(-40, 40, rows) / 4
+    expected = boosting.GrowingTrees([0.0])
+    symbol_trees._grow(expected, bins, residuals, np.ones((1, rows)), None, 9, penalty, settings.min_gain)
+    branch = boosting._grow_branch(bins, residuals, 9, settings)
+    for name in ("left", "feature", "cut", "value", "gain"):
+        np.testing.assert_array_equal(getattr(branch, name), getattr(expected, name))
+    reached = branch.leaves(bins)
+    some_leaves = np.unique(reached)[::-2]
+    for leaf, own in zip(some_leaves, branch.rows_at(bins, some_leaves), strict=True):
+        np.testing.assert_array_equal(own, np.flatnonzero(reached == leaf))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from barcast.models import network_training
-from barcast.models.network import predict_all
+from barcast.models.network import Network, predict_all
 from barcast.models.network_training import MAX_WORKER_ROWS, NetworkSettings, train_in_task, train_network
 from barcast.models.training_set import TrainingSet
 
@@ -73,3 +73,25 @@ def test_networks_scored_together_predict_what_each_does_alone(hidden, rows):
     inputs = random.normal(size=(rows, 2))
     alone = [network.predict(inputs) for network in first + second]
     np.testing.assert_allclose(list(predict_all(first + second, inputs)), alone, rtol=0, atol=1e-12)
+
+
+def test_many_workers_step_in_bounded_teams_and_learn_the_same(monkeypatch):
+    random, sizes = np.random.default_rng(0), (2, 3, 1)
+    weights = network_training._initial_weights(sizes, random)
+    shares = random.normal(size=(100, 11, 3)).astype(np.float32)
+    job = weights, np.zeros_like(weights), [0, 1], sizes, SETTINGS
+    as_one_team = sum(lines.astype(float).ravel() * 11 for lines in network_training._learn(shares, *job))
+    watched = Mock(wraps=network_training.backpropagate)
+    monkeypatch.setattr(network_training, "backpropagate", watched)
+    batch = pa.record_batch({"rows": [share.tobytes() for share in shares]})
+    (learned,) = network_training._local_training(*job)(iter([batch]))
+    assert max(len(call.args[2]) for call in watched.call_args_list) <= 48
+    np.testing.assert_array_equal(learned["vector"][0].as_py(), as_one_team)
+
+
+def test_networks_scored_together_take_no_exponential_for_a_positive_total(monkeypatch):
+    layers = (np.ones((1, 1)), np.ones(1)), (np.ones((1, 1)), np.zeros(1))
+    exp = Mock(wraps=np.exp)
+    monkeypatch.setattr(np, "exp", exp)
+    list(predict_all([Network(("a",), np.zeros(1), np.ones(1), layers)], np.array([[-3.0], [2.0], [5.0]])))
+    assert sum(call.args[0].size for call in exp.call_args_list) == 1
